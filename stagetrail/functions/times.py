@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _ISO_SECONDS = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d"
@@ -22,9 +22,23 @@ def moment(value: datetime) -> Column:
     return F.expr(f"timestamp_ntz'{value.isoformat()}'")
 
 
+def interval(length: timedelta) -> Column:
+    return F.expr(f"interval '{length.total_seconds():.6f}' second")
+
+
 def days(count: float) -> Column:
     """An interval of 24-hour days, fractions included."""
-    return F.expr(f"interval '{timedelta(days=count).total_seconds():.6f}' second")
+    return interval(timedelta(days=count))
+
+
+def whole_days(length: Column) -> Column:
+    """The 24-hour days that an interval completes."""
+    return F.extract(F.lit("day"), length)
+
+
+def started_days(length: Column) -> Column:
+    """The 24-hour days that it takes to cover an interval."""
+    return whole_days(length) + (length > whole_days(length) * days(1)).cast("int")
 
 
 def hours_between(start: str, end: str) -> Column:
@@ -43,7 +57,12 @@ def _hour_boundaries(start: str, end: str) -> str:
 
 def micros_between(start: str, end: str) -> Column:
     """The exact time that passed, in microseconds."""
-    return F.expr(f"bigint(cast({end} - {start} as decimal(20, 6)) * 1000000)")
+    return F.expr(f"({end} - {start}) div interval '0.000001' second")
+
+
+def seconds_between(start: str, end: str) -> Column:
+    """The exact time that passed, in seconds with six decimals."""
+    return F.expr(f"cast({end} - {start} as decimal(20, 6))")
 
 
 def week_of(time: str) -> Column:
@@ -56,11 +75,12 @@ def month_of(time: str) -> Column:
     return F.expr(f"trunc(date({time}), 'month')")
 
 
-def each_day(first: date, last: date) -> Column:
-    """Generate a row for every date from `first` through `last`."""
+def calendar(spark: SparkSession, first: date, last: date) -> DataFrame:
+    """A row for every `day` from `first` through `last`."""
     if last < first:
         raise ValueError(f"the last day {last} lies before the first day {first}")
-    return F.expr(f"explode(sequence(date'{first.isoformat()}', date'{last.isoformat()}'))")
+    offsets = spark.range((last - first).days + 1, numPartitions=1)
+    return offsets.selectExpr(f"date_add(date'{first.isoformat()}', int(id)) as day")
 
 
 def parse_iso_time(text: str, *, fraction: bool = False) -> Column:

@@ -91,6 +91,11 @@ class Funnel:
     def statuses(self) -> tuple[str, ...]:
         return tuple(stage.status for stage in self.stages + self.exits)
 
+    @property
+    def partial_steps(self) -> tuple[Step, ...]:
+        """The steps other than the one that spans the whole funnel."""
+        return tuple(step for step in self.steps if step != Step(self.stages[0], self.stages[-1]))
+
     @property
     def columns(self) -> list[str]:
         """The stage table's columns after its key."""

@@ -37,6 +37,22 @@ def status_occurrences(events: DataFrame) -> DataFrame:
     )
 
 
+def current_status(events: DataFrame, funnel: Funnel = LOAN_FUNNEL) -> DataFrame:
+    """Each entity's latest event of any status, and its `event_count`, repeats included."""
+    latest = F.expr(f"max({_ranked(funnel, funnel.status)}) as _latest")
+    return (
+        events.dropna(subset=list(funnel.key))
+        .groupBy(*funnel.key)
+        .agg(latest, F.expr("count(*) as event_count"))
+        .selectExpr(
+            *funnel.key,
+            f"_latest.{funnel.status} as {funnel.current_status}",
+            f"_latest.{funnel.time} as {funnel.current_status_at}",
+            "event_count",
+        )
+    )
+
+
 def funnel_stages(events: DataFrame, funnel: Funnel = LOAN_FUNNEL) -> DataFrame:
     """Pivot cleaned events to one row per entity: its stage times and its current status.
 

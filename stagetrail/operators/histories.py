@@ -193,6 +193,14 @@ class Histories:
         )
 
 
+def event_histories(events: DataFrame, *columns: str) -> Histories:
+    """Each application's timed events, once each and oldest first, with the given `columns`."""
+    timed = events.where("application_id is not null and status_at is not null")
+    order = ("status_at", "event_id")
+    narrow = timed.select("application_id", *order, *columns)
+    return Histories.of(narrow, "application_id", order).distinct()
+
+
 def _slice_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
 

@@ -47,17 +47,29 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str) -
     return salted.join(copies, [on, "_salt"], "left").drop("_salt")
 
 
+def balanced_lookup(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str) -> DataFrame:
+    """Left-join a stored `lookup` with one row per key: broadcast if it fits, else salted."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), on, "left")
+    return salted_lookup(rows, lookup, on, spread_by)
+
+
 @dataclass(frozen=True)
 class KeySet:
-    """The distinct keys that a run has to work on, stored once and measured."""
+    """The keys that a run has to work on, and whether they are few enough to broadcast."""
 
     keys: DataFrame
     is_small: bool
 
     @classmethod
     def of(cls, keys: DataFrame) -> KeySet:
-        stored = materialize(keys.dropna().distinct(), "keys")
-        return cls(stored, fits_broadcast(stored))
+        """Store the distinct non-null keys, so that they are worked out only once."""
+        return cls.measured(materialize(keys.dropna().distinct(), "keys"))
+
+    @classmethod
+    def measured(cls, keys: DataFrame) -> KeySet:
+        """Take keys that are cheap to read and hardly repeat as they are."""
+        return cls(keys, fits_broadcast(keys))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows of these keys, from a table that has few rows per key."""

@@ -19,7 +19,15 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def names() -> list[str]:
+    return sorted(_files())
+
+
 def statement(name: str) -> str:
     """The statement of that name, ready to run over views named like the input tables."""
-    text = _files()[name].read_text(encoding="utf-8")
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """Put the statements that `text` names in their places."""
     return _INCLUDE.sub(lambda match: f"(\n{statement(match[1])})", text)

@@ -5,12 +5,18 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from stagetrail.sources.folders import Folder
 
 T = TypeVar("T")
 
@@ -26,6 +32,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def get_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -76,9 +84,29 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
+    if cleanup := _cleanup.get():
+        root, _, name = folder.rpartition("/")
+        cleanup.callback(Folder(rows.sparkSession, root).discard, name)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def transient_scratch() -> Iterator[None]:
+    """Remove, when the block ends, the folders that `materialize` made inside it.
+
+    This is for work whose results are stored by then, and keeps a long-lived job from piling up.
+    """
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
+def constant_rows(spark: SparkSession, rows: list[dict[str, object]], schema: str) -> DataFrame:
+    """A few rows as constants of the plan. Going through Arrow needs no Python on executors."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(fields)), fields)
+
+
 def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Run independent actions at once, so that one's last tasks do not leave the cluster idle.
 

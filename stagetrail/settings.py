@@ -17,7 +17,9 @@ FIRST_DAY = date(2025, 1, 1)
 LAST_DAY = date(2025, 6, 30)
 PERIOD_CLOSE = datetime(2025, 7, 1)
 PREVIOUS_CLOSE = datetime(2025, 6, 1)
+MONTH_CLOSES = tuple(datetime(2025, month, 1) for month in range(2, 8))
 TRAINING_CUTOFF = datetime(2025, 5, 1)
+EXAMPLE_APPLICATION = "LN-0000000042"
 
 
 @dataclass(frozen=True)

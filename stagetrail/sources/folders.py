@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -44,5 +45,21 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"another writer has already made {self.path}/{name}")
 
+    def create_folder(self, name: str, fill: Callable[[str], object]) -> None:
+        """Make a folder appear whole or not at all. One that is there already stays as it is.
+
+        `fill` is given the path of a hidden draft to write to.
+        """
+        draft = f"_draft-{uuid4().hex}"
+        fill(f"{self.path}/{draft}")
+        if self.exists(name):
+            self.discard(draft)
+        elif not self._files.rename(self._locate(draft), self._locate(name)):
+            raise OSError(f"could not rename {draft} to {name} in {self.path}")
+
+    def discard(self, name: str) -> None:
+        """Delete a folder that the caller has itself just made, under a random name."""
+        self._files.delete(self._locate(name), True)
+
     def _locate(self, name: str):
         return self._path_class(f"{self.path}/{name}")

@@ -23,7 +23,10 @@ PAYLOAD_FIELDS = (
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
-    """Add each message's event fields, uncleaned, and its `problem`, null if it is acceptable."""
+    """Add each message's event fields, uncleaned, and its `problem`, null if it is acceptable.
+
+    Only messages with a problem keep their payload.
+    """
     all_text = reduce(and_, (is_string_or_missing("body", name) for name in PAYLOAD_FIELDS))
     problem = (
         F.when(F.isnull("body"), "not_a_json_object")
@@ -37,6 +40,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         .withColumnRenamed("status_at", "time_text")
         .withColumn("status_at", parse_iso_time("time_text", fraction=True))
         .withColumn("problem", problem)
+        .withColumn("payload", F.expr("if(problem is null, null, payload)"))
         .drop("body", "time_text")
     )
 

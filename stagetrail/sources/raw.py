@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from stagetrail.functions.times import moment
 
+FILES_PER_BATCH = 1000
+
 APPLICATION_FIELDS = (
     "application_id string, applicant_id string, product_type string, channel string, "
     "requested_amount decimal(18,3), created_at timestamp_ntz, attributes string"
@@ -38,10 +40,13 @@ class InputTable:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def watch(self, spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-        """Read the Parquet files that land in `folder` as a stream of bounded batches."""
-        reader = spark.readStream.schema(self.schema)
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    def watch(
+        self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+    ) -> DataFrame:
+        """Read the table's files, and those that land beside them, as a stream of batches."""
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        # A stream refuses the path of a single file, but accepts a pattern that matches one.
+        return reader.parquet(f"{data_dir.rstrip('/')}/{{{self.name}}}.parquet")
 
 
 APPLICATIONS = InputTable("raw_applications", f"{APPLICATION_FIELDS}, loaded_at timestamp_ntz")

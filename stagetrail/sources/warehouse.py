@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from stagetrail.session import scratch_folder
+from stagetrail.sources.batches import BatchLog
 from stagetrail.sources.folders import Folder
 from stagetrail.sources.tables import Table
 
@@ -42,6 +43,13 @@ class Warehouse:
     def model(self, name: str) -> Table:
         return self.table(MODEL_LAYERS[name], name)
 
+    def log(self, name: str) -> BatchLog:
+        return BatchLog(self.spark, self.path("logs", name))
+
+    def checkpoint(self, name: str) -> str:
+        """A stream's progress and state lie beside its output, so that the two stay together."""
+        return self.path("checkpoints", name)
+
     def tables(self) -> dict[str, Table]:
         """Every table that has been written, by name."""
         root = Folder(self.spark, self.root)
