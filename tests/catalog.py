@@ -1,0 +1,23 @@
+"""The ready-made queries: every public function of a session and a folder of input tables."""
+
+from __future__ import annotations
+
+import inspect
+
+from stagetrail import plain_sql
+from stagetrail.analyses import queries as analyses
+from stagetrail.plans import backfills
+from stagetrail.plans import queries as plans
+from stagetrail.predictions import queries as predictions
+from stagetrail.quality import queries as quality
+from stagetrail.streaming import queries as streaming
+
+QUERIES = {
+    name: function
+    for module in (plans, backfills, quality, analyses, streaming, predictions)
+    for name, function in inspect.getmembers(module, inspect.isfunction)
+    if function.__module__ == module.__name__
+    and function.__annotations__["return"] == "DataFrame"
+    and not name.startswith("_")
+}
+STATED_IN_SQL = [name for name in QUERIES if name in plain_sql.names()]
