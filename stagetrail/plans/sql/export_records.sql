@@ -14,7 +14,8 @@ timed as (
     select
         *,
         case target_table when 'applications' then f[6] when 'status_events' then f[4] end as t,
-        t is null or strftime(try_cast(t as timestamp), '%Y-%m-%dT%H:%M:%S') = t as has_real_time
+        t is null or len(t) = 19 and strftime(try_cast(t as timestamp), '%Y-%m-%dT%H:%M:%S') = t
+            as has_real_time
     from split
 )
 select line_id, target_table, file_name, f, (is_sound and has_real_time and case target_table

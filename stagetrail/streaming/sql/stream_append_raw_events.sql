@@ -23,5 +23,6 @@ from status_messages
 join bodies on id = message_id
 where event_id <> '' and (
     body['status_at'] is null
-    or strftime(status_at, '%Y-%m-%dT%H:%M:%S') = regexp_replace(body['status_at'], '\.\d{1,6}$', '')
+    or strftime(status_at, '%Y-%m-%dT%H:%M:%S')
+        = regexp_extract(body['status_at'], '^(.{19})(\.\d{1,6})?$', 1)
 )
