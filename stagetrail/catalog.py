@@ -1,10 +1,12 @@
-"""The ready-made queries: every public function of a session and a folder of input tables."""
+"""The ready-made queries by name: functions of a session and a folder of input tables."""
 
 from __future__ import annotations
 
 import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
-from stagetrail import plain_sql
 from stagetrail.analyses import queries as analyses
 from stagetrail.plans import backfills
 from stagetrail.plans import queries as plans
@@ -12,12 +14,16 @@ from stagetrail.predictions import queries as predictions
 from stagetrail.quality import queries as quality
 from stagetrail.streaming import queries as streaming
 
-QUERIES = {
+QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
     for module in (plans, backfills, quality, analyses, streaming, predictions)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__
-    and function.__annotations__["return"] == "DataFrame"
     and not name.startswith("_")
+    and inspect.signature(function, eval_str=True).return_annotation is DataFrame
 }
-STATED_IN_SQL = [name for name in QUERIES if name in plain_sql.names()]
+
+
+def purpose(name: str) -> str:
+    """What a query is for, in one line."""
+    return inspect.getdoc(QUERIES[name]).splitlines()[0]

@@ -25,8 +25,8 @@ def optional_upper_code(column: str) -> Column:
 
 
 def quoted(value: str) -> str:
-    """`value` as a SQL string literal."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'")
+    """`value` as a SQL string literal, in which Spark substitutes no `${variable}`."""
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{")
     return f"'{escaped}'"
 
 

@@ -4,13 +4,10 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from stagetrail.plans.models import Models
-from stagetrail.quality.checks import ERROR, PASS, WARN, run_checks, worst
+from stagetrail.quality.checks import ERROR, WARN, CheckedRun, run_checks, worst
 from stagetrail.quality.suite import declared_checks
 from stagetrail.session import constant_rows, side_by_side
 from stagetrail.sources.warehouse import Warehouse
@@ -37,14 +34,6 @@ _STATE_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class GatedBuild:
-    """The state of each model, and the worst result of any check that ran."""
-
-    report: DataFrame
-    result: str
-
-
 def build(models: Models, warehouse: Warehouse) -> Models:
     """Replace the funnel table and the three marts, whatever the quality of the data."""
     side_by_side(
@@ -56,7 +45,7 @@ def build(models: Models, warehouse: Warehouse) -> Models:
     return models
 
 
-def build_with_gates(models: Models, warehouse: Warehouse) -> GatedBuild:
+def build_with_gates(models: Models, warehouse: Warehouse) -> CheckedRun:
     """Build, store and check model after model, skipping all that depend on a failed one.
 
     A skipped model's earlier table stays as it is, so dashboards keep showing the last good data.
@@ -64,7 +53,7 @@ def build_with_gates(models: Models, warehouse: Warehouse) -> GatedBuild:
     """
     spark, suite = warehouse.spark, declared_checks(models.settings.funnel)
     states: dict[str, dict[str, object]] = {}
-    results = [PASS]
+    results: list[str] = []
 
     def check(name: str) -> None:
         report = run_checks({name: suite[name]}, models)
@@ -91,4 +80,4 @@ def build_with_gates(models: Models, warehouse: Warehouse) -> GatedBuild:
     logger.info("the gated build ended with %s", result)
     report = constant_rows(spark, list(states.values()), _STATE_SCHEMA)
     stored = warehouse.table("quality", "build_report").replace(report, notes={"result": result})
-    return GatedBuild(stored.read(), result)
+    return CheckedRun(stored.read(), result)

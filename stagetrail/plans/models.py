@@ -32,8 +32,8 @@ class Models:
             setattr(self, name, warehouse.model(name).replace(self[name]).read())
 
     def adopt_stored(self, warehouse: Warehouse) -> Models:
-        """Take every model that the warehouse holds from there, as its readers see it."""
-        for name in MODEL_LAYERS:
+        """Take the tables that every build and refresh maintains as their readers see them."""
+        for name in ("int_funnel_stages", "fct_applications", "fct_events", "dim_products"):
             if (table := warehouse.model(name)).exists():
                 setattr(self, name, table.read())
         return self

@@ -69,6 +69,19 @@ class QueryCheck(Check):
 Suite = Mapping[str, Sequence[Check]]
 
 
+@dataclass(frozen=True)
+class CheckedRun:
+    """The stored report of a run, and the worst result of any check in it."""
+
+    report: DataFrame
+    result: str
+
+    @property
+    def failed(self) -> bool:
+        """Warnings alone never fail a run."""
+        return self.result == ERROR
+
+
 def not_null(column: str, **options: str) -> Check:
     condition = f"{column} is not null"
     return RowCheck(check_type="not_null", subject=column, must_hold=condition, **options)
@@ -159,7 +172,6 @@ def run_checks(suite: Suite, tables: Tables) -> DataFrame:
 
 
 def worst(results: Iterable[str]) -> str:
-    """The result of a whole run. Only `ERROR` should fail it."""
     return max(results, key=RESULTS.index, default=PASS)
 
 

@@ -6,15 +6,13 @@ they are worth a look, but no reason to keep dashboards waiting.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
 from stagetrail.lifecycle import CHANNELS, LOAN_FUNNEL, OUTCOMES, Funnel
 from stagetrail.quality import findings
 from stagetrail.quality.checks import (
-    ERROR,
     Check,
+    CheckedRun,
     Suite,
     Tables,
     accepted_range,
@@ -106,31 +104,29 @@ def declared_checks(funnel: Funnel = LOAN_FUNNEL, layer: str | None = None) -> S
     return {model: suite[model] for model in suite if layer in (None, MODEL_LAYERS[model])}
 
 
-@dataclass(frozen=True)
-class SuiteRun:
-    """The stored report of a run, and the worst result in it."""
-
-    report: DataFrame
-    result: str
-
-    @property
-    def failed(self) -> bool:
-        return self.result == ERROR
+def run_suite(
+    suite: Suite, tables: Tables, warehouse: Warehouse, store_offenders: bool = False
+) -> CheckedRun:
+    """Run the checks and store their report. Findings raise nothing: see `CheckedRun.failed`.
 
-
-def run_suite(suite: Suite, tables: Tables, warehouse: Warehouse) -> SuiteRun:
-    """Run the checks and store their report. Findings raise nothing: see `SuiteRun.failed`."""
+    With `store_offenders`, what each check finds is kept in the layer `offenders` for inspection.
+    """
     lines = run_checks(suite, tables).collect()
     result = worst(line.result for line in lines)
-    report = constant_rows(
-        warehouse.spark,
-        [
-            {"layer": MODEL_LAYERS.get(line.model), **line.asDict(), "run_result": result}
-            for line in lines
-        ],
-        _REPORT_SCHEMA,
-    )
-    return SuiteRun(warehouse.table("quality", "check_report").replace(report).read(), result)
+    report = [
+        {"layer": MODEL_LAYERS.get(line.model), **line.asDict(), "run_result": result}
+        for line in lines
+    ]
+    stored = warehouse.table("quality", "check_report")
+    stored.replace(constant_rows(warehouse.spark, report, _REPORT_SCHEMA))
+    if store_offenders:
+        checks = {(model, c.check_type, c.subject): c for model in suite for c in suite[model]}
+        for line in lines:
+            identity = (line.model, line.check_type, line.subject)
+            table = warehouse.table("offenders", "_".join(identity))
+            if line.failures or table.exists():
+                table.replace(checks[identity].offenders(tables[line.model], tables))
+    return CheckedRun(stored.read(), result)
 
 
 def _primary_key(column: str) -> list[Check]:

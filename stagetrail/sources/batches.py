@@ -18,6 +18,9 @@ class BatchLog:
         self.spark = spark
         self._folder = Folder(spark, path)
 
+    def exists(self) -> bool:
+        return any(name.startswith("batch=") for name in self._folder.children())
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch, unless it got here before a restart."""
         self._folder.create_folder(f"batch={batch_id}", rows.write.parquet)

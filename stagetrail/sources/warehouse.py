@@ -23,6 +23,8 @@ MODEL_LAYERS = {
     "dim_products": "marts",
 }
 
+_LOGS = "logs"
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -44,17 +46,17 @@ class Warehouse:
         return self.table(MODEL_LAYERS[name], name)
 
     def log(self, name: str) -> BatchLog:
-        return BatchLog(self.spark, self.path("logs", name))
+        return BatchLog(self.spark, self.path(_LOGS, name))
 
     def checkpoint(self, name: str) -> str:
         """A stream's progress and state lie beside its output, so that the two stay together."""
         return self.path("checkpoints", name)
 
-    def tables(self) -> dict[str, Table]:
-        """Every table that has been written, by name."""
+    def tables(self) -> dict[str, Table | BatchLog]:
+        """Every table and log that has been written, by name."""
         root = Folder(self.spark, self.root)
         found = (
-            (name, self.table(layer, name))
+            (name, self.log(name) if layer == _LOGS else self.table(layer, name))
             for layer in root.children()
             for name in root.children(layer)
         )

@@ -17,7 +17,13 @@ from stagetrail.settings import LOOKBACK_DAYS
 from stagetrail.sources.tables import REMOVE
 from stagetrail.sources.warehouse import Warehouse
 from stagetrail.streaming.intake import diversion
-from stagetrail.streaming.runner import StreamJob, accumulate, first_sightings, sightings
+from stagetrail.streaming.runner import (
+    StreamJob,
+    accumulate,
+    first_sightings,
+    sightings,
+    skip_if_stored,
+)
 
 BURST_GAP = timedelta(minutes=10)
 STORM_EVENTS = 3
@@ -83,13 +89,15 @@ def track_bursts(
     bursts = warehouse.table("live", "event_bursts")
     events = clean_events(raw_events).select("event_id", *_SERIES, "status_at").dropna()
 
-    def merge(batch: DataFrame, _: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if skip_if_stored(bursts, batch, batch_id):
+            return
         pieces = _pieces(batch, gap)
         if bursts.exists():
             pieces = materialize(pieces, "burst-pieces")
             touched = KeySet.measured(pieces.select(*_SERIES))
             pieces = pieces.unionByName(touched.keep(bursts.read()))
-        bursts.merge(_joined(pieces, gap), _BURST_KEY)
+        bursts.merge(_joined(pieces, gap), _BURST_KEY, notes={"batch_id": batch_id})
 
     return StreamJob(first_sightings(events), merge, warehouse.checkpoint("event_bursts"), bursts)
 

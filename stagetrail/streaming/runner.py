@@ -92,6 +92,17 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return sightings(rows, rows.columns).where("is_new").drop("is_new")
 
 
+def skip_if_stored(table: Table, batch: DataFrame, batch_id: int) -> bool:
+    """Whether a table that notes its `batch_id` got this batch before a restart.
+
+    If so the batch is read and thrown away, as Spark saves its state only once it has been read.
+    """
+    is_stored = table.notes().get("batch_id") == batch_id
+    if is_stored:
+        batch.write.format("noop").mode("append").save()
+    return is_stored
+
+
 def accumulate(
     table: Table, increments: DataFrame, batch_id: int, key: Sequence[str], folds: Mapping[str, str]
 ) -> None:
@@ -99,9 +110,7 @@ def accumulate(
 
     The table records the batch together with the totals, so none is counted twice.
     """
-    if table.notes().get("batch_id") == batch_id:
-        # Spark saves a batch's state only once its rows have been read.
-        increments.write.format("noop").mode("append").save()
+    if skip_if_stored(table, increments, batch_id):
         return
     rows = increments.select(*key, *folds)
     if table.exists():

@@ -5,8 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from stagetrail.session import get_session
+from stagetrail.operators.histories import SLICE_ROWS_SETTING
+from stagetrail.operators.joins import BROADCAST_SETTING
+from stagetrail.session import get_session, overridden
 from stagetrail.sources.warehouse import Warehouse
+from tests.samples import Hostile, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +34,23 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("hostile"), Hostile(seed=1).tables())
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Send small tables down the paths for large ones: sliced histories and no broadcasts."""
+    limits = {
+        SLICE_ROWS_SETTING: "7",
+        BROADCAST_SETTING: "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overridden(spark, limits):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse.at(spark, str(tmp_path / "warehouse"))

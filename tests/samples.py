@@ -112,7 +112,9 @@ def deliver(data_dir: Path, table: raw.InputTable, rows: Rows) -> str:
     folder = Path(table.path(str(data_dir)))
     folder.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(table.schema))
-    pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{next(_serial):07d}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(rows, schema), folder / "_landing")
+    (folder / "_landing").rename(folder / f"{next(_serial):07d}.parquet")
     return str(data_dir)
 
 
