@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagetrail.functions.json_fields import json_string, with_json_object
+from stagetrail.functions.json_fields import json_members, json_string, with_json_object
 from stagetrail.functions.ratios import share
 from stagetrail.operators.chains import trace_to_roots
 
@@ -23,9 +23,8 @@ def with_attributes(applications: DataFrame, fields: Mapping[str, Column]) -> Da
 
 def key_profile(applications: DataFrame) -> DataFrame:
     """Per product, how many of the well-formed documents have each top-level key."""
-    entries = {"entries": F.expr("cast(attributes as map<string, variant>)")}
     return (
-        with_attributes(applications, entries)
+        with_attributes(applications, {"entries": json_members("attributes")})
         .where("entries is not null")
         .selectExpr("product_type", "posexplode_outer(entries) as (nth, attribute_key, value)")
         .groupBy("product_type", "attribute_key")

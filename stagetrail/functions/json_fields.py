@@ -13,21 +13,21 @@ from stagetrail.functions.text import quoted
 
 
 def with_json_object(rows: DataFrame, text: str, parsed: str) -> DataFrame:
-    """Add the variant column `parsed`, null unless all of `text` is one well-formed JSON object.
+    """Add the document `parsed`, null unless all of `text` is one well-formed JSON object.
 
     Of a repeated key the last value counts; Spark offers that only as a session setting, which
     this function switches on.
 
     Spark's parser stops after the first value. To make it read to the end, the text is wrapped in
     an array and followed by its own hash, which arrives as the second element only if nothing
-    else came after the object.
+    else came after the object. The functions below look inside that array.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"xxhash64({text})"
     sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
     is_object = rf"{text} rlike r'\A\s*\{{'"
     is_whole = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}"
-    document = f"if({is_object} and {is_whole}, variant_get(_sealed, '$[0]'), null)"
+    document = f"if({is_object} and {is_whole}, _sealed, null)"
     # A generator keeps the optimizer from copying the parse into every filter on the result.
     return (
         rows.withColumn("_sealed", F.expr(f"explode(array({sealed}))"))
@@ -51,8 +51,9 @@ def json_number(document: str, *path: str) -> Column:
     return _typed(document, path, "rlike '^(BIGINT|DECIMAL|DOUBLE)'", "double")
 
 
-def json_boolean(document: str, *path: str) -> Column:
-    return _typed(document, path, "= 'BOOLEAN'", "boolean")
+def json_members(document: str) -> Column:
+    """The top-level keys and their values, as a map to variants."""
+    return F.expr(f"variant_get({document}, '$[0]', 'map<string, variant>')")
 
 
 def is_string_or_missing(document: str, *path: str) -> Column:
@@ -68,4 +69,4 @@ def _typed(document: str, path: tuple[str, ...], kind_test: str, sql_type: str)
 
 def _value(document: str, path: tuple[str, ...]) -> str:
     steps = "".join(f'["{key}"]' for key in path)
-    return f"variant_get({document}, {quoted('$' + steps)})"
+    return f"variant_get({document}, {quoted('$[0]' + steps)})"

@@ -15,21 +15,28 @@ exactly that of one window per key.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from stagetrail.operators.joins import join_null_safe
 
-SLICE_ROWS_SETTING = "spark.stagetrail.sliceRows"
-SLICE_ROWS = 250_000
+# So many rows are no burden to one task, and a table that has no more is not searched for hot keys.
+TASK_ROWS_SETTING = "spark.stagetrail.taskRows"
+TASK_ROWS = 250_000
 
-# Slices grow with the table rather than multiply, which bounds everything that is broadcast here.
+# Slices grow with the table rather than multiply, which bounds all that is fetched or broadcast.
 MAX_SLICES = 32_768
+_SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 16
 
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -60,7 +67,7 @@ def running_total(amount: str) -> Measure:
 
 def position() -> Measure:
     """Each row's number in its history, from 1."""
-    return running_total("1L")
+    return replace(running_total("1L"), within=lambda rows: F.row_number().over(rows).cast("long"))
 
 
 def length() -> Measure:
@@ -99,6 +106,67 @@ def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last_row)
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """Where the long histories are cut.
+
+    Attributes:
+        is_long: Whether a row's key has a long history.
+        levels: A binary search tree of the cuts, as one array of key and order per level.
+        slice_rows: About how many rows a slice has.
+        has_floods: Whether some row has more copies than that. No cut can part those.
+    """
+
+    is_long: Column
+    levels: list[Column]
+    slice_rows: int
+    has_floods: bool
+
+    @classmethod
+    def draw(cls, rows: DataFrame, key: str, order: Sequence[str]) -> _Cuts | None:
+        """Cut at every so-manyth sampled row of each key; None if no key has that many.
+
+        The cuts are fetched and sent out again as constants. Were they left as a plan, a task that
+        reruns could draw another sample and put a row in another slice than its summary did.
+        """
+        total = rows.count()
+        task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+        if total <= task_rows:
+            return None
+        slices = min(_SLICES_PER_TASK * _tasks(rows), MAX_SLICES)
+        slice_rows = max(total // slices, task_rows // _SLICES_PER_TASK, 1)
+        stride = min(_SAMPLES_PER_SLICE, slice_rows)
+        places = rows.select(key, *order)
+        cuts_json = (
+            places.sample(stride / slice_rows, seed=0)
+            .withColumn("_nth", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+            .where(f"_nth % {stride} = 0")
+            .select(F.to_json(F.sort_array(F.collect_list(F.struct(key, *order))), _EXACT_JSON))
+            .first()[0]
+        )
+        if not (cuts := json.loads(cuts_json)):
+            return None
+        keys = dict.fromkeys(cut.get(key) for cut in cuts)
+        named = F.col(key).isin([value for value in keys if value is not None])
+        steps = (2**height for height in reversed(range(len(cuts).bit_length())))
+        levels = (F.lit(json.dumps(cuts[step - 1 :: 2 * step])) for step in steps)
+        return cls(
+            is_long=F.isnull(key) | named if None in keys else F.isnotnull(key) & named,
+            levels=[F.from_json(level, ArrayType(places.schema), _EXACT_JSON) for level in levels],
+            slice_rows=slice_rows,
+            has_floods=any(cut == successor for cut, successor in pairwise(cuts)),
+        )
+
+    def with_slice(self, rows: DataFrame, place: Column) -> DataFrame:
+        """Add `_slice`, the number of cuts up to a row's `place`."""
+        node = F.col("_slice")
+        rows = rows.withColumns({"_slice": F.lit(0), "_place": place})
+        for level in self.levels:
+            is_beyond = (F.get(level, node) <= F.col("_place")).eqNullSafe(True)
+            rows = rows.withColumn("_slice", 2 * node + is_beyond.cast("int"))
+        return rows.drop("_place")
+
+
 @dataclass(frozen=True)
 class Histories:
     """Rows grouped by `key`, null being a key, and sorted by `order`, ascending with nulls first.
@@ -110,18 +178,18 @@ class Histories:
     order: tuple[str, ...]
     short: DataFrame
     long: DataFrame | None = None
-    long_keys: DataFrame | None = None
+    cuts: _Cuts | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Histories:
         """Find the long histories among `rows`. This reads their key and order columns."""
-        cuts = _draw_cuts(rows, key, order)
+        cuts = _Cuts.draw(rows, key, order)
         if cuts is None:
             return cls(key, tuple(order), rows)
-        long_keys = F.broadcast(cuts.select(key))
-        short = join_null_safe(rows, long_keys, [key], "left_anti")
-        long = _with_slice(join_null_safe(rows, F.broadcast(cuts), [key]), order)
-        return cls(key, tuple(order), short, long, long_keys)
+        long = cuts.with_slice(rows.where(cuts.is_long), F.struct(key, *order))
+        if not cuts.has_floods:
+            long = _spread(long)
+        return cls(key, tuple(order), rows.where(~cuts.is_long), long, cuts)
 
     def rows(self) -> DataFrame:
         if self.long is None:
@@ -132,8 +200,14 @@ class Histories:
         return self._apply(self.short.where(condition), lambda long: long.where(condition))
 
     def distinct(self) -> Histories:
-        """Drop copies. Short histories do so in the shuffle that their window needs anyway."""
-        return self._apply(self.short.repartition(self.key).distinct(), lambda long: long.distinct())
+        """Drop copies, in the shuffle that the windows need anyway unless that would be flooded."""
+
+        def distinct_long(long: DataFrame) -> DataFrame:
+            if self.cuts.has_floods:
+                return _spread(long.distinct())
+            return long.distinct()
+
+        return self._apply(self.short.repartition(self.key).distinct(), distinct_long)
 
     def with_measures(self, **measures: Measure) -> Histories:
         """Add a column per measure. Copies share a slice, so drop them first with `distinct`."""
@@ -143,16 +217,16 @@ class Histories:
 
     def numbered(self, name: str) -> Histories:
         """Number each history's rows from 1. Copies stay and get consecutive numbers."""
-        whole = Window.partitionBy(self.key).orderBy(*self.order)
-        short = self.short.withColumn(name, F.row_number().over(whole).cast("bigint"))
-        return self._apply(short, lambda long: self._number_slices(long, name))
+        numbered = self.with_measures(**{name: position()})
+        if self.cuts and self.cuts.has_floods:
+            return replace(numbered, long=self._number_floods(self.long, name))
+        return numbered
 
     def with_lookup(self, lookup: DataFrame) -> Histories:
         """Left-join a table with one row per key, without gathering a long history again."""
 
         def join_long(long: DataFrame) -> DataFrame:
-            needed = lookup.join(self.long_keys, self.key, "left_semi")
-            return long.join(F.broadcast(needed), self.key, "left")
+            return long.join(F.broadcast(lookup.where(self.cuts.is_long)), self.key, "left")
 
         return self._apply(self.short.join(lookup, self.key, "left"), join_long)
 
@@ -177,18 +251,16 @@ class Histories:
         informed = join_null_safe(measured, F.broadcast(summaries), slice_key)
         return informed.withColumns(combined).drop(*carried)
 
-    def _number_slices(self, long: DataFrame, name: str) -> DataFrame:
-        """Number the distinct rows by their copies, then deal the copies out again in blocks.
-
-        No cut can fall between copies, so this is what spreads a single endlessly replayed row.
-        """
-        block = _slice_rows(long)
+    def _number_floods(self, long: DataFrame, name: str) -> DataFrame:
+        """Number the distinct rows by their copies, then deal the copies out again in blocks."""
+        block = self.cuts.slice_rows
         counted = long.groupBy(*long.columns).agg(F.count("*").alias("_copies"))
+        totals = self._measure_slices(_spread(counted), {"_last": running_total("_copies")})
+        starts = f"sequence(_last - _copies + 1, _last, {block})"
+        numbers = f"sequence(_first, least(_first + {block - 1}, _last))"
         return (
-            self._measure_slices(counted, {"_last": running_total("_copies")})
-            .withColumn("_first", F.expr(f"explode(sequence(_last - _copies + 1, _last, {block}))"))
-            .repartition(self.key, "_first")
-            .withColumn(name, F.expr(f"explode(sequence(_first, least(_first + {block - 1}, _last)))"))
+            _spread(totals.withColumn("_first", F.explode(F.expr(starts))), f"int(_first div {block})")
+            .withColumn(name, F.explode(F.expr(numbers)))
             .drop("_copies", "_first", "_last")
         )
 
@@ -201,37 +273,10 @@ def event_histories(events: DataFrame, *columns: str) -> Histories:
     return Histories.of(narrow, "application_id", order).distinct()
 
 
-def _slice_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(SLICE_ROWS)))
-
-
-def _draw_cuts(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame | None:
-    """Each long history's key with the sorted array `_cuts`; None if all histories are short.
-
-    The cuts are fetched and sent out again as constants. Were they left as a plan, a task that
-    reruns could draw another sample and put a row in another slice than its summary did.
-    """
-    total = rows.count()
-    slice_rows = max(_slice_rows(rows), 2 * total // MAX_SLICES)
-    if total <= slice_rows:
-        return None
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    cuts = (
-        rows.select(key, F.struct(*order).alias("_cut"))
-        .sample(stride / slice_rows, seed=0)
-        .withColumn("_nth", F.row_number().over(Window.partitionBy(key).orderBy("_cut")))
-        .where(f"_nth % {stride} = 0")
-        .limit(MAX_SLICES - 1)
-        .groupBy(key)
-        .agg(F.expr("sort_array(collect_set(_cut)) as _cuts"))
-    )
-    drawn = cuts.toArrow()
-    return rows.sparkSession.createDataFrame(drawn, cuts.schema) if drawn.num_rows else None
+def _tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _with_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Replace `_cuts` by `_slice`, the number of cuts up to the row, found by binary search."""
-    strides = ", ".join(str(2**bit) for bit in reversed(range((MAX_SLICES - 1).bit_length())))
-    passed = f"get(_cuts, found + stride - 1) <= struct({', '.join(order)})"
-    search = f"aggregate(array({strides}), 0, (found, stride) -> found + if({passed}, stride, 0))"
-    return rows.withColumn("_slice", F.expr(search)).drop("_cuts")
+def _spread(rows: DataFrame, number: str = "_slice") -> DataFrame:
+    """Deal rows to all tasks in turn. They compress so well that Spark would use only a few."""
+    return rows.repartitionById(_tasks(rows), F.expr(number))

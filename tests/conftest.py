@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from stagetrail.operators.histories import SLICE_ROWS_SETTING
+from stagetrail.operators.histories import TASK_ROWS_SETTING
 from stagetrail.operators.joins import BROADCAST_SETTING
 from stagetrail.session import get_session, overridden
 from stagetrail.sources.warehouse import Warehouse
@@ -43,7 +43,7 @@ def hostile_dir(spark, tmp_path_factory) -> str:
 def as_if_large(spark):
     """Send small tables down the paths for large ones: sliced histories and no broadcasts."""
     limits = {
-        SLICE_ROWS_SETTING: "7",
+        TASK_ROWS_SETTING: "7",
         BROADCAST_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }

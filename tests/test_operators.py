@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stagetrail.operators import histories
 from stagetrail.operators.chains import trace_to_roots
-from stagetrail.operators.histories import SLICE_ROWS_SETTING, Histories
+from stagetrail.operators.histories import TASK_ROWS_SETTING, Histories
 from stagetrail.operators.joins import BROADCAST_SETTING, fits_broadcast, salted_lookup
 from stagetrail.operators.percentiles import (
     histogram_percentile,
@@ -31,9 +31,9 @@ def grouped(rows: list[dict], key: str) -> dict[object, list[dict]]:
     return groups
 
 
-@pytest.mark.parametrize("slice_rows", [1, 9, 40, 10_000])
-def test_sliced_windows_equal_one_window_per_key(spark, slice_rows):
-    pick = random.Random(slice_rows).choice
+@pytest.mark.parametrize("task_rows", [1, 150, 399, 10_000])
+def test_sliced_windows_equal_one_window_per_key(spark, task_rows):
+    pick = random.Random(task_rows).choice
     rows = [
         {"key": pick(["hot", "hot", None, f"k{n % 40}"]), "n": n, "value": pick([None, None, n])}
         for n in range(400)
@@ -46,21 +46,21 @@ def test_sliced_windows_equal_one_window_per_key(spark, slice_rows):
             after = next((v for v in values[place + 1 :] if v is not None), None)
             expected.append((*row.values(), place + 1, len(history), before, after))
     table = constant_rows(spark, rows, "key string, n int, value int")
-    with overridden(spark, {SLICE_ROWS_SETTING: str(slice_rows)}):
+    with overridden(spark, {TASK_ROWS_SETTING: str(task_rows)}):
         measured = Histories.of(table, "key", ["n"]).with_measures(
             place=histories.position(),
             size=histories.length(),
             before=histories.previous("value"),
             after=histories.following("value"),
         )
-    assert (measured.long is None) == (slice_rows > len(rows))
+    assert (measured.long is None) == (task_rows > len(rows))
     assert_same_rows(measured.rows().collect(), expected)
 
 
 @pytest.mark.parametrize("order", ["id", "0"], ids=["distinct rows", "copies of one row"])
 def test_a_flooding_key_is_numbered_by_many_tasks(spark, order):
     rows = spark.range(20_000).selectExpr("'hot' as key", f"{order} as n")
-    limits = {SLICE_ROWS_SETTING: "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    limits = {TASK_ROWS_SETTING: "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with overridden(spark, limits):
         numbered = Histories.of(rows, "key", ["n"]).numbered("place").rows()
         places = numbered.select("place", F.spark_partition_id().alias("task")).collect()
