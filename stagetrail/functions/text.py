@@ -36,6 +36,11 @@ def one_of(column: str, values: Iterable[str]) -> str:
 
 
 def names_of_true(conditions: Mapping[str, str]) -> Column:
-    """An array of the names whose SQL condition holds, in the order given."""
+    """The names whose SQL condition holds, in the order given and joined by commas."""
     names = (f"if({condition}, {quoted(name)}, null)" for name, condition in conditions.items())
-    return F.expr(f"array_compact(array({', '.join(names)}))")
+    return F.expr(f"concat_ws(',', {', '.join(names)})")
+
+
+def each_true(conditions: Mapping[str, str]) -> Column:
+    """Generate a row for each name whose SQL condition holds."""
+    return F.explode(F.split(F.nullif(names_of_true(conditions), F.lit("")), ","))

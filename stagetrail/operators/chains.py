@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from stagetrail.operators.joins import fits_broadcast, salted_lookup
 from stagetrail.session import materialize
 
+# A jump through a broadcast table shuffles nothing, so several are taken before storing the result.
+_BROADCAST_JUMPS = 7
+
 
 def trace_to_roots(nodes: DataFrame) -> DataFrame:
     """Give each of `nodes` (`id`, `parent`) its `root`, `depth` and `family_size`.
@@ -15,15 +18,17 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
     Ids are unique. A node whose parent is null or no known id is a root. All three are null where
     the links run into a circle.
 
-    Each pass lets a node jump to its ancestor's ancestor, so a chain of n links takes log2(n)
-    passes, and only nodes with a parent take part. While any chain is unfinished, a pass finishes
-    at least one of its nodes; once a pass finishes none, the rest can only be circling.
+    Each pass lets a node jump to its ancestor's ancestor, so a chain of n links takes at most
+    log2(n) passes, and only nodes with a parent take part. While any chain is unfinished, a pass
+    finishes at least one of its nodes; once a pass finishes none, the rest can only be circling.
     """
     nodes = materialize(nodes.select("id", "parent"), "chain-nodes")
-    claims = nodes.where("parent is not null").selectExpr("id", "parent as ancestor")
+    claims = nodes.where("parent is not null").selectExpr(
+        "id", "parent as ancestor", "1L as depth", "false as done"
+    )
     named = claims.select("ancestor").distinct()
     known = nodes.selectExpr("id as ancestor", "true as known").join(named, "ancestor", "left_semi")
-    is_small = fits_broadcast(claims.selectExpr("*", "0L as depth", "false as done"))
+    is_small = fits_broadcast(claims)
 
     def look_up(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
         """Every lookup has at most one row per claim, and any one ancestor may be hot."""
@@ -31,18 +36,20 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
             return rows.join(F.broadcast(lookup), on, "left")
         return salted_lookup(rows, lookup, on, spread_by="id")
 
-    links = look_up(claims, known, "ancestor").where("known")
-    paths = materialize(links.selectExpr("id", "ancestor", "1L as depth", "false as done"), "paths")
+    paths = materialize(look_up(claims, known, "ancestor").where("known").drop("known"), "paths")
     unfinished, before = paths.count(), None
     while unfinished not in (0, before):
         onward = paths.selectExpr("id as ancestor", "struct(ancestor, depth, done) as onward")
-        jumped = look_up(paths.where("not done"), onward, "ancestor").selectExpr(
-            "id",
-            "coalesce(onward.ancestor, ancestor) as ancestor",
-            "depth + coalesce(onward.depth, 0) as depth",
-            "coalesce(onward.done, true) as done",
-        )
-        paths = materialize(paths.where("done").unionByName(jumped), "paths")
+        moving = paths.where("not done")
+        for _ in range(_BROADCAST_JUMPS if is_small else 1):
+            moving = look_up(moving, onward, "ancestor").selectExpr(
+                "id",
+                "coalesce(onward.ancestor, ancestor) as ancestor",
+                # Only a circling node's depth can overflow, and that is never reported.
+                "try_add(depth, coalesce(onward.depth, 0)) as depth",
+                "coalesce(onward.done, true) as done",
+            )
+        paths = materialize(paths.where("done").unionByName(moving), "paths")
         unfinished, before = paths.where("not done").count(), unfinished
 
     rooted = paths.selectExpr(

@@ -40,7 +40,7 @@ def recently_active(events: DataFrame, mark: Column | None, lookback_days: float
 
 
 def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every `new` row with its `old` version as a struct, and the sorted `changed_columns`.
+    """Every `new` row with its `old` version as a struct, and its `changed_columns` as text.
 
     Both are null for a row that had no old version. Null equals null, and only columns that both
     versions have are compared.

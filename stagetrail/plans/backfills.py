@@ -69,7 +69,7 @@ def incremental_lookback_override(
         passed_over = F.col("current_status_at") < merged.mark - days(LOOKBACK_DAYS)
     action = (
         F.when(F.isnull("old"), "INSERTED")
-        .when(F.size("changed_columns") > 0, "UPDATED")
+        .when(F.col("changed_columns") != "", "UPDATED")
         .otherwise("UNCHANGED")
     )
     return compare_versions(merged.scope.keep(before), merged.scope.keep(table.read()), KEY).select(
@@ -133,11 +133,11 @@ def full_refresh_repair(
     Refresh(warehouse, RunSettings(run_at), full_refresh=True).funnel_and_fact(raw)
     return (
         compare_versions(drifted, fact.read(), KEY)
-        .where("old is null or size(changed_columns) > 0")
+        .where("old is null or changed_columns <> ''")
         .selectExpr(
             *KEY,
             "if(old is null, 'ADDED', 'CHANGED') as change_type",
-            "array_join(changed_columns, ',') as changed_columns",
+            "changed_columns",
             "old.current_status as old_status",
             "current_status as new_status",
         )

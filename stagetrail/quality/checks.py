@@ -28,10 +28,13 @@ class Tables(Protocol):
 
 @dataclass(frozen=True, kw_only=True)
 class Check:
+    """What all kinds share. `tally` is the aggregate over the offenders that counts failures."""
+
     check_type: str
     subject: str
     severity: str = "error"
     where: str = "true"
+    tally: str = "count(*)"
 
     def __post_init__(self) -> None:
         if self.severity not in ("error", "warn"):
@@ -55,12 +58,19 @@ class RowCheck(Check):
         return rows.where(self.fails)
 
 
+@dataclass(frozen=True, kw_only=True)
+class KeyCheck(Check):
+    """Each value of the column `subject` that occurs more than once offends once."""
+
+    def offenders(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        return _count_by(rows.where(self.where), self.subject).where("n_records > 1")
+
+
 @dataclass(frozen=True, kw_only=True)
 class QueryCheck(Check):
-    """Compares rows with each other or with other tables. `tally` counts what `find` gives."""
+    """Finds its offenders with a query of its own, given the checked table and all others."""
 
     find: Callable[[DataFrame, Tables], DataFrame]
-    tally: str = "count(*)"
 
     def offenders(self, rows: DataFrame, tables: Tables) -> DataFrame:
         return self.find(rows.where(self.where), tables)
@@ -113,12 +123,7 @@ def expression(subject: str, must_hold: str, **options: str) -> Check:
 
 
 def unique(column: str, **options: str) -> Check:
-    """Each value that occurs more than once offends once."""
-
-    def find(rows: DataFrame, _: Tables) -> DataFrame:
-        return _count_by(rows, column).where("n_records > 1")
-
-    return QueryCheck(check_type="unique", subject=column, find=find, **options)
+    return KeyCheck(check_type="unique", subject=column, **options)
 
 
 def relationships(column: str, to: str, field: str | None = None, **options: str) -> Check:
@@ -159,13 +164,13 @@ def run_checks(suite: Suite, tables: Tables) -> DataFrame:
     tallies = []
     for model, checks in suite.items():
         rows = tables[model]
-        per_row = {c: f"count_if({c.fails})" for c in checks if isinstance(c, RowCheck)}
-        if per_row:
-            tallies.append(_tally(rows, model, per_row))
+        scanned, shared = _shared_scan(rows, checks)
+        if shared:
+            tallies.append(_tally(scanned, model, shared))
         tallies += [
             _tally(check.offenders(rows, tables), model, {check: check.tally})
             for check in checks
-            if isinstance(check, QueryCheck)
+            if check not in shared
         ]
     result = F.expr(f"if(failures = 0, '{PASS}', upper(severity))")
     return reduce(DataFrame.union, tallies).withColumn("result", result)
@@ -175,6 +180,20 @@ def worst(results: Iterable[str]) -> str:
     return max(results, key=RESULTS.index, default=PASS)
 
 
+def _shared_scan(rows: DataFrame, checks: Sequence[Check]) -> tuple[DataFrame, dict[Check, str]]:
+    """One pass over a table, and the aggregates over it for its row checks and one key check."""
+    counts = {check: f"count_if({check.fails})" for check in checks if isinstance(check, RowCheck)}
+    key = next((check for check in checks if isinstance(check, KeyCheck)), None)
+    if key is None:
+        return rows, counts
+    per_value = rows.groupBy(key.subject).agg(
+        F.expr(f"count({key.subject}) filter (where {key.where}) as _copies"),
+        *(F.expr(f"{count} as _failures_{n}") for n, count in enumerate(counts.values())),
+    )
+    sums = {check: f"coalesce(sum(_failures_{n}), 0)" for n, check in enumerate(counts)}
+    return per_value, {key: "count_if(_copies > 1)", **sums}
+
+
 def _tally(rows: DataFrame, model: str, aggregates: Mapping[Check, str]) -> DataFrame:
     lines = ", ".join(
         f"""struct(

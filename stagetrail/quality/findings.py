@@ -7,16 +7,19 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagetrail.functions.text import names_of_true, one_of, quoted
+from stagetrail.functions.text import each_true, one_of, quoted
 from stagetrail.functions.times import minutes_between
 from stagetrail.lifecycle import ALLOWED_MOVES, CHANNELS, LOAN_FUNNEL, OUTCOMES, START, Funnel
 from stagetrail.operators.histories import event_histories, previous
 from stagetrail.settings import GAP_TOLERANCE_MINUTES
 
+UNEXPLAINED_DECLINE = "is_declined and final_decline_reason_code is null"
+
+_IS_DECIDED = one_of("final_decision_outcome", OUTCOMES)
 OUTCOME_CONFLICTS = {
     "funded_declined": "is_funded and is_declined",
     "declined_withdrawn": "is_withdrawn and is_declined",
-    "funded_unapproved": f"is_funded and ({one_of('final_decision_outcome', OUTCOMES)}) is not true",
+    "funded_unapproved": f"is_funded and ({_IS_DECIDED}) is not true",
 }
 
 AMOUNT_FINDINGS = {
@@ -39,7 +42,7 @@ def created_at_gaps(fact: DataFrame, tolerance_minutes: int = GAP_TOLERANCE_MINU
 
 def unexplained_declines(fact: DataFrame) -> DataFrame:
     """Applications that stand declined without the reason that compliance reports need."""
-    return fact.where("is_declined and final_decline_reason_code is null").select(
+    return fact.where(UNEXPLAINED_DECLINE).select(
         "application_id", "applicant_id", "channel", "final_decision_at", "decision_count"
     )
 
@@ -56,13 +59,13 @@ def backward_steps(fact: DataFrame, funnel: Funnel = LOAN_FUNNEL) -> DataFrame:
 
 def outcome_conflicts(fact: DataFrame) -> DataFrame:
     """One row per application and rule of `OUTCOME_CONFLICTS` that it breaks."""
-    rule = F.explode(names_of_true(OUTCOME_CONFLICTS)).alias("rule_name")
+    rule = each_true(OUTCOME_CONFLICTS).alias("rule_name")
     return fact.select("application_id", rule, "final_decision_outcome")
 
 
 def amount_findings(applications: DataFrame, products: DataFrame) -> DataFrame:
     """One row per cleaned application and finding. `products` has one row per type."""
-    finding = F.explode(names_of_true(AMOUNT_FINDINGS)).alias("finding")
+    finding = each_true(AMOUNT_FINDINGS).alias("finding")
     return applications.join(products, "product_type", "left").select(
         "application_id", finding, "product_type", "requested_amount"
     )

@@ -57,7 +57,7 @@ def split_log(
     breaks_a_rule = F.expr(f"({' or '.join(rules.values())}) is true")
     valid = judged.where(~breaks_a_rule).select(*raw_events.columns)
     quarantined = judged.where(breaks_a_rule).select(
-        "raw.*", F.array_join(names_of_true(rules), ",").alias("failed_rules")
+        "raw.*", names_of_true(rules).alias("failed_rules")
     )
     tables = side_by_side(
         warehouse.spark,

@@ -13,6 +13,7 @@ from stagetrail.quality import findings
 from stagetrail.quality.checks import (
     Check,
     CheckedRun,
+    RowCheck,
     Suite,
     Tables,
     accepted_range,
@@ -92,7 +93,11 @@ def declared_checks(funnel: Funnel = LOAN_FUNNEL, layer: str | None = None) -> S
             ),
             expression("funded_declined", "not is_declined", where="is_funded"),
             expression("declined_withdrawn", "not is_declined", where="is_withdrawn"),
-            singular("decline_without_reason", lambda fact, _: findings.unexplained_declines(fact)),
+            RowCheck(
+                check_type="singular",
+                subject="decline_without_reason",
+                must_hold=f"not ({findings.UNEXPLAINED_DECLINE})",
+            ),
         ],
         "fct_events": [
             *_primary_key("event_id"),
