@@ -68,6 +68,26 @@ def conversion_by_segment(fact: DataFrame) -> DataFrame:
     )
 
 
+def conversion_by_attempts(fact: DataFrame, chains: DataFrame) -> DataFrame:
+    """Conversion per request, by the number of attempts that it took.
+
+    A request is a first attempt with all its resubmissions, and is funded if any of them is. An
+    application whose chain runs in a circle has no first attempt, and counts as a request alone.
+    """
+    return (
+        fact.join(chains, "application_id")
+        .groupBy(F.coalesce("root_application_id", "application_id"))
+        .agg(F.count("*").alias("attempts"), F.count("funded_at").alias("loans"))
+        .groupBy("attempts")
+        .agg(
+            F.expr("count(*) as requests"),
+            F.expr("count_if(loans > 0) as funded_requests"),
+            F.expr("count_if(loans > 1) as funded_repeatedly"),
+        )
+        .withColumn("conversion", share("funded_requests", "requests"))
+    )
+
+
 def weekly_cohorts(fact: DataFrame, run_at: datetime) -> DataFrame:
     """Per week of submission, how many were decided within 7 days, and funded within 7 and 14.
 

@@ -206,6 +206,12 @@ def resubmission_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.resubmission_chains(stage_applications(spark, data_dir))
 
 
+def request_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion per request instead of per attempt, by how many attempts were made."""
+    chains = resubmission_chains(spark, data_dir)
+    return conversion.conversion_by_attempts(progress(spark, data_dir), chains)
+
+
 def approx_distinct_applicants(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

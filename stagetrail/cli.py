@@ -5,6 +5,7 @@ A command exits with status 1 if a check of severity "error" has failed. Warning
 
 from __future__ import annotations
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -20,12 +21,13 @@ from stagetrail.plans.build import build, build_with_gates
 from stagetrail.plans.csv_load import build_from_exports
 from stagetrail.plans.models import Models
 from stagetrail.plans.refresh import Refresh, sweep_stale_flags
-from stagetrail.quality.checks import CheckedRun
-from stagetrail.quality.suite import declared_checks, run_suite
+from stagetrail.quality.checks import CheckedRun, RunStopped
+from stagetrail.quality.suite import declared_checks, publication_gate, run_suite
 from stagetrail.session import get_session, transient_scratch
 from stagetrail.settings import EXAMPLE_APPLICATION, LOOKBACK_DAYS, STALE_DAYS, RunSettings, now
 from stagetrail.sources.exports import EXPORT_SCHEMAS, lines_of_files
 from stagetrail.sources.raw import APPLICATIONS, CORRECTIONS, MESSAGES, STATUS_EVENTS, RawTables
+from stagetrail.sources.tables import Table
 from stagetrail.sources.warehouse import MODEL_LAYERS, Warehouse
 from stagetrail.streaming import intake, monitors, upserts
 from stagetrail.streaming.continuation import ContinuedLog
@@ -33,6 +35,7 @@ from stagetrail.streaming.runner import StreamJob
 
 FUNNELS = {"standard": LOAN_FUNNEL, "with-offer": LOAN_FUNNEL_WITH_OFFER}
 PREVIEW_ROWS = 60
+KEPT_VERSIONS = 3
 
 
 class Commands:
@@ -62,7 +65,12 @@ class Commands:
 
     def refresh(self) -> None:
         """Merge recently active applications into the stored tables; build them if missing."""
-        Refresh(self.warehouse, self.settings, self.args.full_refresh).everything(self._raw())
+        models = self._models()
+        refresh = Refresh(self.warehouse, self.settings, self.args.full_refresh)
+        if self.args.gated:
+            gate = publication_gate(declared_checks(self.settings.funnel), models)
+            refresh = replace(refresh, audit=gate)
+        refresh.everything(models.raw)
 
     def catch_up(self) -> None:
         """Merge all that has arrived, corrections included, into fct_corrected_applications."""
@@ -74,6 +82,13 @@ class Commands:
         fact = self.warehouse.model("fct_applications")
         sweep_stale_flags(fact, self.settings.run_at, self.settings.stale_days)
 
+    def compact(self) -> None:
+        """Fold the tables' merges into plain Parquet, and list the folders no longer needed."""
+        for table in self.warehouse.tables().values():
+            if isinstance(table, Table):
+                for folder in table.compact().unused_folders(keep_versions=KEPT_VERSIONS):
+                    print(folder)
+
     def check(self) -> CheckedRun:
         """Check the stored tables and their inputs."""
         suite = declared_checks(self.settings.funnel, self.args.layer)
@@ -137,8 +152,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(f"{name:32}{catalog.purpose(name)}" for name in catalog.QUERIES))
         return 0
-    with transient_scratch():
-        checked = args.run(Commands(args))
+    try:
+        with transient_scratch():
+            checked = args.run(Commands(args))
+    except RunStopped as stop:
+        print(stop, file=sys.stderr)
+        return 1
     if checked is None:
         return 0
     _preview(checked.report)
@@ -175,7 +194,9 @@ def _parser() -> ArgumentParser:
     option = command(Commands.refresh)
     option("--lookback-days", type=float, help="how late events may come; may be fractional")
     option("--full-refresh", action="store_true", help="ignore what is stored and rebuild")
+    option("--gated", action="store_true", help="publish no merged table that has errors")
     command(Commands.catch_up)
+    command(Commands.compact, reads_input=False)
     command(Commands.sweep, reads_input=False)
     option = command(Commands.check)
     option("--layer", choices=sorted(set(MODEL_LAYERS.values())), help="check only this layer")

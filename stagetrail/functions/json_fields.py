@@ -38,35 +38,32 @@ def with_json_object(rows: DataFrame, text: str, parsed: str) -> DataFrame:
 
 def json_string(document: str, *path: str) -> Column:
     """The string under a path of keys; null if it is absent or of another type."""
-    return _typed(document, path, "= 'STRING'", "string")
+    # Every JSON type can be read as a string, but only a string can be read as bytes.
+    return F.expr(f"string({_get(document, path, 'binary')})")
 
 
 def json_integer(document: str, *path: str) -> Column:
     """The number under a path of keys, if it is written as a whole number and fits 64 bits."""
-    return _typed(document, path, "= 'BIGINT'", "bigint")
+    is_integer = f"schema_of_variant({_get(document, path, 'variant')}) = 'BIGINT'"
+    return F.expr(f"if({is_integer}, {_get(document, path, 'bigint')}, null)")
 
 
 def json_number(document: str, *path: str) -> Column:
     """Any number under a path of keys, as a double. Quoted numbers do not count."""
-    return _typed(document, path, "rlike '^(BIGINT|DECIMAL|DOUBLE)'", "double")
+    number = f"try_cast({_get(document, path, 'string')} as double)"
+    return F.expr(f"if({_get(document, path, 'binary')} is null, {number}, null)")
 
 
-def json_members(document: str) -> Column:
-    """The top-level keys and their values, as a map to variants."""
-    return F.expr(f"variant_get({document}, '$[0]', 'map<string, variant>')")
-
+def json_has_value(document: str, *path: str) -> Column:
+    """Whether there is something other than JSON null under a path of keys."""
+    return F.expr(f"{_get(document, path, 'string')} is not null")
 
-def is_string_or_missing(document: str, *path: str) -> Column:
-    """Whether the value under a path of keys is a string, JSON null or absent."""
-    kind = f"schema_of_variant({_value(document, path)})"
-    return F.expr(f"coalesce({kind}, 'VOID') in ('STRING', 'VOID')")
 
-
-def _typed(document: str, path: tuple[str, ...], kind_test: str, sql_type: str) -> Column:
-    value = _value(document, path)
-    return F.expr(f"if(schema_of_variant({value}) {kind_test}, cast({value} as {sql_type}), null)")
+def json_members(document: str) -> Column:
+    """The top-level keys and their values, as a map to variants."""
+    return F.expr(_get(document, (), "map<string, variant>"))
 
 
-def _value(document: str, path: tuple[str, ...]) -> str:
+def _get(document: str, path: tuple[str, ...], sql_type: str) -> str:
     steps = "".join(f'["{key}"]' for key in path)
-    return f"variant_get({document}, {quoted('$[0]' + steps)})"
+    return f"try_variant_get({document}, {quoted('$[0]' + steps)}, '{sql_type}')"

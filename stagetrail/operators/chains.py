@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagetrail.operators.joins import fits_broadcast, salted_lookup
+from stagetrail.operators.joins import Lookup, fits_broadcast
 from stagetrail.session import materialize
 
 # A jump through a broadcast table shuffles nothing, so several are taken before storing the result.
@@ -32,9 +32,7 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
 
     def look_up(rows: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
         """Every lookup has at most one row per claim, and any one ancestor may be hot."""
-        if is_small:
-            return rows.join(F.broadcast(lookup), on, "left")
-        return salted_lookup(rows, lookup, on, spread_by="id")
+        return Lookup(lookup, on, is_small).attach(rows, spread_by="id")
 
     paths = materialize(look_up(claims, known, "ancestor").where("known").drop("known"), "paths")
     unfinished, before = paths.count(), None

@@ -11,6 +11,7 @@ from stagetrail.functions.times import hours_between, moment
 from stagetrail.lifecycle import FUNDED, LOAN_FUNNEL, Funnel
 from stagetrail.operators.funnel import furthest_stage
 from stagetrail.operators.histories import Histories
+from stagetrail.operators.joins import Lookup
 from stagetrail.settings import STALE_DAYS, RunSettings
 
 RECORD_COLUMNS = (
@@ -66,15 +67,13 @@ def application_progress(
 
 
 def application_fact(
-    applications: DataFrame, stages: DataFrame, products: DataFrame, settings: RunSettings
+    applications: DataFrame, stages: DataFrame, products: Lookup, settings: RunSettings
 ) -> DataFrame:
-    """`application_progress` with the labels of `products`, which has one row per type."""
+    """`application_progress` with each application's product labels."""
     progress = application_progress(applications, stages, settings)
     columns = progress.columns
     after_type = columns.index("product_type") + 1
-    labelled = progress.join(
-        products.select("product_type", *PRODUCT_LABELS), "product_type", "left"
-    )
+    labelled = products.attach(progress, spread_by="application_id")
     return labelled.selectExpr(*columns[:after_type], *PRODUCT_LABELS, *columns[after_type:])
 
 

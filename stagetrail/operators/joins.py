@@ -36,22 +36,30 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str) -> DataFrame:
-    """Left-join a `lookup` with one row per key, spreading each key's rows over many tasks.
-
-    A lookup row is copied only to the salts that its key really has, so ordinary keys do not
-    multiply. The salt is a hash of the column `spread_by`, and thus the same when a task reruns.
-    """
-    salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
-    copies = salted.select(on, "_salt").distinct().join(lookup, on)
-    return salted.join(copies, [on, "_salt"], "left").drop("_salt")
-
-
-def balanced_lookup(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str) -> DataFrame:
-    """Left-join a stored `lookup` with one row per key: broadcast if it fits, else salted."""
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on, "left")
-    return salted_lookup(rows, lookup, on, spread_by)
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per `key`, and whether it is small enough to broadcast."""
+
+    table: DataFrame
+    key: str
+    is_small: bool
+
+    @classmethod
+    def measured(cls, table: DataFrame, key: str) -> Lookup:
+        return cls(table, key, fits_broadcast(table))
+
+    def attach(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Left-join the table to `rows`, in which any key may be hot.
+
+        Without a broadcast, each key's rows are spread over many tasks by a salt. A lookup row is
+        copied only to the salts that its key really has, so ordinary keys do not multiply. The salt
+        is a hash of the column `spread_by`, and thus the same when a task reruns.
+        """
+        if self.is_small:
+            return rows.join(F.broadcast(self.table), self.key, "left")
+        salted = rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {SALTS})"))
+        copies = salted.select(self.key, "_salt").distinct().join(self.table, self.key)
+        return salted.join(copies, [self.key, "_salt"], "left").drop("_salt")
 
 
 @dataclass(frozen=True)

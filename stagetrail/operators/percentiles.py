@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagetrail.operators.joins import join_null_safe
+from stagetrail.operators.joins import fits_broadcast, join_null_safe
 from stagetrail.session import materialize
 
 # Bits dropped from a value at each zoom level. For microseconds the first level counts by spans
@@ -70,6 +70,8 @@ def zoomed_percentiles(
     )
     for shift in finer:
         targets = materialize(_holding_rank(buckets, groups), "percentile-buckets")
+        if fits_broadcast(targets):
+            targets = F.broadcast(targets)
         inside = join_null_safe(
             rows.withColumn("_bucket", F.shiftright(value, coarse)), targets, [*groups, "_bucket"]
         )

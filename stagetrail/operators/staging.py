@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagetrail.functions.text import lower_code, optional_upper_code, upper_code
+from stagetrail.operators.joins import Lookup, fits_broadcast
 
 
 def clean_applications(applications: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -54,13 +55,14 @@ def clean_products(products: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def product_lookup(products: DataFrame, rank: str = "product_type") -> DataFrame:
+def product_lookup(products: DataFrame, rank: str = "product_type") -> Lookup:
     """One product per cleaned type, so that a join to it cannot multiply applications.
 
     Of several raw products with the same cleaned type, that with the lowest raw `rank` wins.
     """
     cleaned = clean_products(products.withColumn("_rank", F.col(rank)), keep=["_rank"])
-    return lowest_per_key(cleaned, "product_type", "_rank").drop("_rank")
+    winners = lowest_per_key(cleaned, "product_type", "_rank").drop("_rank")
+    return Lookup(winners, "product_type", fits_broadcast(cleaned))
 
 
 def lowest_per_key(rows: DataFrame, key: str, rank: str) -> DataFrame:

@@ -8,9 +8,10 @@ Tables are written under `output_dir`, or else in a new scratch folder.
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagetrail.functions.times import days, moment
@@ -21,6 +22,7 @@ from stagetrail.operators.staging import clean_applications, clean_events
 from stagetrail.plans.arrivals import apply_corrections, copy_applications, refresh_by_arrival
 from stagetrail.plans.models import Models
 from stagetrail.plans.refresh import KEY, Refresh, merge_recent, sweep_stale_flags
+from stagetrail.quality.checks import RunStopped
 from stagetrail.settings import LOOKBACK_DAYS, PERIOD_CLOSE, PREVIOUS_CLOSE, STALE_DAYS, RunSettings
 from stagetrail.sources.raw import (
     APPLICATIONS,
@@ -118,6 +120,47 @@ def incremental_fact_merge(
     return fact.read()
 
 
+def incremental_run_restart(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    built_at: datetime = PREVIOUS_CLOSE,
+    stopped_at: datetime = datetime(2025, 6, 15),
+    run_at: datetime = PERIOD_CLOSE,
+) -> DataFrame:
+    """A recovery drill: the fact after one refresh that was stopped halfway, and the next.
+
+    The stopped run has merged the funnel table and written its fact rows, but never commits them.
+    The next knows nothing of it but what is stored.
+    """
+    raw, warehouse = RawTables.read(spark, data_dir), Warehouse.at(spark, output_dir)
+
+    def run(number: int, time: datetime, **options) -> None:
+        refresh = Refresh(warehouse, RunSettings(time), stamp=_written_by(number), **options)
+        refresh.funnel_and_fact(raw.as_loaded_by(time))
+
+    def stop_at_the_fact(model: str, _: DataFrame) -> None:
+        if model == "fct_applications":
+            raise RunStopped("stopped for the drill")
+
+    run(1, built_at, full_refresh=True)
+    with suppress(RunStopped):
+        run(2, stopped_at, audit=stop_at_the_fact)
+    run(3, run_at)
+    fact = warehouse.model("fct_applications").read()
+    return fact.select(
+        *KEY,
+        "current_status",
+        "current_status_at",
+        "decision_count",
+        "final_decision_outcome",
+        "furthest_stage_reached",
+        "is_terminal",
+        "is_stale",
+        "written_by_run",
+    )
+
+
 def full_refresh_repair(
     spark: SparkSession,
     data_dir: str,
@@ -215,7 +258,7 @@ def change_driven_fact_refresh(
             Models(raw.as_loaded_by(cutoff), RunSettings(cutoff or run_at)),
             arrived_before(corrections, cutoff, "corrected_at"),
             fact,
-            stamp={"written_by_run": F.lit(run).cast("bigint")},
+            stamp=_written_by(run),
         )
     return fact.read().select(
         *KEY,
@@ -231,6 +274,10 @@ def change_driven_fact_refresh(
     )
 
 
+def _written_by(run: int) -> dict[str, Column]:
+    return {"written_by_run": F.lit(run).cast("bigint")}
+
+
 def _funnel_as_built(events: DataFrame, warehouse: Warehouse, built_at: datetime) -> Table:
     first_run = Refresh(warehouse, RunSettings(built_at), full_refresh=True)
     first_run.funnel(arrived_before(events, built_at))

@@ -6,6 +6,7 @@ what an earlier run left there, or else in a new scratch folder.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from stagetrail.operators.staging import clean_applications, clean_events, clean
 from stagetrail.plans.build import build, build_with_gates
 from stagetrail.plans.csv_load import build_from_exports, file_account, load_exports
 from stagetrail.plans.models import Models
+from stagetrail.quality.quarantine import split_log
 from stagetrail.settings import PERIOD_CLOSE, STALE_DAYS, RunSettings
 from stagetrail.sources.raw import APPLICATIONS, EXPORT_LINES, PRODUCTS, STATUS_EVENTS, RawTables
 from stagetrail.sources.warehouse import Warehouse
@@ -45,6 +47,11 @@ def status_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel_operators.status_occurrences(stage_status_events(spark, data_dir))
 
 
+def application_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each application's latest status, its time, and the number of rows that it has in the log."""
+    return funnel_operators.current_status(stage_status_events(spark, data_dir))
+
+
 def progress(
     spark: SparkSession,
     data_dir: str,
@@ -114,6 +121,18 @@ def full_build(
     return build(models, Warehouse.at(spark, output_dir)).fct_applications
 
 
+def build_from_valid_events(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime = PERIOD_CLOSE,
+) -> DataFrame:
+    """Quarantine invalid events, drop replays, and build the marts from the rest."""
+    raw, warehouse = RawTables.read(spark, data_dir), Warehouse.at(spark, output_dir)
+    sound = replace(raw, events=split_log(raw.events, raw.applications, warehouse).valid)
+    return build(Models(sound, RunSettings(run_at)), warehouse).fct_applications
+
+
 def build_with_check_gates(
     spark: SparkSession,
     data_dir: str,

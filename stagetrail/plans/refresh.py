@@ -70,12 +70,15 @@ class Refresh:
     Attributes:
         full_refresh: Ignore the stored rows and their marks, and rebuild the tables.
         stamp: Further columns for every row that this run writes, such as a run number.
+        audit: Is given the name and the rows of each merged table before they are published, and
+            stops the run by raising.
     """
 
     warehouse: Warehouse
     settings: RunSettings
     full_refresh: bool = False
     stamp: Mapping[str, Column] = field(default_factory=dict)
+    audit: Callable[[str, DataFrame], None] | None = None
 
     def everything(self, raw: RawTables) -> None:
         """Merge the funnel table and the application fact, and rebuild the other marts."""
@@ -115,7 +118,7 @@ class Refresh:
         sync_columns: bool = False,
     ) -> Merged:
         return merge_recent(
-            self.warehouse.model(model),
+            self.warehouse.model(model, self.audit and partial(self.audit, model)),
             events,
             lambda scope: rows_for(scope).withColumns(dict(self.stamp)),
             self.settings.lookback_days,

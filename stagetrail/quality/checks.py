@@ -20,6 +20,10 @@ from stagetrail.quality.volume import BASELINE_DAYS, THRESHOLD, volume_anomalies
 PASS, WARN, ERROR = RESULTS = ("PASS", "WARN", "ERROR")
 
 
+class RunStopped(RuntimeError):
+    """An audit has kept a run from publishing a table."""
+
+
 class Tables(Protocol):
     """Anything that gives a table by name, such as a dict or `Models`."""
 
@@ -161,17 +165,19 @@ def run_checks(suite: Suite, tables: Tables) -> DataFrame:
 
     This is a single lazy plan, in which every check runs whatever the others find.
     """
-    tallies = []
-    for model, checks in suite.items():
-        rows = tables[model]
-        scanned, shared = _shared_scan(rows, checks)
-        if shared:
-            tallies.append(_tally(scanned, model, shared))
-        tallies += [
-            _tally(check.offenders(rows, tables), model, {check: check.tally})
-            for check in checks
-            if check not in shared
-        ]
+    reports = (check_rows(model, tables[model], checks, tables) for model, checks in suite.items())
+    return reduce(DataFrame.union, reports)
+
+
+def check_rows(model: str, rows: DataFrame, checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """`run_checks` for a single table, whose `rows` need not be among `tables` yet."""
+    scanned, shared = _shared_scan(rows, checks)
+    tallies = [_tally(scanned, model, shared)] if shared else []
+    tallies += [
+        _tally(check.offenders(rows, tables), model, {check: check.tally})
+        for check in checks
+        if check not in shared
+    ]
     result = F.expr(f"if(failures = 0, '{PASS}', upper(severity))")
     return reduce(DataFrame.union, tallies).withColumn("result", result)
 

@@ -29,6 +29,20 @@ def replayed_events(events: DataFrame) -> DataFrame:
     )
 
 
+def inflated_decisions(events: DataFrame) -> DataFrame:
+    """Applications whose `decision_count` includes replays, with their true number of `decisions`.
+
+    Where that is 1, the fact shows an appeal that never took place.
+    """
+    return (
+        events.where("status = 'DECISIONED' and application_id is not null")
+        .groupBy("application_id")
+        .agg(F.count("*").alias("decision_count"), F.count_distinct("event_id").alias("decisions"))
+        .where("decision_count > decisions")
+        .withColumn("is_false_redecision", F.col("decisions") == 1)
+    )
+
+
 def retry_noise(events: DataFrame) -> DataFrame:
     """Part each source's rows of a status into exact replays, first events and later repeats.
 

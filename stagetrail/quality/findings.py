@@ -11,6 +11,7 @@ from stagetrail.functions.text import each_true, one_of, quoted
 from stagetrail.functions.times import minutes_between
 from stagetrail.lifecycle import ALLOWED_MOVES, CHANNELS, LOAN_FUNNEL, OUTCOMES, START, Funnel
 from stagetrail.operators.histories import event_histories, previous
+from stagetrail.operators.joins import Lookup
 from stagetrail.settings import GAP_TOLERANCE_MINUTES
 
 UNEXPLAINED_DECLINE = "is_declined and final_decline_reason_code is null"
@@ -63,10 +64,10 @@ def outcome_conflicts(fact: DataFrame) -> DataFrame:
     return fact.select("application_id", rule, "final_decision_outcome")
 
 
-def amount_findings(applications: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per cleaned application and finding. `products` has one row per type."""
+def amount_findings(applications: DataFrame, products: Lookup) -> DataFrame:
+    """One row per cleaned application and entry of `AMOUNT_FINDINGS` that applies to it."""
     finding = each_true(AMOUNT_FINDINGS).alias("finding")
-    return applications.join(products, "product_type", "left").select(
+    return products.attach(applications, spread_by="application_id").select(
         "application_id", finding, "product_type", "requested_amount"
     )
 

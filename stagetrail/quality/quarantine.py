@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stagetrail.functions.text import names_of_true, one_of
 from stagetrail.lifecycle import LOAN_FUNNEL, OUTCOMES, Funnel
-from stagetrail.operators.joins import balanced_lookup
+from stagetrail.operators.joins import Lookup
 from stagetrail.operators.staging import clean_events
 from stagetrail.session import materialize, side_by_side
 from stagetrail.sources.warehouse import Warehouse
@@ -48,11 +48,8 @@ def split_log(
         .withColumn("is_orphan", F.lit(True))
     )
     events = raw_events.distinct().withColumn("raw", F.struct("*"))
-    judged = balanced_lookup(
-        clean_events(events, keep=["loaded_at", "raw"]),
-        materialize(orphans, "orphans"),
-        on="application_id",
-        spread_by="event_id",
+    judged = Lookup.measured(materialize(orphans, "orphans"), "application_id").attach(
+        clean_events(events, keep=["loaded_at", "raw"]), spread_by="event_id"
     )
     breaks_a_rule = F.expr(f"({' or '.join(rules.values())}) is true")
     valid = judged.where(~breaks_a_rule).select(*raw_events.columns)

@@ -143,6 +143,11 @@ def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.replayed_events(raw.STATUS_EVENTS.read(spark, data_dir))
 
 
+def replay_inflated_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications that seem to have been decided more often than they were, owing to replays."""
+    return delivery.inflated_decisions(stage_status_events(spark, data_dir))
+
+
 def retry_noise_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sources repeat which statuses, as exact replays or under a new id."""
     return delivery.retry_noise(stage_status_events(spark, data_dir))

@@ -6,6 +6,8 @@ they are worth a look, but no reason to keep dashboards waiting.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from stagetrail.lifecycle import CHANNELS, LOAN_FUNNEL, OUTCOMES, Funnel
@@ -14,10 +16,12 @@ from stagetrail.quality.checks import (
     Check,
     CheckedRun,
     RowCheck,
+    RunStopped,
     Suite,
     Tables,
     accepted_range,
     accepted_values,
+    check_rows,
     expression,
     not_null,
     relationships,
@@ -134,6 +138,19 @@ def run_suite(
     return CheckedRun(stored.read(), result)
 
 
+def publication_gate(suite: Suite, tables: Tables) -> Callable[[str, DataFrame], None]:
+    """An audit for a refresh: it stops the run rather than publish a table that has errors."""
+
+    def audit(model: str, rows: DataFrame) -> None:
+        errors = [check for check in suite[model] if check.severity == "error"]
+        report = check_rows(model, rows, errors, tables).where("failures > 0").collect()
+        if report:
+            failed = ", ".join(f"{line.check_type} {line.subject}" for line in report)
+            raise RunStopped(f"{model} was not published, as it fails: {failed}")
+
+    return audit
+
+
 def _primary_key(column: str) -> list[Check]:
     return [unique(column), not_null(column)]
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagetrail.functions.json_fields import is_string_or_missing, json_string, with_json_object
+from stagetrail.functions.json_fields import json_has_value, json_string, with_json_object
 from stagetrail.functions.times import parse_iso_time
 
 PAYLOAD_FIELDS = (
@@ -27,21 +27,20 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     Only messages with a problem keep their payload.
     """
-    all_text = reduce(and_, (is_string_or_missing("body", name) for name in PAYLOAD_FIELDS))
+    not_text = (F.isnull(name) & json_has_value("body", name) for name in PAYLOAD_FIELDS)
     problem = (
         F.when(F.isnull("body"), "not_a_json_object")
-        .when(~all_text, "field_is_not_text")
+        .when(reduce(or_, not_text), "field_is_not_text")
         .when(F.expr("coalesce(event_id, '') = ''"), "no_event_id")
-        .when(F.expr("time_text is not null and status_at is null"), "invalid_time")
+        .when(F.expr("status_at is not null and parsed_time is null"), "invalid_time")
     )
     return (
         with_json_object(messages, "payload", "body")
         .withColumns({name: json_string("body", name) for name in PAYLOAD_FIELDS})
-        .withColumnRenamed("status_at", "time_text")
-        .withColumn("status_at", parse_iso_time("time_text", fraction=True))
-        .withColumn("problem", problem)
+        .withColumn("parsed_time", parse_iso_time("status_at", fraction=True))
+        .withColumns({"problem": problem, "status_at": F.col("parsed_time")})
         .withColumn("payload", F.expr("if(problem is null, null, payload)"))
-        .drop("body", "time_text")
+        .drop("body", "parsed_time")
     )
 
 

@@ -14,7 +14,7 @@ rows alone, and reading lays them over the base rows. A table has one writer at
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from uuid import uuid4
@@ -31,6 +31,7 @@ REMOVE = "_remove"
 MAX_CHANGE_FOLDERS = 8
 REWRITE_BASE_AT_SHARE = 0.25
 
+Audit = Callable[[DataFrame], None]
 Columns = dict[str, str]
 
 
@@ -49,10 +50,15 @@ class _Commit:
 
 
 class Table:
-    """The table stored under `path`."""
+    """The table stored under `path`.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    `audit` sees each new version after its rows are written and before any reader does. If it
+    raises, the table stays as it was.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, audit: Audit | None = None) -> None:
         self.spark = spark
+        self._audit = audit
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -117,8 +123,15 @@ class Table:
         self._commit(self._compacted(merged))
         return self
 
+    def compact(self) -> Table:
+        """Fold all merges into one folder, so that reading is a plain scan for any Parquet tool."""
+        commit = self._load()
+        if len(commit.folders) > 1:
+            self._commit(replace(commit, folders=self._write(self._rows(commit))))
+        return self
+
     def folders(self, version: int | None = None) -> list[str]:
-        """The Parquet folders of a version. After `replace` there is exactly one."""
+        """The Parquet folders of a version. After `replace` or `compact` there is exactly one."""
         return [f"{self.path}/{folder}" for folder in self._load(version).folders]
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
@@ -193,6 +206,8 @@ class Table:
     def _commit(self, successor: _Commit) -> None:
         """Publish the version after the one that `successor` was derived from."""
         commit = replace(successor, version=successor.version + 1)
+        if self._audit:
+            self._audit(self._rows(commit))
         self._folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from stagetrail.session import scratch_folder
 from stagetrail.sources.batches import BatchLog
 from stagetrail.sources.folders import Folder
-from stagetrail.sources.tables import Table
+from stagetrail.sources.tables import Audit, Table
 
 # The layer of every model that can be stored.
 MODEL_LAYERS = {
@@ -42,8 +42,8 @@ class Warehouse:
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, self.path(layer, name))
 
-    def model(self, name: str) -> Table:
-        return self.table(MODEL_LAYERS[name], name)
+    def model(self, name: str, audit: Audit | None = None) -> Table:
+        return Table(self.spark, self.path(MODEL_LAYERS[name], name), audit)
 
     def log(self, name: str) -> BatchLog:
         return BatchLog(self.spark, self.path(_LOGS, name))

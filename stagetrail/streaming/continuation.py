@@ -54,7 +54,8 @@ class ContinuedLog:
         """The log is committed last: until then, a batch that comes again is still news."""
         parsed = materialize(batch, "messages")
         self.dead_letters.append(dead_letters(parsed), batch_id)
-        events = accepted_events(parsed)
+        winners = lowest_per_key(accepted_events(parsed), "event_id", "message_id")
+        events = materialize(winners, "bus-events")
         added = self._added.read() if self._added.exists() else events.where("false")
         news = materialize(self._news(events, added), "bus-news")
         arrivals = news.drop("displaced_id")
@@ -81,8 +82,7 @@ class ContinuedLog:
             "event_id", "message_id as rival_message", "application_id as displaced_id"
         )
         return (
-            lowest_per_key(events, "event_id", "message_id")
-            .join(logged, "event_id", "left_anti")
+            events.join(logged, "event_id", "left_anti")
             .join(rivals, "event_id", "left")
             .where("rival_message is null or message_id < rival_message")
             .drop("rival_message")

@@ -18,6 +18,7 @@ SIZE_AWARE = [
     "fact_schema_sync",
     "change_driven_fact_refresh",
     "quarantine_invalid_events",
+    "amount_limit_check",
     "illegal_transitions",
     "arrival_lag_by_source",
     "application_timeline_lookup",

@@ -43,8 +43,11 @@ def test_a_day_in_the_life_of_a_warehouse(tmp_path, warehouse, folders, capsys):
     assert stored().is_stale
 
     deliver(tmp_path, raw.STATUS_EVENTS, [event("a", "DECISIONED", "05-03", "DECLINED")])
+    assert main(["refresh", *folders, "--gated"]) == 1
+    assert "decline_without_reason" in capsys.readouterr().err and not stored().is_declined
     assert main(["refresh", *folders, "--lookback-days", "0.5"]) == 0
-    assert stored().is_declined
+    assert main(["compact", "--output", warehouse.root]) == 0
+    assert stored().is_declined and len(warehouse.model("fct_applications").folders()) == 1
     assert main(["check", *folders, "--layer", "marts"]) == 1
     assert "decline_without_reason" in capsys.readouterr().out
 

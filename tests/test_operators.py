@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stagetrail.operators import histories
 from stagetrail.operators.chains import trace_to_roots
 from stagetrail.operators.histories import TASK_ROWS_SETTING, Histories
-from stagetrail.operators.joins import BROADCAST_SETTING, fits_broadcast, salted_lookup
+from stagetrail.operators.joins import BROADCAST_SETTING, Lookup, fits_broadcast
 from stagetrail.operators.percentiles import (
     histogram_percentile,
     ranked_histogram,
@@ -87,7 +87,7 @@ def test_percentiles_equal_numpy(spark, spread):
 def test_salted_lookup_equals_a_left_join(spark):
     rows = spark.range(3000).selectExpr("nullif(if(id % 3 = 0, 0, id % 50), 7) as key", "id")
     lookup = spark.range(40).selectExpr("id as key", "id * id as square")
-    salted = salted_lookup(rows, lookup, "key", spread_by="id")
+    salted = Lookup(lookup, "key", is_small=False).attach(rows, spread_by="id")
     assert_same_rows(salted.collect(), rows.join(lookup, "key", "left").collect())
 
 
