@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import redirect_stdout
+from io import StringIO
+
 import pytest
 
 from stagetrail import plain_sql
@@ -33,7 +37,11 @@ SIZE_AWARE = [
 
 
 def check(spark, name: str, data_dir) -> None:
-    assert_matches_sql(QUERIES[name](spark, str(data_dir)), plain_sql.statement(name), data_dir)
+    result = QUERIES[name](spark, str(data_dir))
+    assert_matches_sql(result, plain_sql.statement(name), data_dir)
+    with redirect_stdout(StringIO()) as plan:
+        result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan.getvalue())
 
 
 @pytest.mark.parametrize("name", STATED)
