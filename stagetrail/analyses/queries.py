@@ -32,6 +32,7 @@ from stagetrail.operators.staging import clean_events
 from stagetrail.plans.build import build
 from stagetrail.plans.models import Models
 from stagetrail.plans.queries import progress, stage_applications, stage_status_events
+from stagetrail.session import materialize
 from stagetrail.settings import (
     EXAMPLE_APPLICATION,
     FIRST_DAY,
@@ -73,9 +74,10 @@ def in_flight_applications(
 def application_timeline_lookup(
     spark: SparkSession, data_dir: str, application_id: str = EXAMPLE_APPLICATION
 ) -> DataFrame:
-    """Everything that happened to one application. Only its own events are read."""
+    """Everything that happened to one application. The log is searched once, in the scan."""
     events = stage_status_events(spark, data_dir).where(F.col("application_id") == application_id)
-    return operations.timeline(numbered_events(events).rows(), application_id)
+    numbered = numbered_events(materialize(events, "timeline")).rows()
+    return operations.timeline(numbered, application_id)
 
 
 def mart_reporting_run(

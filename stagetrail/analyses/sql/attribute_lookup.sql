@@ -1,6 +1,8 @@
 with members as (from $attribute_members),
 documents as (select application_id as id, value::text as body from members where key = 'referrer'),
-referrers as (select id, value ->> '$' as code from $json_members where key = 'code' and type = 'VARCHAR')
+referrers as (
+    select id, value ->> '$' as code from $json_members where key = 'code' and type = 'VARCHAR'
+)
 select
     application_id,
     count(m.application_id) > 0 as is_json_object,

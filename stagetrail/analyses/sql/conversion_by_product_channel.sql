@@ -1,5 +1,6 @@
 select
-    ['product_channel', 'product', 'channel', 'total'][grouping(product_type, channel) + 1] as level,
+    ['product_channel', 'product', 'channel', 'total'][grouping(product_type, channel) + 1]
+        as level,
     product_type, channel,
     count(*) as applications,
     count(underwriting_started_at) as reached_underwriting,

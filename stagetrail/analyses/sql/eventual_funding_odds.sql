@@ -23,7 +23,8 @@ odds (pass, channel, state, visits, funding_probability) as (
         if(here.state = 'FUNDED', 1, coalesce(sum(n * ahead.funding_probability), 0) / here.visits)
     from odds here
     join moves m on m.channel is not distinct from here.channel and m.state = here.state
-    left join odds ahead on ahead.channel is not distinct from m.channel and ahead.state = next_state
+    left join odds ahead
+        on ahead.channel is not distinct from m.channel and ahead.state = next_state
     where here.pass < 500
     group by here.pass, here.channel, here.state, here.visits
 )

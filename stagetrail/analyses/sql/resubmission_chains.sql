@@ -8,7 +8,8 @@ descent (application_id, root, depth) as (
     select application_id, application_id, 0::bigint
     from raw_applications anti join links using (application_id)
     union all
-    select l.application_id, root, depth + 1 from descent d join links l on parent = d.application_id
+    select l.application_id, root, depth + 1
+    from descent d join links l on parent = d.application_id
 )
 select
     application_id,

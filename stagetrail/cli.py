@@ -45,7 +45,11 @@ class Commands:
         self.args = args
         self.spark = get_session()
         self.warehouse = Warehouse.at(self.spark, args.output)
-        self.settings = RunSettings(
+
+    @property
+    def settings(self) -> RunSettings:
+        args = self.args
+        return RunSettings(
             args.run_at or now(), args.stale_days, args.lookback_days, FUNNELS[args.funnel]
         )
 
@@ -122,8 +126,7 @@ class Commands:
             return log.follow(MESSAGES.watch(*source))
         events = STATUS_EVENTS.watch(*source)
         if self.args.job == "fact":
-            raw, clock = replace(self._raw(), events=events), None if self.args.run_at else now
-            return upserts.follow_fact(raw, warehouse, self.settings, clock)
+            return upserts.follow_fact(events, warehouse, self._models)
         if self.args.job == "match":
             return upserts.match_submissions(APPLICATIONS.watch(*source), events, warehouse)
         if self.args.job == "counts":

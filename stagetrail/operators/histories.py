@@ -256,11 +256,11 @@ class Histories:
         block = self.cuts.slice_rows
         counted = long.groupBy(*long.columns).agg(F.count("*").alias("_copies"))
         totals = self._measure_slices(_spread(counted), {"_last": running_total("_copies")})
-        starts = f"sequence(_last - _copies + 1, _last, {block})"
-        numbers = f"sequence(_first, least(_first + {block - 1}, _last))"
+        starts = F.expr(f"explode(sequence(_last - _copies + 1, _last, {block}))")
+        numbers = F.expr(f"explode(sequence(_first, least(_first + {block - 1}, _last)))")
         return (
-            _spread(totals.withColumn("_first", F.explode(F.expr(starts))), f"int(_first div {block})")
-            .withColumn(name, F.explode(F.expr(numbers)))
+            _spread(totals.withColumn("_first", starts), f"int(_first div {block})")
+            .withColumn(name, numbers)
             .drop("_copies", "_first", "_last")
         )
 

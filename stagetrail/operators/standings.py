@@ -16,7 +16,7 @@ def open_spells(events: DataFrame, clock: str, first_day: date, last_day: date)
 
     Each has the `current_status`, `current_status_at` and `final_decision_outcome` that hold at the
     end of all its days. A cleaned event takes effect on the day of its column `clock`. Events are
-    first reduced to one row per day, so the period bounds the window even of a flooding application.
+    first reduced to one row per day, so the period bounds even a flooding application's window.
     """
     ends = [stage.status for stage in (FUNDED, *LOAN_FUNNEL.exits)]
     day = F.col(clock).cast("date")

@@ -74,7 +74,8 @@ def incremental_lookback_override(
         .when(F.col("changed_columns") != "", "UPDATED")
         .otherwise("UNCHANGED")
     )
-    return compare_versions(merged.scope.keep(before), merged.scope.keep(table.read()), KEY).select(
+    redone = merged.scope.keep
+    return compare_versions(redone(before), table.read_keys(redone), KEY).select(
         *KEY,
         action.alias("merge_action"),
         passed_over.alias("needs_wider_lookback"),
@@ -223,7 +224,8 @@ def fact_schema_sync(
 
         def rows_for(scope: Scope) -> DataFrame:
             latest = scope.summarize(events, current_status)
-            return scope.keep(records).join(latest, KEY, "left").select(*KEY, *columns)
+            rows = scope.keep(records).join(latest, KEY, "left").fillna({"event_count": 0})
+            return rows.select(*KEY, *columns)
 
         merge_recent(
             table, events, rows_for, LOOKBACK_DAYS, full_refresh=full_refresh, sync_columns=True

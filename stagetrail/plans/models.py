@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from stagetrail.operators import staging
 from stagetrail.operators.facts import application_fact, event_fact
 from stagetrail.operators.funnel import funnel_stages, status_occurrences
+from stagetrail.operators.joins import Lookup
 from stagetrail.settings import RunSettings
 from stagetrail.sources.raw import RawTables
 from stagetrail.sources.warehouse import MODEL_LAYERS, Warehouse
@@ -77,5 +78,8 @@ class Models:
 
     def fact_of(self, applications: DataFrame, stages: DataFrame) -> DataFrame:
         """The fact rows of some cleaned applications, given their funnel rows."""
-        products = staging.product_lookup(self.raw.products, self.raw.product_rank)
-        return application_fact(applications, stages, products, self.settings)
+        return application_fact(applications, stages, self._products, self.settings)
+
+    @cached_property
+    def _products(self) -> Lookup:
+        return staging.product_lookup(self.raw.products, self.raw.product_rank)

@@ -27,6 +27,7 @@ from stagetrail.operators.staging import clean_events
 from stagetrail.plans.models import Models
 from stagetrail.session import side_by_side
 from stagetrail.settings import STALE_DAYS, RunSettings
+from stagetrail.sources.raw import RawTables
 from stagetrail.sources.tables import Table
 from stagetrail.sources.warehouse import Warehouse
 
@@ -97,16 +98,19 @@ class Refresh:
     def funnel(self, raw_events: DataFrame) -> Merged:
         """Merge the funnel table. A change to its stages needs a full refresh."""
         events = clean_events(raw_events)
-        pivot = partial(funnel_stages, funnel=self.settings.funnel)
-        return self._merge("int_funnel_stages", events, lambda scope: scope.summarize(events, pivot))
+
+        def rows_for(scope: Scope) -> DataFrame:
+            return scope.summarize(events, partial(funnel_stages, funnel=self.settings.funnel))
+
+        return self._merge("int_funnel_stages", events, rows_for)
 
     def fact(self, raw: RawTables) -> Merged:
         """Merge the fact from the stored funnel table, taking on added and dropped columns."""
         models = Models(raw, self.settings)
-        stages = self.warehouse.model("int_funnel_stages").read()
+        stages = self.warehouse.model("int_funnel_stages")
 
         def rows_for(scope: Scope) -> DataFrame:
-            return models.fact_of(scope.keep(models.stg_applications), scope.keep(stages))
+            return models.fact_of(scope.keep(models.stg_applications), stages.read_keys(scope.keep))
 
         return self._merge("fct_applications", models.stg_events, rows_for, sync_columns=True)
 

@@ -4,7 +4,7 @@ with stored as (
 rebuilt as (
     select
         application_id, channel, current_status, current_status_at, requested_amount,
-        nullif(count(event_id), 0) as event_count
+        count(event_id) as event_count
     from $full_build
     left join raw_status_events using (application_id),
     (select max(current_status_at) as mark from stored)

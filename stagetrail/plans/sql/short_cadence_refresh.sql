@@ -2,7 +2,9 @@
 with runs as (
     select run_at, (
         select max(status_at) from raw_status_events
-        where loaded_at < run_at - interval 15 minute and run_at > '2025-06-03 09:00'
+        where application_id is not null
+            and loaded_at < run_at - interval 15 minute
+            and run_at > '2025-06-03 09:00'
     ) as mark
     from generate_series(
         timestamp '2025-06-03 09:00', timestamp '2025-06-03 10:00', interval 15 minute

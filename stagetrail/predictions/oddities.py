@@ -72,11 +72,12 @@ def journey_scores(fact: DataFrame, events: DataFrame) -> DataFrame:
 def _steps(events: DataFrame) -> DataFrame:
     """How many `times` each application took each kind of step."""
     classes = " ".join(f"when seconds < {limit} then '{name}'" for name, limit in WAITS.items())
+    waited = seconds_between("coalesce(before.status_at, status_at)", "status_at")
     return (
         event_histories(events.withColumn("state", F.expr(f"coalesce({STATE}, 'OTHER')")), "state")
         .with_measures(before=previous("struct(state, status_at)"))
         .rows()
-        .withColumn("seconds", seconds_between("coalesce(before.status_at, status_at)", "status_at"))
+        .withColumn("seconds", waited)
         .groupBy(
             "application_id",
             F.coalesce("before.state", F.lit(START)).alias("origin"),

@@ -35,6 +35,8 @@ with tallies (model, lines) as (
     select 'dim_products', [
         ('unique', 'product_type', 'error', count(distinct product_type) filter (copies > 1)),
         ('not_null', 'product_type', 'error', count(*) - count(product_type))
-    ] from (select *, count(*) over (partition by product_type) copies from $product_dimension_build)
+    ] from (
+        select *, count(*) over (partition by product_type) copies from $product_dimension_build
+    )
 )
 select * from $check_results

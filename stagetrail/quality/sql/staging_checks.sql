@@ -1,4 +1,6 @@
-with a as (from $clean_applications), e as (from $clean_events), p as (from $product_dimension_build),
+with a as (from $clean_applications),
+e as (from $clean_events),
+p as (from $product_dimension_build),
 tallies (model, lines) as (
     select 'stg_applications', [
         ('unique', 'application_id', 'error',

@@ -22,7 +22,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stagetrail.operators.joins import join_null_safe
 from stagetrail.sources.folders import Folder
 
 # A boolean column by which rows handed to `Table.merge` ask for their key to be removed.
@@ -81,10 +80,11 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of one version, by default the latest. Later writes do not affect them."""
-        commit = self._load(version)
-        if not commit.folders:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._rows(commit)
+        return self._rows(self._load(version))
+
+    def read_keys(self, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """`keep(read())` for a filter by key, applied before changes are laid over the base."""
+        return self._rows(self._load(), keep)
 
     def replace(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> Table:
         """Make `rows` the whole table."""
@@ -102,7 +102,7 @@ class Table:
     ) -> Table:
         """Let `rows` replace the stored rows of the same key, and add the others.
 
-        Null keys match each other. With `sync_columns` the table takes on the columns of `rows`:
+        Keys must not be null. With `sync_columns` the table takes on the columns of `rows`:
         stored rows get null in new columns and lose dropped ones, without being rewritten.
         """
         commit, columns = self._load(), _columns(rows.drop(REMOVE))
@@ -156,15 +156,18 @@ class Table:
             return commit
         return replace(commit, folders=self._write(self._rows(commit)))
 
-    def _rows(self, commit: _Commit) -> DataFrame:
+    def _rows(
+        self, commit: _Commit, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        if not commit.folders:
+            raise FileNotFoundError(f"no table has been written to {self.path}")
         base, *changes = commit.folders
-        rows = self._read_folder(commit, base, commit.columns)
+        rows = keep(self._read_folder(commit, base, commit.columns))
         if not changes:
             return rows
-        changed_keys = self._read_changes(commit).select(*commit.key)
-        unchanged = join_null_safe(rows, changed_keys, commit.key, "left_anti")
-        changed = self._latest_changes(commit).where(f"{REMOVE} is not true").drop(REMOVE)
-        return unchanged.unionByName(changed)
+        unchanged = rows.join(self._read_changes(commit), commit.key, "left_anti")
+        changed = keep(self._latest_changes(commit).where(f"{REMOVE} is not true").drop(REMOVE))
+        return changed.unionByName(unchanged)
 
     def _read_changes(self, commit: _Commit) -> DataFrame:
         columns = {**commit.columns, REMOVE: "boolean"}

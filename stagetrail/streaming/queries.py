@@ -11,8 +11,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stagetrail.plans.models import Models
 from stagetrail.settings import PERIOD_CLOSE, RunSettings
-from stagetrail.sources.raw import APPLICATIONS, MESSAGES, PRODUCTS, STATUS_EVENTS, RawTables
+from stagetrail.sources.raw import APPLICATIONS, MESSAGES, STATUS_EVENTS, RawTables
 from stagetrail.sources.warehouse import Warehouse
 from stagetrail.streaming import intake, monitors, upserts
 from stagetrail.streaming.continuation import ContinuedLog
@@ -59,12 +60,9 @@ def stream_fact_upsert(
     run_at: datetime = PERIOD_CLOSE,
 ) -> DataFrame:
     """The fact rows of all applications that have had an event."""
-    raw = RawTables(
-        APPLICATIONS.read(spark, data_dir),
-        STATUS_EVENTS.watch(spark, data_dir),
-        PRODUCTS.read(spark, data_dir),
-    )
-    return upserts.follow_fact(raw, Warehouse.at(spark, output_dir), RunSettings(run_at)).drain()
+    models = Models(RawTables.read(spark, data_dir), RunSettings(run_at))
+    events = STATUS_EVENTS.watch(spark, data_dir)
+    return upserts.follow_fact(events, Warehouse.at(spark, output_dir), lambda: models).drain()
 
 
 def stream_in_flight_queue(

@@ -7,7 +7,6 @@ own events. The rows are whole values, not increments: merging a batch again cha
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -21,32 +20,28 @@ from stagetrail.operators.staging import clean_applications, clean_events
 from stagetrail.plans.models import Models
 from stagetrail.plans.refresh import KEY
 from stagetrail.session import materialize
-from stagetrail.settings import GAP_TOLERANCE_MINUTES, STALE_DAYS, RunSettings
-from stagetrail.sources.raw import RawTables
+from stagetrail.settings import GAP_TOLERANCE_MINUTES, STALE_DAYS
 from stagetrail.sources.tables import REMOVE
 from stagetrail.sources.warehouse import Warehouse
 from stagetrail.streaming.runner import StreamJob
 
 
 def follow_fact(
-    raw: RawTables,
-    warehouse: Warehouse,
-    settings: RunSettings,
-    clock: Callable[[], datetime] | None = None,
+    raw_events: DataFrame, warehouse: Warehouse, current_models: Callable[[], Models]
 ) -> StreamJob:
-    """Merge the fact rows of the applications that each batch of `raw.events` touches.
+    """Merge the fact rows of the applications that each batch touches.
 
-    Staleness is judged at `settings.run_at`, or at the time that `clock` gives for each batch.
+    `current_models` is asked for every batch. It provides the application records, the products and
+    the time at which staleness is judged, all of which may move on while the stream runs.
     """
     fact = warehouse.table("live", "live_applications")
 
     def merge(batch: DataFrame, _: int) -> None:
-        models = Models(raw, replace(settings, run_at=clock()) if clock else settings)
-        stages = materialize(batch, "stages")
+        models, stages = current_models(), materialize(batch, "stages")
         touched = KeySet.measured(stages.select(*KEY))
         fact.merge(models.fact_of(touched.keep(models.stg_applications), stages), KEY)
 
-    changes = Models(raw, settings).int_funnel_stages
+    changes = current_models().stages_of(clean_events(raw_events))
     return StreamJob(changes, merge, warehouse.checkpoint("live_applications"), fact)
 
 

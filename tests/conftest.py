@@ -7,7 +7,7 @@ import pytest
 
 from stagetrail.operators.histories import TASK_ROWS_SETTING
 from stagetrail.operators.joins import BROADCAST_SETTING
-from stagetrail.session import get_session, overridden
+from stagetrail.session import get_session
 from stagetrail.sources.warehouse import Warehouse
 from tests.samples import Hostile, write_tables
 
@@ -39,16 +39,14 @@ def hostile_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("hostile"), Hostile(seed=1).tables())
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def as_if_large(spark):
-    """Send small tables down the paths for large ones: sliced histories and no broadcasts."""
-    limits = {
-        TASK_ROWS_SETTING: "7",
-        BROADCAST_SETTING: "0",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with overridden(spark, limits):
-        yield
+    """A session that treats small tables like large ones: sliced histories and no broadcasts."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, "7")
+    session.conf.set(BROADCAST_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.fixture

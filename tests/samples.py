@@ -207,10 +207,10 @@ class Hostile:
         }
 
     def _event(self) -> dict:
-        time = self._maybe_time()
+        time, anyone = self._maybe_time(), self.pick([*self.ids, None])
         return {
             "event_id": f"{self.pick('aBé')}{self.random.getrandbits(40)}",
-            "application_id": self.pick((self.ids[0], *self.random.choices([*self.ids, None], k=2))),
+            "application_id": self.pick((self.ids[0], anyone, anyone)),
             "status": self.pick(self.STATUSES),
             "status_at": time,
             "decision_outcome": self.pick(self.OUTCOMES),
@@ -248,8 +248,9 @@ class Hostile:
         return [message(number, content) for number, content in enumerate(contents)]
 
     def _export_lines(self) -> Rows:
+        ids = [*self.ids[:40], None]
         records = {
-            "applications": [self._application(self.pick([*self.ids[:40], None])) for _ in range(90)],
+            "applications": [self._application(self.pick(ids)) for _ in range(90)],
             "status_events": [
                 self._event() | {"event_id": self.pick((None, "a", "b"))} for _ in range(500)
             ],

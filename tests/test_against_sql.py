@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
+from functools import partial
 
 import pytest
 
 from stagetrail import plain_sql
 from stagetrail.catalog import QUERIES
+from stagetrail.session import side_by_side
 from tests.compare import assert_matches_sql
-from tests.samples import Hostile, write_tables
+from tests.samples import write_tables
 
 STATED = [name for name in QUERIES if name in plain_sql.names()]
 
@@ -36,29 +36,30 @@ SIZE_AWARE = [
 ]
 
 
-def check(spark, name: str, data_dir) -> None:
-    result = QUERIES[name](spark, str(data_dir))
-    assert_matches_sql(result, plain_sql.statement(name), data_dir)
-    with redirect_stdout(StringIO()) as plan:
-        result.explain()
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan.getvalue())
+@pytest.fixture(scope="module")
+def cases(spark, data_root, hostile_dir, tmp_path_factory) -> dict:
+    """The sets of tables, each with a session of its own, so that they can run side by side."""
+    folders = {
+        "the sample tables": data_root / "sf0.01",
+        "ties, nulls and boundaries": hostile_dir,
+        "empty tables": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }
+    return {label: (spark.newSession(), folder) for label, folder in folders.items()}
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_the_given_tables(spark, data_root, name):
-    check(spark, name, data_root / "sf0.01")
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_ties_nulls_and_boundaries(spark, hostile_dir, name):
-    check(spark, name, hostile_dir)
+def check(name: str, label: str, spark, data_dir) -> None:
+    try:
+        result = QUERIES[name](spark, str(data_dir))
+        assert_matches_sql(result, plain_sql.statement(name), data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    except Exception as error:
+        error.add_note(f"on {label}")
+        raise
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, name, write_tables(tmp_path, {}))
-
-
-@pytest.mark.parametrize("name", SIZE_AWARE)
-def test_with_the_plans_for_large_tables(spark, as_if_large, tmp_path, name):
-    check(spark, name, write_tables(tmp_path, Hostile(seed=2).tables()))
+def test_query_equals_its_sql(spark, cases, as_if_large, hostile_dir, name):
+    if name in SIZE_AWARE:
+        cases = cases | {"the plans for large tables": (as_if_large, hostile_dir)}
+    side_by_side(spark, *(partial(check, name, label, *case) for label, case in cases.items()))

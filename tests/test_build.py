@@ -118,11 +118,13 @@ def test_an_error_holds_back_only_what_depends_on_it(spark, warehouse):
 
 def test_a_new_stage_reaches_the_tables_and_the_checks(spark, warehouse):
     offer = [event("stuck", "OFFER_PRESENTED", "05-10")]
-    assert states(build_with_gates(models(spark, events=offer), warehouse))["stg_events"] == "FAILED"
+    undeclared = build_with_gates(models(spark, events=offer), warehouse)
+    assert states(undeclared)["stg_events"] == "FAILED"
     settings = RunSettings(at("05-20"), funnel=LOAN_FUNNEL_WITH_OFFER)
     assert not build_with_gates(models(spark, events=offer, settings=settings), warehouse).failed
     stuck = rows_by(warehouse.model("fct_applications").read(), "application_id")["stuck"]
-    assert (stuck.furthest_stage_reached, stuck.offer_presented_at) == ("OFFER_PRESENTED", at("05-10"))
+    assert stuck.furthest_stage_reached == "OFFER_PRESENTED"
+    assert stuck.offer_presented_at == at("05-10")
 
 
 def test_a_stage_cannot_be_declared_twice():

@@ -78,16 +78,17 @@ def test_from_csv_files_to_checked_marts(tmp_path, warehouse):
     assert main(["load-csv", *options, "--output", warehouse.root]) == 0
     (row,) = warehouse.model("fct_applications").read().collect()
     assert (row.product_name, row.current_status) == ("Bikes, new", "WITHDRAWN")
-    assert warehouse.table("raw", "applications").read().first().attributes == '{"tags": ["x", "y"]}'
+    record = warehouse.table("raw", "applications").read().first()
+    assert record.attributes == '{"tags": ["x", "y"]}'
     (rejected,) = warehouse.table("raw", "rejected_lines").read().collect()
     assert (rejected.line_no, rejected.problem) == (4, "wrong_field_count")
 
 
-def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, as_if_large, tmp_path):
+def test_lines_keep_their_numbers_when_files_are_read_in_blocks(as_if_large, tmp_path):
     for name in ("a", "b"):
         (tmp_path / f"{name}.csv").write_text("".join(f"{name}{n}\n" for n in range(1, 201)))
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
-        lines = lines_of_files(spark, {"products": str(tmp_path)}).orderBy("line_id").collect()
+    with overridden(as_if_large, {"spark.sql.files.maxPartitionBytes": "200"}):
+        lines = sorted(lines_of_files(as_if_large, {"products": str(tmp_path)}).collect())
     assert [(row.line_no, row.line_text) for row in lines] == [
         (n, f"{name}{n}") for name in ("a", "b") for n in range(1, 201)
     ]

@@ -26,7 +26,8 @@ def evaluate(rows, column) -> dict:
 
 def between(spark, start, end, column):
     span = [{"start": at(start), "end": at(end)}]
-    return constant_rows(spark, span, "start timestamp_ntz, end timestamp_ntz").select(column).first()[0]
+    rows = constant_rows(spark, span, "start timestamp_ntz, end timestamp_ntz")
+    return rows.select(column).first()[0]
 
 
 @pytest.mark.parametrize(

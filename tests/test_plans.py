@@ -7,10 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stagetrail.analyses.operations import timeline
 from stagetrail.catalog import QUERIES
 from stagetrail.operators.funnel import funnel_stages
 from stagetrail.operators.joins import KeySet
-from stagetrail.plans.queries import progress, stage_status_events
+from stagetrail.plans.queries import event_fact_build, progress, stage_status_events
 from stagetrail.session import overridden
 
 
@@ -51,7 +52,7 @@ def test_an_analysis_reads_only_the_columns_that_it_uses(spark, data_dir, plan_o
 
 
 def test_a_timeline_lookup_filters_in_the_scan(spark, data_dir, plan_of):
-    plan = plan_of(QUERIES["application_timeline_lookup"](spark, data_dir, "wanted"))
+    plan = plan_of(timeline(event_fact_build(spark, data_dir), "wanted"))
     assert re.search(r"PushedFilters: .*EqualTo\(application_id,wanted\)", plan)
 
 

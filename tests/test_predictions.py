@@ -79,8 +79,9 @@ def test_propensity_tells_which_open_applications_get_funded(spark, data_dir):
 
 
 def test_forecast_is_close_to_june(spark, data_dir):
-    volumes = "select channel, submitted_at::date, count(*) from $full_build group by all"
-    actual = {row[:2]: row[2] for row in database(data_dir).sql(plain_sql.expand(volumes)).fetchall()}
+    sql = "select channel, submitted_at::date, count(*) from $full_build group by all"
+    volumes = database(data_dir).sql(plain_sql.expand(sql)).fetchall()
+    actual = {row[:2]: row[2] for row in volumes}
     forecast = {row[:2]: row[2] for row in queries.daily_volume_forecast(spark, data_dir).collect()}
     assert len(forecast) == 4 * 28
     error = sum(abs(volume - actual.get(key, 0)) for key, volume in forecast.items())

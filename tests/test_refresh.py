@@ -48,14 +48,14 @@ def fact(spark, warehouse):
         ("05-09 17:59", 0.25, "SUBMITTED"),
     ],
 )
-def test_a_late_event_counts_within_the_lookback(spark, warehouse, fact, time, lookback_days, status):
+def test_the_lookback_decides_on_late_events(spark, warehouse, fact, time, lookback_days, status):
     late = inputs(spark, event("quiet", "WITHDRAWN", time))
     Refresh(warehouse, replace(LATER, lookback_days=lookback_days)).funnel_and_fact(late)
     assert statuses(fact)["quiet"] == status
 
 
 def test_repeating_a_refresh_changes_nothing_and_the_other_marts_are_whole(spark, warehouse, fact):
-    grown = inputs(spark, event("busy", "UNDERWRITING", "05-12"), event("quiet", "EXPIRED", "05-02"))
+    grown = inputs(spark, event("busy", "FUNDED", "05-12"), event("quiet", "EXPIRED", "05-02"))
     Refresh(warehouse, LATER).everything(grown)
     once = fact.read()
     Refresh(warehouse, LATER).everything(grown)
@@ -66,7 +66,8 @@ def test_repeating_a_refresh_changes_nothing_and_the_other_marts_are_whole(spark
 def test_a_future_date_hides_real_activity_until_a_full_refresh(spark, warehouse, fact):
     misdated = event("quiet", "UNDERWRITING", "12-31")
     Refresh(warehouse, LATER).funnel_and_fact(inputs(spark, misdated))
-    grown = inputs(spark, misdated, event("busy", "EXPIRED", "05-19"), applications=[application("new")])
+    expiry = event("busy", "EXPIRED", "05-19")
+    grown = inputs(spark, misdated, expiry, applications=[application("new")])
     Refresh(warehouse, LATER).funnel_and_fact(grown)
     assert statuses(fact) == {"quiet": "UNDERWRITING", "busy": "SUBMITTED"}
     Refresh(warehouse, LATER, full_refresh=True).funnel_and_fact(grown)

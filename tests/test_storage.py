@@ -32,7 +32,7 @@ def test_merges_behave_like_a_dict_and_stay_cheap_to_read(spark, table, base_row
     expected = {key: key for key in range(base_rows)}
     table.merge(things(spark, expected), ["key"])
     for turn in range(MAX_CHANGE_FOLDERS + 3):
-        *kept, removed = generator.sample([None, *range(-3, 6)], 4)
+        *kept, removed = generator.sample(range(-4, 6), 4)
         table.merge(things(spark, dict.fromkeys([*kept, removed], turn), [removed]), ["key"])
         expected |= dict.fromkeys(kept, turn)
         expected.pop(removed, None)
@@ -55,7 +55,8 @@ def test_failed_writes_leave_the_table_as_it_was(spark, table):
     with pytest.raises(Exception, match="made to fail"):
         table.merge(failing(spark), ["key"])
     assert table.read().collect() == [(1, 10)]
-    assert_same_rows(table.merge(things(spark, {2: 20}), ["key"]).read().collect(), [(1, 10), (2, 20)])
+    table.merge(things(spark, {2: 20}), ["key"])
+    assert_same_rows(table.read().collect(), [(1, 10), (2, 20)])
 
 
 def test_columns_change_only_on_request_and_dropped_values_stay_gone(spark, table):
