@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 
 import pandas as pd
@@ -10,10 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stagetrail import plain_sql
+from stagetrail.analyses.journeys import STATES
+from stagetrail.lifecycle import CHANNELS
 from stagetrail.plans.queries import stage_applications
 from stagetrail.predictions import queries
 from stagetrail.predictions.at_submission import score_decline_risk
 from stagetrail.predictions.forecast import forecast_volume
+from stagetrail.predictions.oddities import WAITS
 from stagetrail.predictions.registry import load_model
 from stagetrail.session import constant_rows
 from stagetrail.sources.raw import APPLICATIONS, STATUS_EVENTS
@@ -149,3 +154,30 @@ def test_odd_journeys_rank_first_and_a_flood_does_not_become_normal(spark, tmp_p
     assert {row.application_id for row in odd} == {"flood", "hasty"} and ordinary.score == 0
     assert ranking["flood"].oddest_step == "UNDERWRITING>UNDERWRITING at once"
     assert list(ranking)[-1] == "backwards" and ranking["backwards"].fails_a_check
+
+
+def test_journey_scores_equal_counting_step_by_step(spark, hostile_dir):
+    sql = """
+        select distinct application_id, status_at, event_id, channel, status, decision_outcome
+        from $clean_events join $clean_applications using (application_id)
+        where status_at is not null
+        order by all
+    """
+    times, last_seen = Counter(), {}
+    for name, time, _, channel, status, outcome in ask(hostile_dir, sql).itertuples(index=False):
+        state = outcome if status == "DECISIONED" else status
+        state = state if state in STATES else "OTHER"
+        origin, since = last_seen.get(name, ("START", time))
+        wait = bisect_right(list(WAITS.values()), (time - since).total_seconds())
+        times[name, (channel if channel in CHANNELS else "other", origin), (state, wait)] += 1
+        last_seen[name] = state, time
+    takers = defaultdict(Counter)
+    for _, context, move in times:
+        takers[context][move] += 1
+    expected = Counter()
+    for (name, context, move), repeats in times.items():
+        shares = {other: n / takers[context].total() for other, n in takers[context].items()}
+        entropy = -sum(share * math.log2(share) for share in shares.values())
+        expected[name] += max(-math.log2(shares[move]) - entropy, 0) * (1 + math.log2(repeats))
+    scores = queries.unusual_journey_scores(spark, hostile_dir).select("application_id", "score")
+    assert dict(scores.collect()) == pytest.approx(dict(expected), abs=1e-3)
