@@ -21,21 +21,29 @@ RECORD_FIELDS = (
 )
 
 
-def high_water_mark(stored: DataFrame) -> Column | None:
+def high_water_mark(stored: DataFrame) -> str | None:
     """The latest event time that a stored table reflects, if any.
 
-    It is a literal, so that a filter on it reaches the scan. It travels as text, because a broken
-    clock can produce a year that Python's `datetime` cannot hold.
+    It travels as text, because a broken clock can produce a year that `datetime` cannot hold.
     """
-    mark = stored.selectExpr("string(max(current_status_at))").first()[0]
-    return None if mark is None else F.lit(mark).cast("timestamp_ntz")
+    return stored.selectExpr("string(max(current_status_at))").first()[0]
 
 
-def recently_active(events: DataFrame, mark: Column | None, lookback_days: float) -> Scope:
-    """The applications with an event since `lookback_days` before the mark; all without a mark."""
+def is_recent(time: str, mark: str | None, lookback_days: float) -> Column:
+    """Whether a time lies at most `lookback_days` before the mark. Without a mark, all do.
+
+    The bound is a constant, so a filter on it reaches the scan and skips old files.
+    """
+    if mark is None:
+        return F.lit(True)
+    return F.col(time) >= F.lit(mark).cast("timestamp_ntz") - days(lookback_days)
+
+
+def recently_active(events: DataFrame, mark: str | None, lookback_days: float) -> Scope:
+    """The applications with a recent event; without a mark, those that have no event too."""
     if mark is None:
         return AllKeys()
-    recent = events.where(F.col("status_at") >= mark - days(lookback_days))
+    recent = events.where(is_recent("status_at", mark, lookback_days))
     return KeySet.of(recent.select("application_id"))
 
 

@@ -15,7 +15,7 @@ from stagetrail.operators.joins import AllKeys, KeySet
 from stagetrail.operators.staging import clean_applications
 from stagetrail.plans.models import Models
 from stagetrail.plans.refresh import KEY
-from stagetrail.session import side_by_side
+from stagetrail.session import side_by_side, transient_scratch
 from stagetrail.sources.tables import Table
 
 Position = dict[str, str | None]
@@ -41,6 +41,7 @@ class _Feed:
         return self.rows.where(reduce(or_, unseen)).select(*KEY)
 
 
+@transient_scratch()
 def refresh_by_arrival(
     models: Models,
     corrections: DataFrame,

@@ -14,14 +14,14 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stagetrail.functions.times import days, moment
-from stagetrail.operators.changes import compare_versions
+from stagetrail.functions.times import moment
+from stagetrail.operators.changes import compare_versions, is_recent
 from stagetrail.operators.funnel import current_status
 from stagetrail.operators.joins import Scope
 from stagetrail.operators.staging import clean_applications, clean_events
 from stagetrail.plans.arrivals import apply_corrections, copy_applications, refresh_by_arrival
 from stagetrail.plans.models import Models
-from stagetrail.plans.refresh import KEY, Refresh, merge_recent, sweep_stale_flags
+from stagetrail.plans.refresh import KEY, Refresh, sweep_stale_flags
 from stagetrail.quality.checks import RunStopped
 from stagetrail.settings import LOOKBACK_DAYS, PERIOD_CLOSE, PREVIOUS_CLOSE, STALE_DAYS, RunSettings
 from stagetrail.sources.raw import (
@@ -66,9 +66,7 @@ def incremental_lookback_override(
     before = table.read()
     catch_up = Refresh(warehouse, RunSettings(run_at, lookback_days=lookback_days))
     merged = catch_up.funnel(arrived_before(events, run_at))
-    passed_over = F.lit(False)
-    if merged.mark is not None:
-        passed_over = F.col("current_status_at") < merged.mark - days(LOOKBACK_DAYS)
+    passed_over = ~is_recent("current_status_at", merged.mark, LOOKBACK_DAYS)
     action = (
         F.when(F.isnull("old"), "INSERTED")
         .when(F.col("changed_columns") != "", "UPDATED")
@@ -215,7 +213,8 @@ def fact_schema_sync(
 
     The table is not rebuilt: rows that the refresh passes over have null in the new columns.
     """
-    table = Warehouse.at(spark, output_dir).table("marts", "fct_application_status")
+    warehouse = Warehouse.at(spark, output_dir)
+    table = warehouse.table("marts", "fct_application_status")
     status = ("channel", "current_status", "current_status_at")
 
     def run(cutoff: datetime | None, columns: tuple[str, ...], full_refresh: bool) -> None:
@@ -227,9 +226,8 @@ def fact_schema_sync(
             rows = scope.keep(records).join(latest, KEY, "left").fillna({"event_count": 0})
             return rows.select(*KEY, *columns)
 
-        merge_recent(
-            table, events, rows_for, LOOKBACK_DAYS, full_refresh=full_refresh, sync_columns=True
-        )
+        refresh = Refresh(warehouse, RunSettings(cutoff or PERIOD_CLOSE), full_refresh)
+        refresh.merge(table, events, rows_for, sync_columns=True)
 
     run(built_at, ("applicant_id", *status), full_refresh=True)
     run(None, (*status, "requested_amount", "event_count"), full_refresh=False)

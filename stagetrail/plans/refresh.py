@@ -25,7 +25,7 @@ from stagetrail.operators.funnel import funnel_stages
 from stagetrail.operators.joins import AllKeys, Scope
 from stagetrail.operators.staging import clean_events
 from stagetrail.plans.models import Models
-from stagetrail.session import side_by_side
+from stagetrail.session import side_by_side, transient_scratch
 from stagetrail.settings import STALE_DAYS, RunSettings
 from stagetrail.sources.raw import RawTables
 from stagetrail.sources.tables import Table
@@ -36,42 +36,23 @@ KEY = ["application_id"]
 
 @dataclass(frozen=True)
 class Merged:
-    """The mark that a run started from, if any, and the applications that it recomputed."""
+    """The mark that a merge started from, if any, and the applications that it recomputed."""
 
-    mark: Column | None
+    mark: str | None
     scope: Scope
 
 
-def merge_recent(
-    table: Table,
-    events: DataFrame,
-    rows_for: Callable[[Scope], DataFrame],
-    lookback_days: float,
-    *,
-    full_refresh: bool = False,
-    sync_columns: bool = False,
-) -> Merged:
-    """Refresh any table that has `application_id` and `current_status_at`; build it if missing.
-
-    `rows_for` defines the table: it gives the rows of the applications in a scope.
-    """
-    if full_refresh or not table.exists():
-        table.replace(rows_for(AllKeys()))
-        return Merged(None, AllKeys())
-    mark = high_water_mark(table.read())
-    scope = recently_active(events, mark, lookback_days)
-    table.merge(rows_for(scope), KEY, sync_columns=sync_columns)
-    return Merged(mark, scope)
+_EVERYTHING = Merged(None, AllKeys())
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """One run of the scheduled refresh.
+    """One run of the scheduled refresh. A table that is missing is built in full.
 
     Attributes:
         full_refresh: Ignore the stored rows and their marks, and rebuild the tables.
         stamp: Further columns for every row that this run writes, such as a run number.
-        audit: Is given the name and the rows of each merged table before they are published, and
+        audit: Is given the name and the rows of each merged model before they are published, and
             stops the run by raising.
     """
 
@@ -91,44 +72,52 @@ class Refresh:
             partial(models.store, self.warehouse, "dim_products"),
         )
 
+    @transient_scratch()
     def funnel_and_fact(self, raw: RawTables) -> None:
-        self.funnel(raw.events)
-        self.fact(raw)
-
-    def funnel(self, raw_events: DataFrame) -> Merged:
-        """Merge the funnel table. A change to its stages needs a full refresh."""
-        events = clean_events(raw_events)
+        """Merge the funnel table, and from it the fact, which takes on changes to its columns."""
+        models, stages = Models(raw, self.settings), self._model("int_funnel_stages")
 
         def rows_for(scope: Scope) -> DataFrame:
-            return scope.summarize(events, partial(funnel_stages, funnel=self.settings.funnel))
+            return models.fact_of(scope.keep(models.stg_applications), stages.read_keys(scope.keep))
 
-        return self._merge("int_funnel_stages", events, rows_for)
+        merged = self.funnel(raw.events)
+        fact = self._model("fct_applications")
+        self.merge(fact, models.stg_events, rows_for, sync_columns=True, after=merged)
 
-    def fact(self, raw: RawTables) -> Merged:
-        """Merge the fact from the stored funnel table, taking on added and dropped columns."""
-        models = Models(raw, self.settings)
-        stages = self.warehouse.model("int_funnel_stages")
+    def funnel(self, raw_events: DataFrame) -> Merged:
+        """Merge the funnel table alone. A change to its stages needs a full refresh."""
+        events = clean_events(raw_events)
 
         def rows_for(scope: Scope) -> DataFrame:
-            return models.fact_of(scope.keep(models.stg_applications), stages.read_keys(scope.keep))
+            return scope.summarize(events, partial(funnel_stages, funnel=self.settings.funnel))
 
-        return self._merge("fct_applications", models.stg_events, rows_for, sync_columns=True)
+        return self.merge(self._model("int_funnel_stages"), events, rows_for)
 
-    def _merge(
+    def merge(
         self,
-        model: str,
+        table: Table,
         events: DataFrame,
         rows_for: Callable[[Scope], DataFrame],
+        *,
         sync_columns: bool = False,
+        after: Merged = _EVERYTHING,
     ) -> Merged:
-        return merge_recent(
-            self.warehouse.model(model, self.audit and partial(self.audit, model)),
-            events,
-            lambda scope: rows_for(scope).withColumns(dict(self.stamp)),
-            self.settings.lookback_days,
-            full_refresh=self.full_refresh,
-            sync_columns=sync_columns,
-        )
+        """Refresh any table that has `application_id` and `current_status_at`.
+
+        `rows_for` defines the table: it gives the rows of the applications in a scope. `after` is
+        an earlier merge of this run, whose scope serves again if this table has the same mark.
+        """
+        if self.full_refresh or not table.exists():
+            table.replace(rows_for(AllKeys()).withColumns(dict(self.stamp)))
+            return _EVERYTHING
+        mark, scope = high_water_mark(table.read()), after.scope
+        if mark != after.mark:
+            scope = recently_active(events, mark, self.settings.lookback_days)
+        table.merge(rows_for(scope).withColumns(dict(self.stamp)), KEY, sync_columns=sync_columns)
+        return Merged(mark, scope)
+
+    def _model(self, name: str) -> Table:
+        return self.warehouse.model(name, self.audit and partial(self.audit, name))
 
 
 def sweep_stale_flags(fact: Table, run_at: datetime, stale_days: float = STALE_DAYS) -> DataFrame:

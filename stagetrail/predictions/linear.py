@@ -16,7 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagetrail.session import materialize
+from stagetrail.session import materialize, transient_scratch
 
 _SHRINKAGE = 0.005
 
@@ -46,6 +46,7 @@ def chance() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+@transient_scratch()
 def _fit(
     learner: Estimator, examples: DataFrame, features: Features, prior_labels: tuple[float, float]
 ) -> PipelineModel:

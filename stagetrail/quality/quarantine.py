@@ -12,7 +12,7 @@ from stagetrail.functions.text import names_of_true, one_of
 from stagetrail.lifecycle import LOAN_FUNNEL, OUTCOMES, Funnel
 from stagetrail.operators.joins import Lookup
 from stagetrail.operators.staging import clean_events
-from stagetrail.session import materialize, side_by_side
+from stagetrail.session import materialize, side_by_side, transient_scratch
 from stagetrail.sources.warehouse import Warehouse
 
 
@@ -24,6 +24,7 @@ class SplitLog:
     quarantined: DataFrame
 
 
+@transient_scratch()
 def split_log(
     raw_events: DataFrame,
     applications: DataFrame,

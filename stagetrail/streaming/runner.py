@@ -66,9 +66,9 @@ class StreamJob:
 
     def _store(self, batch: DataFrame, batch_id: int) -> None:
         """Spark switches adaptive planning off for the state's sake, which is planned by now."""
-        with overridden(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            with transient_scratch():
-                self.on_batch(batch, batch_id)
+        adaptive = {"spark.sql.adaptive.enabled": "true"}
+        with overridden(batch.sparkSession, adaptive), transient_scratch():
+            self.on_batch(batch, batch_id)
 
 
 def sightings(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
