@@ -7,7 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagetrail.functions.json_fields import json_members, json_string, with_json_object
+from stagetrail.functions.json_fields import (
+    json_members,
+    json_string,
+    may_have_key,
+    with_json_object,
+)
 from stagetrail.functions.ratios import share
 from stagetrail.operators.chains import trace_to_roots
 
@@ -43,7 +48,9 @@ def key_profile(applications: DataFrame) -> DataFrame:
 
 def resubmission_chains(applications: DataFrame) -> DataFrame:
     """Follow the attribute `resubmits` from every application back to the first attempt."""
-    links = with_attributes(applications, {"parent": json_string("attributes", "resubmits")})
+    worth_parsing = F.when(may_have_key("attributes_json", "resubmits"), F.col("attributes_json"))
+    candidates = applications.withColumn("attributes_json", worth_parsing)
+    links = with_attributes(candidates, {"parent": json_string("attributes", "resubmits")})
     return trace_to_roots(links.withColumnRenamed("application_id", "id")).selectExpr(
         "id as application_id",
         "root as root_application_id",

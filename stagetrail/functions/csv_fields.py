@@ -26,7 +26,8 @@ _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 def split_fields(line: str) -> Column:
     """The fields of a line, quotes still on, up to the first one whose quoting is broken."""
-    return F.expr(rf"regexp_extract_all(concat({line}, ','), r'\G({_FIELD}),', 1)")
+    matched = rf"regexp_extract_all(concat({line}, ','), r'\G({_FIELD}),', 1)"
+    return F.expr(f"""if(contains({line}, '"'), {matched}, split({line}, ','))""")
 
 
 def covers_line(fields: str, line: str) -> Column:

@@ -36,6 +36,11 @@ def with_json_object(rows: DataFrame, text: str, parsed: str) -> DataFrame:
     )
 
 
+def may_have_key(text: str, key: str) -> Column:
+    """A cheap test that spares parsing: a key of letters stands in the text, plainly or escaped."""
+    return F.col(text).contains(key) | F.col(text).contains("\\u")
+
+
 def json_string(document: str, *path: str) -> Column:
     """The string under a path of keys; null if it is absent or of another type."""
     # Every JSON type can be read as a string, but only a string can be read as bytes.

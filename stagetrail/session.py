@@ -25,7 +25,6 @@ SCRATCH_SETTING = "spark.checkpoint.dir"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One build generates more classes than Spark keeps by default, and the next needs them again.

@@ -154,6 +154,7 @@ class Hostile:
         '{"bureau_score": 9223372036854775808, "referrer": {"code": 1, "code": "b"}, "": null}',
         '{"bureau_score": 1, "bureau_score": null, "note": {"bureau_score": 5}}',
         '{"annual_income": 1e300, "bureau_score": -5, "resubmits": 3}',
+        '{"\\u0072esubmits": "LN-0000000043"}',
     )
 
     def __init__(self, seed: int, applications: int = 150) -> None:
