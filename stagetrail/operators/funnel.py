@@ -8,6 +8,8 @@ nulls rank lowest in a struct, and the winner's null fields are kept.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def current_status(events: DataFrame, funnel: Funnel = LOAN_FUNNEL) -> DataFrame
     """Each entity's latest event of any status, and its `event_count`, repeats included."""
     latest = F.expr(f"max({_ranked(funnel, funnel.status)}) as _latest")
     return (
-        events.dropna(subset=list(funnel.key))
+        _identified(events, funnel)
         .groupBy(*funnel.key)
         .agg(latest, F.expr("count(*) as event_count"))
         .selectExpr(
@@ -58,29 +60,26 @@ def funnel_stages(events: DataFrame, funnel: Funnel = LOAN_FUNNEL) -> DataFrame:
 
     Events without a key are ignored. Histories that make no sense are reported as they are.
     """
-    aggregates = [f"max({_ranked(funnel, funnel.status)}) as _latest"]
-    sources = {
-        funnel.current_status: f"_latest.{funnel.status}",
-        funnel.current_status_at: f"_latest.{funnel.time}",
-    }
-    for stage in funnel.stages + funnel.exits:
-        aggregates += _stage_aggregates(funnel, stage)
-        sources |= {name: f"_latest_{stage.label}.{field}" for name, field in stage.latest}
-    return (
-        events.where(" and ".join(f"{name} is not null" for name in funnel.key))
-        .groupBy(*funnel.key)
-        .agg(*map(F.expr, aggregates))
-        .selectExpr(
-            *funnel.key, *(f"{sources.get(name, name)} as {name}" for name in funnel.columns)
-        )
-    )
+    return funnel_state(events, funnel).selectExpr(*funnel.key, *funnel.columns)
+
+
+def funnel_state(events: DataFrame, funnel: Funnel = LOAN_FUNNEL) -> DataFrame:
+    """`funnel_stages` with the latest events themselves, which `combine_states` needs."""
+    aggregates = (f"{fold}{terms} as {name}" for name, (fold, terms) in _folds(funnel).items())
+    return _aggregated(_identified(events, funnel), aggregates, funnel)
+
+
+def combine_states(states: DataFrame, funnel: Funnel = LOAN_FUNNEL) -> DataFrame:
+    """The `funnel_state` of a whole log from those of its parts, without reading events again."""
+    aggregates = (f"{fold}({name}) as {name}" for name, (fold, _) in _folds(funnel).items())
+    return _aggregated(states, aggregates, funnel)
 
 
 def stage_entries(events: DataFrame, stage: Stage, funnel: Funnel = LOAN_FUNNEL) -> DataFrame:
     """When each entity entered one stage. Only that stage's timed events are shuffled."""
     return (
-        events.where(F.col(funnel.status) == stage.status)
-        .where(" and ".join(f"{name} is not null" for name in (*funnel.key, funnel.time)))
+        _identified(events, funnel)
+        .where((F.col(funnel.status) == stage.status) & F.isnotnull(funnel.time))
         .groupBy(*funnel.key)
         .agg(F.min(funnel.time).alias(stage.first_at))
     )
@@ -95,17 +94,35 @@ def furthest_stage(funnel: Funnel = LOAN_FUNNEL) -> Column:
     return F.expr(f"case {' '.join(reached)} else 'UNKNOWN' end")
 
 
-def _stage_aggregates(funnel: Funnel, stage: Stage) -> list[str]:
-    only = f"filter (where {funnel.status} = {quoted(stage.status)})"
-    aggregates = [f"min({funnel.time}) {only} as {stage.first_at}"]
-    if stage.last_at:
-        aggregates.append(f"max({funnel.time}) {only} as {stage.last_at}")
-    if stage.count:
-        aggregates.append(f"sum(1L) {only} as {stage.count}")
-    if stage.latest:
-        ranked = _ranked(funnel, *(field for _, field in stage.latest))
-        aggregates.append(f"max({ranked}) {only} as _latest_{stage.label}")
-    return aggregates
+def _folds(funnel: Funnel) -> dict[str, tuple[str, str]]:
+    """Each aggregated column with its function, and the SQL for what that takes from the events."""
+    folds = {"_latest": ("max", f"({_ranked(funnel, funnel.status)})")}
+    for stage in funnel.stages + funnel.exits:
+        only = f"filter (where {funnel.status} = {quoted(stage.status)})"
+        folds[stage.first_at] = ("min", f"({funnel.time}) {only}")
+        if stage.last_at:
+            folds[stage.last_at] = ("max", f"({funnel.time}) {only}")
+        if stage.count:
+            folds[stage.count] = ("sum", f"(1L) {only}")
+        if stage.latest:
+            ranked = _ranked(funnel, *(field for _, field in stage.latest))
+            folds[f"_latest_{stage.label}"] = ("max", f"({ranked}) {only}")
+    return folds
+
+
+def _aggregated(rows: DataFrame, aggregates: Iterable[str], funnel: Funnel) -> DataFrame:
+    """Aggregate per entity, and take the wanted fields out of its latest events."""
+    fields = [
+        f"_latest.{funnel.status} as {funnel.current_status}",
+        f"_latest.{funnel.time} as {funnel.current_status_at}",
+    ]
+    for stage in funnel.stages + funnel.exits:
+        fields += [f"_latest_{stage.label}.{field} as {name}" for name, field in stage.latest]
+    return rows.groupBy(*funnel.key).agg(*map(F.expr, aggregates)).selectExpr("*", *fields)
+
+
+def _identified(events: DataFrame, funnel: Funnel) -> DataFrame:
+    return events.where(" and ".join(f"{name} is not null" for name in funnel.key))
 
 
 def _ranked(funnel: Funnel, *payload: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagetrail.session import materialize
@@ -29,11 +29,7 @@ def join_null_safe(
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether flat `rows` are small enough, uncompressed, to send to every executor."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
-    fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)
-    text = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
-    size = rows.selectExpr(f"sum({' + '.join([f'{fixed}L', *text])})").first()[0]
-    return (size or 0) <= limit
+    return rows.select(_fits_broadcast(rows)).first()[0]
 
 
 @dataclass(frozen=True)
@@ -64,10 +60,17 @@ class Lookup:
 
 @dataclass(frozen=True)
 class KeySet:
-    """The keys that a run has to work on, and whether they are few enough to broadcast."""
+    """The keys that a run has to work on.
+
+    Attributes:
+        is_small: Whether they are few enough to broadcast.
+        in_range: Whether a row lies between the lowest and highest of them. Unlike a join this
+            reaches the scan, where it skips old files if ids rise with time.
+    """
 
     keys: DataFrame
     is_small: bool
+    in_range: Column
 
     @classmethod
     def of(cls, keys: DataFrame) -> KeySet:
@@ -77,12 +80,14 @@ class KeySet:
     @classmethod
     def measured(cls, keys: DataFrame) -> KeySet:
         """Take keys that are cheap to read and hardly repeat as they are."""
-        return cls(keys, fits_broadcast(keys))
+        leading = F.col(keys.columns[0])
+        is_small, *ends = keys.select(_fits_broadcast(keys), F.min(leading), F.max(leading)).first()
+        return cls(keys, is_small, leading.between(*ends))
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows of these keys, from a table that has few rows per key."""
         keys = F.broadcast(self.keys) if self.is_small else self.keys
-        return rows.join(keys, self.keys.columns, "left_semi")
+        return rows.where(self.in_range).join(keys, self.keys.columns, "left_semi")
 
     def summarize(self, rows: DataFrame, per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Aggregate the rows of these keys with `per_key`, from a log in which keys may be hot.
@@ -90,7 +95,9 @@ class KeySet:
         A small set filters the log as it is scanned. Joining a large one would shuffle all rows
         of a hot key to one task, so then the log is aggregated first and filtered afterwards.
         """
-        return per_key(self.keep(rows)) if self.is_small else self.keep(per_key(rows))
+        if self.is_small:
+            return per_key(self.keep(rows))
+        return self.keep(per_key(rows.where(self.in_range)))
 
 
 class AllKeys:
@@ -104,3 +111,10 @@ class AllKeys:
 
 
 Scope = KeySet | AllKeys
+
+
+def _fits_broadcast(rows: DataFrame) -> Column:
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
+    fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)
+    text = [f"nvl(octet_length({name}), 0)" for name, kind in rows.dtypes if kind == "string"]
+    return F.expr(f"nvl(sum({' + '.join([f'{fixed}L', *text])}), 0) <= {limit}")

@@ -78,6 +78,6 @@ def build_with_gates(models: Models, warehouse: Warehouse) -> CheckedRun:
 
     result = worst(results)
     logger.info("the gated build ended with %s", result)
-    report = constant_rows(spark, list(states.values()), _STATE_SCHEMA)
+    report = constant_rows(spark, list(states.values()), _STATE_SCHEMA).coalesce(1)
     stored = warehouse.table("quality", "build_report").replace(report, notes={"result": result})
     return CheckedRun(stored.read(), result)

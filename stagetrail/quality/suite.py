@@ -127,7 +127,7 @@ def run_suite(
         for line in lines
     ]
     stored = warehouse.table("quality", "check_report")
-    stored.replace(constant_rows(warehouse.spark, report, _REPORT_SCHEMA))
+    stored.replace(constant_rows(warehouse.spark, report, _REPORT_SCHEMA).coalesce(1))
     if store_offenders:
         checks = {(model, c.check_type, c.subject): c for model in suite for c in suite[model]}
         for line in lines:

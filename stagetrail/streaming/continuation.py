@@ -7,12 +7,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagetrail.operators.funnel import funnel_stages
+from stagetrail.operators.funnel import combine_states, funnel_state
 from stagetrail.operators.joins import KeySet
 from stagetrail.operators.staging import clean_events, lowest_per_key
 from stagetrail.plans.refresh import KEY
 from stagetrail.session import materialize, side_by_side
-from stagetrail.sources.messages import accepted_events, dead_letters, parse_messages
+from stagetrail.sources.messages import (
+    PAYLOAD_FIELDS,
+    accepted_events,
+    dead_letters,
+    parse_messages,
+)
 from stagetrail.sources.tables import REMOVE
 from stagetrail.sources.warehouse import Warehouse
 from stagetrail.streaming.runner import StreamJob
@@ -21,7 +26,8 @@ from stagetrail.streaming.runner import StreamJob
 class ContinuedLog:
     """A copy of the log, the events that the bus has added to it since, and their funnel table.
 
-    The two parts of the log are stored apart, so that the large one is never rewritten.
+    The two parts of the log are stored apart, so that the large one is never rewritten. Of an
+    event's messages the lowest counts: should that come late, it displaces what another has added.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -37,16 +43,19 @@ class ContinuedLog:
             side_by_side(
                 self._warehouse.spark,
                 partial(self._copied.replace, raw_events),
-                partial(self.funnel.replace, funnel_stages(clean_events(raw_events))),
+                partial(self.funnel.replace, funnel_state(clean_events(raw_events))),
             )
         return self
 
     def read(self) -> DataFrame:
         """The whole log, uncleaned."""
-        return self._extended_by(self._added.read() if self._added.exists() else None)
+        copied = self._copied.read()
+        if not self._added.exists():
+            return copied
+        return copied.union(self._added.read().select(*copied.columns))
 
     def follow(self, messages: DataFrame) -> StreamJob:
-        """Add each event that the log lacks, and recompute the applications that it concerns."""
+        """Add each event that the log lacks, and merge the applications that it concerns."""
         checkpoint = self._warehouse.checkpoint("live_funnel_stages")
         return StreamJob(parse_messages(messages), self._take, checkpoint, self.funnel)
 
@@ -54,40 +63,53 @@ class ContinuedLog:
         """The log is committed last: until then, a batch that comes again is still news."""
         parsed = materialize(batch, "messages")
         self.dead_letters.append(dead_letters(parsed), batch_id)
-        winners = lowest_per_key(accepted_events(parsed), "event_id", "message_id")
-        events = materialize(winners, "bus-events")
-        added = self._added.read() if self._added.exists() else events.where("false")
-        news = materialize(self._news(events, added), "bus-news")
-        arrivals = news.drop("displaced_id")
-        log = self._extended_by(added.join(news, "event_id", "left_anti").unionByName(arrivals))
-        touched = KeySet.of(
-            news.selectExpr("explode(array(application_id, displaced_id)) as application_id")
-        )
-        stages = touched.summarize(clean_events(log), funnel_stages)
-        # An application whose only event was displaced has no stages any more.
-        changes = touched.keys.join(stages.withColumn(REMOVE, F.lit(False)), KEY, "left")
-        self.funnel.merge(changes.fillna({REMOVE: True}), KEY)
-        self._added.merge(arrivals, ["event_id"])
+        news = materialize(self._news(accepted_events(parsed)), "bus-news")
+        if self.funnel.notes().get("batch_id") != batch_id:
+            only_adds = news.where("displaced_id is not null").isEmpty()
+            changes = self._folded_in(news) if only_adds else self._recomputed(news)
+            self.funnel.merge(changes, KEY, notes={"batch_id": batch_id})
+        self._added.merge(news.drop("displaced_id", "is_known"), ["event_id"])
 
-    def _news(self, events: DataFrame, added: DataFrame) -> DataFrame:
-        """The events that the log lacks, or has only from a later message.
+    def _news(self, events: DataFrame) -> DataFrame:
+        """The events that the log lacks, or has only from a higher message.
 
-        In the latter case `displaced_id` is the application that the later message named.
+        If that said the same the event `is_known`; if not, `displaced_id` is its application.
         """
-        delivered = KeySet.measured(events.select("event_id"))
+        delivered = KeySet.of(events.select("event_id"))
         logged = delivered.summarize(
             self._copied.read(), lambda log: log.select("event_id").distinct()
         )
-        rivals = delivered.keep(added).selectExpr(
-            "event_id", "message_id as rival_message", "application_id as displaced_id"
-        )
+        added = events.where("false")
+        if self._added.exists():
+            added = self._added.read_keys(delivered.keep)
+        content = f"struct({', '.join(PAYLOAD_FIELDS)})"
+        rivals = added.selectExpr("event_id", "message_id as rival_message", f"{content} as rival")
         return (
-            events.join(logged, "event_id", "left_anti")
+            lowest_per_key(events, "event_id", "message_id")
+            .join(logged, "event_id", "left_anti")
             .join(rivals, "event_id", "left")
             .where("rival_message is null or message_id < rival_message")
-            .drop("rival_message")
+            .withColumn("displaced_id", F.expr(f"nullif(rival, {content}).application_id"))
+            .withColumn("is_known", F.expr(f"rival <=> {content}"))
+            .drop("rival_message", "rival")
         )
 
-    def _extended_by(self, added: DataFrame | None) -> DataFrame:
+    def _folded_in(self, news: DataFrame) -> DataFrame:
+        """Combine stored rows with the new events, so that no history is read again."""
+        events = clean_events(news.where("not is_known"))
+        stored = self.funnel.read_keys(KeySet.of(events.select(*KEY)).keep)
+        return combine_states(funnel_state(events).unionByName(stored))
+
+    def _recomputed(self, news: DataFrame) -> DataFrame:
+        """Go back to the log, as an event cannot be taken out of a stored row.
+
+        An application that has lost its only event is removed.
+        """
         copied = self._copied.read()
-        return copied if added is None else copied.union(added.select(*copied.columns))
+        kept = self._added.read().join(news, "event_id", "left_anti")
+        log = copied.union(kept.select(*copied.columns)).union(news.select(*copied.columns))
+        touched = KeySet.of(
+            news.selectExpr("explode(array(application_id, displaced_id)) as application_id")
+        )
+        states = touched.summarize(clean_events(log), funnel_state).withColumn(REMOVE, F.lit(False))
+        return touched.keys.join(states, KEY, "left").fillna({REMOVE: True})

@@ -96,7 +96,7 @@ def track_bursts(
         if bursts.exists():
             pieces = materialize(pieces, "burst-pieces")
             touched = KeySet.measured(pieces.select(*_SERIES))
-            pieces = pieces.unionByName(touched.keep(bursts.read()))
+            pieces = pieces.unionByName(bursts.read_keys(touched.keep))
         bursts.merge(_joined(pieces, gap), _BURST_KEY, notes={"batch_id": batch_id})
 
     return StreamJob(first_sightings(events), merge, warehouse.checkpoint("event_bursts"), bursts)

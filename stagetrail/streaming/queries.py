@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stagetrail.lifecycle import LOAN_FUNNEL
 from stagetrail.plans.models import Models
 from stagetrail.settings import PERIOD_CLOSE, RunSettings
 from stagetrail.sources.raw import APPLICATIONS, MESSAGES, STATUS_EVENTS, RawTables
@@ -33,7 +34,8 @@ def stream_ingest_and_refresh(
     """The funnel table of the log as the bus continues it, redeliveries skipped."""
     log = ContinuedLog(Warehouse.at(spark, output_dir))
     log.begin_with(STATUS_EVENTS.read(spark, data_dir))
-    return log.follow(MESSAGES.watch(spark, data_dir)).drain()
+    states = log.follow(MESSAGES.watch(spark, data_dir)).drain()
+    return states.select(*LOAN_FUNNEL.key, *LOAN_FUNNEL.columns)
 
 
 def stream_dedupe_events(

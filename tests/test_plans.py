@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,7 +65,10 @@ def test_ordered_histories_cost_one_shuffle(spark, data_dir, plan_of):
 @pytest.mark.parametrize("is_small", [True, False])
 def test_a_refresh_never_shuffles_the_log_unreduced(spark, data_dir, plan_of, is_small):
     keys = spark.range(5).select(F.col("id").cast("string").alias("application_id"))
-    redone = KeySet(keys, is_small).summarize(stage_status_events(spark, data_dir), funnel_stages)
-    steps = operators(plan_of(redone))
+    scope = replace(KeySet.measured(keys), is_small=is_small)
+    redone = scope.summarize(stage_status_events(spark, data_dir), funnel_stages)
+    plan = plan_of(redone)
+    steps = operators(plan)
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(application_id,4\)", plan)
     assert steps.index("SortAggregate") < steps.index("Exchange")
     assert ("BroadcastExchange" in steps) == is_small

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from stagetrail import plain_sql
 from stagetrail.catalog import QUERIES
 from stagetrail.sources.raw import APPLICATIONS, MESSAGES, STATUS_EVENTS
+from stagetrail.sources.tables import Table
 from stagetrail.streaming import intake, queries
 from stagetrail.streaming.continuation import ContinuedLog
 from stagetrail.streaming.runner import StreamJob
@@ -119,6 +120,24 @@ def test_the_lowest_message_of_an_event_counts_even_if_it_comes_last(feed, tmp_p
     assert [row.message_id for row in log.dead_letters.read().collect()] == [3]
 
 
+def test_a_decision_counts_once_across_a_stop_between_funnel_and_log(feed, tmp_path, monkeypatch):
+    def decisions(*messages: dict) -> int:
+        return feed(queries.stream_ingest_and_refresh, *messages, table=MESSAGES)[0].decision_count
+
+    def merge_only_the_funnel(table: Table, rows, key, **options):
+        if key == ["event_id"]:
+            raise RuntimeError("made to fail")
+        return merge(table, rows, key, **options)
+
+    merge, appeal = Table.merge, event("a", "DECISIONED", "07-01", "APPROVED")
+    deliver(tmp_path, STATUS_EVENTS, [event("a", "DECISIONED", "05-01", "DECLINED")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to"):
+        patch.setattr(Table, "merge", merge_only_the_funnel)
+        decisions(message(5, appeal))
+    assert decisions(message(6, appeal)) == 2
+    assert decisions(message(4, appeal)) == 2
+
+
 def test_every_message_is_an_event_or_a_dead_letter_with_its_payload(spark, hostile_dir, warehouse):
     events = queries.stream_append_raw_events(spark, hostile_dir, warehouse.root)
     refused = MESSAGES.read(spark, hostile_dir).join(events, "message_id", "left_anti")
