@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stagetrail.operators.joins import join_null_safe
+from stagetrail.session import shuffle_tasks
 
 # So many rows are no burden to one task, and a table that has no more is not searched for hot keys.
 TASK_ROWS_SETTING = "spark.stagetrail.taskRows"
@@ -133,7 +134,7 @@ class _Cuts:
         task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
         if total <= task_rows:
             return None
-        slices = min(_SLICES_PER_TASK * _tasks(rows), MAX_SLICES)
+        slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_SLICES)
         slice_rows = max(total // slices, task_rows // _SLICES_PER_TASK, 1)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         places = rows.select(key, *order)
@@ -273,10 +274,6 @@ def event_histories(events: DataFrame, *columns: str) -> Histories:
     return Histories.of(narrow, "application_id", order).distinct()
 
 
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _spread(rows: DataFrame, number: str = "_slice") -> DataFrame:
     """Deal rows to all tasks in turn. They compress so well that Spark would use only a few."""
-    return rows.repartitionById(_tasks(rows), F.expr(number))
+    return rows.repartitionById(shuffle_tasks(rows.sparkSession), F.expr(number))

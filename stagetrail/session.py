@@ -21,6 +21,7 @@ from stagetrail.sources.folders import Folder
 T = TypeVar("T")
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
+TASKS_SETTING = "spark.sql.shuffle.partitions"
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -62,6 +63,16 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many partitions a shuffle should have where Spark cannot adapt their number.
+
+    That is the session's setting; a local session that has none gets one per core.
+    """
+    if _is_local(spark) and spark.conf.get(TASKS_SETTING, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(TASKS_SETTING))
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared folder that the session has in `spark.checkpoint.dir`.
 
@@ -71,7 +82,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="stagetrail-"))
         root = context.getCheckpointDir()
@@ -118,3 +129,7 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
         ]
     return [job.result() for job in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stagetrail.session import overridden, transient_scratch
+from stagetrail.session import TASKS_SETTING, overridden, shuffle_tasks, transient_scratch
 from stagetrail.sources.batches import BatchLog
 from stagetrail.sources.tables import Table
 
@@ -52,7 +52,7 @@ class StreamJob:
             .trigger(**trigger)
         )
         settings = {name: spark.conf.get(name, value) for name, value in STATE_DEFAULTS.items()}
-        with overridden(spark, settings):
+        with overridden(spark, {**settings, TASKS_SETTING: str(shuffle_tasks(spark))}):
             return writer.start()
 
     def drain(self) -> DataFrame:

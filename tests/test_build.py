@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
+from stagetrail import plain_sql
 from stagetrail.lifecycle import LOAN_FUNNEL, LOAN_FUNNEL_WITH_OFFER, UNDERWRITING
 from stagetrail.plans.build import build, build_with_gates
 from stagetrail.plans.models import Models
 from stagetrail.quality.suite import declared_checks, run_suite
-from stagetrail.settings import RunSettings
-from tests.compare import rows_by
+from stagetrail.settings import PERIOD_CLOSE, RunSettings
+from stagetrail.sources.raw import RawTables
+from stagetrail.sources.warehouse import Warehouse
+from tests.compare import assert_matches_sql, rows_by
 from tests.samples import application, at, event, product, raw_tables
 
 SETTINGS = RunSettings(at("05-20"))
@@ -90,6 +97,20 @@ def test_a_rerun_replaces_all_tables(spark, warehouse):
     }
 
 
+def test_the_build_is_right_when_tasks_die_and_run_again(as_if_large, hostile_dir, tmp_path):
+    @F.udf("boolean")
+    def survives(event_id):
+        if event_id.endswith("7") and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("made to fail")
+        return True
+
+    raw = RawTables.read(as_if_large, hostile_dir)
+    flaky = replace(raw, events=raw.events.where(survives("event_id")))
+    built = build(Models(flaky, RunSettings(PERIOD_CLOSE)), Warehouse(as_if_large, str(tmp_path)))
+    assert_matches_sql(built.fct_applications, plain_sql.statement("full_build"), hostile_dir)
+    assert_matches_sql(built.fct_events, plain_sql.statement("event_fact_build"), hostile_dir)
+
+
 def test_warnings_fail_neither_the_suite_nor_a_gate(spark, warehouse):
     early_record = [application("early", "04-30 23:00")], [event("early", "SUBMITTED", "05-01")]
     gated = build_with_gates(built := models(spark, *early_record), warehouse)

@@ -2,10 +2,17 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from stagetrail.session import constant_rows, materialize, side_by_side, transient_scratch
+from stagetrail.session import (
+    constant_rows,
+    materialize,
+    scratch_folder,
+    side_by_side,
+    transient_scratch,
+)
 from stagetrail.sources.tables import MAX_CHANGE_FOLDERS, REMOVE
 from tests.compare import assert_same_rows
 
@@ -95,3 +102,9 @@ def test_scratch_lies_in_the_shared_folder_and_only_transient_scratch_is_removed
         assert len(list(root.glob("passing-*"))) == 2
     assert not list(root.glob("passing-*"))
     assert list(root.glob("lasting-*")) and lasting.count() == 3
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
