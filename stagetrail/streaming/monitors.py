@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagetrail.functions.text import one_of
+from stagetrail.functions.text import one_of, quoted
 from stagetrail.functions.times import interval, micros_between
 from stagetrail.lifecycle import LOAN_FUNNEL
 from stagetrail.operators.joins import KeySet
@@ -21,6 +21,7 @@ from stagetrail.streaming.runner import (
     StreamJob,
     accumulate,
     first_sightings,
+    is_new,
     sightings,
     skip_if_stored,
 )
@@ -43,12 +44,17 @@ def count_reached(
         .dropna(subset=["application_id", "status_at"])
         .where(one_of("status", LOAN_FUNNEL.statuses))
     )
-    reached = sightings(events, _SERIES, F.max("status_at").alias("last_event_at"))
+    per_status = ", ".join(map(_reached, LOAN_FUNNEL.statuses))
+    reached = sightings(events, "application_id").agg(F.expr(f"array({per_status}) as reached"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(batch.withColumn("applications", F.expr("bigint(is_new)")), "reached")
+        changes = materialize(batch, "reached")
         touched = KeySet.measured(changes.select("application_id"))
-        increments = changes.join(touched.keep(channels), "application_id", "left")
+        increments = (
+            changes.join(touched.keep(channels), "application_id", "left")
+            .select("channel", F.inline("reached"))
+            .where("last_event_at is not null")
+        )
         folds = {"applications": "sum", "last_event_at": "max"}
         accumulate(counts, increments, batch_id, ("channel", "status"), folds)
 
@@ -106,6 +112,16 @@ def storms(bursts: DataFrame, min_events: int = STORM_EVENTS) -> DataFrame:
     return bursts.where(F.col("events") >= min_events)
 
 
+def _reached(status: str) -> str:
+    """SQL for an application's part in the count of a status: 1 in the batch that brings it."""
+    has_it = f"status = {quoted(status)}"
+    return f"""struct(
+        {quoted(status)} as status,
+        bigint({is_new(has_it)}) as applications,
+        max(status_at) filter (where {has_it}) as last_event_at
+    )"""
+
+
 def _pieces(events: DataFrame, gap: timedelta) -> DataFrame:
     """Reduce events to one row per time slot as long as `gap`: these surely share a burst.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,25 +71,28 @@ class StreamJob:
             self.on_batch(batch, batch_id)
 
 
-def sightings(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate a stream by `key`, with `is_new` telling whether this batch is a group's first.
+def sightings(rows: DataFrame, key: str) -> GroupedData:
+    """Group a stream by `key`, so that its aggregates can use `is_new`.
 
     In a stream the current time is that of the batch, and stays the same if the batch is redone.
     """
-    return (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*key)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) as is_new"), *aggregates)
-    )
+    return rows.withColumn("_batch_time", F.current_timestamp()).groupBy(key)
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
+def is_new(condition: str = "true") -> str:
+    """SQL for whether this batch brings a group's first row that meets `condition`."""
+    return f"min(_batch_time) filter (where {condition}) = max(_batch_time)"
+
+
+def first_sightings(rows: DataFrame, key: str = "event_id") -> DataFrame:
+    """Each row of a stream once, in the batch that first brings it. Rows of one key are copies.
 
     `dropDuplicates` would send all copies of a row to one task. An aggregation merges them before
     the shuffle.
     """
-    return sightings(rows, rows.columns).where("is_new").drop("is_new")
+    others = F.first(F.struct(*rows.drop(key).columns)).alias("others")
+    seen = sightings(rows, key).agg(others, F.expr(f"{is_new()} as is_new"))
+    return seen.where("is_new").select(key, "others.*")
 
 
 def skip_if_stored(table: Table, batch: DataFrame, batch_id: int) -> bool:
