@@ -8,7 +8,8 @@ nulls rank lowest in a struct, and the winner's null fields are kept.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,13 +66,16 @@ def funnel_stages(events: DataFrame, funnel: Funnel = LOAN_FUNNEL) -> DataFrame:
 
 def funnel_state(events: DataFrame, funnel: Funnel = LOAN_FUNNEL) -> DataFrame:
     """`funnel_stages` with the latest events themselves, which `combine_states` needs."""
-    aggregates = (f"{fold}{terms} as {name}" for name, (fold, terms) in _folds(funnel).items())
+    aggregates = (
+        f"{fold.function}({fold.value}) filter (where {fold.condition}) as {fold.column}"
+        for fold in _folds(funnel)
+    )
     return _aggregated(_identified(events, funnel), aggregates, funnel)
 
 
 def combine_states(states: DataFrame, funnel: Funnel = LOAN_FUNNEL) -> DataFrame:
     """The `funnel_state` of a whole log from those of its parts, without reading events again."""
-    aggregates = (f"{fold}({name}) as {name}" for name, (fold, _) in _folds(funnel).items())
+    aggregates = (f"{fold.function}({fold.column}) as {fold.column}" for fold in _folds(funnel))
     return _aggregated(states, aggregates, funnel)
 
 
@@ -94,20 +98,27 @@ def furthest_stage(funnel: Funnel = LOAN_FUNNEL) -> Column:
     return F.expr(f"case {' '.join(reached)} else 'UNKNOWN' end")
 
 
-def _folds(funnel: Funnel) -> dict[str, tuple[str, str]]:
-    """Each aggregated column with its function, and the SQL for what that takes from the events."""
-    folds = {"_latest": ("max", f"({_ranked(funnel, funnel.status)})")}
+class _Fold(NamedTuple):
+    """An aggregated column: a function over a value of the events that meet a condition."""
+
+    column: str
+    function: str
+    value: str
+    condition: str = "true"
+
+
+def _folds(funnel: Funnel) -> Iterator[_Fold]:
+    yield _Fold("_latest", "max", _ranked(funnel, funnel.status))
     for stage in funnel.stages + funnel.exits:
-        only = f"filter (where {funnel.status} = {quoted(stage.status)})"
-        folds[stage.first_at] = ("min", f"({funnel.time}) {only}")
+        in_stage = f"{funnel.status} = {quoted(stage.status)}"
+        yield _Fold(stage.first_at, "min", funnel.time, in_stage)
         if stage.last_at:
-            folds[stage.last_at] = ("max", f"({funnel.time}) {only}")
+            yield _Fold(stage.last_at, "max", funnel.time, in_stage)
         if stage.count:
-            folds[stage.count] = ("sum", f"(1L) {only}")
+            yield _Fold(stage.count, "sum", "1L", in_stage)
         if stage.latest:
             ranked = _ranked(funnel, *(field for _, field in stage.latest))
-            folds[f"_latest_{stage.label}"] = ("max", f"({ranked}) {only}")
-    return folds
+            yield _Fold(f"_latest_{stage.label}", "max", ranked, in_stage)
 
 
 def _aggregated(rows: DataFrame, aggregates: Iterable[str], funnel: Funnel) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from stagetrail.functions.times import moment
 
-FILES_PER_BATCH = 1000
+BATCH_FILES_SETTING = "spark.stagetrail.maxBatchFiles"
+BATCH_FILES = 1000
 
 APPLICATION_FIELDS = (
     "application_id string, applicant_id string, product_type string, channel string, "
@@ -40,11 +41,10 @@ class InputTable:
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def watch(
-        self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
-    ) -> DataFrame:
+    def watch(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the table's files, and those that land beside them, as a stream of batches."""
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
+        batch_files = spark.conf.get(BATCH_FILES_SETTING, str(BATCH_FILES))
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", batch_files)
         # A stream refuses the path of a single file, but accepts a pattern that matches one.
         return reader.parquet(f"{data_dir.rstrip('/')}/{{{self.name}}}.parquet")
 

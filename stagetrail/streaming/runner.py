@@ -75,6 +75,7 @@ def sightings(rows: DataFrame, key: str) -> GroupedData:
     """Group a stream by `key`, so that its aggregates can use `is_new`.
 
     In a stream the current time is that of the batch, and stays the same if the batch is redone.
+    The clock must not be set back by more than the time between two batches.
     """
     return rows.withColumn("_batch_time", F.current_timestamp()).groupBy(key)
 

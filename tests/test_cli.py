@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from stagetrail.catalog import QUERIES
@@ -97,3 +99,8 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(as_if_large, tmp
 def test_the_list_names_every_query(capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+
+
+def test_the_readme_describes_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"- `{name}`: " not in readme] == []

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from stagetrail import plain_sql
 from stagetrail.catalog import QUERIES
-from stagetrail.sources.raw import APPLICATIONS, MESSAGES, STATUS_EVENTS
+from stagetrail.session import overridden
+from stagetrail.sources.raw import APPLICATIONS, BATCH_FILES_SETTING, MESSAGES, STATUS_EVENTS
 from stagetrail.sources.tables import Table
 from stagetrail.streaming import intake, queries
 from stagetrail.streaming.continuation import ContinuedLog
@@ -60,6 +62,20 @@ def test_three_deliveries_and_a_crash_change_nothing(spark, tmp_path, monkeypatc
     assert_matches_sql(run_on_delivery(2), plain_sql.statement(name), data_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_dedupe_events", "stream_live_funnel_counts", "stream_retry_bursts"]
+)
+def test_a_backlog_of_files_is_drained_batch_by_batch(spark, tmp_path, warehouse, name):
+    tables = Hostile(seed=4).tables()
+    deliver(tmp_path, APPLICATIONS, tables[APPLICATIONS])
+    for number in range(4):
+        deliver(tmp_path, STATUS_EVENTS, tables[STATUS_EVENTS][number::4])
+    with overridden(spark, {BATCH_FILES_SETTING: "1"}):
+        result = QUERIES[name](spark, str(tmp_path), warehouse.root)
+    assert_matches_sql(result, plain_sql.statement(name), tmp_path)
+    assert len(list(Path(warehouse.root).glob("checkpoints/*/commits/[0-9]"))) == 4
+
+
 @pytest.fixture
 def feed(spark, tmp_path, warehouse):
     """Deliver rows, let a query catch up, and return its rows."""
