@@ -16,33 +16,38 @@ from stagetrail.settings import STALE_DAYS
 def status_counts_at(events: DataFrame, snapshots: Sequence[datetime]) -> DataFrame:
     """Applications per status at a few past times: as they really were, and as was known then.
 
-    `events` need their `loaded_at`. The log is read and shuffled once for all snapshots.
+    `events` need their `loaded_at`. In either view an event is in force from the first snapshot
+    that sees it until the first that sees a later one. Of the events that the same snapshots see
+    only the latest matters, so the snapshots bound even a flooding application's window.
     """
-    event = F.expr("struct(status_at, event_id, status)")
-    views = []
-    for snapshot in map(moment, snapshots):
-        happened = F.col("status_at") < snapshot
-        visible = {"actual": happened, "known": happened & (F.col("loaded_at") < snapshot)}
-        views += [
-            F.struct(
-                snapshot.alias("snapshot_at"),
-                F.lit(view).alias("view"),
-                F.max(F.when(condition, event)).alias("latest"),
-            )
-            for view, condition in visible.items()
-        ]
+    times = [moment(snapshot) for snapshot in sorted(set(snapshots))]
+    seen_at = {"actual": F.col("status_at"), "known": F.greatest("status_at", "loaded_at")}
+    since = {
+        f"{view}_since": sum((time <= seen).cast("int") for time in times)
+        for view, seen in seen_at.items()
+    }
+    newest_first = Window.partitionBy("application_id").orderBy(F.desc("event"))
+    later = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    until = {
+        f"{view}_until": F.coalesce(F.min(f"{view}_since").over(later), F.lit(len(times)))
+        for view in seen_at
+    }
+    in_force = (
+        f"sum(if({view}_since <= nth and nth < {view}_until, count, 0)) as {view}_applications"
+        for view in seen_at
+    )
     return (
-        events.where("application_id is not null")
-        .where(F.col("status_at") < moment(max(snapshots)))
-        .groupBy("application_id")
-        .agg(F.array(*views).alias("views"))
-        .select(F.inline("views"))
-        .where("latest is not null")
-        .groupBy("snapshot_at", "latest.status")
-        .agg(
-            F.expr("count_if(view = 'actual') as actual_applications"),
-            F.expr("count_if(view = 'known') as known_applications"),
-        )
+        events.where(F.col("application_id").isNotNull() & (F.col("status_at") < times[-1]))
+        .withColumns(since)
+        .groupBy("application_id", *since)
+        .agg(F.expr("max(struct(status_at, event_id, status)) as event"))
+        .withColumns(until)
+        .groupBy("event.status", *since, *until)
+        .count()
+        .select("*", F.posexplode(F.array(*times)).alias("nth", "snapshot_at"))
+        .groupBy("snapshot_at", "status")
+        .agg(*map(F.expr, in_force))
+        .where("actual_applications + known_applications > 0")
     )
 
 

@@ -48,15 +48,15 @@ def split_log(
         .join(applications, "application_id", "left_anti")
         .withColumn("is_orphan", F.lit(True))
     )
-    events = raw_events.distinct().withColumn("raw", F.struct("*"))
-    judged = Lookup.measured(materialize(orphans, "orphans"), "application_id").attach(
-        clean_events(events, keep=["loaded_at", "raw"]), spread_by="event_id"
-    )
+    lookup = Lookup.measured(materialize(orphans, "orphans"), "application_id")
+    # Copies share a salt, so they must go before a salted join. Else each table drops its own.
+    events = raw_events if lookup.is_small else raw_events.distinct()
+    cleaned = clean_events(events.withColumn("raw", F.struct("*")), keep=["loaded_at", "raw"])
+    judged = lookup.attach(cleaned, spread_by="event_id")
     breaks_a_rule = F.expr(f"({' or '.join(rules.values())}) is true")
-    valid = judged.where(~breaks_a_rule).select(*raw_events.columns)
-    quarantined = judged.where(breaks_a_rule).select(
-        "raw.*", names_of_true(rules).alias("failed_rules")
-    )
+    valid = judged.where(~breaks_a_rule).select(*raw_events.columns).distinct()
+    failed_rules = names_of_true(rules).alias("failed_rules")
+    quarantined = judged.where(breaks_a_rule).select("raw.*", failed_rules).distinct()
     tables = side_by_side(
         warehouse.spark,
         partial(warehouse.table("staging", "valid_events").replace, valid),

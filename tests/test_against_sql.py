@@ -10,8 +10,10 @@ import pytest
 from stagetrail import plain_sql
 from stagetrail.catalog import QUERIES
 from stagetrail.session import side_by_side
+from stagetrail.settings import PREVIOUS_CLOSE
+from stagetrail.sources.raw import STATUS_EVENTS
 from tests.compare import assert_matches_sql
-from tests.samples import write_tables
+from tests.samples import Hostile, write_tables
 
 STATED = [name for name in QUERIES if name in plain_sql.names()]
 
@@ -63,3 +65,14 @@ def test_query_equals_its_sql(spark, cases, as_if_large, hostile_dir, name):
     if name in SIZE_AWARE:
         cases = cases | {"the plans for large tables": (as_if_large, hostile_dir)}
     side_by_side(spark, *(partial(check, name, label, *case) for label, case in cases.items()))
+
+
+@pytest.mark.parametrize(
+    "name", ["incremental_fact_merge", "incremental_lookback_override", "fact_schema_sync"]
+)
+def test_refreshes_equal_their_sql_when_the_stored_table_has_no_mark(spark, tmp_path, name):
+    tables = Hostile(seed=2).tables()
+    for row in tables[STATUS_EVENTS]:
+        if row["loaded_at"] < PREVIOUS_CLOSE:
+            row["status_at"] = None
+    check(name, "a log whose early events are untimed", spark, write_tables(tmp_path, tables))
