@@ -79,13 +79,10 @@ class Part:
 
 def page_expression(html: str) -> Part:
     """The expression of one page. Elements without text are left out, and very deep ones flattened."""
-    stream = list(tokens(html))
-    longest = max((token.text for token in stream if isinstance(token, Text)), key=len, default="")
-    witnesses = [zlib.crc32(longest.encode())]
     path = [Part(GROUP, "page")]
-    for position, token in enumerate(stream):
+    for position, token in enumerate(tokens(html)):
         if isinstance(token, Text):
-            slot = Part(SLOT, SLOT, chars=len(token.text), linked=token.linked, witnesses=witnesses)
+            slot = Part(SLOT, SLOT, chars=len(token.text), linked=token.linked)
             slot.constant, slot.texts = zlib.crc32(token.text.encode()), [(position, token.text)]
             path[-1].parts.append(slot)
         elif isinstance(token, Open):
@@ -94,8 +91,13 @@ def page_expression(html: str) -> Part:
         elif (closed := path.pop()) is not path[-1] and closed.parts:
             closed.parts = _fold_repeats(closed.parts)
             path[-1].parts.append(closed)
-    path[0].parts = _fold_repeats(path[0].parts)
-    return path[0]
+    page = path[0]
+    page.parts = _fold_repeats(page.parts)
+    witness = _article_checksum(page)
+    for part in page.walk():
+        if part.constant is not None:
+            part.witnesses = [witness]
+    return page
 
 
 def generalise(wrapper: Part, sample: Part) -> Part:
@@ -137,6 +139,18 @@ def align(left: list[Part], right: list[Part]) -> list[tuple[Part | None, Part |
     return pairs + [(part, None) for part in left[i:]] + [(None, part) for part in right[j:]]
 
 
+def _article_checksum(page: Part) -> int:
+    """Equal for copies of one article that differ only in what the markup sets apart from it."""
+
+    def texts(part: Part) -> Iterator[str]:
+        yield from (text for _, text in part.texts)
+        for inner in part.parts:
+            yield from () if inner.is_furniture else texts(inner)
+
+    regions = [part for part in page.walk() if part.tag == "article"] or [page]
+    return zlib.crc32("".join(text for region in regions for text in texts(region)).encode())
+
+
 def _back_in_step(left: list[Part], right: list[Part]) -> tuple[int, int] | None:
     """Search each side for the other's first part: by its whole opening, and failing that by label."""
     for describe in (Part.opening, lambda part: part.label):
