@@ -6,34 +6,41 @@ Here a document is parsed once into a variant, as a whole, and fields keep their
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagetrail.functions.text import quoted
+from stagetrail.session import overridden
+
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_PLANNING = Lock()
 
 
 def with_json_object(rows: DataFrame, text: str, parsed: str) -> DataFrame:
     """Add the document `parsed`, null unless all of `text` is one well-formed JSON object.
 
-    Of a repeated key the last value counts; Spark offers that only as a session setting, which
-    this function switches on.
+    Of a repeated key the last value counts. `try_parse_json` refuses those unless the whole session
+    is set otherwise, so what it refuses gets a second, slower reading that allows them.
 
     Spark's parser stops after the first value. To make it read to the end, the text is wrapped in
     an array and followed by its own hash, which arrives as the second element only if nothing
     else came after the object. The functions below look inside that array.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = f"xxhash64({text})"
-    sealed = f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))"
+    wrapped = f"concat('[', {text}, ',', {seal}, ']')"
+    is_sound = f"get(from_json({wrapped}, 'array<string>', {_STRICT}), 1) = string({seal})"
+    lenient = f"from_json(if({is_sound}, {wrapped}, null), 'variant')"
+    sealed = f"coalesce(try_parse_json({wrapped}), {lenient})"
     is_object = rf"{text} rlike r'\A\s*\{{'"
     is_whole = f"try_variant_get(_sealed, '$[1]', 'bigint') = {seal}"
     document = f"if({is_object} and {is_whole}, _sealed, null)"
-    # A generator keeps the optimizer from copying the parse into every filter on the result.
-    return (
-        rows.withColumn("_sealed", F.expr(f"explode(array({sealed}))"))
-        .withColumn(parsed, F.expr(document))
-        .drop("_sealed")
-    )
+    # `from_json` takes the setting into the plan as it is made.
+    with _PLANNING, overridden(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        # A generator keeps the optimizer from copying the parse into every filter on the result.
+        rows = rows.withColumn("_sealed", F.expr(f"explode(array({sealed}))"))
+    return rows.withColumn(parsed, F.expr(document)).drop("_sealed")
 
 
 def may_have_key(text: str, key: str) -> Column:

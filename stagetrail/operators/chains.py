@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagetrail.operators.joins import Lookup, fits_broadcast
-from stagetrail.session import materialize
+from stagetrail.session import materialize, materialize_outcome
 
 # A jump through a broadcast table shuffles nothing, so several are taken before storing the result.
 _BROADCAST_JUMPS = 7
@@ -34,12 +37,28 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
         """Every lookup has at most one row per claim, and any one ancestor may be hot."""
         return Lookup(lookup, on, is_small).attach(rows, spread_by="id")
 
-    paths = materialize(look_up(claims, known, "ancestor").where("known").drop("known"), "paths")
+    links = look_up(claims, known, "ancestor").where("known").drop("known")
+    jumps = _BROADCAST_JUMPS if is_small else 1
+    paths = materialize_outcome(partial(_jump_to_ends, links, look_up, jumps), "paths")
+    rooted = paths.selectExpr(
+        "id", "if(done, ancestor, null) as root", "if(done, depth, null) as depth"
+    )
+    families = rooted.groupBy("root").agg(F.expr("count(*) + 1 as family_size"))
+    roots = nodes.join(paths, "id", "left_anti").selectExpr("id", "id as root", "0L as depth")
+    return look_up(roots.unionByName(rooted), families, "root").selectExpr(
+        "id", "root", "depth", "if(root is null, null, coalesce(family_size, 1)) as family_size"
+    )
+
+
+def _jump_to_ends(
+    links: DataFrame, look_up: Callable[[DataFrame, DataFrame, str], DataFrame], jumps: int
+) -> DataFrame:
+    paths = materialize(links, "paths")
     unfinished, before = paths.count(), None
     while unfinished not in (0, before):
         onward = paths.selectExpr("id as ancestor", "struct(ancestor, depth, done) as onward")
         moving = paths.where("not done")
-        for _ in range(_BROADCAST_JUMPS if is_small else 1):
+        for _ in range(jumps):
             moving = look_up(moving, onward, "ancestor").selectExpr(
                 "id",
                 "coalesce(onward.ancestor, ancestor) as ancestor",
@@ -49,12 +68,4 @@ def trace_to_roots(nodes: DataFrame) -> DataFrame:
             )
         paths = materialize(paths.where("done").unionByName(moving), "paths")
         unfinished, before = paths.where("not done").count(), unfinished
-
-    rooted = paths.selectExpr(
-        "id", "if(done, ancestor, null) as root", "if(done, depth, null) as depth"
-    )
-    families = rooted.groupBy("root").agg(F.expr("count(*) + 1 as family_size"))
-    roots = nodes.join(paths, "id", "left_anti").selectExpr("id", "id as root", "0L as depth")
-    return look_up(roots.unionByName(rooted), families, "root").selectExpr(
-        "id", "root", "depth", "if(root is null, null, coalesce(family_size, 1)) as family_size"
-    )
+    return paths

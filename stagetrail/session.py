@@ -34,6 +34,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OWN_FOLDER = f"stagetrail-{uuid4().hex}"
+
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
@@ -76,17 +78,17 @@ def shuffle_tasks(spark: SparkSession) -> int:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared folder that the session has in `spark.checkpoint.dir`.
 
+    All that a process names there lies in one folder of its own, which is removed when it ends.
+
     Only a local session may leave the setting out: on a cluster, a machine's own temporary folder
     is invisible to the other executors and is lost with the machine.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(SCRATCH_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not _is_local(spark):
-            raise ValueError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stagetrail-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid4().hex}"
+    root = spark.conf.get(SCRATCH_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not (root or _is_local(spark)):
+        raise ValueError(f"set {SCRATCH_SETTING} to a folder that all executors can reach")
+    shared = Folder(spark, root or tempfile.gettempdir())
+    shared.create_until_exit(_OWN_FOLDER)
+    return f"{shared.path}/{_OWN_FOLDER}/{purpose}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -113,6 +115,13 @@ def transient_scratch() -> Iterator[None]:
         yield
 
 
+def materialize_outcome(work: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`materialize` what `work` returns, and remove the passes that it stored on its way."""
+    outside = copy_context()
+    with transient_scratch():
+        return outside.run(materialize, work(), purpose)
+
+
 def constant_rows(spark: SparkSession, rows: list[dict[str, object]], schema: str) -> DataFrame:
     """A few rows as constants of the plan. Going through Arrow needs no Python on executors."""
     fields = StructType.fromDDL(schema)

@@ -16,6 +16,10 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_class(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its file system, as it can be opened from any working folder."""
+        return self._files.makeQualified(self._locate("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._locate(name))
 
@@ -57,6 +61,12 @@ class Folder:
         elif not self._files.rename(self._locate(draft), self._locate(name)):
             raise OSError(f"could not rename {draft} to {name} in {self.path}")
 
+    def create_until_exit(self, name: str) -> None:
+        """Make a folder under a random name, unless it is there, and delete it when Spark exits."""
+        if not self.exists(name):
+            self._files.mkdirs(self._locate(name))
+            self._files.deleteOnExit(self._locate(name))
+
     def discard(self, name: str) -> None:
         """Delete a folder that the caller has itself just made, under a random name."""
         self._files.delete(self._locate(name), True)

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-_SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz"}
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
 def database(data_dir: Path | str) -> duckdb.DuckDBPyConnection:

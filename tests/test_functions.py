@@ -103,6 +103,7 @@ def test_json_fields_keep_their_type(spark):
     }
     readers = (json_fields.json_string, json_fields.json_integer, json_fields.json_number)
     parsed = json_fields.with_json_object(texts(spark, expected), "text", "body")
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None
     assert evaluate(parsed, F.struct(*(read("body", "a") for read in readers))) == expected
 
 

@@ -9,6 +9,7 @@ import pytest
 from stagetrail.session import (
     constant_rows,
     materialize,
+    materialize_outcome,
     scratch_folder,
     side_by_side,
     transient_scratch,
@@ -99,9 +100,15 @@ def test_scratch_lies_in_the_shared_folder_and_only_transient_scratch_is_removed
     with transient_scratch():
         materialize(spark.range(3), "passing")
         side_by_side(spark, lambda: materialize(spark.range(3), "passing"))
-        assert len(list(root.glob("passing-*"))) == 2
-    assert not list(root.glob("passing-*"))
-    assert list(root.glob("lasting-*")) and lasting.count() == 3
+        assert len(list(root.glob("*/passing-*"))) == 2
+    assert not list(root.glob("*/passing-*"))
+    assert list(root.glob("*/lasting-*")) and lasting.count() == 3
+
+
+def test_of_a_loop_only_the_outcome_stays(spark):
+    root = Path(spark.conf.get("spark.checkpoint.dir"))
+    outcome = materialize_outcome(lambda: materialize(spark.range(3), "one-pass"), "outcome")
+    assert outcome.count() == 3 and not list(root.glob("*/one-pass-*"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
