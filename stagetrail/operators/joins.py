@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby, takewhile
+from operator import itemgetter
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stagetrail.functions.text import quoted
 from stagetrail.session import materialize
 
 BROADCAST_SETTING = "spark.stagetrail.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 64 * 2**20
 SALTS = 1024
+MAX_RANGES = 64
 
+_PREFIX_LENGTHS = 8
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
 
@@ -64,8 +70,9 @@ class KeySet:
 
     Attributes:
         is_small: Whether they are few enough to broadcast.
-        in_range: Whether a row lies between the lowest and highest of them. Unlike a join this
-            reaches the scan, where it skips old files if ids rise with time.
+        in_range: Whether a row lies in one of a few ranges that cover them. Unlike a join this
+            reaches the scan, where it skips the files of other ranges. One old key among new ones
+            costs a file.
     """
 
     keys: DataFrame
@@ -81,8 +88,13 @@ class KeySet:
     def measured(cls, keys: DataFrame) -> KeySet:
         """Take keys that are cheap to read and hardly repeat as they are."""
         leading = F.col(keys.columns[0])
-        is_small, *ends = keys.select(_fits_broadcast(keys), F.min(leading), F.max(leading)).first()
-        return cls(keys, is_small, leading.between(*ends))
+        is_small, low, high = keys.select(
+            _fits_broadcast(keys), F.min(leading), F.max(leading)
+        ).first()
+        in_range = leading.between(low, high)
+        if isinstance(low, str) and low != high:
+            in_range &= _has_prefix_of(keys, len(commonprefix([low, high])))
+        return cls(keys, is_small, in_range)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows of these keys, from a table that has few rows per key."""
@@ -113,6 +125,18 @@ class AllKeys:
 Scope = KeySet | AllKeys
 
 
+def _has_prefix_of(keys: DataFrame, shared: int) -> Column:
+    """Whether a text starts like a key, to the greatest length that leaves few prefixes."""
+    name = keys.columns[0]
+    lengths = f"explode(sequence({shared}, {shared + _PREFIX_LENGTHS - 1})) as _length"
+    prefixes = keys.selectExpr(name, lengths).selectExpr("_length", f"left({name}, _length)")
+    # The limit can only cut short a length that has too many prefixes anyway.
+    shortest = prefixes.distinct().orderBy("_length").take(_PREFIX_LENGTHS * MAX_RANGES + 1)
+    by_length = ([prefix for _, prefix in group] for _, group in groupby(shortest, itemgetter(0)))
+    *_, longest = takewhile(lambda some: len(some) <= MAX_RANGES, by_length)
+    return F.expr(" or ".join(f"startswith({name}, {quoted(prefix)})" for prefix in longest))
+
+
 def _fits_broadcast(rows: DataFrame) -> Column:
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
     fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)

@@ -8,7 +8,8 @@ file names it:
     <table>/commits/<version>.json
 
 A run that dies before its commit leaves a folder that nobody reads. A merge writes the changed
-rows alone, and reading lays them over the base rows. A table has one writer at a time.
+rows alone, and reading lays them over the base rows. The base of a merged table is sorted by key,
+so that Parquet's statistics let a lookup skip most of it. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ REWRITE_BASE_AT_SHARE = 0.25
 
 Audit = Callable[[DataFrame], None]
 Columns = dict[str, str]
+# What to record with a write, or a function that works that out from the rows as written.
+Notes = Mapping[str, object] | Callable[[DataFrame], Mapping[str, object]]
 
 
 @dataclass(frozen=True)
@@ -86,10 +89,13 @@ class Table:
         """`keep(read())` for a filter by key, applied before changes are laid over the base."""
         return self._rows(self._load(), keep)
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, object] | None = None) -> Table:
-        """Make `rows` the whole table."""
-        columns = _columns(rows)
-        self._commit(_Commit(self.version(), columns, self._write(rows), notes=dict(notes or {})))
+    def replace(
+        self, rows: DataFrame, notes: Notes | None = None, *, order_by: Sequence[str] = ()
+    ) -> Table:
+        """Make `rows` the whole table, sorted by `order_by` if it is to be read by that key."""
+        written = self._write(rows, order_by)
+        notes = self._noted(notes, written)
+        self._commit(_Commit(self.version(), _columns(rows), written, notes=notes))
         return self
 
     def merge(
@@ -97,7 +103,7 @@ class Table:
         rows: DataFrame,
         key: Sequence[str],
         *,
-        notes: Mapping[str, object] | None = None,
+        notes: Notes | None = None,
         sync_columns: bool = False,
     ) -> Table:
         """Let `rows` replace the stored rows of the same key, and add the others.
@@ -108,7 +114,7 @@ class Table:
         commit, columns = self._load(), _columns(rows.drop(REMOVE))
         if not commit.folders:
             kept = rows.where(f"{REMOVE} is not true") if REMOVE in rows.columns else rows
-            return self.replace(kept.drop(REMOVE), notes)
+            return self.replace(kept.drop(REMOVE), notes, order_by=key)
         if commit.key not in ([], list(key)):
             raise ValueError(f"{self.path} is merged by {commit.key}, not by {list(key)}")
         if columns != commit.columns and not sync_columns:
@@ -118,8 +124,9 @@ class Table:
             folder: {name: kind for name, kind in stored.items() if name in (*columns, REMOVE)}
             for folder, stored in commit.folders.items()
         }
-        folders |= self._write(rows)
-        merged = _Commit(commit.version, columns, folders, list(key), commit.notes | (notes or {}))
+        written = self._write(rows)
+        notes = commit.notes | self._noted(notes, written)
+        merged = _Commit(commit.version, columns, folders | written, list(key), notes)
         self._commit(self._compacted(merged))
         return self
 
@@ -127,7 +134,7 @@ class Table:
         """Fold all merges into one folder, so that reading is a plain scan for any Parquet tool."""
         commit = self._load()
         if len(commit.folders) > 1:
-            self._commit(replace(commit, folders=self._write(self._rows(commit))))
+            self._commit(replace(commit, folders=self._write(self._rows(commit), commit.key)))
         return self
 
     def folders(self, version: int | None = None) -> list[str]:
@@ -150,11 +157,11 @@ class Table:
         base, *changes = commit.folders
         if len(changes) <= MAX_CHANGE_FOLDERS:
             return commit
-        folded = self._write(self._latest_changes(commit))
+        folded = self._write(_latest(self._read_changes(commit), commit), commit.key)
         commit = replace(commit, folders={base: commit.folders[base], **folded})
         if self._folder.size(*folded) < REWRITE_BASE_AT_SHARE * self._folder.size(base):
             return commit
-        return replace(commit, folders=self._write(self._rows(commit)))
+        return replace(commit, folders=self._write(self._rows(commit), commit.key))
 
     def _rows(
         self, commit: _Commit, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -165,9 +172,10 @@ class Table:
         rows = keep(self._read_folder(commit, base, commit.columns))
         if not changes:
             return rows
-        unchanged = rows.join(self._read_changes(commit), commit.key, "left_anti")
-        changed = keep(self._latest_changes(commit).where(f"{REMOVE} is not true").drop(REMOVE))
-        return changed.unionByName(unchanged)
+        changed = keep(self._read_changes(commit))
+        unchanged = rows.join(changed, commit.key, "left_anti")
+        kept = _latest(changed, commit).where(f"{REMOVE} is not true").drop(REMOVE)
+        return kept.unionByName(unchanged)
 
     def _read_changes(self, commit: _Commit) -> DataFrame:
         columns = {**commit.columns, REMOVE: "boolean"}
@@ -177,17 +185,9 @@ class Table:
         )
         return reduce(DataFrame.unionByName, changes)
 
-    def _latest_changes(self, commit: _Commit) -> DataFrame:
-        changes = self._read_changes(commit)
-        if len(commit.folders) > 2:
-            recency = F.rank().over(Window.partitionBy(*commit.key).orderBy("_age"))
-            changes = changes.withColumn("_age", recency).where("_age = 1")
-        return changes.drop("_age")
-
     def _read_folder(self, commit: _Commit, folder: str, wanted: Columns) -> DataFrame:
         stored = commit.folders[folder]
-        schema = ", ".join(f"`{name}` {kind}" for name, kind in stored.items())
-        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+        rows = self._scan(folder, stored)
         if list(stored.items()) == list(wanted.items()):
             return rows
         sources = {name: f"`{name}`" if name in stored else "null" for name in wanted}
@@ -195,8 +195,18 @@ class Table:
             *(f"cast({sources[name]} as {kind}) as `{name}`" for name, kind in wanted.items())
         )
 
-    def _write(self, rows: DataFrame) -> dict[str, Columns]:
+    def _scan(self, folder: str, columns: Columns) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+
+    def _noted(self, notes: Notes | None, written: dict[str, Columns]) -> dict[str, object]:
+        ((folder, columns),) = written.items()
+        return dict(notes(self._scan(folder, columns)) if callable(notes) else notes or {})
+
+    def _write(self, rows: DataFrame, order_by: Sequence[str] = ()) -> dict[str, Columns]:
         folder = f"data/{uuid4().hex}"
+        if order_by:
+            rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
         rows.write.parquet(f"{self.path}/{folder}")
         return {folder: _columns(rows)}
 
@@ -214,6 +224,14 @@ class Table:
         self._folder.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
 
+def _latest(changes: DataFrame, commit: _Commit) -> DataFrame:
+    """Of each key's changes, the one that was merged last."""
+    if len(commit.folders) > 2:
+        recency = F.rank().over(Window.partitionBy(*commit.key).orderBy("_age"))
+        changes = changes.withColumn("_age", recency).where("_age = 1")
+    return changes.drop("_age")
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 

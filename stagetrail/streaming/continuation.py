@@ -43,7 +43,7 @@ class ContinuedLog:
             side_by_side(
                 self._warehouse.spark,
                 partial(self._copied.replace, raw_events),
-                partial(self.funnel.replace, funnel_state(clean_events(raw_events))),
+                partial(self.funnel.replace, funnel_state(clean_events(raw_events)), order_by=KEY),
             )
         return self
 
