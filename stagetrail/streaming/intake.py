@@ -13,7 +13,8 @@ from stagetrail.session import materialize, side_by_side
 from stagetrail.settings import LOOKBACK_DAYS
 from stagetrail.sources.messages import accepted_events, dead_letters, parse_messages
 from stagetrail.sources.warehouse import Warehouse
-from stagetrail.streaming.runner import StreamJob, first_sightings
+from stagetrail.streaming.ledger import Ledger
+from stagetrail.streaming.runner import StreamJob
 
 
 def append_messages(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -30,9 +31,14 @@ def append_messages(messages: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 def deduplicate(raw_events: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each event once, cleaned, however far apart its copies arrive."""
-    events = first_sightings(clean_events(raw_events, keep=["loaded_at"]))
     output = warehouse.log("distinct_events")
-    return StreamJob(events, output.append, warehouse.checkpoint("distinct_events"), output)
+    ledger = Ledger(warehouse.table("state", "distinct_event_ids"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        output.append(ledger.first_sightings(batch, batch_id), batch_id)
+
+    events = clean_events(raw_events, keep=["loaded_at"])
+    return StreamJob(events, append, warehouse.checkpoint("distinct_events"), output)
 
 
 def diversion(tolerance_days: float = LOOKBACK_DAYS) -> Column:

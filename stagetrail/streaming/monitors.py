@@ -7,9 +7,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stagetrail.functions.text import one_of, quoted
+from stagetrail.functions.text import one_of
 from stagetrail.functions.times import interval, micros_between
-from stagetrail.lifecycle import LOAN_FUNNEL
+from stagetrail.lifecycle import LOAN_FUNNEL, Funnel
 from stagetrail.operators.joins import KeySet
 from stagetrail.operators.staging import clean_applications, clean_events
 from stagetrail.session import materialize
@@ -17,14 +17,8 @@ from stagetrail.settings import LOOKBACK_DAYS
 from stagetrail.sources.tables import REMOVE
 from stagetrail.sources.warehouse import Warehouse
 from stagetrail.streaming.intake import diversion
-from stagetrail.streaming.runner import (
-    StreamJob,
-    accumulate,
-    first_sightings,
-    is_new,
-    sightings,
-    skip_if_stored,
-)
+from stagetrail.streaming.ledger import Ledger
+from stagetrail.streaming.runner import StreamJob, accumulate, has_batch
 
 BURST_GAP = timedelta(minutes=10)
 STORM_EVENTS = 3
@@ -34,31 +28,33 @@ _BURST_KEY = (*_SERIES, "burst_start")
 
 
 def count_reached(
-    raw_events: DataFrame, raw_applications: DataFrame, warehouse: Warehouse
+    raw_events: DataFrame,
+    raw_applications: DataFrame,
+    warehouse: Warehouse,
+    funnel: Funnel = LOAN_FUNNEL,
 ) -> StreamJob:
     """Keep the exact number of applications that ever had each status, per channel."""
     counts = warehouse.table("live", "funnel_counts")
+    ledger = Ledger(warehouse.table("state", "reached_statuses"), _SERIES)
     channels = clean_applications(raw_applications).select("application_id", "channel")
     events = (
         clean_events(raw_events)
         .dropna(subset=["application_id", "status_at"])
-        .where(one_of("status", LOAN_FUNNEL.statuses))
+        .where(one_of("status", funnel.statuses))
+        .select(*_SERIES, "status_at")
     )
-    per_status = ", ".join(map(_reached, LOAN_FUNNEL.statuses))
-    reached = sightings(events, "application_id").agg(F.expr(f"array({per_status}) as reached"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        changes = materialize(batch, "reached")
-        touched = KeySet.measured(changes.select("application_id"))
-        increments = (
-            changes.join(touched.keep(channels), "application_id", "left")
-            .select("channel", F.inline("reached"))
-            .where("last_event_at is not null")
+        latest = batch.groupBy(*_SERIES).agg(F.max("status_at").alias("last_event_at"))
+        reached = ledger.enter(latest, batch_id).withColumn(
+            "applications", F.expr("bigint(is_new)")
         )
+        touched = KeySet.measured(reached.select("application_id"))
+        increments = reached.join(touched.keep(channels), "application_id", "left")
         folds = {"applications": "sum", "last_event_at": "max"}
         accumulate(counts, increments, batch_id, ("channel", "status"), folds)
 
-    return StreamJob(reached, add, warehouse.checkpoint("funnel_counts"), counts)
+    return StreamJob(events, add, warehouse.checkpoint("funnel_counts"), counts)
 
 
 def count_daily(
@@ -69,6 +65,7 @@ def count_daily(
     An event counts if it arrives within `tolerance_days` of its own time, whatever came before it.
     """
     volume = warehouse.table("live", "daily_volume")
+    ledger = Ledger(warehouse.table("state", "daily_volume_ids"))
     timely = clean_events(raw_events, keep=["loaded_at"]).where(diversion(tolerance_days).isNull())
     events = timely.selectExpr(
         "event_id",
@@ -78,10 +75,11 @@ def count_daily(
     )
 
     def add(batch: DataFrame, batch_id: int) -> None:
+        counted = ledger.first_sightings(batch, batch_id).withColumn("events", F.lit(1))
         folds = {"events": "sum", "late_events": "sum"}
-        accumulate(volume, batch.withColumn("events", F.lit(1)), batch_id, ("day", "status"), folds)
+        accumulate(volume, counted, batch_id, ("day", "status"), folds)
 
-    return StreamJob(first_sightings(events), add, warehouse.checkpoint("daily_volume"), volume)
+    return StreamJob(events, add, warehouse.checkpoint("daily_volume"), volume)
 
 
 def track_bursts(
@@ -93,35 +91,26 @@ def track_bursts(
     large ones. A session window would need a watermark and one task for a flooding application.
     """
     bursts = warehouse.table("live", "event_bursts")
+    ledger = Ledger(warehouse.table("state", "event_burst_ids"))
     events = clean_events(raw_events).select("event_id", *_SERIES, "status_at").dropna()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if skip_if_stored(bursts, batch, batch_id):
+        if has_batch(bursts, batch_id):
             return
-        pieces = _pieces(batch, gap)
+        pieces = _pieces(ledger.first_sightings(batch, batch_id), gap)
         if bursts.exists():
             pieces = materialize(pieces, "burst-pieces")
             touched = KeySet.measured(pieces.select(*_SERIES))
             pieces = pieces.unionByName(bursts.read_keys(touched.keep))
         bursts.merge(_joined(pieces, gap), _BURST_KEY, notes={"batch_id": batch_id})
 
-    return StreamJob(first_sightings(events), merge, warehouse.checkpoint("event_bursts"), bursts)
+    return StreamJob(events, merge, warehouse.checkpoint("event_bursts"), bursts)
 
 
 def storms(bursts: DataFrame, min_events: int = STORM_EVENTS) -> DataFrame:
     return bursts.where(F.col("events") >= min_events)
 
 
-def _reached(status: str) -> str:
-    """SQL for an application's part in the count of a status: 1 in the batch that brings it."""
-    has_it = f"status = {quoted(status)}"
-    return f"""struct(
-        {quoted(status)} as status,
-        bigint({is_new(has_it)}) as applications,
-        max(status_at) filter (where {has_it}) as last_event_at
-    )"""
-
-
 def _pieces(events: DataFrame, gap: timedelta) -> DataFrame:
     """Reduce events to one row per time slot as long as `gap`: these surely share a burst.
 

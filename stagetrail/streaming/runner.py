@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -71,40 +71,9 @@ class StreamJob:
             self.on_batch(batch, batch_id)
 
 
-def sightings(rows: DataFrame, key: str) -> GroupedData:
-    """Group a stream by `key`, so that its aggregates can use `is_new`.
-
-    In a stream the current time is that of the batch, and stays the same if the batch is redone.
-    The clock must not be set back by more than the time between two batches.
-    """
-    return rows.withColumn("_batch_time", F.current_timestamp()).groupBy(key)
-
-
-def is_new(condition: str = "true") -> str:
-    """SQL for whether this batch brings a group's first row that meets `condition`."""
-    return f"min(_batch_time) filter (where {condition}) = max(_batch_time)"
-
-
-def first_sightings(rows: DataFrame, key: str = "event_id") -> DataFrame:
-    """Each row of a stream once, in the batch that first brings it. Rows of one key are copies.
-
-    `dropDuplicates` would send all copies of a row to one task. An aggregation merges them before
-    the shuffle.
-    """
-    others = F.first(F.struct(*rows.drop(key).columns)).alias("others")
-    seen = sightings(rows, key).agg(others, F.expr(f"{is_new()} as is_new"))
-    return seen.where("is_new").select(key, "others.*")
-
-
-def skip_if_stored(table: Table, batch: DataFrame, batch_id: int) -> bool:
-    """Whether a table that notes its `batch_id` got this batch before a restart.
-
-    If so the batch is read and thrown away, as Spark saves its state only once it has been read.
-    """
-    is_stored = table.notes().get("batch_id") == batch_id
-    if is_stored:
-        batch.write.format("noop").mode("append").save()
-    return is_stored
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether a table that notes its `batch_id` got this batch before a restart."""
+    return table.notes().get("batch_id") == batch_id
 
 
 def accumulate(
@@ -114,7 +83,7 @@ def accumulate(
 
     The table records the batch together with the totals, so none is counted twice.
     """
-    if skip_if_stored(table, increments, batch_id):
+    if has_batch(table, batch_id):
         return
     rows = increments.select(*key, *folds)
     if table.exists():

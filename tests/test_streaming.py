@@ -97,6 +97,34 @@ def test_an_appeal_reopens_an_application_but_a_late_event_does_not(feed):
     assert queue(event("a", "UNDERWRITING", "05-07")) == []
 
 
+def test_a_restart_on_a_clock_that_is_behind_counts_nothing_twice(
+    feed, tmp_path, warehouse, monkeypatch
+):
+    def counts(*events: dict) -> dict[str, int]:
+        return {
+            row.status: row.applications for row in feed(queries.stream_live_funnel_counts, *events)
+        }
+
+    deliver(tmp_path, APPLICATIONS, [application("a")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to"):
+        die_after_storing(patch)
+        counts(event("a", "SUBMITTED", "05-01"))
+    # The first batch is redone with the time that is recorded for it, here set centuries ahead.
+    (offsets,) = Path(warehouse.root).glob("checkpoints/*/offsets/0")
+    offsets.write_text(offsets.read_text().replace('"batchTimestampMs":', '"batchTimestampMs":1'))
+    offsets.with_name(".0.crc").write_bytes(b"")
+    resent, funded = event("a", "SUBMITTED", "05-02"), event("a", "FUNDED", "05-03")
+    assert counts(resent, funded) == {"SUBMITTED": 1, "FUNDED": 1}
+
+
+def test_dedupe_remembers_only_ids(feed, warehouse):
+    feed(queries.stream_dedupe_events, *[first := event("a", "SUBMITTED", "05-01")] * 3)
+    assert warehouse.table("state", "distinct_event_ids").read().collect() == [
+        (first["event_id"], 0)
+    ]
+    assert not list(Path(warehouse.root).glob("checkpoints/*/state"))
+
+
 def test_a_late_event_joins_two_bursts(feed):
     def storms(*minutes: int) -> list[tuple]:
         events = (event("a", "SUBMITTED", f"05-01 09:{minute:02d}") for minute in minutes)
