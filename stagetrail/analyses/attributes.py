@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stagetrail.functions.json_fields import (
@@ -15,6 +15,8 @@ from stagetrail.functions.json_fields import (
 )
 from stagetrail.functions.ratios import share
 from stagetrail.operators.chains import trace_to_roots
+from stagetrail.operators.joins import Lookup
+from stagetrail.session import materialize
 
 
 def with_attributes(applications: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
@@ -28,7 +30,7 @@ def with_attributes(applications: DataFrame, fields: Mapping[str, Column]) -> Da
 
 def key_profile(applications: DataFrame) -> DataFrame:
     """Per product, how many of the well-formed documents have each top-level key."""
-    return (
+    counts = (
         with_attributes(applications, {"entries": json_members("attributes")})
         .where("entries is not null")
         .selectExpr("product_type", "posexplode_outer(entries) as (nth, attribute_key, value)")
@@ -39,10 +41,16 @@ def key_profile(applications: DataFrame) -> DataFrame:
             # Each document is counted at its first key, or at the null key of an empty one.
             F.expr("count_if(coalesce(nth, 0) = 0) as documents"),
         )
-        .withColumn("documents", F.sum("documents").over(Window.partitionBy("product_type")))
-        .where("attribute_key is not null")
+    )
+    # A product may have any number of free-form keys, too many for one window.
+    counts = materialize(counts.withColumn("product", F.to_json(F.struct("product_type"))), "keys")
+    totals = counts.groupBy("product").agg(F.sum("documents").alias("documents"))
+    keys = counts.where("attribute_key is not null").drop("documents")
+    return (
+        Lookup.measured(totals, "product")
+        .attach(keys, spread_by="attribute_key")
         .withColumn("share", share("applications", "documents"))
-        .drop("documents")
+        .drop("product", "documents")
     )
 
 
