@@ -31,7 +31,7 @@ from stagetrail.operators.funnel import funnel_stages, furthest_stage
 from stagetrail.operators.staging import clean_events
 from stagetrail.plans.build import build
 from stagetrail.plans.models import Models
-from stagetrail.plans.queries import progress, stage_applications, stage_status_events
+from stagetrail.plans.queries import decisions, progress, stage_applications, stage_status_events
 from stagetrail.session import materialize
 from stagetrail.settings import (
     EXAMPLE_APPLICATION,
@@ -58,7 +58,7 @@ def cycle_time_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decline_reasons_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why applications stand declined, with each reason's share."""
-    return outcomes.decline_reasons(progress(spark, data_dir))
+    return outcomes.decline_reasons(decisions(spark, data_dir))
 
 
 def in_flight_applications(

@@ -1,12 +1,14 @@
 """The command line: `python -m stagetrail COMMAND ...`.
 
 A command exits with status 1 if a check of severity "error" has failed. Warnings leave it at 0.
+An option that could have no effect is refused, with status 2.
 """
 
 from __future__ import annotations
 
+import inspect
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import SUPPRESS, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -16,15 +18,17 @@ from pyspark.sql import DataFrame
 from stagetrail import catalog
 from stagetrail.analyses.reporting import publish_reports, standing_reports
 from stagetrail.lifecycle import LOAN_FUNNEL, LOAN_FUNNEL_WITH_OFFER
+from stagetrail.plans.adhoc import answer_sql
 from stagetrail.plans.arrivals import refresh_by_arrival
-from stagetrail.plans.build import build, build_with_gates
-from stagetrail.plans.csv_load import build_from_exports
+from stagetrail.plans.build import build
+from stagetrail.plans.csv_load import build_from_exports, load_exports
+from stagetrail.plans.gates import build_with_gates, refresh_with_gates
 from stagetrail.plans.models import Models
 from stagetrail.plans.refresh import Refresh, sweep_stale_flags
-from stagetrail.quality.checks import CheckedRun, RunStopped
-from stagetrail.quality.suite import declared_checks, publication_gate, run_suite
+from stagetrail.quality.checks import ERROR, CheckedRun
+from stagetrail.quality.suite import declared_checks, run_suite
 from stagetrail.session import get_session, transient_scratch
-from stagetrail.settings import EXAMPLE_APPLICATION, LOOKBACK_DAYS, STALE_DAYS, RunSettings, now
+from stagetrail.settings import EXAMPLE_APPLICATION, RunSettings, now
 from stagetrail.sources.exports import EXPORT_SCHEMAS, lines_of_files
 from stagetrail.sources.raw import APPLICATIONS, CORRECTIONS, MESSAGES, STATUS_EVENTS, RawTables
 from stagetrail.sources.tables import Table
@@ -37,6 +41,19 @@ FUNNELS = {"standard": LOAN_FUNNEL, "with-offer": LOAN_FUNNEL_WITH_OFFER}
 PREVIEW_ROWS = 60
 KEPT_VERSIONS = 3
 
+# The options that set the field of `RunSettings` that has their name.
+_SETTINGS = {
+    "run_at": {"type": datetime.fromisoformat, "help": "time to judge staleness at"},
+    "stale_days": {"type": float, "help": "quiet days that make an application stale"},
+    "lookback_days": {"type": float, "help": "how late events may come; may be fractional"},
+    "funnel": {"choices": FUNNELS, "help": "the stages to use"},
+}
+_FACT_SETTINGS = ("run_at", "stale_days", "funnel")
+
+
+class _UselessOption(ValueError):
+    """An option was given that the chosen query or job has no use for."""
+
 
 class Commands:
     """One method per command. A method's docstring is its help."""
@@ -48,38 +65,41 @@ class Commands:
 
     @property
     def settings(self) -> RunSettings:
-        args = self.args
-        return RunSettings(
-            args.run_at or now(), args.stale_days, args.lookback_days, FUNNELS[args.funnel]
-        )
+        return RunSettings(**{"run_at": now(), **self._given(*_SETTINGS)})
 
     def build(self) -> CheckedRun | None:
         """Build the funnel table and the marts from scratch."""
+        models = self._models()
+        self.warehouse.remember_input(self.args.input)
         if self.args.gated:
-            return build_with_gates(self._models(), self.warehouse)
-        build(self._models(), self.warehouse)
+            return build_with_gates(models, self.warehouse)
+        build(models, self.warehouse)
         return None
 
     def load_csv(self) -> CheckedRun:
-        """Load three CSV exports, build the marts from them and run the checks."""
+        """Load three CSV exports by their headers, build the marts from them and run the checks."""
         paths = {target: getattr(self.args, target) for target in EXPORT_SCHEMAS}
-        lines = lines_of_files(self.spark, paths)
-        models = build_from_exports(lines, self.warehouse, self.settings)
-        return run_suite(declared_checks(self.settings.funnel), models, self.warehouse)
-
-    def refresh(self) -> None:
+        loaded = load_exports(lines_of_files(self.spark, paths), self.warehouse, by_header=True)
+        models = build_from_exports(loaded, self.warehouse, self.settings).ready_for_checks()
+        checked = run_suite(declared_checks(self.settings.funnel), models, self.warehouse)
+        if loaded.refused_files.isEmpty():
+            return checked
+        _preview(loaded.refused_files)
+        return replace(checked, result=ERROR, errors=["files were refused", *checked.errors])
+
+    def refresh(self) -> CheckedRun | None:
         """Merge recently active applications into the stored tables; build them if missing."""
         models = self._models()
-        refresh = Refresh(self.warehouse, self.settings, self.args.full_refresh)
+        self.warehouse.remember_input(self.args.input)
         if self.args.gated:
-            gate = publication_gate(declared_checks(self.settings.funnel), models)
-            refresh = replace(refresh, audit=gate)
-        refresh.everything(models.raw)
+            return refresh_with_gates(models, self.warehouse, self.args.full_refresh)
+        Refresh(self.warehouse, models.settings, self.args.full_refresh).everything(models.raw)
+        return None
 
     def catch_up(self) -> None:
         """Merge all that has arrived, corrections included, into fct_corrected_applications."""
-        fact = self.warehouse.table("marts", "fct_corrected_applications")
-        refresh_by_arrival(self._models(), CORRECTIONS.read(self.spark, self.args.input), fact)
+        corrections = CORRECTIONS.read(self.spark, self.args.input)
+        refresh_by_arrival(self._models(), corrections, self.warehouse)
 
     def sweep(self) -> None:
         """Bring the stale flags of the stored fact up to date."""
@@ -97,6 +117,8 @@ class Commands:
         """Check the stored tables and their inputs."""
         suite = declared_checks(self.settings.funnel, self.args.layer)
         models = self._models().adopt_stored(self.warehouse)
+        if not self.args.layer:
+            models.ready_for_checks()
         return run_suite(suite, models, self.warehouse, self.args.store_offenders)
 
     def report(self) -> None:
@@ -105,13 +127,19 @@ class Commands:
 
     def query(self) -> None:
         """Run a ready-made query on the inputs and publish its result among the reports."""
-        result = catalog.QUERIES[self.args.name](self.spark, self.args.input)
+        query = catalog.QUERIES[self.args.name]
+        options = self._given(*inspect.signature(query).parameters)
+        result = query(self.spark, self.args.input, **options)
         _preview(self.warehouse.table("reports", self.args.name).replace(result).read())
 
     def sql(self) -> None:
-        """Preview a Spark SQL query over the stored tables."""
-        self.warehouse.create_views()
-        _preview(self.spark.sql(self.args.statement))
+        """Answer a Spark SQL query over the stored tables and live views of their inputs."""
+        data_dir = self.args.input or self.warehouse.input_folder()
+        models = data_dir and Models(RawTables.read(self.spark, data_dir), self.settings)
+        answer = answer_sql(self.args.statement, self.warehouse, models)
+        if self.args.save_as:
+            answer = self.warehouse.table("reports", self.args.save_as).replace(answer).read()
+        _preview(answer)
 
     def stream(self) -> None:
         """Run a streaming job until its input is drained, or on a timer."""
@@ -119,6 +147,7 @@ class Commands:
 
     def _stream_job(self) -> StreamJob:
         source, warehouse = (self.spark, self.args.input), self.warehouse
+        options = self._given(*_JOB_SETTINGS.get(self.args.job, ()))
         if self.args.job == "append":
             return intake.append_messages(MESSAGES.watch(*source), warehouse)
         if self.args.job == "ingest":
@@ -130,9 +159,18 @@ class Commands:
         if self.args.job == "match":
             return upserts.match_submissions(APPLICATIONS.watch(*source), events, warehouse)
         if self.args.job == "counts":
-            return monitors.count_reached(events, APPLICATIONS.read(*source), warehouse)
+            return monitors.count_reached(events, APPLICATIONS.read(*source), warehouse, **options)
         return _EVENT_JOBS[self.args.job](events, warehouse)
 
+    def _given(self, *usable: str) -> dict[str, object]:
+        """The settings that were given as options. Each must be among the `usable` ones."""
+        given = {name: getattr(self.args, name) for name in _SETTINGS if name in self.args}
+        if useless := [_flag(name) for name in given if name not in usable]:
+            raise _UselessOption(f"this {self.args.command} has no use for {', '.join(useless)}")
+        return {
+            name: FUNNELS[value] if name == "funnel" else value for name, value in given.items()
+        }
+
     def _raw(self) -> RawTables:
         return RawTables.read(self.spark, self.args.input)
 
@@ -147,6 +185,7 @@ _EVENT_JOBS = {
     "volume": monitors.count_daily,
     "bursts": monitors.track_bursts,
 }
+_JOB_SETTINGS = {"fact": _FACT_SETTINGS, "counts": ("funnel",)}
 STREAM_JOBS = ("append", "ingest", "fact", "match", "counts", *_EVENT_JOBS)
 
 
@@ -158,13 +197,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with transient_scratch():
             checked = args.run(Commands(args))
-    except RunStopped as stop:
-        print(stop, file=sys.stderr)
-        return 1
+    except _UselessOption as refusal:
+        print(refusal, file=sys.stderr)
+        return 2
     if checked is None:
         return 0
     _preview(checked.report)
     print(f"result: {checked.result}")
+    for error in checked.errors:
+        print(f"error: {error}", file=sys.stderr)
     return int(checked.failed)
 
 
@@ -172,46 +213,52 @@ def _preview(rows: DataFrame) -> None:
     rows.show(PREVIEW_ROWS, truncate=False)
 
 
+def _flag(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="stagetrail", description="Funnel analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
-    def command(run: Callable[[Commands], object], reads_input: bool = True) -> Callable:
+    def command(
+        run: Callable[[Commands], object], *settings: str, reads_input: bool = True
+    ) -> Callable:
         sub = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__)
-        sub.set_defaults(run=run, lookback_days=LOOKBACK_DAYS)
+        sub.set_defaults(run=run)
         option = sub.add_argument
         if reads_input:
             option("--input", required=True, help="folder of input tables")
         option("--output", required=True, help="folder of the warehouse")
-        option("--run-at", type=datetime.fromisoformat, help="time to judge staleness at; now")
-        option("--stale-days", type=float, default=STALE_DAYS, help="quiet days that make stale")
-        option("--funnel", choices=FUNNELS, default="standard", help="the stages to use")
+        for name in settings:
+            option(_flag(name), default=SUPPRESS, **_SETTINGS[name])
         return option
 
-    option = command(Commands.build)
+    option = command(Commands.build, *_FACT_SETTINGS)
     option("--gated", action="store_true", help="skip all that depends on a model with errors")
-    option = command(Commands.load_csv, reads_input=False)
+    option = command(Commands.load_csv, *_FACT_SETTINGS, reads_input=False)
     for target in EXPORT_SCHEMAS:
-        option(f"--{target.replace('_', '-')}", required=True, help="CSV file, folder or glob")
-    option = command(Commands.refresh)
-    option("--lookback-days", type=float, help="how late events may come; may be fractional")
+        option(_flag(target), required=True, help="CSV file, folder or glob")
+    option = command(Commands.refresh, *_SETTINGS)
     option("--full-refresh", action="store_true", help="ignore what is stored and rebuild")
-    option("--gated", action="store_true", help="publish no merged table that has errors")
-    command(Commands.catch_up)
+    option("--gated", action="store_true", help="run all checks and publish only what passes")
+    command(Commands.catch_up, *_FACT_SETTINGS)
     command(Commands.compact, reads_input=False)
-    command(Commands.sweep, reads_input=False)
-    option = command(Commands.check)
+    command(Commands.sweep, "run_at", "stale_days", reads_input=False)
+    option = command(Commands.check, "funnel")
     option("--layer", choices=sorted(set(MODEL_LAYERS.values())), help="check only this layer")
     option("--store-offenders", action="store_true", help="keep the rows that fail each check")
     option = command(Commands.report, reads_input=False)
     option("names", nargs="*", help=f"any of {', '.join(standing_reports())}; all if none")
     option("--application-id", default=EXAMPLE_APPLICATION, help="whose timeline to look up")
-    option = command(Commands.query)
+    option = command(Commands.query, *_SETTINGS)
     option("name", choices=catalog.QUERIES, metavar="name", help="see the command list")
     option = command(Commands.sql, reads_input=False)
     option("statement")
-    option = command(Commands.stream)
+    option("--input", help="folder of input tables; that of the last build or refresh")
+    option("--save-as", help="publish the whole answer among the reports, under this name")
+    option = command(Commands.stream, *_FACT_SETTINGS)
     option("job", choices=STREAM_JOBS)
     option("--every", help='keep running, with a batch at an interval such as "5 minutes"')
     return parser

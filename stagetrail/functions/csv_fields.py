@@ -35,7 +35,7 @@ def covers_line(fields: str, line: str) -> Column:
     return F.expr(f"array_join({fields}, ',') = {line}")
 
 
-def field_text(fields: str, index: int) -> Column:
+def field_text(fields: str, index: int | str) -> Column:
     """One field without its quoting; null if it is empty or missing."""
     field = f"get({fields}, {index})"
     inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stagetrail.functions.text import names_of_true
 from stagetrail.functions.times import days
-from stagetrail.operators.joins import AllKeys, KeySet, Scope
 
 RECORD_FIELDS = (
     "applicant_id",
@@ -29,22 +28,13 @@ def high_water_mark(stored: DataFrame) -> str | None:
     return stored.selectExpr("string(max(current_status_at))").first()[0]
 
 
-def is_recent(time: str, mark: str | None, lookback_days: float) -> Column:
-    """Whether a time lies at most `lookback_days` before the mark. Without a mark, all do.
-
-    The bound is a constant, so a filter on it reaches the scan and skips old files.
-    """
-    if mark is None:
-        return F.lit(True)
-    return F.col(time) >= F.lit(mark).cast("timestamp_ntz") - days(lookback_days)
+def lookback_start(mark: str, lookback_days: float) -> Column:
+    return F.lit(mark).cast("timestamp_ntz") - days(lookback_days)
 
 
-def recently_active(events: DataFrame, mark: str | None, lookback_days: float) -> Scope:
-    """The applications with a recent event; without a mark, those that have no event too."""
-    if mark is None:
-        return AllKeys()
-    recent = events.where(is_recent("status_at", mark, lookback_days))
-    return KeySet.of(recent.select("application_id"))
+def is_recent(time: str, mark: str | None, lookback_days: float) -> Column:
+    """Whether a time lies at most `lookback_days` before the mark. Without a mark, all do."""
+    return F.lit(True) if mark is None else F.col(time) >= lookback_start(mark, lookback_days)
 
 
 def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -65,7 +65,7 @@ def funnel_stages(events: DataFrame, funnel: Funnel = LOAN_FUNNEL) -> DataFrame:
 
 
 def funnel_state(events: DataFrame, funnel: Funnel = LOAN_FUNNEL) -> DataFrame:
-    """`funnel_stages` with the latest events themselves, which `combine_states` needs."""
+    """`funnel_stages` with `event_count`, and the latest events that `combine_states` needs."""
     aggregates = (
         f"{fold.function}({fold.value}) filter (where {fold.condition}) as {fold.column}"
         for fold in _folds(funnel)
@@ -109,6 +109,7 @@ class _Fold(NamedTuple):
 
 def _folds(funnel: Funnel) -> Iterator[_Fold]:
     yield _Fold("_latest", "max", _ranked(funnel, funnel.status))
+    yield _Fold("event_count", "sum", "1L")
     for stage in funnel.stages + funnel.exits:
         in_stage = f"{funnel.status} = {quoted(stage.status)}"
         yield _Fold(stage.first_at, "min", funnel.time, in_stage)

@@ -11,12 +11,13 @@ from stagetrail.functions.text import one_of
 from stagetrail.lifecycle import FUNDED, LOAN_FUNNEL
 
 
-def open_spells(events: DataFrame, clock: str, first_day: date, last_day: date) -> DataFrame:
+def open_spells(events: DataFrame, clock: str, first_day: date | None, last_day: date) -> DataFrame:
     """The spans of days, from `since` up to but not including `until`, that an application is open.
 
     Each has the `current_status`, `current_status_at` and `final_decision_outcome` that hold at the
     end of all its days. A cleaned event takes effect on the day of its column `clock`. Events are
     first reduced to one row per day, so the period bounds even a flooding application's window.
+    Without a `first_day`, the period begins with the log.
     """
     ends = [stage.status for stage in (FUNDED, *LOAN_FUNNEL.exits)]
     day = F.col(clock).cast("date")

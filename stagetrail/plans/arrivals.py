@@ -3,70 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
-from functools import reduce
-from operator import or_
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from stagetrail.operators.changes import RECORD_FIELDS, corrected_applications, winning_corrections
 from stagetrail.operators.joins import AllKeys, KeySet
 from stagetrail.operators.staging import clean_applications
 from stagetrail.plans.models import Models
-from stagetrail.plans.refresh import KEY
+from stagetrail.plans.refresh import KEY, fold_arrivals
 from stagetrail.session import side_by_side, transient_scratch
+from stagetrail.sources.feeds import Feed
 from stagetrail.sources.tables import Table
-
-Position = dict[str, str | None]
-
-
-@dataclass(frozen=True)
-class _Feed:
-    """An input that only grows, and its columns whose values rise as it does."""
-
-    rows: DataFrame
-    rising: tuple[str, ...]
-
-    def position(self) -> Position:
-        highest = (f"string(max({name})) as {name}" for name in self.rising)
-        return self.rows.selectExpr(*highest).first().asDict()
-
-    def keys_after(self, position: Position) -> DataFrame:
-        types = dict(self.rows.dtypes)
-        unseen = (
-            F.lit(True) if seen is None else F.col(name) > F.lit(seen).cast(types[name])
-            for name, seen in position.items()
-        )
-        return self.rows.where(reduce(or_, unseen)).select(*KEY)
+from stagetrail.sources.warehouse import Warehouse
 
 
 @transient_scratch()
 def refresh_by_arrival(
     models: Models,
     corrections: DataFrame,
-    fact: Table,
+    warehouse: Warehouse,
     stamp: Mapping[str, Column] | None = None,
+    afresh: bool = False,
 ) -> Table:
-    """Rebuild the fact rows of applications with a record, event or correction not yet seen.
+    """Rebuild the rows of `fct_corrected_applications` with a new record, event or correction.
 
     How far each input has been read is committed together with the rows, so a failed run reads the
-    same arrivals again. `stamp` holds further columns for the rows that this run writes.
+    same arrivals again. `stamp` holds further columns for the rows that this run writes. With
+    `afresh`, nothing counts as seen. A cutoff of the raw tables applies to `corrections` too.
     """
+    fact = warehouse.table("marts", "fct_corrected_applications")
+    raw = models.raw
+    corrected = Feed(corrections, raw.cutoff, rising=("corrected_at", "correction_id"))
     feeds = {
-        "applications": _Feed(models.raw.applications, ("loaded_at",)),
-        "events": _Feed(models.raw.events, ("loaded_at",)),
-        "corrections": _Feed(corrections, ("corrected_at", "correction_id")),
+        "applications": raw.application_feed, "events": raw.event_feed, "corrections": corrected
     }
-    reached = side_by_side(fact.spark, *(feed.position for feed in feeds.values()))
+    seen = {} if afresh else fact.notes().get("positions", {})
+    state, *arrivals = side_by_side(
+        fact.spark,
+        partial(fold_arrivals, warehouse, raw.event_feed, models.settings.funnel, afresh),
+        *(partial(feed.since, seen.get(name, {})) for name, feed in feeds.items()),
+    )
     scope = AllKeys()
-    if seen := fact.notes().get("read_up_to"):
-        arrivals = (feed.keys_after(seen[name]) for name, feed in feeds.items())
-        scope = KeySet.of(reduce(DataFrame.union, arrivals))
-    records = scope.keep(corrected_applications(models.raw.applications, corrections))
-    stages = scope.summarize(models.stg_events, models.stages_of)
-    rows = models.fact_of(clean_applications(records), stages).withColumns(dict(stamp or {}))
-    return fact.merge(rows, KEY, notes={"read_up_to": dict(zip(feeds, reached, strict=True))})
+    if not any(arrived.are_everything for arrived in arrivals):
+        scope = KeySet.of(
+            reduce(DataFrame.union, (arrived.rows.select(*KEY) for arrived in arrivals))
+        )
+    records = scope.keep(corrected_applications(raw.application_feed.arrived, corrected.arrived))
+    rows = models.fact_of(clean_applications(records), state.read_keys(scope.keep))
+    positions = {name: arrived.position for name, arrived in zip(feeds, arrivals, strict=True)}
+    return fact.merge(rows.withColumns(dict(stamp or {})), KEY, notes={"positions": positions})
 
 
 def copy_applications(applications: DataFrame, table: Table) -> Table:

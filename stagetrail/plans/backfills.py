@@ -8,32 +8,40 @@ Tables are written under `output_dir`, or else in a new scratch folder.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stagetrail.functions.times import moment
 from stagetrail.operators.changes import compare_versions, is_recent
-from stagetrail.operators.funnel import current_status
-from stagetrail.operators.joins import Scope
-from stagetrail.operators.staging import clean_applications, clean_events
+from stagetrail.operators.staging import clean_applications
+from stagetrail.plans.adhoc import STAGED_AND_PUBLISHED, answer_sql
 from stagetrail.plans.arrivals import apply_corrections, copy_applications, refresh_by_arrival
+from stagetrail.plans.build import build
+from stagetrail.plans.gates import refresh_with_gates
 from stagetrail.plans.models import Models
-from stagetrail.plans.refresh import KEY, Refresh, sweep_stale_flags
+from stagetrail.plans.refresh import KEY, Active, Refresh, sweep_stale_flags
 from stagetrail.quality.checks import RunStopped
 from stagetrail.settings import LOOKBACK_DAYS, PERIOD_CLOSE, PREVIOUS_CLOSE, STALE_DAYS, RunSettings
+from stagetrail.sources.feeds import Feed, arrived_before
 from stagetrail.sources.raw import (
     APPLICATIONS,
     CORRECTIONS,
+    PRODUCTS,
     STATUS_EVENTS,
+    VETTED_APPLICATIONS,
+    VETTED_EVENTS,
     RawTables,
-    arrived_before,
 )
 from stagetrail.sources.tables import Table
 from stagetrail.sources.warehouse import Warehouse
 
+WEEKLY_RUNS = tuple(PERIOD_CLOSE - timedelta(weeks=back) for back in (3, 2, 1, 0))
+
 
 def incremental_funnel_merge(
     spark: SparkSession,
@@ -45,7 +53,7 @@ def incremental_funnel_merge(
     """The funnel table after one refresh that sees the whole log."""
     events, warehouse = STATUS_EVENTS.read(spark, data_dir), Warehouse.at(spark, output_dir)
     table = _funnel_as_built(events, warehouse, built_at)
-    Refresh(warehouse, RunSettings(PERIOD_CLOSE, lookback_days=lookback_days)).funnel(events)
+    Refresh(warehouse, RunSettings(PERIOD_CLOSE, lookback_days=lookback_days)).funnel(Feed(events))
     return table.read()
 
 
@@ -65,15 +73,15 @@ def incremental_lookback_override(
     table = _funnel_as_built(events, warehouse, built_at)
     before = table.read()
     catch_up = Refresh(warehouse, RunSettings(run_at, lookback_days=lookback_days))
-    merged = catch_up.funnel(arrived_before(events, run_at))
+    merged = catch_up.funnel(Feed(events, run_at))
     passed_over = ~is_recent("current_status_at", merged.mark, LOOKBACK_DAYS)
     action = (
         F.when(F.isnull("old"), "INSERTED")
         .when(F.col("changed_columns") != "", "UPDATED")
         .otherwise("UNCHANGED")
     )
-    redone = merged.scope.keep
-    return compare_versions(redone(before), table.read_keys(redone), KEY).select(
+    redone = Active(merged.mark, merged.rows)
+    return compare_versions(redone.scope.keep(before), merged.rows, KEY).select(
         *KEY,
         action.alias("merge_action"),
         passed_over.alias("needs_wider_lookback"),
@@ -98,7 +106,7 @@ def short_cadence_refresh(
         settings = RunSettings(run_at, lookback_days=lookback_days)
         stamp = {"last_run_at": moment(run_at)}
         refresh = Refresh(warehouse, settings, full_refresh=run == 0, stamp=stamp)
-        refresh.funnel(arrived_before(events, run_at))
+        refresh.funnel(Feed(events, run_at))
     return warehouse.model("int_funnel_stages").read()
 
 
@@ -219,15 +227,14 @@ def fact_schema_sync(
 
     def run(cutoff: datetime | None, columns: tuple[str, ...], full_refresh: bool) -> None:
         records = clean_applications(arrived_before(APPLICATIONS.read(spark, data_dir), cutoff))
-        events = clean_events(arrived_before(STATUS_EVENTS.read(spark, data_dir), cutoff))
+        events = Feed(STATUS_EVENTS.read(spark, data_dir), cutoff)
 
-        def rows_for(scope: Scope) -> DataFrame:
-            latest = scope.summarize(events, current_status)
-            rows = scope.keep(records).join(latest, KEY, "left").fillna({"event_count": 0})
-            return rows.select(*KEY, *columns)
+        def rows_for(active: Active) -> DataFrame:
+            rows = active.scope.keep(records).join(active.states, KEY, "left")
+            return rows.fillna({"event_count": 0}).select(*KEY, *columns)
 
         refresh = Refresh(warehouse, RunSettings(cutoff or PERIOD_CLOSE), full_refresh)
-        refresh.merge(table, events, rows_for, sync_columns=True)
+        refresh.update(table, refresh.states(events), rows_for, sync_columns=True).publish()
 
     run(built_at, ("applicant_id", *status), full_refresh=True)
     run(None, (*status, "requested_amount", "event_count"), full_refresh=False)
@@ -252,12 +259,13 @@ def change_driven_fact_refresh(
 ) -> DataFrame:
     """The fact over corrected records after a refresh by arrival, which misses nothing."""
     raw, corrections = RawTables.read(spark, data_dir), CORRECTIONS.read(spark, data_dir)
-    fact = Warehouse.at(spark, output_dir).table("marts", "fct_corrected_applications")
+    warehouse = Warehouse.at(spark, output_dir)
     for run, cutoff in enumerate((built_at, None), start=1):
-        refresh_by_arrival(
+        fact = refresh_by_arrival(
             Models(raw.as_loaded_by(cutoff), RunSettings(cutoff or run_at)),
-            arrived_before(corrections, cutoff, "corrected_at"),
-            fact,
+            corrections,
+            warehouse,
+            afresh=run == 1,
             stamp=_written_by(run),
         )
     return fact.read().select(
@@ -274,13 +282,45 @@ def change_driven_fact_refresh(
     )
 
 
+def gated_fact_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_times: Sequence[datetime] = WEEKLY_RUNS,
+    lookback_days: float = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Refresh from the vetted feed with all checks, and tell for each run and model how it went."""
+    inputs = (VETTED_APPLICATIONS, VETTED_EVENTS, PRODUCTS)
+    raw = RawTables(*(table.read(spark, data_dir) for table in inputs))
+    warehouse = Warehouse.at(spark, output_dir)
+
+    def run(time: datetime) -> DataFrame:
+        models = Models(raw.as_loaded_by(time), RunSettings(time, lookback_days=lookback_days))
+        return refresh_with_gates(models, warehouse).report
+
+    return reduce(DataFrame.union, map(run, run_times))
+
+
+def adhoc_sql_over_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    built_at: datetime = PREVIOUS_CLOSE,
+    statement: str = STAGED_AND_PUBLISHED,
+) -> DataFrame:
+    """Ask SQL of live staging views and older marts; by default, how far the marts lag behind."""
+    raw, warehouse = RawTables.read(spark, data_dir), Warehouse.at(spark, output_dir)
+    build(Models(raw.as_loaded_by(built_at), RunSettings(built_at)), warehouse)
+    return answer_sql(statement, warehouse, Models(raw, RunSettings(PERIOD_CLOSE)))
+
+
 def _written_by(run: int) -> dict[str, Column]:
     return {"written_by_run": F.lit(run).cast("bigint")}
 
 
 def _funnel_as_built(events: DataFrame, warehouse: Warehouse, built_at: datetime) -> Table:
     first_run = Refresh(warehouse, RunSettings(built_at), full_refresh=True)
-    first_run.funnel(arrived_before(events, built_at))
+    first_run.funnel(Feed(events, built_at))
     return warehouse.model("int_funnel_stages")
 
 

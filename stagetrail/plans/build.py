@@ -1,38 +1,13 @@
-"""Building the warehouse from scratch, with or without checks between the models."""
+"""Building the warehouse from scratch."""
 
 from __future__ import annotations
 
-import logging
-from collections import Counter
 from functools import partial
 
 from stagetrail.plans.models import Models
-from stagetrail.quality.checks import ERROR, WARN, CheckedRun, run_checks, worst
-from stagetrail.quality.suite import declared_checks
-from stagetrail.session import constant_rows, side_by_side
+from stagetrail.session import side_by_side
 from stagetrail.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
-PASSED, FAILED, SKIPPED = "PASSED", "FAILED", "SKIPPED"
-
-# The models in the order in which they are built, each with those that must pass before it. The
-# models of one wave do not depend on each other.
-GATED_WAVES = (
-    {"stg_applications": (), "stg_events": (), "stg_products": ()},
-    {
-        "int_occurrences": ("stg_events",),
-        "fct_events": ("stg_events", "stg_applications"),
-        "dim_products": ("stg_products",),
-    },
-    {"int_funnel_stages": ("int_occurrences",)},
-    {"fct_applications": ("stg_applications", "stg_products", "int_funnel_stages")},
-)
-
-_STATE_SCHEMA = (
-    "model string, state string, error_checks bigint, warn_checks bigint, row_count bigint"
-)
-
 
 def build(models: Models, warehouse: Warehouse) -> Models:
     """Replace the funnel table and the three marts, whatever the quality of the data."""
@@ -43,41 +18,3 @@ def build(models: Models, warehouse: Warehouse) -> Models:
         partial(models.store, warehouse, "dim_products"),
     )
     return models
-
-
-def build_with_gates(models: Models, warehouse: Warehouse) -> CheckedRun:
-    """Build, store and check model after model, skipping all that depend on a failed one.
-
-    A skipped model's earlier table stays as it is, so dashboards keep showing the last good data.
-    Warnings never hold anything back.
-    """
-    spark, suite = warehouse.spark, declared_checks(models.settings.funnel)
-    states: dict[str, dict[str, object]] = {}
-    results: list[str] = []
-
-    def check(name: str) -> None:
-        report = run_checks({name: suite[name]}, models)
-        found = Counter(row.result for row in report.collect())
-        results.extend(found)
-        states[name] |= {
-            "state": FAILED if found[ERROR] else PASSED,
-            "error_checks": found[ERROR],
-            "warn_checks": found[WARN],
-            "row_count": models[name].count(),
-        }
-
-    for wave in GATED_WAVES:
-        ready = [
-            name
-            for name, parents in wave.items()
-            if all(states[parent]["state"] == PASSED for parent in parents)
-        ]
-        states |= {name: {"model": name, "state": SKIPPED} for name in wave}
-        side_by_side(spark, *(partial(models.store, warehouse, name) for name in ready))
-        side_by_side(spark, *(partial(check, name) for name in ready))
-
-    result = worst(results)
-    logger.info("the gated build ended with %s", result)
-    report = constant_rows(spark, list(states.values()), _STATE_SCHEMA).coalesce(1)
-    stored = warehouse.table("quality", "build_report").replace(report, notes={"result": result})
-    return CheckedRun(stored.read(), result)

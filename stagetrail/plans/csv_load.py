@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from stagetrail.operators.staging import lowest_per_key
 from stagetrail.plans.build import build
 from stagetrail.plans.models import Models
-from stagetrail.session import side_by_side
+from stagetrail.session import materialize, side_by_side, transient_scratch
 from stagetrail.settings import RunSettings
-from stagetrail.sources.exports import EXPORT_SCHEMAS, IS_DATA_LINE, parse_lines
+from stagetrail.sources.exports import (
+    EXPORT_SCHEMAS,
+    FILE_REFUSED,
+    IS_DATA_LINE,
+    parse_lines,
+    read_layouts,
+)
 from stagetrail.sources.raw import RawTables
 from stagetrail.sources.warehouse import Warehouse
 
@@ -24,39 +30,60 @@ _FILE = ("target_table", "file_name")
 
 @dataclass(frozen=True)
 class LoadedExports:
-    """The stored tables by target, each row with its line and file, and the rejected lines."""
+    """The stored tables by target, each row with its line and file, and what was set aside."""
 
     tables: dict[str, DataFrame]
     rejected: DataFrame
+    refused_files: DataFrame | None = None
 
 
+@transient_scratch()
 def load_exports(
-    lines: DataFrame, warehouse: Warehouse, targets: Collection[str] = tuple(EXPORT_SCHEMAS)
+    lines: DataFrame,
+    warehouse: Warehouse,
+    targets: Collection[str] = tuple(EXPORT_SCHEMAS),
+    by_header: bool = False,
 ) -> LoadedExports:
     """Replace the raw tables of `targets` with the lines that are valid, and set the rest aside.
 
-    A line for any other table is rejected too.
+    A line for any other table is rejected too. With `by_header`, each file's first line tells where
+    its fields stand, and further columns are ignored. A file that lacks or repeats a declared name
+    is then refused: all its lines are rejected, and the other files load.
     """
-    parsed = {target: parse_lines(lines, target) for target in targets}
-    strays = lines.where(IS_DATA_LINE).where(~F.col("target_table").isin(*targets))
-    rejected = reduce(
-        DataFrame.unionByName,
-        (rows.where("problem is not null").drop("record") for rows in parsed.values()),
-        strays.withColumn("problem", F.lit("unknown_table")),
-    )
-    typed = {
-        target: rows.where("problem is null").select(*_ORIGIN, "record.*")
-        for target, rows in parsed.items()
-    }
+    layouts = read_layouts(lines) if by_header else None
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         return warehouse.table("raw", name).replace(rows).read()
 
-    outputs = {**typed, "rejected_lines": rejected}
-    *tables, rejected = side_by_side(
-        warehouse.spark, *(partial(store, name, rows) for name, rows in outputs.items())
+    def load(target: str) -> tuple[DataFrame, DataFrame]:
+        parsed = parse_lines(lines, target, layouts)
+        parsed = parsed.withColumn("line_text", F.expr("nvl2(problem, line_text, null)"))
+        parsed = materialize(parsed, "parsed-lines")
+        table = store(target, parsed.where("problem is null").select(*_ORIGIN, "record.*"))
+        return table, parsed.where("problem is not null").drop("record")
+
+    loads = side_by_side(warehouse.spark, *(partial(load, target) for target in targets))
+    tables, rejected = zip(*loads, strict=True)
+    strays = lines.where(IS_DATA_LINE).where(~F.col("target_table").isin(*targets))
+    strays = strays.withColumn("problem", F.lit("unknown_table"))
+    loaded = LoadedExports(
+        dict(zip(targets, tables, strict=True)),
+        store("rejected_lines", reduce(DataFrame.unionByName, rejected, strays)),
     )
-    return LoadedExports(dict(zip(typed, tables, strict=True)), rejected)
+    if not by_header:
+        return loaded
+    refused = layouts.where("faulty_names is not null").select(*_FILE, "faulty_names")
+    return replace(loaded, refused_files=store("refused_files", refused))
+
+
+def line_outcomes(loaded: LoadedExports) -> DataFrame:
+    """What became of each data line, with the values of a loaded one as they are stored."""
+    outcome = f"if(problem = '{FILE_REFUSED}', 'FILE_REFUSED', 'REJECTED') as outcome"
+    outcomes = loaded.rejected.selectExpr(*_ORIGIN, "target_table", outcome)
+    for target, rows in loaded.tables.items():
+        labelled = rows.withColumns({"target_table": F.lit(target), "outcome": F.lit("LOADED")})
+        outcomes = outcomes.unionByName(labelled, allowMissingColumns=True)
+    return outcomes
 
 
 def file_account(lines: DataFrame, loaded: LoadedExports) -> DataFrame:
@@ -83,13 +110,15 @@ def file_account(lines: DataFrame, loaded: LoadedExports) -> DataFrame:
     )
 
 
-def build_from_exports(lines: DataFrame, warehouse: Warehouse, settings: RunSettings) -> Models:
-    """The first-time setup: load the exports, then build the marts from the stored raw tables.
+def build_from_exports(
+    loaded: LoadedExports, warehouse: Warehouse, settings: RunSettings
+) -> Models:
+    """The first-time setup: build the marts from freshly loaded exports.
 
     Exports promise no keys, so the line decides: the first line of an application or a product
     wins, and of events that tie in time and id the last line is the latest.
     """
-    tables = load_exports(lines, warehouse).tables
+    tables = loaded.tables
     identified = tables["applications"].where("application_id is not null")
     raw = RawTables(
         applications=lowest_per_key(identified, "application_id", "line_id"),

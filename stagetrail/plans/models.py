@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -10,9 +10,10 @@ from stagetrail.operators import staging
 from stagetrail.operators.facts import application_fact, event_fact
 from stagetrail.operators.funnel import funnel_stages, status_occurrences
 from stagetrail.operators.joins import Lookup
+from stagetrail.session import materialize, side_by_side
 from stagetrail.settings import RunSettings
 from stagetrail.sources.raw import RawTables
-from stagetrail.sources.warehouse import MODEL_LAYERS, Warehouse
+from stagetrail.sources.warehouse import MODEL_LAYERS, PUBLISHED_MODELS, Warehouse
 
 
 class Models:
@@ -21,6 +22,7 @@ class Models:
     def __init__(self, raw: RawTables, settings: RunSettings) -> None:
         self.raw = raw
         self.settings = settings
+        self._stored: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in MODEL_LAYERS:
@@ -30,23 +32,38 @@ class Models:
     def store(self, warehouse: Warehouse, *names: str) -> None:
         """Replace the tables of these models, in order. Later models build on the stored rows."""
         for name in names:
-            setattr(self, name, warehouse.model(name).replace(self[name]).read())
+            self._stand_in(name, warehouse.model(name).replace(self[name]).read())
+
+    def ready_for_checks(self) -> Models:
+        """Compute the unstored models that several checks read once, into the scratch folder."""
+
+        def compute(*names: str) -> None:
+            for name in names:
+                if name not in self._stored:
+                    self._stand_in(name, materialize(self[name], name))
+
+        side_by_side(
+            self.raw.events.sparkSession,
+            partial(compute, "int_occurrences"),
+            partial(compute, "int_funnel_stages", "fct_applications"),
+        )
+        return self
 
     def adopt_stored(self, warehouse: Warehouse) -> Models:
         """Take the tables that every build and refresh maintains as their readers see them."""
-        for name in ("int_funnel_stages", "fct_applications", "fct_events", "dim_products"):
+        for name in PUBLISHED_MODELS:
             if (table := warehouse.model(name)).exists():
-                setattr(self, name, table.read())
+                self._stand_in(name, table.read())
         return self
 
     @cached_property
     def stg_applications(self) -> DataFrame:
-        return staging.clean_applications(self.raw.applications)
+        return staging.clean_applications(self.raw.application_feed.arrived)
 
     @cached_property
     def stg_events(self) -> DataFrame:
         tie_breakers = [name for name in self.settings.funnel.tie_breakers if name != "event_id"]
-        return staging.clean_events(self.raw.events, keep=tie_breakers)
+        return staging.clean_events(self.raw.event_feed.arrived, keep=tie_breakers)
 
     @cached_property
     def stg_products(self) -> DataFrame:
@@ -80,6 +97,10 @@ class Models:
         """The fact rows of some cleaned applications, given their funnel rows."""
         return application_fact(applications, stages, self._products, self.settings)
 
+    def _stand_in(self, name: str, stored: DataFrame) -> None:
+        setattr(self, name, stored)
+        self._stored.add(name)
+
     @cached_property
     def _products(self) -> Lookup:
         return staging.product_lookup(self.raw.products, self.raw.product_rank)

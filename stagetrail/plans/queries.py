@@ -15,8 +15,9 @@ from stagetrail.lifecycle import LOAN_FUNNEL, LOAN_FUNNEL_WITH_OFFER, SUBMITTED,
 from stagetrail.operators import funnel as funnel_operators
 from stagetrail.operators.facts import application_progress, event_fact
 from stagetrail.operators.staging import clean_applications, clean_events, clean_products
-from stagetrail.plans.build import build, build_with_gates
+from stagetrail.plans.build import build
 from stagetrail.plans.csv_load import build_from_exports, file_account, load_exports
+from stagetrail.plans.gates import build_with_gates
 from stagetrail.plans.models import Models
 from stagetrail.quality.quarantine import split_log
 from stagetrail.settings import PERIOD_CLOSE, STALE_DAYS, RunSettings
@@ -68,6 +69,16 @@ def progress(
     return application_progress(stage_applications(spark, data_dir), stages, settings)
 
 
+def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned applications that were decided, each with the decision in force."""
+    events = stage_status_events(spark, data_dir).where("status = 'DECISIONED'")
+    decided = funnel_operators.funnel_stages(events).selectExpr(
+        *("application_id", "final_decision_at", "decision_count", "final_decline_reason_code"),
+        "final_decision_outcome = 'DECLINED' as is_declined",
+    )
+    return stage_applications(spark, data_dir).join(decided, "application_id")
+
+
 def submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned applications that were submitted, each with its `submitted_at`."""
     entries = funnel_operators.stage_entries(stage_status_events(spark, data_dir), SUBMITTED)
@@ -115,9 +126,10 @@ def full_build(
     output_dir: str | None = None,
     run_at: datetime = PERIOD_CLOSE,
     stale_days: float = STALE_DAYS,
+    funnel: Funnel = LOAN_FUNNEL,
 ) -> DataFrame:
     """Store the funnel table and all three marts, and return the application fact as stored."""
-    models = Models(RawTables.read(spark, data_dir), RunSettings(run_at, stale_days))
+    models = Models(RawTables.read(spark, data_dir), RunSettings(run_at, stale_days, funnel=funnel))
     return build(models, Warehouse.at(spark, output_dir)).fct_applications
 
 
@@ -168,5 +180,6 @@ def build_from_csv_exports(
     run_at: datetime = PERIOD_CLOSE,
 ) -> DataFrame:
     """Go from CSV text to the marts in one run, and return the application fact as stored."""
-    lines, warehouse = EXPORT_LINES.read(spark, data_dir), Warehouse.at(spark, output_dir)
-    return build_from_exports(lines, warehouse, RunSettings(run_at)).fct_applications
+    warehouse = Warehouse.at(spark, output_dir)
+    loaded = load_exports(EXPORT_LINES.read(spark, data_dir), warehouse)
+    return build_from_exports(loaded, warehouse, RunSettings(run_at)).fct_applications

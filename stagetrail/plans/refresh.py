@@ -1,11 +1,13 @@
-"""The scheduled refresh: redo only the applications that were recently active.
+"""The scheduled refresh: publish anew only the applications that were recently active.
 
-A table's high-water mark is the latest event time that it reflects. Applications with an event
-since the mark, less a lookback for late deliveries, are recomputed from their whole history and
-merged by key. Each table has its own mark, so a run that stops between two tables can simply be
-started again.
+A refresh first folds the events that have arrived since the last one into `funnel_state`, which
+thereby always reflects each application's whole history. No event is read twice.
 
-The rule is cheap but has blind spots: an event that arrives later than the lookback is missed, a
+A table's high-water mark is the latest event time that it shows. Applications with an event since
+the mark, less a lookback for late deliveries, are taken from the state and merged by key. Each
+table has its own mark, so a run that stops between two tables can simply be started again.
+
+That rule has blind spots: an event that arrives later than the lookback is not published, a
 future-dated event carries the mark past all real activity, and an application without events is
 never added. A full refresh repairs these; `stagetrail.plans.arrivals` avoids them.
 """
@@ -15,18 +17,21 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from stagetrail.operators.changes import high_water_mark, recently_active
+from stagetrail.lifecycle import Funnel
+from stagetrail.operators.changes import high_water_mark, lookback_start
 from stagetrail.operators.facts import is_stale
-from stagetrail.operators.funnel import funnel_stages
-from stagetrail.operators.joins import AllKeys, Scope
+from stagetrail.operators.funnel import combine_states, funnel_state
+from stagetrail.operators.joins import AllKeys, KeySet, Scope
 from stagetrail.operators.staging import clean_events
 from stagetrail.plans.models import Models
-from stagetrail.session import side_by_side, transient_scratch
+from stagetrail.session import materialize, side_by_side, transient_scratch
 from stagetrail.settings import STALE_DAYS, RunSettings
+from stagetrail.sources.feeds import Feed
 from stagetrail.sources.raw import RawTables
 from stagetrail.sources.tables import Table
 from stagetrail.sources.warehouse import Warehouse
@@ -35,14 +40,39 @@ KEY = ["application_id"]
 
 
 @dataclass(frozen=True)
-class Merged:
-    """The mark that a merge started from, if any, and the applications that it recomputed."""
+class Active:
+    """The states of the applications that were active near a `mark`; without one, of all."""
+
+    mark: str | None
+    states: DataFrame
+
+    @cached_property
+    def scope(self) -> Scope:
+        """Their keys. Without a mark, applications that have no event are in scope too."""
+        return AllKeys() if self.mark is None else KeySet.of(self.states.select(*KEY))
+
+
+@dataclass(frozen=True)
+class Update:
+    """The rows that a run has recomputed for a table, starting from its `mark`."""
 
+    table: Table
     mark: str | None
-    scope: Scope
+    rows: DataFrame
+    replaces: bool
+    sync_columns: bool
+
+    def publish(self) -> Update:
+        """Commit the rows and the new mark, whose row is always among them."""
 
+        def notes(written: DataFrame) -> dict[str, object]:
+            return {"mark": high_water_mark(written) or self.mark}
 
-_EVERYTHING = Merged(None, AllKeys())
+        if self.replaces:
+            self.table.replace(self.rows, notes)
+        else:
+            self.table.merge(self.rows, KEY, notes=notes, sync_columns=self.sync_columns)
+        return self
 
 
 @dataclass(frozen=True)
@@ -50,7 +80,7 @@ class Refresh:
     """One run of the scheduled refresh. A table that is missing is built in full.
 
     Attributes:
-        full_refresh: Ignore the stored rows and their marks, and rebuild the tables.
+        full_refresh: Ignore the stored state, rows and marks, and rebuild them from the whole log.
         stamp: Further columns for every row that this run writes, such as a run number.
         audit: Is given the name and the rows of each merged model before they are published, and
             stops the run by raising.
@@ -75,51 +105,92 @@ class Refresh:
     @transient_scratch()
     def funnel_and_fact(self, raw: RawTables) -> None:
         """Merge the funnel table, and from it the fact, which takes on changes to its columns."""
-        models, stages = Models(raw, self.settings), self._model("int_funnel_stages")
+        states = self.states(raw.event_feed)
+        funnel = self.funnel_update(states).publish()
+        self.fact_update(Models(raw, self.settings), states, funnel).publish()
 
-        def rows_for(scope: Scope) -> DataFrame:
-            return models.fact_of(scope.keep(models.stg_applications), stages.read_keys(scope.keep))
+    def funnel(self, events: Feed) -> Update:
+        """Merge the funnel table alone. A change to its stages needs a full refresh."""
+        return self.funnel_update(self.states(events)).publish()
 
-        merged = self.funnel(raw.events)
-        fact = self._model("fct_applications")
-        self.merge(fact, models.stg_events, rows_for, sync_columns=True, after=merged)
+    def states(self, events: Feed) -> DataFrame:
+        """Every application's state after all `events` that have arrived."""
+        return fold_arrivals(self.warehouse, events, self.settings.funnel, self.full_refresh).read()
 
-    def funnel(self, raw_events: DataFrame) -> Merged:
-        """Merge the funnel table alone. A change to its stages needs a full refresh."""
-        events = clean_events(raw_events)
+    def funnel_update(self, states: DataFrame) -> Update:
+        columns = (*KEY, *self.settings.funnel.columns)
+        table = self._model("int_funnel_stages")
+        return self.update(table, states, lambda active: active.states.select(*columns))
 
-        def rows_for(scope: Scope) -> DataFrame:
-            return scope.summarize(events, partial(funnel_stages, funnel=self.settings.funnel))
+    def fact_update(self, models: Models, states: DataFrame, funnel: Update) -> Update:
+        """The fact's rows, from the funnel table as the published update `funnel` has left it."""
 
-        return self.merge(self._model("int_funnel_stages"), events, rows_for)
+        def rows_for(active: Active) -> DataFrame:
+            # Only after a run that stopped halfway does the fact need other than the newest rows.
+            in_step = active.mark == funnel.mark
+            stages = active.states if in_step else funnel.table.read_keys(active.scope.keep)
+            return models.fact_of(active.scope.keep(models.stg_applications), stages)
 
-    def merge(
+        return self.update(self._model("fct_applications"), states, rows_for, sync_columns=True)
+
+    def update(
         self,
         table: Table,
-        events: DataFrame,
-        rows_for: Callable[[Scope], DataFrame],
+        states: DataFrame,
+        rows_for: Callable[[Active], DataFrame],
         *,
         sync_columns: bool = False,
-        after: Merged = _EVERYTHING,
-    ) -> Merged:
-        """Refresh any table that has `application_id` and `current_status_at`.
+    ) -> Update:
+        """Work out the refresh of any table that has `application_id` and `current_status_at`.
 
-        `rows_for` defines the table: it gives the rows of the applications in a scope. `after` is
-        an earlier merge of this run, whose scope serves again if this table has the same mark.
+        `rows_for` defines the table: it gives the rows of the active applications.
         """
-        if self.full_refresh or not table.exists():
-            table.replace(rows_for(AllKeys()).withColumns(dict(self.stamp)))
-            return _EVERYTHING
-        mark, scope = high_water_mark(table.read()), after.scope
-        if mark != after.mark:
-            scope = recently_active(events, mark, self.settings.lookback_days)
-        table.merge(rows_for(scope).withColumns(dict(self.stamp)), KEY, sync_columns=sync_columns)
-        return Merged(mark, scope)
+        replaces = self.full_refresh or not table.exists()
+        mark = None if replaces else stored_mark(table)
+        if mark is not None:
+            start = lookback_start(mark, self.settings.lookback_days)
+            states = states.where(F.col("active_on") >= start.cast("date"))
+            states = states.where(F.col("current_status_at") >= start)
+        rows = rows_for(Active(mark, states)).withColumns(dict(self.stamp))
+        return Update(table, mark, rows, replaces, sync_columns)
 
     def _model(self, name: str) -> Table:
         return self.warehouse.model(name, self.audit and partial(self.audit, name))
 
 
+@transient_scratch()
+def fold_arrivals(
+    warehouse: Warehouse, events: Feed, funnel: Funnel, afresh: bool = False
+) -> Table:
+    """Bring the table `funnel_state` up to date with the events that it has not had yet.
+
+    How far the log has been read is committed with the rows, so each event is folded in exactly
+    once. The state is rebuilt if the funnel has changed, or the log otherwise than by growing.
+    """
+    state = warehouse.table("state", "funnel_state")
+    noted = {} if afresh else state.notes()
+    seen = noted["read_up_to"] if noted.get("funnel") == repr(funnel) else {}
+    arrivals = events.since(seen)
+    notes = {"read_up_to": arrivals.position, "funnel": repr(funnel)}
+    # Spark lets a filter on a date skip Parquet files, but not one on a time without a zone.
+    day = {"active_on": F.expr("date(current_status_at)")}
+    news = funnel_state(clean_events(arrivals.rows), funnel).withColumns(day)
+    if arrivals.are_everything:
+        return state.replace(news, notes, order_by=KEY)
+    if arrivals.position == seen:
+        return state
+    news = materialize(news, "news")
+    stored = state.read_keys(KeySet.measured(news.select(*KEY)).keep)
+    combined = combine_states(news.unionByName(stored), funnel)
+    return state.merge(combined.withColumns(day), KEY, notes=notes)
+
+
+def stored_mark(table: Table) -> str | None:
+    """A table's high-water mark. A refresh notes it; after a plain build it is searched for."""
+    notes = table.notes()
+    return notes["mark"] if "mark" in notes else high_water_mark(table.read())
+
+
 def sweep_stale_flags(fact: Table, run_at: datetime, stale_days: float = STALE_DAYS) -> DataFrame:
     """Judge every stored row's staleness anew, and return those that changed with `was_stale`.
 

@@ -18,27 +18,29 @@ from stagetrail.operators.standings import open_spells
 from stagetrail.predictions.linear import Features, chance, fit_chance
 from stagetrail.session import materialize
 
-# Queues younger than this are not learnt from: too many of their fundings are still to come.
 SETTLING_DAYS = 14
-HISTORY_DAYS = 112
 
 _QUEUE_FEATURES = Features(("standing", "quiet", "standing_quiet", "channel_quiet"), slots=4096)
 
 
-def funding_propensity(applications: DataFrame, events: DataFrame, last_day: date) -> DataFrame:
+def funding_propensity(
+    applications: DataFrame, events: DataFrame, last_day: date, settling_days: int = SETTLING_DAYS
+) -> DataFrame:
     """Score the applications that were open, as far as was known, at the end of `last_day`.
 
     Both inputs are cleaned and have their `loaded_at`. Rows loaded later are not looked at.
+    Every earlier queue is learnt from, but for those of the last `settling_days`: too many of their
+    fundings are still to come, and would be taken for failures.
     """
     known = F.col("loaded_at") < F.lit(last_day + timedelta(days=1)).cast("timestamp_ntz")
     events = events.where(known)
     spells = materialize(
-        open_spells(events, "loaded_at", last_day - timedelta(days=HISTORY_DAYS), last_day)
+        open_spells(events, "loaded_at", None, last_day)
         .join(applications.where(known).select("application_id", "channel"), "application_id")
         .join(stage_entries(events, FUNDED), "application_id", "left"),
         "open-spells",
     )
-    settled = F.lit(last_day - timedelta(days=SETTLING_DAYS))
+    settled = F.lit(last_day - timedelta(days=settling_days))
     past_queues = spells.where(F.col("since") <= settled).withColumn(
         "day", F.explode(F.sequence("since", F.least(F.date_sub("until", 1), settled)))
     )

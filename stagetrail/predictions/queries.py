@@ -14,10 +14,10 @@ from stagetrail.plans.queries import progress, stage_status_events, staged_with_
 from stagetrail.predictions import at_submission
 from stagetrail.predictions.forecast import forecast_volume
 from stagetrail.predictions.oddities import journey_scores
-from stagetrail.predictions.propensity import funding_propensity
+from stagetrail.predictions.propensity import SETTLING_DAYS, funding_propensity
 from stagetrail.predictions.registry import load_model, save_model
 from stagetrail.settings import PREVIOUS_CLOSE, TRAINING_CUTOFF
-from stagetrail.sources.raw import arrived_before
+from stagetrail.sources.feeds import arrived_before
 from stagetrail.sources.warehouse import Warehouse
 
 
@@ -46,10 +46,14 @@ def time_to_funding_model(
 
 
 def funding_propensity_model(
-    spark: SparkSession, data_dir: str, morning: date = TRAINING_CUTOFF.date()
+    spark: SparkSession,
+    data_dir: str,
+    morning: date = TRAINING_CUTOFF.date(),
+    settling_days: int = SETTLING_DAYS,
 ) -> DataFrame:
     """The chance of funding of each application that is open as the day `morning` begins."""
-    return funding_propensity(*staged_with_arrival(spark, data_dir), morning - timedelta(days=1))
+    applications, events = staged_with_arrival(spark, data_dir)
+    return funding_propensity(applications, events, morning - timedelta(days=1), settling_days)
 
 
 def daily_volume_forecast(

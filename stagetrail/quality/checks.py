@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stagetrail.functions.text import one_of, quoted
+from stagetrail.operators.joins import Lookup
 from stagetrail.quality.volume import BASELINE_DAYS, THRESHOLD, volume_anomalies
+from stagetrail.session import materialize
 
 PASS, WARN, ERROR = RESULTS = ("PASS", "WARN", "ERROR")
 
@@ -32,13 +34,13 @@ class Tables(Protocol):
 
 @dataclass(frozen=True, kw_only=True)
 class Check:
-    """What all kinds share. `tally` is the aggregate over the offenders that counts failures."""
+    """What all kinds share. `measure` is SQL for the number, if any, that makes a row offend."""
 
     check_type: str
     subject: str
     severity: str = "error"
     where: str = "true"
-    tally: str = "count(*)"
+    measure: str = "null"
 
     def __post_init__(self) -> None:
         if self.severity not in ("error", "warn"):
@@ -47,6 +49,10 @@ class Check:
     def offenders(self, rows: DataFrame, tables: Tables) -> DataFrame:
         raise NotImplementedError
 
+    def tally(self, rows: DataFrame, tables: Tables) -> tuple[DataFrame, str]:
+        """Rows, and the aggregate over them that gives the number of offenders."""
+        return self.offenders(rows, tables), "count(*)"
+
 
 @dataclass(frozen=True, kw_only=True)
 class RowCheck(Check):
@@ -80,15 +86,46 @@ class QueryCheck(Check):
         return self.find(rows.where(self.where), tables)
 
 
+@dataclass(frozen=True, kw_only=True)
+class ReferenceCheck(Check):
+    """Each row offends whose `subject` is missing from the column `field` of the table `to`.
+
+    Rows are counted per value before the join, so a value that most rows share is joined once. If
+    another table has such counts already, `counted_in` names it and their column.
+    """
+
+    to: str
+    field: str
+    counted_in: tuple[str, str] | None = None
+
+    def offenders(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        missing = self._missing(rows, tables).selectExpr(self.subject, "true as _is_missing")
+        lookup = Lookup.measured(materialize(missing, "missing"), self.subject)
+        judged = lookup.attach(rows.where(self.where), spread_by="*")
+        return judged.where("_is_missing").select(*rows.columns)
+
+    def tally(self, rows: DataFrame, tables: Tables) -> tuple[DataFrame, str]:
+        return self._missing(rows, tables), "coalesce(sum(n_records), 0)"
+
+    def _missing(self, rows: DataFrame, tables: Tables) -> DataFrame:
+        counts = _count_by(rows.where(self.where), self.subject)
+        if self.counted_in and self.where == "true":
+            table, count = self.counted_in
+            counts = _count_by(tables[table], self.subject, count)
+        parents = tables[self.to].select(F.col(self.field).alias(self.subject))
+        return counts.join(parents, self.subject, "left_anti")
+
+
 Suite = Mapping[str, Sequence[Check]]
 
 
 @dataclass(frozen=True)
 class CheckedRun:
-    """The stored report of a run, and the worst result of any check in it."""
+    """The stored report of a run, the worst result of any check in it, and the errors by name."""
 
     report: DataFrame
     result: str
+    errors: Sequence[str] = ()
 
     @property
     def failed(self) -> bool:
@@ -118,7 +155,9 @@ def accepted_range(
         raise ValueError("a range needs a minimum or a maximum")
     or_equal = "=" if inclusive else ""
     condition = " and ".join(f"{column} {sign}{or_equal} {limit}" for sign, limit in limits.items())
-    return RowCheck(check_type="accepted_range", subject=column, must_hold=condition, **options)
+    return RowCheck(
+        check_type="accepted_range", subject=column, must_hold=condition, measure=column, **options
+    )
 
 
 def expression(subject: str, must_hold: str, **options: str) -> Check:
@@ -127,21 +166,14 @@ def expression(subject: str, must_hold: str, **options: str) -> Check:
 
 
 def unique(column: str, **options: str) -> Check:
-    return KeyCheck(check_type="unique", subject=column, **options)
+    return KeyCheck(check_type="unique", subject=column, measure="n_records", **options)
 
 
-def relationships(column: str, to: str, field: str | None = None, **options: str) -> Check:
-    """Each row offends whose value is missing from the table `to`.
-
-    Rows are counted per value before the join, so a value that most rows share is joined once.
-    """
-
-    def find(rows: DataFrame, tables: Tables) -> DataFrame:
-        parents = tables[to].select(F.col(field or column).alias(column))
-        return _count_by(rows, column).join(parents, column, "left_anti")
-
-    tally = "coalesce(sum(n_records), 0)"
-    return QueryCheck(check_type="relationships", subject=column, find=find, tally=tally, **options)
+def relationships(column: str, to: str, field: str | None = None, **options: object) -> Check:
+    """Each row offends whose value is missing from the table `to`."""
+    return ReferenceCheck(
+        check_type="relationships", subject=column, to=to, field=field or column, **options
+    )
 
 
 def volume_anomaly(
@@ -152,7 +184,9 @@ def volume_anomaly(
     def find(rows: DataFrame, _: Tables) -> DataFrame:
         return volume_anomalies(rows, column, baseline_days, threshold)
 
-    return QueryCheck(check_type="volume_anomaly", subject=column, find=find, **options)
+    return QueryCheck(
+        check_type="volume_anomaly", subject=column, find=find, measure="row_count", **options
+    )
 
 
 def singular(subject: str, find: Callable[[DataFrame, Tables], DataFrame], **options: str) -> Check:
@@ -173,11 +207,10 @@ def check_rows(model: str, rows: DataFrame, checks: Sequence[Check], tables: Tab
     """`run_checks` for a single table, whose `rows` need not be among `tables` yet."""
     scanned, shared = _shared_scan(rows, checks)
     tallies = [_tally(scanned, model, shared)] if shared else []
-    tallies += [
-        _tally(check.offenders(rows, tables), model, {check: check.tally})
-        for check in checks
-        if check not in shared
-    ]
+    for check in checks:
+        if check not in shared:
+            tallied, aggregate = check.tally(rows, tables)
+            tallies.append(_tally(tallied, model, {check: aggregate}))
     result = F.expr(f"if(failures = 0, '{PASS}', upper(severity))")
     return reduce(DataFrame.union, tallies).withColumn("result", result)
 
@@ -214,6 +247,6 @@ def _tally(rows: DataFrame, model: str, aggregates: Mapping[Check, str]) -> Data
     return rows.selectExpr(f"array({lines}) as lines").selectExpr("inline(lines)")
 
 
-def _count_by(rows: DataFrame, column: str) -> DataFrame:
+def _count_by(rows: DataFrame, column: str, count: str = "1L") -> DataFrame:
     present = rows.where(F.col(column).isNotNull())
-    return present.groupBy(column).agg(F.count("*").alias("n_records"))
+    return present.groupBy(column).agg(F.expr(f"sum({count}) as n_records"))

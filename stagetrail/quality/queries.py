@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from stagetrail.operators.staging import clean_products, product_lookup
 from stagetrail.plans.models import Models
 from stagetrail.plans.queries import (
+    decisions,
     progress,
     stage_applications,
     stage_status_events,
@@ -25,7 +26,8 @@ from stagetrail.plans.queries import (
 from stagetrail.quality import delivery, findings, volume
 from stagetrail.quality.checks import run_checks
 from stagetrail.quality.quarantine import split_log
-from stagetrail.quality.suite import declared_checks, run_suite
+from stagetrail.quality.suite import declared_checks, run_suite, stored_offenders
+from stagetrail.session import transient_scratch
 from stagetrail.settings import (
     FIRST_DAY,
     GAP_TOLERANCE_MINUTES,
@@ -55,14 +57,25 @@ VOLUME_WATCHES = (
 )
 
 
-def check_suite_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+@transient_scratch()
+def check_suite_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, store_offenders: bool = False
+) -> DataFrame:
     """Run all checks and store the report; `run_result` is ERROR only if an error check fails.
 
     Here and in the checks of a single layer, models stored under `output_dir` are checked as they
     are, and the others are derived from the inputs.
     """
-    models = _models(spark, data_dir, output_dir)
-    return run_suite(declared_checks(), models, Warehouse.at(spark, output_dir)).report
+    models = _models(spark, data_dir, output_dir).ready_for_checks()
+    warehouse = Warehouse.at(spark, output_dir)
+    return run_suite(declared_checks(), models, warehouse, store_offenders).report
+
+
+def check_offenders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run all checks, store the rows behind each failing one, and list them all."""
+    warehouse = Warehouse.at(spark, output_dir)
+    check_suite_run(spark, data_dir, warehouse.root, store_offenders=True)
+    return stored_offenders(declared_checks(), warehouse)
 
 
 def staging_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -91,7 +104,7 @@ def created_at_gap_check(
 
 def declines_without_reason(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications that stand declined without a reason. An error."""
-    return findings.unexplained_declines(progress(spark, data_dir))
+    return findings.unexplained_declines(decisions(spark, data_dir))
 
 
 def stage_sequence_violations(spark: SparkSession, data_dir: str) -> DataFrame:

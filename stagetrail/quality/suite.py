@@ -6,17 +6,19 @@ they are worth a look, but no reason to keep dashboards waiting.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
+from stagetrail.functions.text import quoted
 from stagetrail.lifecycle import CHANNELS, LOAN_FUNNEL, OUTCOMES, Funnel
 from stagetrail.quality import findings
 from stagetrail.quality.checks import (
+    ERROR,
     Check,
     CheckedRun,
     RowCheck,
-    RunStopped,
     Suite,
     Tables,
     accepted_range,
@@ -25,19 +27,30 @@ from stagetrail.quality.checks import (
     expression,
     not_null,
     relationships,
-    run_checks,
     singular,
     unique,
     volume_anomaly,
     worst,
 )
-from stagetrail.session import constant_rows
+from stagetrail.session import constant_rows, side_by_side
+from stagetrail.sources.tables import Table
 from stagetrail.sources.warehouse import MODEL_LAYERS, Warehouse
 
 _REPORT_SCHEMA = (
     "layer string, model string, check_type string, subject string, severity string, "
     "failures bigint, result string, run_result string"
 )
+_OFFENDER_SCHEMA = (
+    "model string, check_type string, subject string, severity string, offender string, "
+    "bad_value string, measure decimal(18,3)"
+)
+# The models whose rows are known by something other than their application.
+_ROW_NAMES = {
+    "stg_events": "event_id",
+    "fct_events": "event_id",
+    "stg_products": "product_type",
+    "dim_products": "product_type",
+}
 
 
 def declared_checks(funnel: Funnel = LOAN_FUNNEL, layer: str | None = None) -> Suite:
@@ -56,7 +69,11 @@ def declared_checks(funnel: Funnel = LOAN_FUNNEL, layer: str | None = None) -> S
         "stg_events": [
             *_primary_key("event_id"),
             not_null("application_id"),
-            relationships("application_id", to="stg_applications"),
+            relationships(
+                "application_id",
+                to="stg_applications",
+                counted_in=("int_occurrences", "occurrence_count"),
+            ),
             not_null("status"),
             accepted_values("status", funnel.statuses),
             not_null("status_at"),
@@ -73,7 +90,7 @@ def declared_checks(funnel: Funnel = LOAN_FUNNEL, layer: str | None = None) -> S
             not_null("application_id"),
             not_null("status"),
             not_null("occurrence_count"),
-            singular("created_at_gap", _created_at_gaps, severity="warn"),
+            singular("created_at_gap", _created_at_gaps, severity="warn", measure="gap_minutes"),
         ],
         "int_funnel_stages": [
             *_primary_key("application_id"),
@@ -92,7 +109,7 @@ def declared_checks(funnel: Funnel = LOAN_FUNNEL, layer: str | None = None) -> S
             not_null("is_funded"),
             not_null("is_terminal"),
             *(
-                expression(step.hours, f"{step.hours} >= 0", severity="warn")
+                expression(step.hours, f"{step.hours} >= 0", severity="warn", measure=step.hours)
                 for step in funnel.partial_steps
             ),
             expression("funded_declined", "not is_declined", where="is_funded"),
@@ -120,7 +137,24 @@ def run_suite(
 
     With `store_offenders`, what each check finds is kept in the layer `offenders` for inspection.
     """
-    lines = run_checks(suite, tables).collect()
+
+    def run(model: str) -> list[Row]:
+        lines = check_rows(model, tables[model], suite[model], tables).collect()
+        failing = {(line.check_type, line.subject) for line in lines if line.failures}
+        for check in suite[model] if store_offenders else ():
+            table = _offenders_of(model, check, warehouse)
+            if (check.check_type, check.subject) in failing:
+                table.replace(check.offenders(tables[model], tables))
+            elif table.exists():
+                table.replace(table.read().limit(0))
+        return lines
+
+    per_model = side_by_side(warehouse.spark, *(partial(run, model) for model in suite))
+    return store_report([line for lines in per_model for line in lines], warehouse)
+
+
+def store_report(lines: Sequence[Row], warehouse: Warehouse) -> CheckedRun:
+    """Publish the lines of the checks that a run has made as the table `check_report`."""
     result = worst(line.result for line in lines)
     report = [
         {"layer": MODEL_LAYERS.get(line.model), **line.asDict(), "run_result": result}
@@ -128,27 +162,34 @@ def run_suite(
     ]
     stored = warehouse.table("quality", "check_report")
     stored.replace(constant_rows(warehouse.spark, report, _REPORT_SCHEMA).coalesce(1))
-    if store_offenders:
-        checks = {(model, c.check_type, c.subject): c for model in suite for c in suite[model]}
-        for line in lines:
-            identity = (line.model, line.check_type, line.subject)
-            table = warehouse.table("offenders", "_".join(identity))
-            if line.failures or table.exists():
-                table.replace(checks[identity].offenders(tables[line.model], tables))
-    return CheckedRun(stored.read(), result)
-
-
-def publication_gate(suite: Suite, tables: Tables) -> Callable[[str, DataFrame], None]:
-    """An audit for a refresh: it stops the run rather than publish a table that has errors."""
-
-    def audit(model: str, rows: DataFrame) -> None:
-        errors = [check for check in suite[model] if check.severity == "error"]
-        report = check_rows(model, rows, errors, tables).where("failures > 0").collect()
-        if report:
-            failed = ", ".join(f"{line.check_type} {line.subject}" for line in report)
-            raise RunStopped(f"{model} was not published, as it fails: {failed}")
-
-    return audit
+    failed = (line for line in lines if line.result == ERROR)
+    errors = [f"{line.model}: {line.check_type} {line.subject}" for line in failed]
+    return CheckedRun(stored.read(), result, errors)
+
+
+def stored_offenders(suite: Suite, warehouse: Warehouse) -> DataFrame:
+    """One row for each stored offender of any check: which it is, and its value or measure."""
+    listings = [constant_rows(warehouse.spark, [], _OFFENDER_SCHEMA)]
+    for model, checks in suite.items():
+        for check in checks:
+            if (table := _offenders_of(model, check, warehouse)).exists():
+                listings.append(table.read().selectExpr(*_describe_offender(model, check)))
+    return reduce(DataFrame.union, listings)
+
+
+def _offenders_of(model: str, check: Check, warehouse: Warehouse) -> Table:
+    return warehouse.table("offenders", f"{model}_{check.check_type}_{check.subject}")
+
+
+def _describe_offender(model: str, check: Check) -> list[str]:
+    is_day = check.check_type == "volume_anomaly"
+    has_bad_value = check.check_type in ("accepted_values", "relationships")
+    return [
+        *map(quoted, (model, check.check_type, check.subject, check.severity)),
+        "string(day)" if is_day else _ROW_NAMES.get(model, "application_id"),
+        check.subject if has_bad_value else "string(null)",
+        f"cast({check.measure} as decimal(18, 3))",
+    ]
 
 
 def _primary_key(column: str) -> list[Check]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from stagetrail.functions.csv_fields import covers_line, field_text, parse_field, split_fields
 from stagetrail.operators.histories import Histories, position
+from stagetrail.operators.joins import Lookup
 from stagetrail.session import materialize
 from stagetrail.sources.raw import APPLICATION_FIELDS, EVENT_FIELDS, PRODUCT_FIELDS
 
@@ -22,20 +23,72 @@ EXPORT_SCHEMAS = {
 }
 
 IS_DATA_LINE = "line_no <> 1 and line_text <> ''"
+FILE_REFUSED = "file_refused"
 
 
-def parse_lines(lines: DataFrame, target_table: str) -> DataFrame:
+def declared_names() -> Column:
+    """The fields of a line's `target_table`, in their declared order; null for an unknown table."""
+    names = (
+        F.when(F.col("target_table") == target, F.lit(StructType.fromDDL(schema).names))
+        for target, schema in EXPORT_SCHEMAS.items()
+    )
+    return F.coalesce(*names)
+
+
+def read_layouts(lines: DataFrame) -> DataFrame:
+    """What the header of each file says.
+
+    `field_count` is the number of its names, and `places` lists where the declared ones stand, from
+    0. `faulty_names` lists those that it lacks or repeats, and is null if there are none. A header
+    that is missing or whose quoting is broken has no names.
+    """
+    names, declared = F.col("names"), declared_names()
+    faulty = F.filter(
+        declared, lambda name: F.size(names) - F.size(F.array_remove(names, name)) != 1
+    )
+    places = F.transform(declared, lambda name: F.array_position(names, name) - 1)
+    layouts = (
+        lines.selectExpr("target_table", "file_name", "if(line_no = 1, line_text, null) as header")
+        .distinct()
+        .groupBy("target_table", "file_name")
+        .agg(F.min("header").alias("header"))
+        .withColumn("names", split_fields("header"))
+        .withColumn("names", F.when(covers_line("names", "header"), names).otherwise(F.array()))
+        .select(
+            "target_table",
+            "file_name",
+            F.size(names).alias("field_count"),
+            places.alias("places"),
+            F.nullif(F.array_join(faulty, ","), F.lit("")).alias("faulty_names"),
+        )
+    )
+    return materialize(layouts, "layouts")
+
+
+def parse_lines(lines: DataFrame, target_table: str, layouts: DataFrame | None = None) -> DataFrame:
     """One table's data lines, each with its typed `record` and its `problem`, null if it loads.
 
-    Headers and empty lines are left out. Empty fields are null, and nothing is trimmed.
+    Headers and empty lines are left out. Empty fields are null, and nothing is trimmed. The fields
+    stand in their declared order, or else where the `read_layouts` of their file has them.
     """
     fields = StructType.fromDDL(EXPORT_SCHEMAS[target_table]).fields
-    texts = {f"_{field.name}": field_text("_fields", n) for n, field in enumerate(fields)}
+    data = lines.where(F.col("target_table") == target_table).where(IS_DATA_LINE)
+    places, field_count, is_refused = range(len(fields)), F.lit(len(fields)), F.lit(False)
+    if layouts is not None:
+        own = layouts.where(F.col("target_table") == target_table).selectExpr(
+            "file_name", "field_count", "faulty_names", *(f"places[{n}] as _at_{n}" for n in places)
+        )
+        data = Lookup.measured(own, "file_name").attach(data, spread_by="line_id")
+        places, field_count = [f"int(_at_{n})" for n in places], F.col("field_count")
+        is_refused = F.isnotnull("faulty_names")
+    texts = {f"_{f.name}": field_text("_fields", at) for f, at in zip(fields, places, strict=True)}
     record = F.struct(
         *(parse_field(f"_{field.name}", field.dataType).alias(field.name) for field in fields)
     )
-    problem = F.when(~covers_line("_fields", "line_text"), "broken_quoting").when(
-        F.size("_fields") != len(fields), "wrong_field_count"
+    problem = (
+        F.when(is_refused, FILE_REFUSED)
+        .when(~covers_line("_fields", "line_text"), "broken_quoting")
+        .when(F.size("_fields") != field_count, "wrong_field_count")
     )
     for field in fields:
         if field.dataType != StringType():
@@ -43,9 +96,7 @@ def parse_lines(lines: DataFrame, target_table: str) -> DataFrame:
             problem = problem.when(F.expr(unreadable), f"invalid_{field.name}")
     # A generator keeps the optimizer from copying the split into every filter on the result.
     return (
-        lines.where(F.col("target_table") == target_table)
-        .where(IS_DATA_LINE)
-        .withColumn("_fields", F.explode(F.array(split_fields("line_text"))))
+        data.withColumn("_fields", F.explode(F.array(split_fields("line_text"))))
         .withColumns(texts)
         .withColumn("record", record)
         .select(*lines.columns, "record", problem.alias("problem"))

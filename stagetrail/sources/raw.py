@@ -9,9 +9,8 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stagetrail.functions.times import moment
+from stagetrail.sources.feeds import Feed
 
 BATCH_FILES_SETTING = "spark.stagetrail.maxBatchFiles"
 BATCH_FILES = 1000
@@ -52,6 +51,8 @@ class InputTable:
 APPLICATIONS = InputTable("raw_applications", f"{APPLICATION_FIELDS}, loaded_at timestamp_ntz")
 STATUS_EVENTS = InputTable("raw_status_events", f"{EVENT_FIELDS}, loaded_at timestamp_ntz")
 PRODUCTS = InputTable("raw_products", PRODUCT_FIELDS)
+VETTED_APPLICATIONS = InputTable("vetted_applications", APPLICATIONS.schema)
+VETTED_EVENTS = InputTable("vetted_status_events", STATUS_EVENTS.schema)
 CORRECTIONS = InputTable(
     "application_corrections",
     f"correction_id bigint, {APPLICATION_FIELDS}, corrected_at timestamp_ntz",
@@ -72,13 +73,6 @@ ORDERS = InputTable("orders", "o_orderdate timestamp_ntz")
 ORDER_LINES = InputTable("lineitem", "l_shipdate timestamp_ntz")
 
 
-def arrived_before(
-    rows: DataFrame, cutoff: datetime | None, column: str = "loaded_at"
-) -> DataFrame:
-    """The rows that a run at `cutoff` could have seen; all of them without a cutoff."""
-    return rows if cutoff is None else rows.where(F.col(column) < moment(cutoff))
-
-
 @dataclass(frozen=True)
 class RawTables:
     """The three inputs of a build. They may come from any source that gives DataFrames.
@@ -86,12 +80,14 @@ class RawTables:
     Attributes:
         product_rank: The raw product column whose lowest value wins where several products have
             the same type after cleaning.
+        cutoff: If given, applications and events that were loaded at or after it are not used.
     """
 
     applications: DataFrame
     events: DataFrame
     products: DataFrame
     product_rank: str = "product_type"
+    cutoff: datetime | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> RawTables:
@@ -103,8 +99,12 @@ class RawTables:
 
     def as_loaded_by(self, cutoff: datetime | None) -> RawTables:
         """The inputs as they stood at an earlier time, for backfills and reproducing old runs."""
-        return replace(
-            self,
-            applications=arrived_before(self.applications, cutoff),
-            events=arrived_before(self.events, cutoff),
-        )
+        return replace(self, cutoff=cutoff)
+
+    @property
+    def application_feed(self) -> Feed:
+        return Feed(self.applications, self.cutoff)
+
+    @property
+    def event_feed(self) -> Feed:
+        return Feed(self.events, self.cutoff)

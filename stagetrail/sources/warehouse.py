@@ -22,8 +22,11 @@ MODEL_LAYERS = {
     "fct_events": "marts",
     "dim_products": "marts",
 }
+# The models that every build and refresh stores. The others are derived on use.
+PUBLISHED_MODELS = ("int_funnel_stages", "fct_applications", "fct_events", "dim_products")
 
 _LOGS = "logs"
+_INPUTS = "inputs"
 
 
 @dataclass(frozen=True)
@@ -58,11 +61,18 @@ class Warehouse:
         found = (
             (name, self.log(name) if layer == _LOGS else self.table(layer, name))
             for layer in root.children()
+            if layer != _INPUTS
             for name in root.children(layer)
         )
         return {name: table for name, table in found if table.exists()}
 
-    def create_views(self) -> None:
-        """Offer the current version of every table to `spark.sql` under its name."""
-        for name, table in self.tables().items():
-            table.read().createOrReplaceTempView(name)
+    def input_folder(self) -> str | None:
+        """The folder of input tables that was last remembered, if any."""
+        folder = Folder(self.spark, f"{self.root}/{_INPUTS}")
+        return next(map(folder.read_text, reversed(folder.children())), None)
+
+    def remember_input(self, data_dir: str) -> None:
+        """Note where the inputs lie, so that views of them can be offered beside the tables."""
+        folder = Folder(self.spark, f"{self.root}/{_INPUTS}")
+        if (path := Folder(self.spark, data_dir).absolute()) != self.input_folder():
+            folder.create_text(f"{len(folder.children()):010d}", path)

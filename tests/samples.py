@@ -24,6 +24,8 @@ INPUT_TABLES = (
     raw.APPLICATIONS,
     raw.STATUS_EVENTS,
     raw.PRODUCTS,
+    raw.VETTED_APPLICATIONS,
+    raw.VETTED_EVENTS,
     raw.CORRECTIONS,
     raw.MESSAGES,
     raw.EXPORT_LINES,

@@ -35,6 +35,7 @@ SIZE_AWARE = [
     "resubmission_chains",
     "stream_ingest_and_refresh",
     "stream_fact_upsert",
+    "attribute_key_profile",
 ]
 
 

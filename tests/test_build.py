@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from stagetrail import plain_sql
 from stagetrail.lifecycle import LOAN_FUNNEL, LOAN_FUNNEL_WITH_OFFER, UNDERWRITING
-from stagetrail.plans.build import build, build_with_gates
+from stagetrail.plans.build import build
+from stagetrail.plans.gates import build_with_gates
 from stagetrail.plans.models import Models
 from stagetrail.quality.suite import declared_checks, run_suite
 from stagetrail.settings import PERIOD_CLOSE, RunSettings

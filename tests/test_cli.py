@@ -6,22 +6,26 @@ import pytest
 
 from stagetrail.catalog import QUERIES
 from stagetrail.cli import STREAM_JOBS, main
+from stagetrail.plans.csv_load import line_outcomes, load_exports
 from stagetrail.session import overridden
 from stagetrail.sources import raw
 from stagetrail.sources.exports import lines_of_files
 from tests.samples import application, deliver, event, product, write_tables
 
-# Made-up exports; the last line of the events is cut off on purpose.
+# Made-up exports. Columns are out of order or extra, and the last event is cut off, all on purpose.
 EXPORTS = {
-    "applications": '''header
-a,p1,Bike_Loan,web,1200.50,2025-05-01T09:00:00,"{""tags"": [""x"", ""y""]}"
+    "applications": '''\
+application_id,applicant_id,channel,product_type,requested_amount,created_at,"attributes",batch
+a,p1,web,Bike_Loan,1200.50,2025-05-01T09:00:00,"{""tags"": [""x"", ""y""]}",7
 ''',
-    "status-events": """header
+    "status-events": """\
+event_id,application_id,status,status_at,decision_outcome,decline_reason_code,event_source
 e1,a,SUBMITTED,2025-05-01T09:00:00,,,portal
 e2,a,withdrawn,2025-05-02T09:00:00,,,portal
 e3,a,FUNDED,2025-05
 """,
-    "products": 'header\r\nbike_loan,"Bikes, new",unsecured,100,5000,TRUE\r\n',
+    "products": "\ufeffproduct_type,product_name,product_category,min_amount,max_amount,is_active"
+    '\r\nbike_loan,"Bikes, new",unsecured,100,5000,TRUE\r\n',
 }
 
 
@@ -56,10 +60,12 @@ def test_a_day_in_the_life_of_a_warehouse(tmp_path, warehouse, folders, capsys):
     assert main(["report", "--output", warehouse.root, "decline_reasons_breakdown"]) == 0
     assert main(["catch-up", *folders]) == 0
     assert main(["query", *folders, "journey_paths"]) == 0
+    deliver(tmp_path, raw.STATUS_EVENTS, [event("a", " just landed", "05-04")])
     for table, text in {
         "decline_reasons_breakdown": "100.0",
         "fct_corrected_applications": "person-a",
         "journey_paths": "SUBMITTED>DECISIONED",
+        "stg_events": "JUST LANDED",
     }.items():
         capsys.readouterr()
         assert main(["sql", "--output", warehouse.root, f"select * from {table}"]) == 0
@@ -86,6 +92,41 @@ def test_from_csv_files_to_checked_marts(tmp_path, warehouse):
     assert (rejected.line_no, rejected.problem) == (4, "wrong_field_count")
 
 
+def test_a_file_that_lacks_or_repeats_a_column_is_refused_and_the_others_load(
+    spark, tmp_path, warehouse
+):
+    sound = EXPORTS["products"]
+    files = {"a": sound, "b": sound.replace("max_amount", "min_amount"), "c": 'x"y\nline'}
+    (folder := tmp_path / "exports").mkdir()
+    for name, text in files.items():
+        (folder / name).write_bytes(text.encode())
+    lines = lines_of_files(spark, {"products": str(folder)})
+    loaded = load_exports(lines, warehouse, ["products"], by_header=True)
+    outcomes = {row.file_name[-1]: row.outcome for row in line_outcomes(loaded).collect()}
+    assert outcomes == {"a": "LOADED", "b": "FILE_REFUSED", "c": "FILE_REFUSED"}
+    faults = {row.file_name[-1]: row.faulty_names for row in loaded.refused_files.collect()}
+    assert faults["b"] == "min_amount,max_amount" and faults["c"].count(",") == 5
+
+
+def test_every_option_changes_the_result_or_is_refused(tmp_path, warehouse, folders, capsys):
+    def is_stale(*options: str) -> bool:
+        assert main(["query", *folders, "in_flight_applications", *options]) == 0
+        return warehouse.table("reports", "in_flight_applications").read().first().is_stale
+
+    assert is_stale() and not is_stale("--stale-days", "100") and not is_stale(
+        "--run-at", "2025-05-02"
+    )
+    for command in (["query", "in_flight_applications"], ["stream", "dedupe"]):
+        assert main([*command, *folders, "--funnel", "with-offer"]) == 2
+        assert "--funnel" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["compact", "--output", warehouse.root, "--stale-days", "1"])
+
+    deliver(tmp_path, raw.STATUS_EVENTS, [event("a", "OFFER_PRESENTED", "05-02")])
+    assert main(["stream", "counts", *folders, "--funnel", "with-offer"]) == 0
+    assert warehouse.table("live", "funnel_counts").read().count() == 2
+
+
 def test_lines_keep_their_numbers_when_files_are_read_in_blocks(as_if_large, tmp_path):
     for name in ("a", "b"):
         (tmp_path / f"{name}.csv").write_text("".join(f"{name}{n}\n" for n in range(1, 201)))

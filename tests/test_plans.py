@@ -4,16 +4,27 @@ from __future__ import annotations
 
 import re
 from dataclasses import replace
+from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from stagetrail.analyses.operations import timeline
 from stagetrail.catalog import QUERIES
 from stagetrail.operators.funnel import funnel_stages
 from stagetrail.operators.joins import KeySet
-from stagetrail.plans.queries import event_fact_build, progress, stage_status_events
+from stagetrail.plans.queries import progress, stage_status_events
+from stagetrail.plans.refresh import Refresh
 from stagetrail.session import overridden
+from stagetrail.settings import PERIOD_CLOSE, RunSettings
+from stagetrail.sources.feeds import Feed
+from stagetrail.sources.raw import STATUS_EVENTS
+from stagetrail.sources.warehouse import Warehouse
+from tests.recording import recorded
+from tests.samples import at, deliver, event
+
+LOG = STATUS_EVENTS.name
+OLD = "LN-0000001"
 
 
 @pytest.fixture
@@ -52,11 +63,51 @@ def test_an_analysis_reads_only_the_columns_that_it_uses(spark, data_dir, plan_o
     ]
 
 
-def test_a_timeline_lookup_filters_in_the_scan(spark, data_dir, plan_of):
-    plan = plan_of(timeline(event_fact_build(spark, data_dir), "wanted"))
+def test_a_timeline_lookup_filters_in_the_scan(spark, data_dir):
+    with recorded(spark) as work:
+        QUERIES["application_timeline_lookup"](spark, data_dir, "wanted").collect()
+    (plan,) = (plan for plan in work.plans if LOG in plan)
     assert re.search(r"PushedFilters: .*EqualTo\(application_id,wanted\)", plan)
 
 
+def test_the_check_suite_scans_the_log_at_most_five_times(spark, data_dir):
+    with recorded(spark) as work:
+        assert QUERIES["check_suite_run"](spark, data_dir).count() == 50
+    assert 0 < len(work.scans(LOG)) <= 5
+
+
+def write_history(folder: Path, files: int) -> str:
+    """A log of one file per day, with rising ids, and one old application in every file."""
+    for day in range(files):
+        time = f"{date(2025, 1, 1) + timedelta(days=day):%m-%d}"
+        ids = [f"LN-{number:07d}" for number in range(500 * day, 500 * (day + 1))]
+        deliver(folder, STATUS_EVENTS, [event(id, "SUBMITTED", time) for id in ids + [OLD] * 250])
+    return str(folder)
+
+
+@pytest.mark.parametrize(("session", "is_backfill"), [("spark", True), ("as_if_large", False)])
+def test_a_refresh_reads_what_has_arrived_and_little_of_what_is_stored(
+    request, tmp_path, session, is_backfill
+):
+    spark, days = request.getfixturevalue(session), 40
+    data_dir = write_history(tmp_path, days)
+    warehouse = Warehouse.at(spark, str(tmp_path / "out"))
+    refresh = Refresh(warehouse, RunSettings(PERIOD_CLOSE, lookback_days=0))
+    history = Feed(STATUS_EVENTS.read(spark, data_dir))
+    news = [OLD, *(f"LN-{500 * days + number:07d}" for number in range(-100, 100))]
+    deliver(tmp_path, STATUS_EVENTS, [event(id, "UNDERWRITING", "03-01") for id in news])
+    log = STATUS_EVENTS.read(spark, data_dir)
+    with overridden(spark, {"spark.sql.files.maxRecordsPerFile": "500"}):
+        refresh.funnel(Feed(log, at("03-01")) if is_backfill else history)
+
+    with recorded(spark) as work:
+        merged = refresh.funnel(Feed(log))
+    assert max(work.scans(LOG)) == len(news)
+    # Of the 40 files of state, that of the old application and that of the last day.
+    assert max(work.scans("funnel_state")) == 2 * 500
+    assert sum(work.scans("int_funnel_stages")) == merged.rows.count() == 1 + 500 + 100
+
+
 def test_ordered_histories_cost_one_shuffle(spark, data_dir, plan_of):
     plan = plan_of(QUERIES["illegal_transitions"](spark, data_dir))
     assert operators(plan).count("Exchange") == 1

@@ -2,17 +2,21 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from stagetrail.lifecycle import LOAN_FUNNEL_WITH_OFFER
 from stagetrail.plans.arrivals import apply_corrections, copy_applications, refresh_by_arrival
+from stagetrail.plans.gates import refresh_with_gates
 from stagetrail.plans.models import Models
-from stagetrail.plans.refresh import Refresh, sweep_stale_flags
+from stagetrail.plans.refresh import Refresh, fold_arrivals, sweep_stale_flags
 from stagetrail.settings import RunSettings
 from stagetrail.sources import raw
+from stagetrail.sources.feeds import Feed
 from tests.compare import assert_same_rows, rows_by
-from tests.samples import application, at, event, frame, raw_tables
+from tests.samples import application, at, deliver, event, frame, raw_tables, write_tables
 
 APPLICATIONS = [application("quiet"), application("busy")]
 EVENTS = [event("quiet", "SUBMITTED", "05-01"), event("busy", "SUBMITTED", "05-10")]
@@ -110,11 +114,11 @@ def test_the_sweep_flags_what_a_refresh_passes_over(spark, warehouse, fact):
 
 
 def test_a_refresh_by_arrival_misses_nothing_and_redoes_nothing_else(spark, warehouse):
-    table = warehouse.table("marts", "by_arrival")
+    table = warehouse.table("marts", "fct_corrected_applications")
 
     def run(number: int, tables: raw.RawTables, *corrections: dict) -> dict:
         delivered = frame(spark, raw.CORRECTIONS, list(corrections))
-        refresh_by_arrival(Models(tables, LATER), delivered, table, {"run": F.lit(number)})
+        refresh_by_arrival(Models(tables, LATER), delivered, warehouse, {"run": F.lit(number)})
         return {row.application_id: row.run for row in table.read().collect()}
 
     first = correction(1, "busy", "05-10")
@@ -131,6 +135,64 @@ def test_a_refresh_by_arrival_misses_nothing_and_redoes_nothing_else(spark, ware
     assert statuses(table)["quiet"] == "WITHDRAWN"
 
 
+def test_a_new_file_is_news_whatever_its_dates(spark, tmp_path, warehouse):
+    folder = tmp_path / "in put"
+    decision = event("replayed", "DECISIONED", "05-02", "APPROVED")
+    records = [application(name) for name in ("equal", "lower", "replayed")]
+    data_dir = write_tables(
+        folder, {raw.APPLICATIONS: APPLICATIONS + records, raw.STATUS_EVENTS: [*EVENTS, decision]}
+    )
+
+    def rebuilt_by(number: int) -> set[str]:
+        models = Models(raw.RawTables.read(spark, data_dir), LATER)
+        corrections = raw.CORRECTIONS.read(spark, data_dir)
+        stored = refresh_by_arrival(models, corrections, warehouse, {"run": F.lit(number)})
+        rows = stored.read().collect()
+        assert_same_rows([row[:-1] for row in rows], models.fct_applications.collect())
+        return {row.application_id for row in rows if row.run == number}
+
+    rebuilt_by(1)
+    for late in (event("equal", "FUNDED", "05-10"), event("lower", "FUNDED", "05-03"), decision):
+        deliver(folder, raw.STATUS_EVENTS, [late])
+    deliver(folder, raw.APPLICATIONS, [application("backdated", "01-01")])
+    assert rebuilt_by(2) == {"equal", "lower", "replayed", "backdated"}
+    assert rebuilt_by(3) == set()
+
+
+def test_a_log_that_was_rewritten_is_folded_anew_and_counts_nothing_twice(
+    spark, tmp_path, warehouse
+):
+    def decisions() -> tuple:
+        events = Feed(raw.STATUS_EVENTS.read(spark, str(tmp_path)))
+        state = fold_arrivals(warehouse, events, LATER.funnel)
+        return state.read().select("decision_count", "final_decline_reason_code").first()
+
+    decline = event("a", "DECISIONED", "05-02", "DECLINED")
+    deliver(tmp_path, raw.STATUS_EVENTS, [decline])
+    assert decisions() == (1, None)
+    (file,) = tmp_path.glob("*/*.parquet")
+    mended = pa.Table.from_pylist([decline | {"decline_reason_code": "X"}], pq.read_schema(file))
+    pq.write_table(mended, file)
+    assert decisions() == (1, "X")
+
+
+def test_a_gated_refresh_keeps_the_last_good_fact_and_catches_up_once_mended(
+    spark, warehouse, fact
+):
+    def run(*events: dict) -> tuple:
+        checked = refresh_with_gates(Models(inputs(spark, *events), LATER), warehouse)
+        row = rows_by(checked.report, "model")["fct_applications"]
+        return checked.failed, row.state, row.rebuilt_rows, row.mark, row.published_rows
+
+    news = event("quiet", "DECISIONED", "05-11", "DECLINED"), event("busy", "EXPIRED", "05-19")
+    assert run(*news) == (True, "FAILED", 2, at("05-10"), 2)
+    assert statuses(fact) == {"quiet": "SUBMITTED", "busy": "SUBMITTED"}
+    reissued = event("quiet", "DECISIONED", "05-18", "DECLINED", "income")
+    assert run(*news, reissued) == (False, "PASSED", 2, at("05-19"), 2)
+    assert statuses(fact) == {"quiet": "DECISIONED", "busy": "EXPIRED"}
+    assert warehouse.table("quality", "check_report").read().count() == 50
+
+
 def test_corrections_may_come_in_any_order_and_again(spark, warehouse):
     table = warehouse.table("raw", "records")
     copy_applications(frame(spark, raw.APPLICATIONS, APPLICATIONS), table)
