@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagetrail.lifecycle import CHANNELS
-from stagetrail.quality.volume import channel_volumes
 
-HISTORY_DAYS = 140
 HORIZON_DAYS = 28
 
 
@@ -22,20 +20,15 @@ def forecast_volume(
     horizon_days: int = HORIZON_DAYS,
     channels: Sequence[str] = CHANNELS,
 ) -> DataFrame:
-    """Forecast the rows per `channel` and day of `column`, from `first_day` on.
+    """Forecast the rows per `channel` and day of `column` from `first_day` on, from all history.
 
     Spikes and outages are left out of the fit, and so are the days before a channel opened. The
     channels share one weekly rhythm, because a small one has too few rows to show its own.
     """
-    start = first_day - timedelta(days=HISTORY_DAYS)
-    last_day = first_day + timedelta(days=horizon_days - 1)
-    days = channel_volumes(rows, column, start, last_day, channels).select(
-        "channel",
-        "day",
-        F.weekday("day").alias("weekday"),
-        F.datediff("day", F.lit(first_day)).alias("offset"),
-        F.when(F.col("day") < first_day, F.col("row_count")).alias("volume"),
-    )
+    day = F.date_add(F.lit(first_day), F.col("offset"))
+    offset = F.datediff(F.col(column).cast("date"), F.lit(first_day))
+    days = _volumes(rows, offset, horizon_days, channels)
+    days = days.withColumns({"day": day, "weekday": F.weekday(day)})
     channel = Window.partitionBy("channel")
     has_opened = F.sum("volume").over(channel.orderBy("day")) > 0
     # Counts scatter by about their square root; the rest of the margin is room for the trend.
@@ -55,3 +48,24 @@ def forecast_volume(
         .where("offset >= 0")
         .selectExpr("channel", "day", "greatest(level * rhythm, 0D) as forecast")
     )
+
+
+def _volumes(
+    rows: DataFrame, offset: Column, horizon_days: int, channels: Sequence[str]
+) -> DataFrame:
+    """The `volume` per `channel` and `offset` in days: zeros included before 0, then null.
+
+    A week in which no channel had a row is an outage. It gets no zeros, or else a single row that a
+    broken clock has dated decades back would bury the real history under them.
+    """
+    counts = rows.where(F.col("channel").isin(*channels) & (offset < 0))
+    counts = counts.groupBy("channel", offset.alias("offset")).count()
+    weeks = counts.selectExpr("offset - pmod(offset, 7) as start").distinct()
+    horizon = rows.sparkSession.range(horizon_days, numPartitions=1).selectExpr("int(id)")
+    return (
+        weeks.selectExpr("explode(sequence(start, start + 6)) as offset")
+        .union(horizon)
+        .withColumn("channel", F.explode(F.lit(list(channels))))
+        .join(counts, ["channel", "offset"], "left")
+        .selectExpr("channel", "offset", "if(offset < 0, nvl(count, 0), null) as volume")
+    )

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from stagetrail.analyses.journeys import STATE
 from stagetrail.functions.text import one_of
-from stagetrail.functions.times import seconds_between
+from stagetrail.functions.times import minutes_between, seconds_between
 from stagetrail.lifecycle import CHANNELS, START
 from stagetrail.operators.histories import event_histories, previous
 from stagetrail.quality.checks import RowCheck
+from stagetrail.quality.findings import OUTCOME_CONFLICTS, illegal_transitions
 from stagetrail.quality.suite import declared_checks
 from stagetrail.session import materialize
+from stagetrail.settings import GAP_TOLERANCE_MINUTES
 
 # The classes of waits between two events, by the seconds that they stay under.
 WAITS = {
@@ -35,16 +37,12 @@ def journey_scores(fact: DataFrame, events: DataFrame) -> DataFrame:
     A step is a move to a state after some wait. It is as surprising, in bits, as it is rare among
     the moves from the same state in the same channel. Rarity counts applications, not events, so
     that a resend loop cannot make itself normal. `score` adds up by how much an application's steps
-    exceed the usual surprise, and grows slowly with their repeats. Those that already fail a check
-    on the fact's rows come last.
+    exceed the usual surprise, and grows slowly with their repeats. Those that a fixed check on
+    their record, their events or their fact row already reports come last.
     """
-    row_checks = (c for c in declared_checks()["fct_applications"] if isinstance(c, RowCheck))
-    records = fact.selectExpr(
-        "application_id",
-        "channel",
-        f"if({one_of('channel', CHANNELS)}, channel, 'other') as channel_group",
-        f"({' or '.join(check.fails for check in row_checks)}) is true as fails_a_check",
-    )
+    group = f"if({one_of('channel', CHANNELS)}, channel, 'other') as channel_group"
+    records = _with_fails_a_check(fact, events)
+    records = records.selectExpr("application_id", "channel", group, "fails_a_check")
     steps = materialize(_steps(events).join(records, "application_id"), "steps")
     context = Window.partitionBy(*_CONTEXT)
     # Channels, states and waits all come from fixed lists, so this has a few thousand rows at most.
@@ -69,6 +67,29 @@ def journey_scores(fact: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
+def _with_fails_a_check(fact: DataFrame, events: DataFrame) -> DataFrame:
+    """Findings on events are reduced to one row per application before they meet the fact."""
+
+    def failures(*models: str) -> list[str]:
+        checks = (check for model in models for check in declared_checks()[model])
+        return [check.fails for check in checks if isinstance(check, RowCheck)]
+
+    is_faulty = F.expr(f"count(*) > 1 or any({' or '.join(failures('stg_events'))}) as is_faulty")
+    faulty = events.groupBy("application_id", "event_id").agg(is_faulty).where("is_faulty")
+    illegal = illegal_transitions(events).select("application_id")
+    reported = faulty.select("application_id").union(illegal).distinct()
+    rules = [
+        "is_reported",
+        *failures("stg_applications", "fct_applications"),
+        *OUTCOME_CONFLICTS.values(),
+    ]
+    has_gap = F.abs(minutes_between("created_at", "submitted_at")) > GAP_TOLERANCE_MINUTES
+    judged = fact.join(reported.withColumn("is_reported", F.lit(True)), "application_id", "left")
+    return judged.withColumn(
+        "fails_a_check", (F.expr(" or ".join(rules)) | has_gap).eqNullSafe(True)
+    )
+
+
 def _steps(events: DataFrame) -> DataFrame:
     """How many `times` each application took each kind of step."""
     classes = " ".join(f"when seconds < {limit} then '{name}'" for name, limit in WAITS.items())

@@ -97,7 +97,7 @@ def test_forecast_ignores_spikes_outages_and_the_time_before_a_channel_opened(sp
     first_day = date(2025, 6, 2)
     history = [first_day - timedelta(days=back) for back in range(1, 43)]
     volumes = {day: 50 if day.weekday() >= 5 else 100 for day in history}
-    volumes |= {history[3]: 900, history[10]: 0, history[11]: 0}
+    volumes |= {history[3]: 900, history[10]: 0, history[11]: 0, date(1970, 1, 1): 1}
     counts = [{"day": day, "volume": volume} for day, volume in volumes.items()]
     rows = constant_rows(spark, counts, "day date, volume int").select(
         "day", F.explode(F.array_repeat(F.lit("web"), "volume")).alias("channel")
@@ -125,6 +125,21 @@ def test_odd_rows_get_a_number_and_later_events_have_no_say(spark, tmp_path, que
     assert_same_rows(scores, blind.collect())
 
 
+@pytest.mark.parametrize("query", [queries.funding_propensity_model, queries.daily_volume_forecast])
+def test_the_first_week_of_a_long_history_has_a_say(spark, tmp_path, query):
+    def predictions(first_week: int) -> list[float]:
+        days = ["01-02"] * first_week + ["02-06", "03-06", "04-03", "04-24"]
+        events = [event(f"a{n}", "SUBMITTED", day) for n, day in enumerate(days)]
+        events += [event(f"a{n}", "FUNDED", "01-05") for n in range(first_week)]
+        records = [application(f"a{n}", day) for n, day in enumerate(days)]
+        folder = write_tables(
+            tmp_path / str(first_week), {APPLICATIONS: records, STATUS_EVENTS: events}
+        )
+        return sorted(row[-1] for row in query(spark, folder).collect())
+
+    assert predictions(1) != pytest.approx(predictions(3))
+
+
 def test_without_history_the_saved_model_gives_even_odds(spark, tmp_path, warehouse):
     data_dir = write_tables(tmp_path, {APPLICATIONS: [application("new", "05-02")]})
     (scored,) = queries.decline_risk_model(spark, data_dir, warehouse.root).collect()
@@ -147,13 +162,20 @@ def test_odd_journeys_rank_first_and_a_flood_does_not_become_normal(spark, tmp_p
     events += [event("flood", "UNDERWRITING", "05-01 03:00") for _ in range(500)]
     events += journey("hasty", decided="05-01 03:00:10", funded="05-01 03:00:20")
     events += journey("backwards", funded="05-02")
-    applications = [application(name) for name in (*usual, "flood", "hasty", "backwards")]
+    events += [*journey("unknown"), event("unknown", "ARCHIVED", "05-02"), *journey("gap")]
+    events += [
+        *journey("illegal"), event("illegal", "SUBMITTED", "05-02"), *journey("replayed") * 2
+    ]
+    caught = {"backwards", "unknown", "illegal", "replayed"}
+    applications = [application(name) for name in (*usual, "flood", "hasty", *caught)]
+    applications += [application("gap", "04-30")]
     data_dir = write_tables(tmp_path, {APPLICATIONS: applications, STATUS_EVENTS: events})
     ranking = rows_by(queries.unusual_journey_scores(spark, data_dir), "application_id")
     *odd, ordinary = list(ranking.values())[:3]
     assert {row.application_id for row in odd} == {"flood", "hasty"} and ordinary.score == 0
     assert ranking["flood"].oddest_step == "UNDERWRITING>UNDERWRITING at once"
-    assert list(ranking)[-1] == "backwards" and ranking["backwards"].fails_a_check
+    flagged = {name for name, row in ranking.items() if row.fails_a_check}
+    assert set(list(ranking)[-5:]) == flagged == {*caught, "gap"}
 
 
 def test_journey_scores_equal_counting_step_by_step(spark, hostile_dir):
