@@ -1,9 +1,9 @@
 """Byte-level BPE by dynamic programming over prefixes.
 
 A sequence of tokens is the BPE encoding of its bytes exactly if every two neighbours are the
-encoding of theirs. Each prefix of a text therefore has one valid last token: the one that can follow
-the last token of the prefix before it. A table of these gives the encoding of every prefix, can be
-cut back and extended, and never has to be revised.
+encoding of theirs. Each prefix of a text therefore has one valid last token: the one that can
+follow the last token of the prefix before it. A table of these gives the encoding of every prefix,
+can be cut back and extended, and never has to be revised.
 
 Ids are held as binary, four little-endian bytes each, which is how a training job maps them.
 """
@@ -36,7 +36,7 @@ _NO_TOKEN = -1
 
 
 class Tokenizer:
-    """Encodes and decodes tables with the ranks of one file, which only the submitting process reads.
+    """Encodes and decodes tables with the ranks of one file, which executors need not reach.
 
     The file has a line per token: its bytes in base64, and its rank. It defaults to `RANKS_FILE` in
     the folder that the environment variable TOKENIZER_DIR names. No token is special.
@@ -113,7 +113,7 @@ class PrefixTable:
         self._last = [_NO_TOKEN]
 
     def move_to(self, data: bytes) -> None:
-        """Keep the entries of the prefix that `data` shares with the present bytes; add the rest."""
+        """Keep the entries of the prefix that `data` shares with the old bytes; add the rest."""
         kept = 0
         for old, new in zip(self._data, data, strict=False):
             if old != new:
@@ -201,7 +201,7 @@ class Codec:
 
 
 def _halves(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int] | None:
-    """The two tokens whose merge makes `token`, found by applying the earlier merges to its bytes."""
+    """The two tokens whose merge makes `token`, found by applying the earlier merges to it."""
     if len(token) < 2:
         return None
     parts = [token[at : at + 1] for at in range(len(token))]

@@ -1,8 +1,8 @@
 """An index of archived captures in one global order, by external merge sort.
 
-Each task sorts the captures that it has read and stores them as a run. The key space is then cut into
-ranges of bounded size, and each range merges its slices of all runs through a loser tree. The cuts
-go by the whole sort key, so even the captures of a single URL spread over many ranges.
+Each task sorts the captures that it has read and stores them as a run. The key space is then cut
+into ranges of bounded size, and each range merges its slices of all runs through a loser tree. The
+cuts go by the whole sort key, so even the captures of a single URL spread over many ranges.
 """
 
 from __future__ import annotations
@@ -42,11 +42,14 @@ def index_captures(records: DataFrame, *, range_rows: int = RANGE_ROWS) -> DataF
     """The rows of `warc.read_records`, less their payloads, ordered by `SORT_KEY`.
 
     The partitions are in order and so are their rows, which `part` and `position` also record. No
-    record is left out: those without a URL or a date have an empty key or timestamp, and come first.
+    record is left out: those without a URL or a date have an empty key or timestamp, and come
+    first.
     """
     timestamp = F.substring(F.regexp_replace(or_empty("date"), "[^0-9]", ""), 1, 14)
     keyed = records.withColumns({"url_key": url_key("url"), "timestamp": timestamp})
-    rest = [name for name in keyed.columns if name not in (*SORT_KEY, "payload", "part", "position")]
+    rest = [
+        name for name in keyed.columns if name not in (*SORT_KEY, "payload", "part", "position")
+    ]
     runs = materialize(keyed.select(*SORT_KEY, *rest).sortWithinPartitions(*SORT_KEY), "runs")
     width = len(SORT_KEY)
 
@@ -65,10 +68,10 @@ def capture_history(index: DataFrame, url: str) -> DataFrame:
 
 
 def loser_tree_merge(runs: Sequence[Iterable[tuple[tuple, T]]]) -> Iterator[tuple[tuple, T]]:
-    """Merge ascending runs of (key, item) with one comparison per level; ties go to the earlier run.
+    """Merge ascending runs of (key, item) with one comparison per level. The merge is stable.
 
-    Run `r` is the leaf `len(runs) + r` of a binary heap. Each inner node remembers who lost the match
-    there, so the winner's successor only replays the matches on its own way to the root.
+    Run `r` is the leaf `len(runs) + r` of a binary heap. Each inner node remembers who lost the
+    match there, so the winner's successor only replays the matches on its own way to the root.
     """
     sources = [iter(run) for run in runs]
     size, items = len(sources), [None] * len(sources)

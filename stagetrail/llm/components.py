@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stagetrail.session import materialize
+from stagetrail.session import materialize, materialize_outcome
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,7 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A hub's neighbours are only ever reduced by `min` or joined, never gathered in one row.
     """
     ends = edges.columns
-    edges = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    return materialize_outcome(partial(_contract, downward), "components")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     while True:
         edges = materialize(edges.where("node != root").distinct(), "edges")
         if _are_stars(edges):
@@ -24,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    """Rebalanced, so that a join has no partitioning to keep and Spark can split a hub's edges."""
+    return edges.groupBy("node").agg(F.min("root").alias("lowest")).hint("rebalance")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -71,4 +71,6 @@ def scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
         return F.concat(results, F.slice(scanned, 2, _SCAN_CHUNK))
 
     start = F.array(F.lit(0)).cast("array<long>")
-    return let(values, lambda bound: F.aggregate(chunks(bound, _SCAN_CHUNK), start, extend_by_chunk))
+    return let(
+        values, lambda bound: F.aggregate(chunks(bound, _SCAN_CHUNK), start, extend_by_chunk)
+    )

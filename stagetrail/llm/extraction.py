@@ -4,8 +4,9 @@ A wrapper tells what no single page can: which texts are the same on every page,
 links, and where the text that changes from page to page is concentrated.
 
 Inference is an aggregation in three steps, so a host of any size is spread over the cluster: pages
-of one shape are merged where they are read, shapes are aligned within salted groups, and the groups'
-wrappers are aligned per host. Fixed orders make the outcome independent of the partitioning.
+of one shape are merged where they are read, shapes are aligned within salted groups, and the
+groups' wrappers are aligned per host. Fixed orders make the outcome independent of the
+partitioning.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from itertools import groupby
-from operator import itemgetter
+from operator import attrgetter, itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,8 @@ WRAPPER_PARTS = 500
 _PROSE = HEADINGS | {"blockquote", "dl", "figure", "ol", "p", "pre", "ul", SLOT}
 _MOSTLY_LINKS = 0.7
 _DOMINANT_SHARE = 0.6
-_RECORD_WEIGHT = 0.1
+_ARTICLE_SHARE = 0.1
+_RECORD_DISCOUNT = 10
 
 
 def infer_wrappers(pages: DataFrame, *, wrapper_parts: int = WRAPPER_PARTS) -> DataFrame:
@@ -58,7 +60,9 @@ def infer_wrappers(pages: DataFrame, *, wrapper_parts: int = WRAPPER_PARTS) -> D
     def fold(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (host, group), members in groupby(rows, itemgetter(0, 1)):
             alike = (same for _, same in groupby(members, itemgetter(2)))
-            samples = (reduce(generalise, (Part.from_json(row[3]) for row in same)) for same in alike)
+            samples = (
+                reduce(generalise, (Part.from_json(row[3]) for row in same)) for same in alike
+            )
             yield host, str(group), _trim(reduce(absorb, samples), wrapper_parts).to_json()
 
     def fold_within(samples: DataFrame, groups: int) -> DataFrame:
@@ -102,7 +106,7 @@ def main_text(page: Part) -> str:
     """The text of the region in which a page's variable prose is concentrated."""
     _prune(page)
     region = _main_region(page)
-    if _mass(region, record_weight=0) >= _mass(region) / 2:
+    if _outside_records(region) >= region.chars / 2:
         for part in region.walk():
             part.parts = [inner for inner in part.parts if not _is_record(inner)]
     return "\n\n".join(text for _, text in sorted(t for part in region.walk() for t in part.texts))
@@ -140,7 +144,10 @@ def _apply(wrapper: Part, page: Part, host_pages: int) -> None:
 
 
 def _prune(part: Part) -> bool:
-    """Remove furniture and lists of links from a part, and tell whether any text is left."""
+    """Remove furniture and lists of links from a part, and tell whether any text is left.
+
+    Afterwards `chars` is the weight of the prose in each part. Records count for little.
+    """
     if part.is_furniture and not _holds_the_article(part):
         return False
     is_paragraph = part.tag == "p" or part.tag in HEADINGS
@@ -149,6 +156,8 @@ def _prune(part: Part) -> bool:
         for inner in part.parts
         if (is_paragraph or inner.linked <= _MOSTLY_LINKS * inner.chars) and _prune(inner)
     ]
+    weights = (p.chars // (_RECORD_DISCOUNT if _is_record(p) else 1) for p in part.parts)
+    part.chars += sum(weights) - part.linked
     return part.tag == SLOT or bool(part.parts)
 
 
@@ -161,29 +170,30 @@ def _holds_the_article(part: Part) -> bool:
 
 
 def _is_record(part: Part) -> bool:
-    """Whether a part is an entry of a listing, such as a comment: a box with a short first field."""
+    """Whether a part is an entry of a listing, like a comment: a box with a short first field."""
     if not (part.repeated and part.tag in ("article", "div") and len(part.parts) > 1):
         return False
     first, *rest = part.parts
-    return first.tag not in ("h1", "h2", "h3") and _mass(first) < max(map(_mass, rest)) / 2
+    return first.tag not in ("h1", "h2", "h3") and 2 * first.chars < max(p.chars for p in rest)
 
 
-def _mass(part: Part, record_weight: float = _RECORD_WEIGHT) -> float:
-    """The characters of prose in a part."""
-    inner = sum(_mass(p, record_weight) * (record_weight if _is_record(p) else 1) for p in part.parts)
-    return part.chars - part.linked + inner
+def _outside_records(part: Part) -> int:
+    inner = (_outside_records(p) for p in part.parts if not _is_record(p))
+    return part.chars if part.tag == SLOT else sum(inner)
 
 
 def _main_region(page: Part) -> Part:
     """The heaviest article element; else go down while one box holds most of the prose."""
-    articles = [part for part in page.walk() if part.tag == "article" and not _is_record(part)]
-    if articles and _mass(heaviest := max(articles, key=_mass)) >= _RECORD_WEIGHT * _mass(page):
-        return heaviest
+    weight = attrgetter("chars")
+    articles = (part for part in page.walk() if part.tag == "article" and not _is_record(part))
+    article = max(articles, key=weight, default=None)
+    if article and article.chars >= _ARTICLE_SHARE * page.chars:
+        return article
     region = page
     while region.parts and not any(part.tag == "h1" for part in region.parts):
-        heaviest = max(region.parts, key=_mass)
+        heaviest = max(region.parts, key=weight)
         is_box = heaviest.tag not in _PROSE and heaviest.tag != GROUP and not heaviest.repeated
-        if not is_box or _mass(heaviest) < _DOMINANT_SHARE * _mass(region):
+        if not is_box or heaviest.chars < _DOMINANT_SHARE * region.chars:
             break
         region = heaviest
     return region

@@ -218,7 +218,7 @@ def _seats(visits: DataFrame, block_shingles: int) -> DataFrame:
     busy = visits.where("matches >= demand").groupBy("block")
     busy = busy.agg(F.coalesce(F.ceil(load / block_shingles), F.lit(1)).alias("lanes"))
     lanes = F.expr("if(is_resident, sequence(0, lanes - 1), array(pmod(hash(node), lanes)))")
-    return visits.join(busy, "block").select(
+    return visits.join(busy.hint("rebalance"), "block").select(
         "node", "demand", "is_resident", "block", F.explode(lanes).alias("lane")
     )
 
@@ -233,7 +233,7 @@ def _with_texts(seats: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def _verify(seats: DataFrame, similarity: Similarity, counts: Broadcast) -> DataFrame:
-    """Per lane and linked node: the rows that it links with there, and the least node it reaches."""
+    """Per lane and linked node: how many rows it links with, and the least node that it reaches."""
 
     def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
         for (_, lane), seated in groupby(rows, itemgetter(0, 1)):

@@ -11,8 +11,9 @@ from typing import NamedTuple
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that begin a new block of text. All others are part of the text around them.
 BLOCKS = HEADINGS | frozenset(
-    "address article aside blockquote caption center dd details dialog div dl dt fieldset figcaption "
-    "figure footer form header hgroup li main menu nav ol p pre section summary table td th tr ul".split()
+    "address article aside blockquote caption center dd details dialog div dl dt fieldset "
+    "figcaption figure footer form header hgroup li main menu nav ol p pre section summary table "
+    "td th tr ul".split()
 )
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -24,10 +25,10 @@ FURNITURE_TAGS = frozenset(
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar social "
-    "sponsor sponsored subscribe widget".split()
+    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
+    "social sponsor sponsored subscribe widget".split()
 )
-# For an element that needs no end tag: the open elements that it closes, and where the search stops.
+# For an element that needs no end tag: the open ones that it closes, and where the search stops.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dt": ({"dt", "dd"}, {"dl"}),
@@ -43,6 +44,8 @@ _MARKUP = re.compile(
            | (/?)([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>=]++|=)*+)>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# Eight digits are already beyond Unicode, and thousands are more than `unescape` will convert.
+_OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Class names such as `has-sidebar` describe what lies beside the content, or what it is about.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
@@ -67,7 +70,7 @@ def tokens(html: str) -> Iterator[Open | Text | None]:
     """Every `Open` is followed, in proper nesting, by a None that closes it."""
     blocks: list[str] = []
     open_tags: Counter[str] = Counter()
-    for item in _blocks_and_texts(html):
+    for item in _blocks_and_texts(_OVERLONG_NUMBER.sub(r"&#\1", html)):
         if isinstance(item, Text):
             yield item
             continue
@@ -84,7 +87,7 @@ def tokens(html: str) -> Iterator[Open | Text | None]:
 
 
 def _blocks_and_texts(html: str) -> Iterator[Text | tuple[str, str | None]]:
-    """Texts, and block tags with their attributes (None for an end tag). Inline furniture is left out."""
+    """Texts less inline furniture, and block tags with their attributes (None for an end tag)."""
     parts, linked, in_link, position = [], 0, False, 0
     muted_by, muted_depth, blocks_inside = None, 0, 0
     for found in _MARKUP.finditer(html):
@@ -107,7 +110,7 @@ def _blocks_and_texts(html: str) -> Iterator[Text | tuple[str, str | None]]:
         elif muted_by:
             muted_depth += (tag == muted_by) * (-1 if is_end else 1)
             muted_by = muted_by if muted_depth else None
-        elif not (is_end or tag in VOID or attributes.endswith("/")) and _is_inline_furniture(tag, attributes):
+        elif tag and not is_end and _opens_inline_furniture(tag, attributes):
             muted_by, muted_depth, blocks_inside = tag, 1, 0
         elif tag == "a":
             in_link = not is_end and "href" in attributes.lower()
@@ -127,8 +130,11 @@ def _closed_by(tag: str, is_end: bool, blocks: list[str], open_tags: Counter[str
     return int(not is_end and blocks[-1:] == ["p"])
 
 
-def _is_inline_furniture(tag: str, attributes: str) -> bool:
-    return tag not in ("html", "head", "body") and _describe(tag, attributes, True)[1]
+def _opens_inline_furniture(tag: str, attributes: str) -> bool:
+    has_content = tag not in VOID and not attributes.endswith("/")
+    return has_content and tag not in (
+        "html", "head", "body"
+    ) and _describe(tag, attributes, True)[1]
 
 
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[list[str], bool]:
@@ -136,7 +142,8 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[list[str], b
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     # The id of a heading is usually its own text.
-    names = [] if tag in HEADINGS and "class" not in values else re.findall("[a-z]+", _MODIFIER.sub("", named))
+    is_anchor = tag in HEADINGS and "class" not in values
+    names = [] if is_anchor else re.findall("[a-z]+", _MODIFIER.sub("", named))
     marks = FURNITURE_WORDS.intersection(names) | (FURNITURE_TAGS & {tag})
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     # An article's own header holds its title.

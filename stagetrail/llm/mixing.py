@@ -34,7 +34,8 @@ class Mix:
     """A planned mix.
 
     Attributes:
-        sources: Per source: `weight`, `source_size`, `target`, and `quota`, the words that it gives.
+        sources: Per source: `weight`, `source_size`, `target`, and `quota`, the words that it
+            gives.
         quotas: Per `shard` and source: how many `blocks` it gives, from its `first_block` on.
         lineup: Per input row: its `size` and `start`, the words of its source that come before it.
     """
@@ -47,7 +48,7 @@ class Mix:
     lineup: DataFrame
 
     def amounts(self) -> DataFrame:
-        """Per input row: `doc_id`, `size`, `source_size`, `target` and the words `taken` from it."""
+        """Per input row: `doc_id`, `size`, `source_size`, `target` and the words `taken`."""
         last_pass = F.least("size", F.greatest(_left_over() - F.col("start"), F.lit(0)))
         taken = F.when(F.col("size") > 0, _passes() * F.col("size") + last_pass).otherwise(0)
         return self.lineup.select(
@@ -62,7 +63,8 @@ class Mix:
         """
         cuts = self.lineup.where(F.col("start") + F.col("size") / 2 <= _left_over())
         cuts = cuts.groupBy("key").agg(F.max("draw").alias("last_draw"))
-        shares = self.sources.table.select("key", _passes().alias("passes")).join(cuts, "key", "left")
+        shares = self.sources.table.select("key", _passes().alias("passes"))
+        shares = shares.join(cuts, "key", "left")
         rows = self.documents.where(F.col("text").rlike(WORD))
         rows = rows.select(F.struct("*").alias("row"), _source_key(), _draw(self.seed))
         rows = Lookup.measured(materialize(shares, "shares"), "key").attach(rows, "draw")
@@ -70,13 +72,15 @@ class Mix:
         return rows.select("row", F.explode(copies)).select("row.*")
 
     def placements(self) -> DataFrame:
-        """Per block and document in it: `shard`, `source`, `block`, `doc_id`, `first_word`, `words`."""
+        """Which `words` of which document, from its `first_word`, fill each block and shard."""
         width = self.block_words
         pieces = (
             self.lineup.where("size > 0 and start < quota")
             .withColumn("begin", F.expr("explode(sequence(start, quota - 1, source_size))"))
             .withColumn("stop", F.expr("least(begin + size, quota)"))
-            .withColumn("block", F.expr(f"explode(sequence(begin div {width}, (stop - 1) div {width}))"))
+            .withColumn(
+                "block", F.expr(f"explode(sequence(begin div {width}, (stop - 1) div {width}))")
+            )
         )
         blocks = F.expr("explode(sequence(first_block, first_block + blocks - 1))").alias("block")
         return pieces.join(self.quotas.select("key", "shard", blocks), ["key", "block"]).selectExpr(
@@ -156,7 +160,9 @@ def _left_over() -> Column:
     return F.try_mod("quota", "source_size")
 
 
-def _weighted_sources(sized: DataFrame, weights: Mapping[str, float] | Sequence[float]) -> DataFrame:
+def _weighted_sources(
+    sized: DataFrame, weights: Mapping[str, float] | Sequence[float]
+) -> DataFrame:
     values = list(weights.values() if isinstance(weights, Mapping) else weights)
     if not values or min(values) < 0:
         raise ValueError("a mix needs weights, and none may be negative")
@@ -166,7 +172,8 @@ def _weighted_sources(sized: DataFrame, weights: Mapping[str, float] | Sequence[
     else:
         weight = F.get(F.lit(values), (F.col("place") % len(values)).cast("int"))
     sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"))
-    return totals_before(sources, ["key"], place=F.lit(1), source_start=F.col("source_size")).select(
+    ranked = totals_before(sources, ["key"], place=F.lit(1), source_start=F.col("source_size"))
+    return ranked.select(
         *("key", _source_name().alias("source"), "source_start", "source_size"),
         weight.cast("decimal(24, 12)").alias("weight"),
     )
@@ -175,8 +182,8 @@ def _weighted_sources(sized: DataFrame, weights: Mapping[str, float] | Sequence[
 def _with_targets(sources: DataFrame, share: float, max_passes: int) -> DataFrame:
     """Raise one level of words per unit of weight until the mix is full; a source stops at its cap.
 
-    Sources reach their caps in the order of cap over weight. Taking any leading run of them as capped
-    gives a level that is not too high, so the true one is the highest of those.
+    Sources reach their caps in the order of cap over weight. Taking any leading run of them as
+    capped gives a level that is not too high, so the true one is the highest of those.
     """
     weight, cap = F.col("weight"), F.col("source_size") * max_passes
     words, all_weights = sources.select(F.sum("source_size"), F.sum(weight)).first()
@@ -189,7 +196,7 @@ def _with_targets(sources: DataFrame, share: float, max_passes: int) -> DataFram
 
 
 def _apportion(sources: DataFrame, house: int, votes: int, parties: int) -> DataFrame:
-    """The `house` highest quotients: each `seat`, its source's `key`, and which `block` of it it is.
+    """The `house` highest quotients: each `seat`, and the `key` and `block` of its source.
 
     A source's rounding gains or loses it at most one seat, so none gets more than its share of a
     house that is larger by the number of sources. Only that many claims are ranked.

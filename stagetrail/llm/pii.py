@@ -1,10 +1,10 @@
-"""Personal data: identifiers by pattern, and the terms that give them away (Sánchez and Batet, 2016).
+"""Personal data: identifiers, and the terms that give them away (Sánchez and Batet, 2016).
 
 Masking an address is of little use if a name or an account number beside it identifies the same
-person. Over all `N` documents, an identifier `c` carries `IC(c) = log(N / n(c))` of information, and
-a term `t` reveals `PMI(c, t) = log(N n(c, t) / (n(c) n(t)))` of that, where `n(c, t)` counts the
-documents that have the term near the identifier. The ratio of the two is the term's disclosure: 0 if
-it tells nothing, 1 if it occurs nowhere else.
+person. Over all `N` documents, an identifier `c` carries `IC(c) = log(N / n(c))` of information,
+and a term `t` reveals `PMI(c, t) = log(N n(c, t) / (n(c) n(t)))` of that, where `n(c, t)` counts
+the documents that have the term near the identifier. The ratio of the two is the term's disclosure:
+0 if it tells nothing, 1 if it occurs nowhere else.
 
 Everything here is DataFrame operations; no Python runs on the executors.
 """
@@ -101,8 +101,8 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> Findi
 
     A revealing term is marked throughout every text that has it near the identifier, so a text
     without identifiers, a null or empty one included, has no findings. Repeated rows and copies
-    count in the frequencies, but only once towards `min_texts`. A disclosure that equals a threshold
-    reaches it. An identifier that is in every document carries no information to reveal.
+    count in the frequencies, but only once towards `min_texts`. A disclosure that equals a
+    threshold reaches it. An identifier that is in every document carries no information to reveal.
     """
     bearers = materialize(_bearers(documents), "bearers")
     neighbours = materialize(_neighbours(bearers, policy.reach), "neighbours")
@@ -132,7 +132,8 @@ def _is_phone(value: Column) -> Column:
 
 def _is_card(value: Column) -> Column:
     def luhn_value(digit: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, digit).otherwise(F.translate(digit, "0123456789", "0246813579"))
+        doubled = F.translate(digit, "0123456789", "0246813579")
+        return F.when(place % 2 == 0, digit).otherwise(doubled)
 
     values = F.transform(matches(F.reverse(value), "[0-9]"), luhn_value).cast("array<int>")
     return F.when(F.length(_digits(value)).between(13, 19), total(values) % 10 == 0)
@@ -150,7 +151,7 @@ def _bearers(documents: DataFrame) -> DataFrame:
 
 
 def _neighbours(bearers: DataFrame, reach: int) -> DataFrame:
-    """Per distinct text and `entity` in it: the text's `copies`, and the `terms` near the entity."""
+    """Per distinct text and `entity` in it: the text's `copies`, and the `terms` nearby."""
     spans = F.col("spans")
 
     def describe(span: Column, at: Column, reached: Column, excerpt) -> Column:
@@ -162,7 +163,9 @@ def _neighbours(bearers: DataFrame, reach: int) -> DataFrame:
         after = F.regexp_replace(after, rf"(?s){TERM}\z(?<=.{{{reach + 1}}})", "")
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"]))
         entity = F.xxhash64(span["kind"], value.otherwise(F.lower(span["value"])))
-        return F.struct(entity.alias("entity"), _terms(F.concat_ws(" ", before, after)).alias("terms"))
+        return F.struct(
+            entity.alias("entity"), _terms(F.concat_ws(" ", before, after)).alias("terms")
+        )
 
     mentions = let(
         reaches(spans),
@@ -173,7 +176,9 @@ def _neighbours(bearers: DataFrame, reach: int) -> DataFrame:
     )
     return (
         bearers.select("digest", F.posexplode(mentions).alias("place", "mention"))
-        .groupBy("digest", "place", "mention.entity", F.array_join("mention.terms", " ").alias("near"))
+        .groupBy(
+            "digest", "place", "mention.entity", F.array_join("mention.terms", " ").alias("near")
+        )
         .agg(F.count("*").alias("copies"))
         .groupBy("digest", "entity")
         .agg(
@@ -186,7 +191,9 @@ def _neighbours(bearers: DataFrame, reach: int) -> DataFrame:
 def _revealing_terms(documents: DataFrame, neighbours: DataFrame, policy: Policy) -> DataFrame:
     """Per distinct text, the terms that disclose too much of one of its entities."""
     near = neighbours.select("digest", "entity", "copies", F.explode("terms").alias("term"))
-    pairs = near.groupBy("entity", "term").agg(F.sum("copies").alias("both"), F.count("*").alias("n"))
+    pairs = near.groupBy("entity", "term").agg(
+        F.sum("copies").alias("both"), F.count("*").alias("n")
+    )
     pairs = materialize(pairs.where(F.col("n") >= policy.min_texts), "pairs")
     entities = neighbours.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
 

@@ -1,4 +1,4 @@
-"""Each corpus operator applied to its whole table, as a function of a session and an input folder."""
+"""Each corpus operator on its whole table, as a function of a session and an input folder."""
 
 from __future__ import annotations
 
@@ -89,9 +89,13 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def token_digests(spark: SparkSession, data_dir: str, *, ranks_path: str | None = None) -> DataFrame:
+def token_digests(
+    spark: SparkSession, data_dir: str, *, ranks_path: str | None = None
+) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    encoded = Tokenizer(spark, ranks_path).encode(DOCUMENTS.read(spark, data_dir), with_decoded=True)
+    encoded = Tokenizer(spark, ranks_path).encode(
+        DOCUMENTS.read(spark, data_dir), with_decoded=True
+    )
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
     return encoded.select("doc_id", "n_tokens", *digests)
 
@@ -106,7 +110,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_model(documents: DataFrame, data_dir: str) -> QualityModel:
     """Fit the classifier to the folder's labels, less the held-out ones."""
-    return fit_quality(documents, LABELS.read(documents.sparkSession, data_dir).where(~is_held_out()))
+    labels = LABELS.read(documents.sparkSession, data_dir)
+    return fit_quality(documents, labels.where(~is_held_out()))
 
 
 def is_held_out() -> Column:

@@ -32,8 +32,8 @@ def simhash(text: Column | str) -> Column:
     """The 64-bit fingerprint of a whole text, which depends on nothing else.
 
     Each distinct lower-cased word votes for the bits of its hash and against the others. Its weight
-    is its length, as long words are the rare ones, times `1 + floor(log2(occurrences))`. A tied vote
-    leaves the bit at 0, and so a null or empty text has the fingerprint 0.
+    is its length, as long words are the rare ones, times `1 + floor(log2(occurrences))`. A tied
+    vote leaves the bit at 0, and so a null or empty text has the fingerprint 0.
     """
 
     def elect(terms: Column, weight: Column) -> Column:
@@ -55,7 +55,7 @@ def distance(first: Column, second: Column) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The cosine between two texts' weighted terms, as their fingerprints estimate it; at least 0."""
+    """The cosine of two texts' weighted terms, as their fingerprints estimate it; at least 0."""
     return F.greatest(F.round(F.cos(distance(first, second) * (math.pi / BITS)), 12), F.lit(0.0))
 
 
@@ -71,9 +71,10 @@ def close_fingerprints(
     The result has `fingerprint` and `close`, an array of input rows. A fingerprint's list may be
     spread over several result rows, which together name each of its neighbours exactly once.
 
-    The bits are cut into `blocks` blocks, of which close fingerprints have all but `radius` in common.
-    There is a table for each choice of that many, keyed by their bits, as if they had been permuted
-    to the front. A bucket is split into pages of about `page_rows`, and each member reads each page.
+    The bits are cut into `blocks` blocks, of which close fingerprints have all but `radius` in
+    common. There is a table for each choice of that many, keyed by their bits, as if they had been
+    permuted to the front. A bucket is split into pages of about `page_rows`, which meet two at a
+    time.
     """
     if not 0 <= radius < blocks <= BITS:
         raise ValueError("there must be more blocks than the radius, and at most one per bit")
@@ -89,8 +90,10 @@ def close_fingerprints(
     shared = shared.select(*bucket, F.ceil(F.col("count") / page_rows).alias("pages"))
     entries = materialize(entries.join(materialize(shared, "buckets"), bucket), "tables")
 
-    pages = entries.groupBy(*bucket, F.pmod(F.xxhash64(own), "pages").alias("page"))
-    readers = entries.select(own, *bucket, F.expr("explode(sequence(0L, pages - 1))").alias("page"))
+    home, each_page = F.pmod(F.xxhash64(own), "pages"), F.expr("explode(sequence(0L, pages - 1))")
+    pages = entries.groupBy(*bucket, "pages", home.alias("page"))
+    pages = pages.agg(F.collect_list("row").alias("rows")).withColumn("read_by", each_page)
+    readers = entries.select(own, *bucket, home.alias("read_by"), each_page.alias("page"))
 
     def is_reported_here(other: Column) -> Column:
         """A pair is found in every table on whose bits it agrees, and reported by the first."""
@@ -99,7 +102,7 @@ def close_fingerprints(
         is_first = F.forall(earlier, lambda mask: mask.bitwiseAND(differing) != 0)
         return (F.bit_count(differing) <= radius) & (differing != 0) & is_first
 
-    met = readers.join(pages.agg(F.collect_list("row").alias("rows")), [*bucket, "page"])
+    met = readers.join(pages, [*bucket, "page", "read_by"])
     found = F.filter(F.array(F.filter("rows", is_reported_here)), lambda rows: F.size(rows) > 0)
     return met.select(own, F.explode(found).alias("close"))
 
@@ -107,9 +110,9 @@ def close_fingerprints(
 def with_close_documents(rows: DataFrame, radius: int = RADIUS, **layout: int) -> DataFrame:
     """Add to `rows` (`doc_id`, `fingerprint`), which should be stored, what lies within `radius`.
 
-    `n_close` counts the other rows, equal fingerprints and repeated rows included. `first_close_id` is
-    the smallest id among them and the row itself. A null fingerprint is close to nothing. Columns of
-    these two names are replaced.
+    `n_close` counts the other rows, equal fingerprints and repeated rows included. `first_close_id`
+    is the smallest id among them and the row itself. A null fingerprint is close to nothing.
+    Columns of these two names are replaced.
     """
     classes = rows.where("fingerprint is not null").groupBy("fingerprint")
     classes = classes.agg(F.count("*").alias("members"), F.min("doc_id").alias("first_id"))
@@ -165,7 +168,8 @@ def _votes_for(terms: Column) -> Column:
 
     def lanes(some: Column, offset: int) -> Column:
         def add(votes: Column, term: Column) -> Column:
-            return votes + F.shiftright(term["hash"], offset).bitwiseAND(_LANE_ONES) * term["weight"]
+            bits = F.shiftright(term["hash"], offset).bitwiseAND(_LANE_ONES)
+            return votes + bits * term["weight"]
 
         return F.aggregate(some, _long(0), add)
 

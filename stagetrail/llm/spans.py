@@ -1,7 +1,7 @@
 """Finding and replacing stretches of a text, as column expressions.
 
-A span is a struct of `kind`, `start`, `end` and `value`. Positions count code points from 0, and the
-end is exclusive. The work is proportional to the text, however many spans it has.
+A span is a struct of `kind`, `start`, `end` and `value`. Positions count code points from 0, and
+the end is exclusive. The work is proportional to the text, however many spans it has.
 """
 
 from __future__ import annotations
@@ -41,10 +41,13 @@ def find_spans(text: Column, pattern: str, kind: str) -> Column:
     )
 
 
-def with_excerpts(text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]) -> Column:
+def with_excerpts(
+    text: Column, body: Callable[[Callable[[Column, Column], Column]], Column]
+) -> Column:
     """Give `body` a function that cuts `text` from a start to an end.
 
-    `substring` would walk the text from its beginning for every cut. In UTF-32 a position is an offset.
+    `substring` would walk the text from its beginning for every cut. In UTF-32 a position is an
+    offset.
     """
 
     def cutter(wide: Column) -> Callable[[Column, Column], Column]:
@@ -90,5 +93,7 @@ def by_start(spans: Column) -> Column:
 
 def listed(spans: Column | str) -> Column:
     """Spans as `kind:start:end`, joined by commas."""
-    each = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    each = F.transform(
+        spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])
+    )
     return F.array_join(each, ",")

@@ -1,8 +1,8 @@
 """Allowing and blocking URLs: explicit rules first, and for the rest the standing of their host.
 
 Standing spreads over the links between hosts by personalised PageRank. Trust flows along links from
-trusted seeds, since good hosts seldom link to bad ones (Gyöngyi et al., 2004). Distrust flows against
-them from blocked seeds, since linking to a bad host is a bad sign (Krishnan and Raj, 2006).
+trusted seeds, since good hosts seldom link to bad ones (Gyöngyi et al., 2004). Distrust flows
+against them from blocked seeds, since linking to a bad host is a bad sign (Krishnan and Raj, 2006).
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stagetrail.llm.expressions import or_empty, url_host, url_path
 from stagetrail.operators.joins import Lookup
-from stagetrail.session import materialize
+from stagetrail.session import materialize, materialize_outcome
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -63,13 +63,13 @@ def judge_urls(
     """Per row of `pages` (`page_id`, `url`, `html`): `host`, `path`, `rule` and `verdict`, and its
     host's `trust` and `distrust`.
 
-    The longest rule that fits decides; of equally long ones, that with the longer host, and then the
-    one that blocks. A URL that is null or has no `://` has an empty host and path, no standing, and is
-    allowed. Null html has no links. Repeated links between two hosts count once.
+    The longest rule that fits decides; of equally long ones, that with the longer host, and then
+    the one that blocks. A URL that is null or has no `://` has an empty host and path, no standing,
+    and is allowed. Null html has no links. Repeated links between two hosts count once.
 
-    A host is a seed if `known_hosts` (`host`, `verdict`) says so, if the rules give more than half of
-    its pages one verdict, or if its name has a blocked word. A host that is only linked to is judged
-    by its front page.
+    A host is a seed if `known_hosts` (`host`, `verdict`) says so, if the rules give more than half
+    of its pages one verdict, or if its name has a blocked word. A host that is only linked to is
+    judged by its front page.
     """
     located = pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path"))
     ruled = located.withColumn("ruling", _ruling(rules))
@@ -77,12 +77,13 @@ def judge_urls(
     seeds = _seeds(ruled, links, rules, blocked_words)
     if known_hosts is not None:
         seeds = seeds.union(known_hosts.select("host", "verdict"))
-    standing = Lookup.measured(materialize(host_standing(links, seeds, propagation), "hosts"), "host")
+    standing = materialize_outcome(partial(host_standing, links, seeds, propagation), "hosts")
 
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
     is_distrusted = (distrust >= propagation.min_distrust) & (distrust > trust)
     verdict = F.coalesce("ruling.verdict", F.when(is_distrusted, BLOCK).otherwise(ALLOW))
-    return standing.attach(ruled, "page_id").select(
+    judged = Lookup.measured(standing, "host").attach(ruled, "page_id")
+    return judged.select(
         *("page_id", "host", "path", "ruling.rule", verdict.alias("verdict")),
         *(trust.alias("trust"), distrust.alias("distrust")),
     )
@@ -100,7 +101,7 @@ def host_links(pages: DataFrame) -> DataFrame:
 def host_standing(
     links: DataFrame, seeds: DataFrame, propagation: Propagation = Propagation()
 ) -> DataFrame:
-    """The `trust` and `distrust` of each `host` that `seeds` (`host`, `verdict`) reach over `links`.
+    """The `trust` and `distrust` of each `host` that `seeds` (`host`, `verdict`) reach.
 
     PageRank is summed as a series: each pass moves only what arrived in the pass before, for both
     directions at once. A host without onward links passes nothing on.
@@ -115,7 +116,8 @@ def host_standing(
         ends = node(F.lit(verdict), start).alias("node"), node(F.lit(verdict), end).alias("onward")
         return F.struct(*ends)
 
-    arcs = links.select(F.inline(F.array(arc(ALLOW, "source", "target"), arc(BLOCK, "target", "source"))))
+    both_ways = F.array(arc(ALLOW, "source", "target"), arc(BLOCK, "target", "source"))
+    arcs = links.select(F.inline(both_ways))
     degrees = materialize(arcs.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
     seeds = seeds.dropna().select(node(F.col("verdict"), "host").alias("node")).distinct()
     waves = [materialize(seeds.withColumn("mass", F.lit(1.0)), "wave")]

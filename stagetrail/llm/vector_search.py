@@ -79,7 +79,8 @@ class ApproximationFile:
         self, query_ids: np.ndarray, queries: np.ndarray, k: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each query, the ids and scores of its best `k` rows with other ids than its own."""
-        for own, query, (lower, upper) in zip(query_ids, queries, self.bounds(queries), strict=True):
+        bounds = self.bounds(queries)
+        for own, query, (lower, upper) in zip(query_ids, queries, bounds, strict=True):
             unread = np.flatnonzero(self.ids != own)
             if len(unread) > k:
                 unread = unread[upper[unread] >= np.partition(lower[unread], -k)[-k]]
@@ -99,8 +100,9 @@ class VectorIndex:
     """Approximation files of a table of `vec_id` and `embedding`, stored one shard per row.
 
     Integer vectors give exact long scores, which stop at the ends of that type's range; others give
-    doubles. Rows take no part, as candidates or queries, if their id or vector is null or a component
-    is null or not finite. Repeated rows count once. A short vector is continued with zeros.
+    doubles. Rows take no part, as candidates or queries, if their id or vector is null or a
+    component is null or not finite. Repeated rows count once. A short vector is continued with
+    zeros.
     """
 
     files: DataFrame
@@ -155,7 +157,9 @@ class VectorIndex:
             .cogroup(by_tile(dealt.withColumn("shard", _each_below(self.shards))))
             .applyInArrow(search, f"query_id long, vec_id long, score {self.number_type}")
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        rank = F.row_number().over(
+            Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        )
         return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 

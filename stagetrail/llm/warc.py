@@ -2,7 +2,7 @@
 
 Every record is a gzip member of its own, so a reader can seek to it. All bytes pass through Spark's
 own readers and writers: any file system that Spark reaches will do, and a lost executor leaves no
-half-written archive behind.
+half-written archive behind. The files have the names that Spark gives them, which end in `.txt`.
 """
 
 from __future__ import annotations
@@ -52,9 +52,9 @@ def write_archives(
 ) -> None:
     """Write one record per row of `pages` (`page_id`, `url`, `html`) into a new folder.
 
-    The payload is the html in UTF-8, and empty for null. Of equal payloads that are large enough, the
-    row with the largest id is a response and the others revisit it; a null id ranks lowest, and rows
-    that tie are all responses. A null URL is written as `UNKNOWN_URL`; white space and control
+    The payload is the html in UTF-8, and empty for null. Of equal payloads that are large enough,
+    the row with the largest id is a response and the others revisit it; a null id ranks lowest, and
+    rows that tie are all responses. A null URL is written as `UNKNOWN_URL`; white space and control
     characters in a URL are percent-encoded.
 
     Args:
@@ -74,10 +74,12 @@ def write_archives(
         .groupBy("digest")
         .agg(F.max(F.struct("page_id", "url", "date")).alias("last"), F.count("*").alias("copies"))
         .where("copies > 1")
-        .selectExpr("digest", "last.page_id as last_id", "last.url as last_url", "last.date as last_date")
+        .selectExpr(
+            "digest", "last.page_id as last_id", "last.url as last_url", "last.date as last_date"
+        )
     )
-    captures = Lookup.measured(materialize(originals, "originals"), "digest").attach(captures, "page_id")
-    records = captures.selectExpr(
+    originals = Lookup.measured(materialize(originals, "originals"), "digest")
+    records = originals.attach(captures, "page_id").selectExpr(
         *("page_id", "url", "date", "digest", "length(payload)"),
         "if(last_id is null or page_id = last_id, payload, null)",
         *("last_id", "last_url", "last_date"),
@@ -98,9 +100,9 @@ def write_archives(
 def read_records(spark: SparkSession, folder: str, *, with_payloads: bool = True) -> DataFrame:
     """One row per record of the archives in a folder, with the columns of `RECORD_FIELDS`.
 
-    `offset` and `length` locate the record's gzip member. Size and SHA-1 are those of the payload as
-    it was read; a revisit has no size, and the digest that it declares. What cannot be read becomes
-    a row of type `damaged`, and reading goes on with the next member.
+    `offset` and `length` locate the record's gzip member. Size and SHA-1 are those of the payload
+    as it was read; a revisit has no size, and the digest that it declares. What cannot be read
+    becomes a row of type `damaged`, and reading goes on with the next member.
     """
 
     def parse(files: Iterator[tuple]) -> Iterator[tuple]:
@@ -218,12 +220,13 @@ def _split_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
 
 
 def _fields(headers: dict[str, str], block: bytes) -> tuple:
-    kind, url, page_id = headers["warc-type"], headers.get("warc-target-uri"), headers.get("page-id")
-    described = kind, headers["warc-record-id"], None if url == UNKNOWN_URL else url
-    described += headers["warc-date"], int(page_id) if page_id else None
+    kind, url = headers["warc-type"], headers.get("warc-target-uri")
+    url = None if url == UNKNOWN_URL else url
+    page_id = int(headers["page-id"]) if "page-id" in headers else None
+    described = kind, headers["warc-record-id"], url, headers["warc-date"], page_id
     if kind == "revisit":
-        method, _, declared = headers.get("warc-payload-digest", "").partition(":")
-        digest = base64.b32decode(declared).hex() if method == "sha1" else None
+        declared = re.fullmatch("sha1:([A-Z2-7]{32})", headers.get("warc-payload-digest", ""))
+        digest = declared and base64.b32decode(declared[1]).hex()
         return *described, headers.get("warc-refers-to"), digest, None, None
     is_http = headers.get("content-type", "").startswith("application/http")
     payload = block.partition(_END_OF_HEADERS)[2] if is_http else block

@@ -1,4 +1,4 @@
-"""Union-free regular expressions over token streams, and how two are aligned (Crescenzi et al., 2001).
+"""Union-free regular expressions over token streams, and their alignment (Crescenzi et al., 2001).
 
 An expression is a nesting of elements, groups and text slots, each of which may be optional or
 repeated. A page is an expression too. Aligning two resolves every mismatch: different texts make a
@@ -63,11 +63,13 @@ class Part:
             yield from part.walk()
 
     def opening(self) -> tuple[str, ...]:
-        """The labels down to the first text: what a reader of the stream sees of this part first."""
+        """The labels down to the first text: the tokens with which this part begins."""
         return (self.label, *self.parts[0].opening()) if self.parts else (self.label,)
 
     def to_json(self) -> str:
-        return json.dumps(self, default=lambda part: [getattr(part, f) for f in Part.__slots__[:-1]])
+        return json.dumps(
+            self, default=lambda part: [getattr(part, f) for f in Part.__slots__[:-1]]
+        )
 
     @classmethod
     def from_json(cls, stored: str) -> Part:
@@ -78,7 +80,7 @@ class Part:
 
 
 def page_expression(html: str) -> Part:
-    """The expression of one page. Elements without text are left out, and very deep ones flattened."""
+    """The expression of one page. Elements without text go, and very deep ones are flattened."""
     path = [Part(GROUP, "page")]
     for position, token in enumerate(tokens(html)):
         if isinstance(token, Text):
@@ -124,7 +126,7 @@ def generalise(wrapper: Part, sample: Part) -> Part:
 
 
 def align(left: list[Part], right: list[Part]) -> list[tuple[Part | None, Part | None]]:
-    """Pair two sequences in order. At a mismatch, the side that is back in step sooner skips ahead."""
+    """Pair two sequences in order. At a mismatch, the side that is back in step sooner skips."""
     left, right = _with_groups_of(right, left), _with_groups_of(left, right)
     pairs, i, j = [], 0, 0
     while i < len(left) and j < len(right):
@@ -152,7 +154,7 @@ def _article_checksum(page: Part) -> int:
 
 
 def _back_in_step(left: list[Part], right: list[Part]) -> tuple[int, int] | None:
-    """Search each side for the other's first part: by its whole opening, and failing that by label."""
+    """Search each side for the other's first part: by its whole opening, or else by label."""
     for describe in (Part.opening, lambda part: part.label):
         ours, theirs = describe(left[0]), describe(right[0])
         if ours == theirs:
