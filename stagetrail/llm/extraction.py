@@ -106,7 +106,7 @@ def main_text(page: Part) -> str:
     """The text of the region in which a page's variable prose is concentrated."""
     _prune(page)
     region = _main_region(page)
-    if _outside_records(region) >= region.chars / 2:
+    if _outside_records(region) > region.chars / 2:
         for part in region.walk():
             part.parts = [inner for inner in part.parts if not _is_record(inner)]
     return "\n\n".join(text for _, text in sorted(t for part in region.walk() for t in part.texts))

@@ -52,7 +52,8 @@ def tokenizer(spark):
 def test_ids_are_those_of_merging_and_decode_to_the_text(spark, name):
     dice, tokens = random.Random(1), library(name).token_byte_values()
     texts = [jumble(dice) for _ in range(4000)]
-    texts += [b"".join(dice.choices(tokens, k=3)).decode(errors="ignore").replace(" ", "") for _ in range(4000)]
+    glued = (b"".join(dice.choices(tokens, k=3)).replace(b" ", b"") for _ in range(4000))
+    texts += [data.decode(errors="ignore") for data in glued]
     texts += [
         b"\n".join(tokens).decode(errors="ignore"), None, "", "a" * 20_001, " " * 5000, "=-" * 3000
     ]

@@ -17,6 +17,8 @@ from stagetrail.llm.wrappers import Part, generalise, page_expression
 from tests.compare import assert_same_rows, rows_by
 from tests.llm.samples import pages, prose
 
+SOUP = "<p> </p> <div> </div> <li> <h2> <td> <tr> a b c".split()
+
 
 def article(seed: int) -> list[str]:
     return [prose(seed, 4), *(prose(f"{seed} {n}", 30) for n in range(1 + seed % 4))]
@@ -73,7 +75,7 @@ def test_mismatches_become_slots_optional_parts_and_repeated_groups():
     assert str(wrapper) == str(Part.from_json(wrapper.to_json())) == expected
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h2> <td> <tr> a b c".split()), max_size=60))
+@given(st.lists(st.sampled_from(SOUP), max_size=60))
 def test_folding_repeats_keeps_every_text_in_its_place(pieces):
     texts = sorted(t for part in page_expression("".join(pieces)).walk() for t in part.texts)
     assert "".join(text for _, text in texts) == "".join(p for p in pieces if "<" not in p)

@@ -68,7 +68,7 @@ def test_each_source_comes_within_a_block_of_its_capped_target(amounts):
 
 
 def test_the_quotas_are_those_of_seating_one_highest_quotient_after_another(mix, amounts):
-    votes = {source: next(r.target for r in amounts if r.source == source) for source in targets(corpus())}
+    votes = targets(corpus()) | {row.source: row.target for row in amounts}
     most = {row.source: 3 * row.source_size // BLOCK for row in amounts}
     held, quotas = Counter(), Counter()
     for seat in range(round(sum(votes.values()) / BLOCK)):

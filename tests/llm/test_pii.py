@@ -67,7 +67,8 @@ def test_identifiers_are_those_of_the_plain_patterns(spark, tmp_path):
 @pytest.mark.parametrize("session", ["spark", "as_if_large"])
 def test_terms_are_masked_by_how_much_they_disclose(request, session):
     padding = "the " * 30
-    texts = [f"{padding}𝒳{n} Quillon of Zarbury 90417: the q@z.example {padding}QUILLON" for n in range(6)]
+    mention = "Quillon of Zarbury 90417: the q@z.example"
+    texts = [f"{padding}𝒳{n} {mention} {padding}QUILLON" for n in range(6)]
     texts += [f"the {prose(n, 12)} of" for n in range(200)]
     texts += [
         "the Zarbury of 90417", *["Xanthe x@y.example"] * 5, None, "", "\ufeff+4222222222222."
