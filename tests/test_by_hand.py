@@ -21,7 +21,11 @@ APPLICATIONS = [
     application("appeal", "05-06", requested_amount=2000, attributes='{"term": 1, "term": null}'),
     application("refused", "05-12", applicant_id="kim"),
     application(
-        "retry", "06-20", applicant_id="kim", requested_amount=None, attributes='{"resubmits": "refused"}'
+        "retry",
+        "06-20",
+        applicant_id="kim",
+        requested_amount=None,
+        attributes='{"resubmits": "refused"}',
     ),
     application("left", "05-07", product_type=" Van_Loan", channel="Branch ", attributes="[]"),
     application("silent", "05-08", product_type="van_loan", channel=None),
