@@ -35,11 +35,16 @@ def covers_line(fields: str, line: str) -> Column:
     return F.expr(f"array_join({fields}, ',') = {line}")
 
 
+def unquoted(field: str) -> str:
+    """SQL for one of the `split_fields` without its quoting."""
+    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""if(startswith({field}, '"'), {inner}, {field})"""
+
+
 def field_text(fields: str, index: int | str) -> Column:
     """One field without its quoting; null if it is empty or missing."""
     field = f"get({fields}, {index})"
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return F.expr(f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')""")
+    return F.expr(f"nullif({unquoted(field)}, '')")
 
 
 def parse_field(text: str, data_type: DataType) -> Column:

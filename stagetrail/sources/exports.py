@@ -9,7 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from stagetrail.functions.csv_fields import covers_line, field_text, parse_field, split_fields
+from stagetrail.functions.csv_fields import (
+    covers_line,
+    field_text,
+    parse_field,
+    split_fields,
+    unquoted,
+)
 from stagetrail.operators.histories import Histories, position
 from stagetrail.operators.joins import Lookup
 from stagetrail.session import materialize
@@ -54,6 +60,7 @@ def read_layouts(lines: DataFrame) -> DataFrame:
         .agg(F.min("header").alias("header"))
         .withColumn("names", split_fields("header"))
         .withColumn("names", F.when(covers_line("names", "header"), names).otherwise(F.array()))
+        .withColumn("names", F.expr(f"transform(names, name -> {unquoted('name')})"))
         .select(
             "target_table",
             "file_name",

@@ -38,7 +38,8 @@ def replay(folder: Path, monkeypatch) -> Iterator[tuple]:
         is_touched = f"{mark} is null or application_id in (select application_id from {recent})"
         rows = define(DEFINITIONS[model])
         if model not in MERGED:
-            return sql(f"create or replace table {model}_candidate as {rows}")
+            sql(f"create or replace table {model}_candidate as {rows}")
+            return None
         sql(f"create or replace table redone as from ({rows}) where {is_touched}")
         kept = f"from {model} anti join redone using (application_id)"
         sql(f"create or replace table {model}_candidate as from redone union all {kept}")
