@@ -34,7 +34,7 @@ WRAPPER_PARTS = 500
 _PROSE = HEADINGS | {"blockquote", "dl", "figure", "ol", "p", "pre", "ul", SLOT}
 _MOSTLY_LINKS = 0.7
 _DOMINANT_SHARE = 0.6
-_ARTICLE_SHARE = 0.1
+_NOTABLE_SHARE = 0.1
 _RECORD_DISCOUNT = 10
 
 
@@ -109,7 +109,19 @@ def main_text(page: Part) -> str:
     if _outside_records(region) > region.chars / 2:
         for part in region.walk():
             part.parts = [inner for inner in part.parts if not _is_record(inner)]
-    return "\n\n".join(text for _, text in sorted(t for part in region.walk() for t in part.texts))
+    blocks = _texts(region)
+    if not _titles(region):
+        # The title may stand in a box of its own, before the body.
+        blocks[:0] = [title for title in _titles(page) if [title] < blocks[:1]][-1:]
+    return "\n\n".join(text for _, text in blocks)
+
+
+def _texts(part: Part) -> list[tuple[int, str]]:
+    return sorted(text for inner in part.walk() for text in inner.texts)
+
+
+def _titles(part: Part) -> list[tuple[int, str]]:
+    return sorted(text for inner in part.walk() if inner.tag == "h1" for text in _texts(inner))
 
 
 def _shape(page: Part) -> str:
@@ -161,20 +173,24 @@ def _prune(part: Part) -> bool:
     return part.tag == SLOT or bool(part.parts)
 
 
+def _is_titled_prose(part: Part) -> bool:
+    return bool(_titles(part)) and any(inner.tag == "p" and inner.repeated for inner in part.walk())
+
+
 def _holds_the_article(part: Part) -> bool:
     """Some sites wrap a whole page in a form, or name a layout after its sidebar."""
-    return any(
-        inner.tag == "main" or inner.tag == "article" and any(p.tag == "h1" for p in inner.walk())
-        for inner in part.walk()
-    )
+    if (part.tag == "form" or "sidebar" in part.label) and _is_titled_prose(part):
+        return True
+    return any(p.tag == "main" or p.tag == "article" and _titles(p) for p in part.walk())
 
 
 def _is_record(part: Part) -> bool:
     """Whether a part is an entry of a listing, like a comment: a box with a short first field."""
-    if not (part.repeated and part.tag in ("article", "div") and len(part.parts) > 1):
+    if not (part.repeated and part.tag in ("article", "div", "li") and len(part.parts) > 1):
         return False
     first, *rest = part.parts
-    return first.tag not in ("h1", "h2", "h3") and 2 * first.chars < max(p.chars for p in rest)
+    opens_a_section = first.tag in ("h1", "h2", "h3") or part.tag == "li" and first.tag in _PROSE
+    return not opens_a_section and 2 * first.chars < max(field.chars for field in rest)
 
 
 def _outside_records(part: Part) -> int:
@@ -184,16 +200,26 @@ def _outside_records(part: Part) -> int:
 
 def _main_region(page: Part) -> Part:
     """The heaviest article element; else go down while one box holds most of the prose."""
-    weight = attrgetter("chars")
     articles = (part for part in page.walk() if part.tag == "article" and not _is_record(part))
-    article = max(articles, key=weight, default=None)
-    if article and article.chars >= _ARTICLE_SHARE * page.chars:
+    article = max(articles, key=attrgetter("chars"), default=None)
+    if article and article.chars >= _NOTABLE_SHARE * page.chars:
         return article
     region = page
-    while region.parts and not any(part.tag == "h1" for part in region.parts):
-        heaviest = max(region.parts, key=weight)
-        is_box = heaviest.tag not in _PROSE and heaviest.tag != GROUP and not heaviest.repeated
-        if not is_box or heaviest.chars < _DOMINANT_SHARE * region.chars:
-            break
-        region = heaviest
+    while box := _dominant_box(region):
+        region = box
     return region
+
+
+def _dominant_box(region: Part) -> Part | None:
+    """The box that has most of a region's prose, or some of it under the title."""
+    if not region.parts or any(part.tag == "h1" for part in region.parts):
+        return None
+    notable = [part for part in region.parts if part.chars >= _NOTABLE_SHARE * region.chars]
+    titled = list(filter(_is_titled_prose, notable))
+    box = max(titled or region.parts, key=attrgetter("chars"))
+    if box.tag in _PROSE or box.tag == GROUP or box.repeated:
+        return None
+    # A text that adverts interrupt goes on in further boxes of the same name.
+    is_named = box.label != box.tag or box.tag == "section"
+    goes_on = is_named and sum(part.label == box.label for part in region.parts) > 1
+    return box if not goes_on and (titled or box.chars >= _DOMINANT_SHARE * region.chars) else None

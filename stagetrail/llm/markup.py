@@ -22,12 +22,13 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header label menu nav object select svg template "
     "video".split()
 )
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+FURNITURE_WORD = re.compile(
+    r"ads?|advert\w*|alert|aside|banner|breadcrumbs?|comments?|commentlist|complementary|consent|"
+    r"contentinfo|cookie\w*|copyright|\w*footer|gdpr|header|masthead|\w*menu|modal|\w*nav|navbar|"
+    r"navigation|newsletter|notice|pager|pagination|popup|promo|related|replies|reply|share|"
+    r"\w*sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget"
 )
+_ARTICLE_WORDS = frozenset({"article", "entry", "post", "story"})
 # For an element that needs no end tag: the open ones that it closes, and where the search stops.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -79,7 +80,8 @@ def tokens(html: str) -> Iterator[Open | Text | None]:
             open_tags[blocks.pop()] -= 1
             yield None
         if attributes is not None:
-            names, is_furniture = _describe(tag, attributes, open_tags["article"] > 0)
+            in_article = open_tags["article"] + open_tags["main"] > 0
+            names, is_furniture = _describe(tag, attributes, in_article)
             blocks.append(tag)
             open_tags[tag] += 1
             yield Open(tag, ".".join([tag, *names]), is_furniture)
@@ -144,7 +146,9 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[list[str], b
     # The id of a heading is usually its own text.
     is_anchor = tag in HEADINGS and "class" not in values
     names = [] if is_anchor else re.findall("[a-z]+", _MODIFIER.sub("", named))
-    marks = FURNITURE_WORDS.intersection(names) | (FURNITURE_TAGS & {tag})
+    marks = set(filter(FURNITURE_WORD.fullmatch, names)) | (FURNITURE_TAGS & {tag})
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     # An article's own header holds its title.
-    return names, is_hidden or bool(marks - {"header"} if in_article else marks)
+    if in_article or _ARTICLE_WORDS.intersection(names):
+        marks.discard("header")
+    return names, is_hidden or bool(marks)

@@ -68,6 +68,25 @@ def test_a_page_on_its_own(page, blocks):
     assert main_text(page_expression(page)) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div id=topnav>{other}</div><div><div class=t><h1>{title}</h1></div><div>{a}{b}",
+        "<table><tr><td>{links}<td><h1>{title}</h1>{a}{b}<td><h3>More</h3>{links}</table>",
+        "<div class=x><h1>{title}</h1>{a}{b}</div><div class=y><div>{other}</div><div>{other}",
+        "<div class=x><h1>{title}</h1>{a}</div><div class=ad>{other}</div><div class=x>{b}</div>",
+        "<div class=sidebar-on><div class=post-header><h1>{title}</h1></div>{a}{b}<aside>{other}",
+        "<h1>{title}</h1>{a}{b}<ol><li><div>ann</div>{b}<li><div>bo</div>{b}</ol>",
+    ],
+)
+def test_layouts_without_an_article_element(layout):
+    title, *body = article(3)
+    a, b = "".join(f"<p>{text}</p>" for text in body[:-1]), f"<p>{body[-1]}</p>"
+    links = "<a href=/a>one link</a><br><a href=/b>and another</a>"
+    page = layout.format(title=title, a=a, b=b, links=links, other=f"<p>{prose(9, 300)}</p>")
+    assert main_text(page_expression(page)).split("\n\n") == [title, *body]
+
+
 def test_mismatches_become_slots_optional_parts_and_repeated_groups():
     samples = ("<h1>Shop</h1><dt>a<dd>1", "<h1>Shop</h1><p>Sale</p><dt>b<dd>2<dt>c<dd>3")
     wrapper = reduce(generalise, map(page_expression, samples))
