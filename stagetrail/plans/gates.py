@@ -90,6 +90,7 @@ def refresh_with_gates(
         outcome["published_rows"] = table.read().count() if table.exists() else 0
         outcome["mark"] = stored_mark(table) if name in _MERGED_MODELS and table.exists() else None
 
+    models.compute_once("int_occurrences")
     gates.pass_through(renew)
     side_by_side(warehouse.spark, *(partial(describe, name) for name in PUBLISHED_MODELS))
     report = gates.report("rebuilt_rows bigint, mark string, published_rows bigint")

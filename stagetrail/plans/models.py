@@ -34,18 +34,18 @@ class Models:
         for name in names:
             self._stand_in(name, warehouse.model(name).replace(self[name]).read())
 
-    def ready_for_checks(self) -> Models:
-        """Compute the unstored models that several checks read once, into the scratch folder."""
-
-        def compute(*names: str) -> None:
-            for name in names:
-                if name not in self._stored:
-                    self._stand_in(name, materialize(self[name], name))
+    def compute_once(self, *names: str) -> None:
+        """Put these models into the scratch folder, in order, unless they are stored already."""
+        for name in names:
+            if name not in self._stored:
+                self._stand_in(name, materialize(self[name], name))
 
+    def ready_for_checks(self) -> Models:
+        """Compute the models that several checks read only once."""
         side_by_side(
             self.raw.events.sparkSession,
-            partial(compute, "int_occurrences"),
-            partial(compute, "int_funnel_stages", "fct_applications"),
+            partial(self.compute_once, "int_occurrences"),
+            partial(self.compute_once, "int_funnel_stages", "fct_applications"),
         )
         return self
 

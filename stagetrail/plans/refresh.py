@@ -1,7 +1,7 @@
 """The scheduled refresh: publish anew only the applications that were recently active.
 
 A refresh first folds the events that have arrived since the last one into `funnel_state`, which
-thereby always reflects each application's whole history. No event is read twice.
+thereby always reflects each application's whole history. No event is aggregated twice.
 
 A table's high-water mark is the latest event time that it shows. Applications with an event since
 the mark, less a lookback for late deliveries, are taken from the state and merged by key. Each

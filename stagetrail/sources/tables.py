@@ -8,8 +8,8 @@ file names it:
     <table>/commits/<version>.json
 
 A run that dies before its commit leaves a folder that nobody reads. A merge writes the changed
-rows alone, and reading lays them over the base rows. The base of a merged table is sorted by key,
-so that Parquet's statistics let a lookup skip most of it. A table has one writer at a time.
+rows alone, and reading lays them over the base rows. A table that is read by key is sorted by it,
+so that Parquet's statistics let a lookup skip most files. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -105,16 +105,18 @@ class Table:
         *,
         notes: Notes | None = None,
         sync_columns: bool = False,
+        is_read_by_key: bool = False,
     ) -> Table:
         """Let `rows` replace the stored rows of the same key, and add the others.
 
         Keys must not be null. With `sync_columns` the table takes on the columns of `rows`:
-        stored rows get null in new columns and lose dropped ones, without being rewritten.
+        stored rows get null in new columns and lose dropped ones, without being rewritten. A table
+        that `is_read_by_key` is sorted from its first merge on; any other once it is compacted.
         """
         commit, columns = self._load(), _columns(rows.drop(REMOVE))
         if not commit.folders:
             kept = rows.where(f"{REMOVE} is not true") if REMOVE in rows.columns else rows
-            return self.replace(kept.drop(REMOVE), notes, order_by=key)
+            return self.replace(kept.drop(REMOVE), notes, order_by=key if is_read_by_key else ())
         if commit.key not in ([], list(key)):
             raise ValueError(f"{self.path} is merged by {commit.key}, not by {list(key)}")
         if columns != commit.columns and not sync_columns:

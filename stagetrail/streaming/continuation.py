@@ -68,7 +68,7 @@ class ContinuedLog:
             only_adds = news.where("displaced_id is not null").isEmpty()
             changes = self._folded_in(news) if only_adds else self._recomputed(news)
             self.funnel.merge(changes, KEY, notes={"batch_id": batch_id})
-        self._added.merge(news.drop("displaced_id", "is_known"), ["event_id"])
+        self._added.merge(news.drop("displaced_id", "is_known"), ["event_id"], is_read_by_key=True)
 
     def _news(self, events: DataFrame) -> DataFrame:
         """The events that the log lacks, or has only from a higher message.

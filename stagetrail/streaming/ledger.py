@@ -39,5 +39,5 @@ class Ledger:
             judged = materialize(rows.join(known, key, "left").fillna({"is_new": True}), "judged")
         if not has_batch(self.table, batch_id):
             entries = judged.where("is_new").selectExpr(*key, f"{batch_id}L as first_batch")
-            self.table.merge(entries, key, notes={"batch_id": batch_id})
+            self.table.merge(entries, key, notes={"batch_id": batch_id}, is_read_by_key=True)
         return judged

@@ -102,7 +102,8 @@ def track_bursts(
             pieces = materialize(pieces, "burst-pieces")
             touched = KeySet.measured(pieces.select(*_SERIES))
             pieces = pieces.unionByName(bursts.read_keys(touched.keep))
-        bursts.merge(_joined(pieces, gap), _BURST_KEY, notes={"batch_id": batch_id})
+        notes = {"batch_id": batch_id}
+        bursts.merge(_joined(pieces, gap), _BURST_KEY, notes=notes, is_read_by_key=True)
 
     return StreamJob(events, merge, warehouse.checkpoint("event_bursts"), bursts)
 
