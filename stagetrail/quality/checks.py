@@ -87,7 +87,7 @@ class QueryCheck(Check):
 
 
 @dataclass(frozen=True, kw_only=True)
-class ReferenceCheck(Check):
+class RelationshipCheck(Check):
     """Each row offends whose `subject` is missing from the column `field` of the table `to`.
 
     Rows are counted per value before the join, so a value that most rows share is joined once. If
@@ -171,7 +171,7 @@ def unique(column: str, **options: str) -> Check:
 
 def relationships(column: str, to: str, field: str | None = None, **options: object) -> Check:
     """Each row offends whose value is missing from the table `to`."""
-    return ReferenceCheck(
+    return RelationshipCheck(
         check_type="relationships", subject=column, to=to, field=field or column, **options
     )
 

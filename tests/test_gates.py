@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from pathlib import Path
+from unittest.mock import patch
 
 from stagetrail import plain_sql
 from stagetrail.plans.backfills import WEEKLY_RUNS, gated_fact_refresh
@@ -20,14 +21,17 @@ DEFINITIONS = {
 MERGED = ("int_funnel_stages", "fct_applications")
 
 
-def replay(folder: Path, monkeypatch) -> Iterator[tuple]:
-    sql, define = database(folder).sql, plain_sql.statement
-    # Wherever a statement uses a published model, it gets the run's candidate for that.
-    candidates = {name: f"from {model}_candidate" for model, name in DEFINITIONS.items()}
+def statement(name: str, model: str) -> str:
+    """The statement of that name, with the run's candidate for a model in place of the model."""
+    define, stand_ins = plain_sql.statement, {DEFINITIONS.get(model): f"from {model}_candidate"}
+    with patch.object(plain_sql, "statement", lambda part: stand_ins.get(part) or define(part)):
+        return define(name)
+
+
+def replay(folder: Path) -> Iterator[tuple]:
+    sql = database(folder).sql
     for model, name in DEFINITIONS.items():
-        sql(f"create table {model} as from ({define(name)}) limit 0")
-        sql(f"create table {model}_candidate as from {model}")
-    monkeypatch.setattr(plain_sql, "statement", lambda name: candidates.get(name) or define(name))
+        sql(f"create table {model} as from ({plain_sql.statement(name)}) limit 0")
 
     def value(query: str) -> object:
         return sql(query).fetchall()[0][0]
@@ -36,7 +40,7 @@ def replay(folder: Path, monkeypatch) -> Iterator[tuple]:
         mark = f"(select max(current_status_at) from {model})"
         recent = f"raw_status_events where status_at >= {mark} - interval 3 day"
         is_touched = f"{mark} is null or application_id in (select application_id from {recent})"
-        rows = define(DEFINITIONS[model])
+        rows = statement(DEFINITIONS[model], "int_funnel_stages")
         if model not in MERGED:
             sql(f"create or replace table {model}_candidate as {rows}")
             return None
@@ -54,8 +58,8 @@ def replay(folder: Path, monkeypatch) -> Iterator[tuple]:
             states[model], errors, warnings, redone = "SKIPPED", None, None, None
             if all(states[parent] == "PASSED" for parent in parents):
                 redone = propose(model) if model in DEFINITIONS else None
-                checks = f"select result from ({define('check_suite_run')}) where model = '{model}'"
-                results = [result for (result,) in sql(checks).fetchall()]
+                checks = f"({statement('check_suite_run', model)}) where model = '{model}'"
+                results = value(f"select list(result) from {checks}")
                 errors, warnings = results.count("ERROR"), results.count("WARN")
                 states[model] = "FAILED" if errors else "PASSED"
                 if model in DEFINITIONS and not errors:
@@ -65,7 +69,7 @@ def replay(folder: Path, monkeypatch) -> Iterator[tuple]:
             yield run_at, model, states[model], errors, warnings, redone, mark, size
 
 
-def test_four_weekly_runs_over_the_vetted_feed(spark, data_root, monkeypatch):
-    expected = list(replay(data_root / "sf0.01", monkeypatch))
+def test_four_weekly_runs_over_the_vetted_feed(spark, data_root):
+    expected = list(replay(data_root / "sf0.01"))
     assert {row[2] for row in expected} == {"PASSED", "FAILED", "SKIPPED"}
     assert_same_rows(gated_fact_refresh(spark, str(data_root / "sf0.01")).collect(), expected)
