@@ -48,14 +48,14 @@ class Policy:
     Attributes:
         generalise_at: From this disclosure on, a term becomes [NAME], [NUMBER] or [WORD].
         remove_at: From this disclosure on, not even that is told.
-        min_texts: How many different texts must have the term near the identifier. In fewer, any
-            rare word would look telling by chance.
+        min_texts: How many different texts must have the term near the identifier. In just one,
+            any rare word would look telling by chance.
         reach: How near that is, in code points, with no other identifier in between.
     """
 
     generalise_at: float = 0.9
     remove_at: float = 0.99
-    min_texts: int = 3
+    min_texts: int = 2
     reach: int = 100
 
 

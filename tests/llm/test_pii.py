@@ -86,7 +86,7 @@ def test_terms_are_masked_by_how_much_they_disclose(request, session):
 
 
 def test_only_whole_terms_within_reach_are_near(spark):
-    texts = [f"{n} Farword Nearby q@z.example Closer Distant" for n in range(3)] + ["other"] * 9
+    texts = [f"{n} Farword Nearby q@z.example Closer Distant" for n in range(2)] + ["other"] * 9
     found = find_personal_data(documents(spark, enumerate(texts)), Policy(reach=7)).sanitised()
     assert rows_by(found, "doc_id")[0].text == "0 Farword [REMOVED] [EMAIL] [REMOVED] Distant"
 

@@ -27,9 +27,8 @@ def scores(spark, rows: list[tuple], labels: list[tuple]) -> list[float]:
 
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scored = queries.quality_scores(spark, folder).join(
-        LABELS.read(spark, folder), "doc_id"
-    ).collect()
+    labels = LABELS.read(spark, folder)
+    scored = queries.quality_scores(spark, folder).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scored)
     for label in (0, 1):

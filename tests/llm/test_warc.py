@@ -42,9 +42,8 @@ def test_odd_rows_survive_the_round_trip_and_any_gzip_reader_can_seek(as_if_larg
         (9, "", huge),
     ]
     warc.write_archives(pages(as_if_large, rows), folder := str(tmp_path / "crawl"), archive_mib=1)
-    records = warc.resolve_revisits(
-        materialize(warc.read_records(as_if_large, folder), "r")
-    ).collect()
+    records = materialize(warc.read_records(as_if_large, folder), "records")
+    records = warc.resolve_revisits(records).collect()
     assert_same_rows(
         [(r.page_id, r.url, r.record_type, r.refers_to, r.payload_bytes) for r in records],
         [
