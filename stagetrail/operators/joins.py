@@ -88,9 +88,8 @@ class KeySet:
     def measured(cls, keys: DataFrame) -> KeySet:
         """Take keys that are cheap to read and hardly repeat as they are."""
         leading = F.col(keys.columns[0])
-        is_small, low, high = keys.select(
-            _fits_broadcast(keys), F.min(leading), F.max(leading)
-        ).first()
+        measures = _fits_broadcast(keys), F.min(leading), F.max(leading)
+        is_small, low, high = keys.select(*measures).first()
         in_range = leading.between(low, high)
         if isinstance(low, str) and low != high:
             in_range &= _has_prefix_of(keys, len(commonprefix([low, high])))

@@ -20,9 +20,8 @@ def test_offenders_are_kept_whole_until_they_are_mended(as_if_large, tmp_path, w
     def offenders(name: str, record: dict, *events: dict) -> list:
         log = [event("a", "SUBMITTED", "05-01"), *events]
         tables = {raw.APPLICATIONS: [record], raw.STATUS_EVENTS: log, raw.PRODUCTS: [product()]}
-        return check_offenders(
-            as_if_large, write_tables(tmp_path / name, tables), warehouse.root
-        ).collect()
+        data_dir = write_tables(tmp_path / name, tables)
+        return check_offenders(as_if_large, data_dir, warehouse.root).collect()
 
     faulty = application("a", "05-01 00:07", channel=" ", requested_amount=-5)
     orphan = event("ghost", "SUBMITTED", "05-01", event_id="twice")
@@ -32,9 +31,8 @@ def test_offenders_are_kept_whole_until_they_are_mended(as_if_large, tmp_path, w
             ("stg_applications", "accepted_values", "channel", "error", "a", "", None),
             ("stg_applications", "accepted_range", "requested_amount", "error", "a", None, -5),
             ("stg_events", "unique", "event_id", "error", "twice", None, 2),
-            *[
-                ("stg_events", "relationships", "application_id", "error", "twice", "ghost", None)
-            ] * 2,
+            ("stg_events", "relationships", "application_id", "error", "twice", "ghost", None),
+            ("stg_events", "relationships", "application_id", "error", "twice", "ghost", None),
             ("int_occurrences", "singular", "created_at_gap", "warn", "a", None, -7),
             ("fct_events", "unique", "event_id", "error", "twice", None, 2),
         ],
