@@ -24,6 +24,7 @@ from stagetrail.session import materialize, shuffle_tasks
 
 BLOCK_WORDS = 2048
 LEAST_BLOCKS = 16_384
+LEAST_BLOCKS_PER_SOURCE = 64
 SHARD_BLOCKS = 1024
 
 _CLAIMS_PER_ROW = 4096
@@ -34,8 +35,7 @@ class Mix:
     """A planned mix.
 
     Attributes:
-        sources: Per source: `weight`, `source_size`, `target`, and `quota`, the words that it
-            gives.
+        sources: Per source: `weight`, `source_size`, `target`, and `quota`, the words it gives.
         quotas: Per `shard` and source: how many `blocks` it gives, from its `first_block` on.
         lineup: Per input row: its `size` and `start`, the words of its source that come before it.
     """
@@ -112,26 +112,26 @@ def plan_mix(
         share: The size of the mix, as a share of all words.
         max_passes: No source, and no document, is used more often than this. What a source cannot
             give is shared among the others by weight.
-        block_words: The size of a block. By default `BLOCK_WORDS`, or less for a small mix, so that
-            it still has `LEAST_BLOCKS` seats to apportion.
+        block_words: The size of a block. By default `BLOCK_WORDS`, or less if that would leave
+            too few seats to come near the targets.
     """
     size = F.regexp_count(or_empty("text"), F.lit(WORD)).cast("long").alias("size")
     sized = materialize(documents.select("doc_id", _source_key(), _draw(seed), size), "sizes")
     sources = materialize(_weighted_sources(sized, weights), "sources")
     sources = materialize(_with_targets(sources, share, max_passes), "targets")
     words, parties = sources.selectExpr("bigint(nvl(round(sum(target)), 0))", "count(*)").first()
-    block_words = block_words or min(BLOCK_WORDS, max(1, words // LEAST_BLOCKS))
-    house = round(words / block_words)
+    least_blocks = LEAST_BLOCKS + LEAST_BLOCKS_PER_SOURCE * parties
+    block_words = block_words or min(BLOCK_WORDS, max(1, words // least_blocks))
 
-    most_blocks = whole_part(F.col("source_size") * max_passes, block_words)
-    seats = _apportion(sources.withColumn("most", most_blocks), house, words, parties)
+    seats = _apportion(sources, block_words)
     quotas = seats.groupBy(whole_part(F.col("seat"), shard_blocks).alias("shard"), "key").agg(
         F.min("block").alias("first_block"), F.count("*").alias("blocks")
     )
     quotas = materialize(quotas.withColumn("source", _source_name()), "quotas")
     given = quotas.groupBy("key").agg((F.sum("blocks") * block_words).alias("quota"))
-    sources = materialize(sources.join(given, "key", "left").fillna(0, "quota"), "sources")
-    sources = Lookup.measured(sources, "key")
+    quota = F.expr("least(nvl(quota, 0), cap)")
+    sources = sources.join(given, "key", "left").withColumn("quota", quota)
+    sources = Lookup.measured(materialize(sources, "sources"), "key")
 
     lineup = totals_before(sized, ["key", "draw", "doc_id", "size"], start=F.col("size"))
     lineup = sources.attach(lineup, "start").withColumn("start", F.expr("start - source_start"))
@@ -192,25 +192,32 @@ def _with_targets(sources: DataFrame, share: float, max_passes: int) -> DataFram
     )
     rest = float(round(share * (words or 0))) - F.col("caps")
     level = runs.select(F.max(rest / (F.lit(all_weights) - F.col("weights")))).first()[0] or 0.0
-    return sources.withColumn("target", F.least(cap.cast("double"), weight * level))
+    return sources.withColumns({"cap": cap, "target": F.least(cap.cast("double"), weight * level)})
 
 
-def _apportion(sources: DataFrame, house: int, votes: int, parties: int) -> DataFrame:
-    """The `house` highest quotients: each `seat`, and the `key` and `block` of its source.
+def _apportion(sources: DataFrame, block_words: int) -> DataFrame:
+    """The highest quotients: each `seat`, and the `key` and `block` of its source.
+
+    Votes are targets, counted in blocks. A source that must give all it has votes for whole blocks,
+    and leaves its last one short; otherwise one that is smaller than a block would give nothing.
 
     A source's rounding gains or loses it at most one seat, so none gets more than its share of a
     house that is larger by the number of sources. Only that many claims are ranked.
     """
-    bound = F.ceil(F.try_divide(F.col("target") * (house + 2 * parties), F.lit(votes)))
+    most = F.ceil(F.col("cap") / block_words)
+    votes = F.when(F.col("target") == F.col("cap"), most).otherwise(F.col("target") / block_words)
+    sources = sources.withColumn("votes", votes)
+    cast, parties = sources.selectExpr("nvl(round(sum(votes), 6), 0)", "count(*)").first()
+    bound = F.ceil(F.try_divide(votes * (cast + parties + 1), F.lit(cast)))
     firsts = F.expr(f"explode(sequence(0L, claims - 1, {_CLAIMS_PER_ROW}))").alias("first")
     blocks = F.expr(f"explode(sequence(first, least(first + {_CLAIMS_PER_ROW}, claims) - 1))")
     claims = (
-        sources.withColumn("claims", F.least(F.coalesce(bound, F.lit(0)), "most"))
+        sources.withColumn("claims", F.least(F.coalesce(bound, F.lit(0)), most))
         .where("claims > 0")
-        .select("key", "target", "claims", firsts)
+        .select("key", "votes", "claims", firsts)
         .repartition(shuffle_tasks(sources.sparkSession), "key", "first")
-        .select("key", "target", blocks.alias("block"))
-        .selectExpr("key", "block", "target / (2 * block + 1) as quotient")
+        .select("key", "votes", blocks.alias("block"))
+        .selectExpr("key", "block", "votes / (2 * block + 1) as quotient")
     )
     ranked = totals_before(claims, [F.desc("quotient"), "key"], seat=F.lit(1))
-    return ranked.where(F.col("seat") < house)
+    return ranked.where(F.col("seat") < round(cast))

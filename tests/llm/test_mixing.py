@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -11,6 +12,7 @@ from tests.llm.samples import table
 
 SCHEMA = "doc_id long, text string, source string"
 BLOCK, SHARD = 16, 10
+CAPPED = ("B", "void", "é", "ü", None)
 
 
 def corpus() -> list[tuple]:
@@ -20,7 +22,7 @@ def corpus() -> list[tuple]:
     odd = [
         (900, None, "a"), (901, " \n", "void"), (None, "no\u00a0id", "a"), (902, "w " * 900, "a")
     ]
-    return rows + odd + rows[40:42] * 3
+    return rows + odd + rows[40:42] * 3 + [(903, "tiny", "ü")]
 
 
 def size(text: str | None) -> int:
@@ -62,16 +64,15 @@ def test_each_source_comes_within_a_block_of_its_capped_target(amounts):
         assert row.target == pytest.approx(wanted[row.source]) and 0 <= row.taken <= 3 * row.size
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= BLOCK for source, target in wanted.items())
-    assert {row.source for row in amounts if row.target == 3 * row.source_size} == {
-        "B", "é", "void"
-    }
+    assert all(row.taken == 3 * row.size for row in amounts if row.source in CAPPED)
 
 
 def test_the_quotas_are_those_of_seating_one_highest_quotient_after_another(mix, amounts):
-    votes = targets(corpus()) | {row.source: row.target for row in amounts}
-    most = {row.source: 3 * row.source_size // BLOCK for row in amounts}
+    most = {row.source: math.ceil(3 * row.source_size / BLOCK) for row in amounts}
+    votes = targets(corpus()) | {row.source: row.target / BLOCK for row in amounts}
+    votes |= {source: most[source] for source in CAPPED}
     held, quotas = Counter(), Counter()
-    for seat in range(round(sum(votes.values()) / BLOCK)):
+    for seat in range(round(sum(votes.values()))):
         able = [source for source in votes if held[source] < most[source]]
         winner = max(able, key=lambda source: votes[source] / (2 * held[source] + 1))
         held[winner] += 1
@@ -86,7 +87,8 @@ def test_placements_fill_every_block_with_the_words_that_are_taken(mix, amounts)
         placed[piece.doc_id] += piece.words
     for row in amounts:
         taken[row.doc_id] += row.taken
-    assert set(blocks.values()) == {BLOCK} and placed == +taken
+    short = Counter(source for (_, source, _), words in blocks.items() if words != BLOCK)
+    assert short <= Counter(CAPPED) and max(blocks.values()) == BLOCK and placed == +taken
 
 
 def test_whole_documents_come_as_often_as_they_are_taken(mix, amounts):
