@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-PORTION_BYTES = 2 * 2**20
+PORTION_BYTES = 2**20
 
 _READ_ROWS = 64
 _FIELD_BYTES = 64
@@ -55,5 +55,7 @@ def map_rows(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in portions(work(tuples(batches)), row_bytes, PORTION_BYTES):
             yield pa.record_batch(list(map(list, zip(*portion, strict=True))), schema=layout)
+        # The worker process outlives the task, and counts against the executor while it waits.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)

@@ -31,7 +31,7 @@ PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 # Where white space follows anything else, a piece ends whatever stands before or after.
 _FIRM_BOUNDARY = r"(?<=\S)(?=\s)"
-_CACHE_ENTRIES = 400_000
+_CACHE_ENTRIES = 250_000
 _NO_TOKEN = -1
 
 

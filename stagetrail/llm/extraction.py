@@ -46,7 +46,7 @@ def infer_wrappers(pages: DataFrame, *, wrapper_parts: int = WRAPPER_PARTS) -> D
     """
 
     def merge_shapes(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for portion in portions(rows, row_bytes, 4 * PORTION_BYTES):
+        for portion in portions(rows, row_bytes, 8 * PORTION_BYTES):
             shapes: dict[tuple[str, str], Part] = {}
             for host, html in portion:
                 page = page_expression(html)

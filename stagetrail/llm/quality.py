@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stagetrail.llm.batches import PORTION_BYTES, map_rows, portions, row_bytes
+from stagetrail.llm.batches import map_rows
 from stagetrail.llm.expressions import or_empty
 from stagetrail.operators.joins import fits_broadcast
 
@@ -138,7 +138,7 @@ def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Labels with the statistics of their texts. The texts themselves are never shuffled."""
 
     def describe(rows: Iterator[tuple]) -> Iterable[tuple]:
-        return ((doc_id, statistics(text).tobytes()) for doc_id, text in rows)
+        return ((doc_id, statistics(text)) for doc_id, text in rows)
 
     labels = (
         labels.where(F.col("quality").isin(0, 1))
@@ -150,30 +150,21 @@ def _examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", or_empty("text").cast("binary").alias("text"))
     if fits_broadcast(labels):
         texts = texts.join(F.broadcast(labels), "doc_id", "left_semi")
-    described = map_rows(texts, describe, "doc_id long, point binary")
+    described = map_rows(texts, describe, "doc_id long, point array<long>")
     return described.join(labels, "doc_id").select("label", "point")
 
 
 def _moments(examples: DataFrame) -> dict[int, np.ndarray]:
     """Per label, the sum of the outer products of (1, statistics): count, sums and products."""
-
-    def multiply(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for portion in portions(rows, row_bytes, PORTION_BYTES):
-            labels = np.array([label for label, _ in portion])
-            points = np.array([np.frombuffer(point, np.int64) for _, point in portion])
-            points = np.insert(points, 0, 1, axis=1)
-            for label in np.unique(labels):
-                own = points[labels == label]
-                yield int(label), (own.T @ own).ravel()
-
+    point = F.array_prepend("point", F.lit(1))
     cells = (
-        map_rows(examples, multiply, "label int, products array<long>")
-        .select("label", F.posexplode("products").alias("cell", "product"))
-        .groupBy("label", "cell")
-        .agg(F.sum(F.col("product").cast("decimal(28,0)")))
+        examples.select("*", F.posexplode(point).alias("row", "first"))
+        .select("label", "row", "first", F.posexplode(point).alias("column", "second"))
+        .groupBy("label", "row", "column")
+        .agg(F.expr("sum(cast(first * second as decimal(28, 0)))"))
     )
     sums: dict[int, list[float]] = {}
-    for label, _, value in sorted(cells.collect()):
+    for label, *_, value in sorted(cells.collect()):
         sums.setdefault(label, []).append(float(value))
     return {label: np.reshape(flat, (math.isqrt(len(flat)), -1)) for label, flat in sums.items()}
 
