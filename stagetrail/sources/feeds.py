@@ -10,7 +10,6 @@ from functools import reduce
 from operator import or_
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -109,10 +108,11 @@ class Feed:
 
 
 def _files(rows: DataFrame) -> dict[str, str]:
-    """The paths that Spark has listed for `rows`, by a hash of path, size and time of change."""
-    try:
-        rows.metadataColumn("_metadata")
-    except AnalysisException:
+    """The paths that Spark has listed for `rows`, by a hash of path, size and time of change.
+
+    There are none unless the rows are a plain read: behind a filter, a file is never known in full.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().nodeName() != "LogicalRelation":
         return {}
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in rows.inputFiles()]
     listing = rows.sparkSession.read.format("binaryFile").load(paths)

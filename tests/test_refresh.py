@@ -176,6 +176,13 @@ def test_a_log_that_was_rewritten_is_folded_anew_and_counts_nothing_twice(
     assert decisions() == (1, "X")
 
 
+def test_rows_that_a_filter_hid_in_a_known_file_are_not_lost(spark, tmp_path):
+    log = raw.STATUS_EVENTS.read(spark, deliver(tmp_path, raw.STATUS_EVENTS, EVENTS))
+    first = Feed(log.where("application_id = 'quiet'")).since({})
+    second = Feed(log.where("application_id is not null")).since(first.position)
+    assert [row.application_id for row in second.rows.collect()] == ["busy"]
+
+
 def test_a_gated_refresh_keeps_the_last_good_fact_and_catches_up_once_mended(
     spark, warehouse, fact
 ):
