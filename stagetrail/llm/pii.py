@@ -3,8 +3,11 @@
 Masking an address is of little use if a name or an account number beside it identifies the same
 person. Over all `N` documents, an identifier `c` carries `IC(c) = log(N / n(c))` of information,
 and a term `t` reveals `PMI(c, t) = log(N n(c, t) / (n(c) n(t)))` of that, where `n(c, t)` counts
-the documents that have the term near the identifier. The ratio of the two is the term's disclosure:
-0 if it tells nothing, 1 if it occurs nowhere else.
+the documents that have the term near the identifier. The ratio of the two is the term's
+disclosure: 0 if it tells nothing, and near 1 if it occurs nowhere else.
+
+`n(t)` is counted as if one more text had the term without the identifier. A word that is seen only
+once thus discloses little in a small corpus, where that is common, and much in a large one.
 
 Everything here is DataFrame operations; no Python runs on the executors.
 """
@@ -48,14 +51,11 @@ class Policy:
     Attributes:
         generalise_at: From this disclosure on, a term becomes [NAME], [NUMBER] or [WORD].
         remove_at: From this disclosure on, not even that is told.
-        min_texts: How many different texts must have the term near the identifier. In just one,
-            any rare word would look telling by chance.
-        reach: How near that is, in code points, with no other identifier in between.
+        reach: How near the term must be, in code points, with no other identifier in between.
     """
 
     generalise_at: float = 0.9
-    remove_at: float = 0.99
-    min_texts: int = 2
+    remove_at: float = 0.95
     reach: int = 100
 
 
@@ -101,8 +101,8 @@ def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> Findi
 
     A revealing term is marked throughout every text that has it near the identifier, so a text
     without identifiers, a null or empty one included, has no findings. Repeated rows and copies
-    count in the frequencies, but only once towards `min_texts`. A disclosure that equals a
-    threshold reaches it. An identifier that is in every document carries no information to reveal.
+    count in the frequencies, but are no further evidence. A disclosure that equals a threshold
+    reaches it. An identifier that is in every document carries no information to reveal.
     """
     bearers = materialize(_bearers(documents), "bearers")
     neighbours = materialize(_neighbours(bearers, policy.reach), "neighbours")
@@ -191,10 +191,9 @@ def _neighbours(bearers: DataFrame, reach: int) -> DataFrame:
 def _revealing_terms(documents: DataFrame, neighbours: DataFrame, policy: Policy) -> DataFrame:
     """Per distinct text, the terms that disclose too much of one of its entities."""
     near = neighbours.select("digest", "entity", "copies", F.explode("terms").alias("term"))
-    pairs = near.groupBy("entity", "term").agg(
-        F.sum("copies").alias("both"), F.count("*").alias("n")
-    )
-    pairs = materialize(pairs.where(F.col("n") >= policy.min_texts), "pairs")
+    pairs = near.groupBy("entity", "term")
+    pairs = pairs.agg(F.sum("copies").alias("together"), F.avg("copies").alias("one_text"))
+    pairs = materialize(pairs, "pairs")
     entities = neighbours.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
 
     occurrences = documents.select(F.explode(_terms(F.col("text"))).alias("term"))
@@ -203,7 +202,8 @@ def _revealing_terms(documents: DataFrame, neighbours: DataFrame, policy: Policy
     terms = occurrences.groupBy("term").agg(F.count("*").alias("with_term"))
 
     information = F.log(F.lit(documents.count()) / F.col("with_entity"))
-    disclosure = F.try_divide(information + F.log(F.col("both") / F.col("with_term")), information)
+    revealed = information + F.log(F.expr("together / (with_term + one_text)"))
+    disclosure = F.try_divide(revealed, information)
     telling = (
         pairs.join(materialize(entities, "entities"), "entity")
         .join(materialize(terms, "frequencies"), "term")

@@ -78,7 +78,7 @@ def test_terms_are_masked_by_how_much_they_disclose(request, session):
     assert result.columns == given.columns
     masked = {doc_id: row.text for doc_id, row in rows_by(result, "doc_id").items()}
 
-    # Quillon occurs nowhere else. The town and its number do once, and disclose 96%.
+    # Quillon occurs nowhere else and discloses 96%. The town and its number do once: 92%.
     assert masked[3] == f"{padding}𝒳3 [REMOVED] of [NAME] [NUMBER]: the [EMAIL] {padding}[REMOVED]"
     assert all(masked[n] == texts[n] for n in (*range(6, 207), 212, 213))
     assert masked[207] == "Xanthe [EMAIL]"
@@ -87,7 +87,8 @@ def test_terms_are_masked_by_how_much_they_disclose(request, session):
 
 def test_only_whole_terms_within_reach_are_near(spark):
     texts = [f"{n} Farword Nearby q@z.example Closer Distant" for n in range(2)] + ["other"] * 9
-    found = find_personal_data(documents(spark, enumerate(texts)), Policy(reach=7)).sanitised()
+    policy = Policy(generalise_at=0.5, remove_at=0.5, reach=7)
+    found = find_personal_data(documents(spark, enumerate(texts)), policy).sanitised()
     assert rows_by(found, "doc_id")[0].text == "0 Farword [REMOVED] [EMAIL] [REMOVED] Distant"
 
 
