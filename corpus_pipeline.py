@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py INPUT OUTPUT
 
 A stage takes a session, the documents that the stage before it kept, and the input folder. All but
-the last return the columns that they were given.
+the last return the columns that they were given. Those that run Python make the session send it
+small batches, unless the session has a batch size of its own.
 """
 
 from __future__ import annotations
@@ -22,14 +23,20 @@ from stagetrail.llm.shingles import Similarity
 from stagetrail.llm.tables import DOCUMENTS
 from stagetrail.session import get_session, scratch_folder, transient_scratch
 
+# Spark's default of 64 MiB is held several times over per core, outside the executor's heap.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 * 2**20
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects. Without labels, all stay."""
+    _use_small_batches(spark)
     return docs.where(quality_model(docs, sf_dir).score("text") >= GOOD_FROM)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of copies. Texts without words are in no group."""
+    _use_small_batches(spark)
     return near_copies(docs, Similarity(words=5, percent=80)).survivors()
 
 
@@ -45,9 +52,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """`doc_id`, `n_tokens` and `ids` of every row. A null text has no tokens."""
+    _use_small_batches(spark)
     return Tokenizer(spark).encode(docs)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 STAGES = [
     ("quality", keep_good),
     ("near_duplicates", drop_near_copies),
