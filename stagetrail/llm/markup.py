@@ -47,6 +47,7 @@ _MARKUP = re.compile(
 )
 # Eight digits are already beyond Unicode, and thousands are more than `unescape` will convert.
 _OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Class names such as `has-sidebar` describe what lies beside the content, or what it is about.
 _MODIFIER = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
@@ -134,13 +135,14 @@ def _closed_by(tag: str, is_end: bool, blocks: list[str], open_tags: Counter[str
 
 def _opens_inline_furniture(tag: str, attributes: str) -> bool:
     has_content = tag not in VOID and not attributes.endswith("/")
-    return has_content and tag not in (
-        "html", "head", "body"
-    ) and _describe(tag, attributes, True)[1]
+    is_inline = tag not in ("html", "head", "body")
+    return has_content and is_inline and _describe(tag, attributes, in_article=True)[1]
 
 
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[list[str], bool]:
     """The words of an element's class, id and role, and whether it is furniture or hidden."""
+    if tag != "header" and not _TELLING_ATTRIBUTE.search(attributes):
+        return [], tag in FURNITURE_TAGS
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     named = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     # The id of a heading is usually its own text.

@@ -58,9 +58,11 @@ class Part:
         return f"({body}){mark}" if mark else body
 
     def walk(self) -> Iterator[Part]:
-        yield self
-        for part in self.parts:
-            yield from part.walk()
+        """This part and all inside it, in the order of the page."""
+        waiting = [self]
+        while waiting:
+            yield (part := waiting.pop())
+            waiting += part.parts[::-1]
 
     def opening(self) -> tuple[str, ...]:
         """The labels down to the first text: the tokens with which this part begins."""
@@ -127,6 +129,8 @@ def generalise(wrapper: Part, sample: Part) -> Part:
 
 def align(left: list[Part], right: list[Part]) -> list[tuple[Part | None, Part | None]]:
     """Pair two sequences in order. At a mismatch, the side that is back in step sooner skips."""
+    if len(left) == len(right) == 1 and left[0].label == right[0].label:
+        return [(left[0], right[0])]
     left, right = _with_groups_of(right, left), _with_groups_of(left, right)
     pairs, i, j = [], 0, 0
     while i < len(left) and j < len(right):
@@ -186,6 +190,8 @@ def _with_groups_of(other: list[Part], parts: list[Part]) -> list[Part]:
 
 def _fold_repeats(parts: list[Part]) -> list[Part]:
     """Turn each run of alike parts, or of alike short sequences, into one repeated part."""
+    if len(parts) < 2:
+        return parts
     for width in range(1, min(_LONGEST_GROUP, len(parts) // 2) + 1):
         openings, folded, at = [part.opening() for part in parts], [], 0
         while at < len(parts):
