@@ -218,6 +218,8 @@ def _term_spans(bearers: DataFrame, revealing: DataFrame, policy: Policy) -> Dat
     """Per distinct text, where its revealing terms stand and what replaces them, as JSON."""
     if fits_broadcast(wanted := revealing.select("digest").distinct()):
         bearers = bearers.join(F.broadcast(wanted), "digest", "left_semi")
+    if fits_broadcast(revealing):
+        revealing = F.broadcast(revealing)
     texts = bearers.groupBy("digest").agg(F.first("text").alias("text"))
     words = texts.join(wanted, "digest", "left_semi").select(
         "digest", F.inline(find_spans(F.col("text"), TERM, "term"))
