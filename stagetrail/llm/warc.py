@@ -1,14 +1,16 @@
 """Writing pages to WARC 1.1 archives, and reading archives back.
 
-Every record is a gzip member of its own, so a reader can seek to it. All bytes pass through Spark's
-own readers and writers: any file system that Spark reaches will do, and a lost executor leaves no
-half-written archive behind. The files have the names that Spark gives them, which end in `.txt`.
+Every record is a gzip member of its own, so a reader can seek to it. The files go through Spark's
+own writer and reader: any file system that Spark reaches will do, and a lost executor leaves no
+half-written archive behind. They have the names that Spark gives them, which end in `.txt`.
+The gigabyte files of other crawlers, gzipped or plain, are streamed instead.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import io
 import re
 import uuid
 import zlib
@@ -19,13 +21,17 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stagetrail.llm import archive_files
+from stagetrail.llm.archive_files import BLANK_LINE, GZIP
 from stagetrail.llm.batches import map_rows, portions
 from stagetrail.llm.expressions import or_empty
 from stagetrail.operators.joins import Lookup
 from stagetrail.session import materialize
+from stagetrail.sources.folders import Folder
 
 REVISIT_FROM_BYTES = 1000
 ARCHIVE_MIB = 16
+STREAM_FROM_MIB = 64
 UNKNOWN_TIME = datetime(1970, 1, 1)
 UNKNOWN_URL = "about:invalid"
 
@@ -36,10 +42,6 @@ RECORD_FIELDS = (
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_END_OF_HEADERS = b"\r\n\r\n"
-_GZIP = 16 + zlib.MAX_WBITS
-_GZIP_MAGIC = b"\x1f\x8b\x08"
-_READ_BYTES = 8192
 
 
 def write_archives(
@@ -59,7 +61,7 @@ def write_archives(
 
     Args:
         fetched_at: Each page's time in UTC, without a zone. Where there is none, `UNKNOWN_TIME`.
-        archive_mib: About the largest size of a file. Reading holds a whole file in memory.
+        archive_mib: About the largest size of a file.
     """
     moment = F.lit(None) if fetched_at is None else fetched_at
     moment = F.coalesce(moment.cast("timestamp_ntz").cast("string"), F.lit(str(UNKNOWN_TIME)))
@@ -87,31 +89,49 @@ def write_archives(
 
     # The text writer ends every row with a separator. Each row is therefore a run of members and a
     # closing empty one, whose last byte, always 0, is left for the separator to supply.
-    closing = zlib.compress(b"", wbits=_GZIP)[:-1]
+    closing = zlib.compress(b"", wbits=GZIP)[:-1]
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        members = (zlib.compress(_record(*row), 3, _GZIP) for row in rows)
+        members = (zlib.compress(_record(*row), 3, GZIP) for row in rows)
         return ((b"".join([*run, closing]),) for run in portions(members, len, 2**20))
 
     runs = map_rows(records, pack, "run binary").select(F.col("run").cast("string"))
     runs.write.option("maxRecordsPerFile", archive_mib).text(folder, "none", lineSep="\0")
 
 
-def read_records(spark: SparkSession, folder: str, *, with_payloads: bool = True) -> DataFrame:
+def read_records(
+    spark: SparkSession,
+    folder: str,
+    *,
+    with_payloads: bool = True,
+    stream_from_mib: int = STREAM_FROM_MIB,
+) -> DataFrame:
     """One row per record of the archives in a folder, with the columns of `RECORD_FIELDS`.
 
-    `offset` and `length` locate the record's gzip member. Size and SHA-1 are those of the payload
-    as it was read; a revisit has no size, and the digest that it declares. What cannot be read
-    becomes a row of type `damaged`, and reading goes on with the next member.
+    `offset` and `length` locate the record's gzip member, or in a plain file the record. Size and
+    SHA-1 are those of the payload as it was read; a revisit has no size, and the digest that it
+    declares. What cannot be read becomes a row of type `damaged`, and reading goes on after it.
+
+    Args:
+        stream_from_mib: Spark hands a task a file in one piece. From this size on the task opens it
+            through Arrow instead, with the executor's own credentials, and holds one member at a
+            time. On a file system that Arrow does not know, every file comes through Spark.
     """
 
     def parse(files: Iterator[tuple]) -> Iterator[tuple]:
-        for path, content in files:
-            for offset, length, member in _members(content):
-                for *fields, payload in _parse(member):
-                    yield path, offset, length, *fields, payload if with_payloads else None
-
-    files = spark.read.format("binaryFile").load(folder).select("path", "content")
+        for path, size, content in files:
+            archive = archive_files.open_stream(path) if content is None else io.BytesIO(content)
+            with archive:
+                for offset, length, member in archive_files.members(archive, size):
+                    for *fields, payload in _parse(member):
+                        yield path, offset, length, *fields, payload if with_payloads else None
+
+    files = spark.read.format("binaryFile").load(folder).select("path", "length", "content")
+    if Folder(spark, folder).absolute().startswith(archive_files.STREAMED_SCHEMES):
+        # The scan applies a filter on the length before it opens a file.
+        is_large = F.col("length") >= stream_from_mib * 2**20
+        unopened = files.where(is_large).withColumn("content", F.lit(None))
+        files = files.where(~is_large).union(unopened)
     return map_rows(files, parse, RECORD_FIELDS)
 
 
@@ -157,7 +177,7 @@ def _record(
 ) -> bytes:
     """A response, or without a payload a revisit of the `original`: its page id, URL and date."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}"
-    block = http.encode() + _END_OF_HEADERS + (payload or b"")
+    block = http.encode() + BLANK_LINE + (payload or b"")
     headers = {
         "WARC-Type": "revisit" if payload is None else "response",
         "WARC-Record-ID": _record_id(page_id, url, date, digest),
@@ -174,25 +194,7 @@ def _record(
         headers["WARC-Refers-To-Target-URI"] = _header_safe(original[1])
         headers["WARC-Refers-To-Date"] = original[2]
     lines = [f"{name}: {value}" for name, value in headers.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines]).encode() + _END_OF_HEADERS + block + _END_OF_HEADERS
-
-
-def _members(content: bytes) -> Iterator[tuple[int, int, bytes | None]]:
-    """The offset, length and inflated bytes of each gzip member; None for a damaged stretch."""
-    view, start = memoryview(content), 0
-    while start < len(content):
-        inflater, parts, end = zlib.decompressobj(_GZIP), [], start
-        try:
-            while not inflater.eof and end < len(content):
-                parts.append(inflater.decompress(read := view[end : end + _READ_BYTES]))
-                end += len(read) - len(inflater.unused_data)
-            member = b"".join(parts) if inflater.eof else None
-        except zlib.error:
-            member = None
-        if member is None and (end := content.find(_GZIP_MAGIC, start + 1)) < 0:
-            end = len(content)
-        yield start, end - start, member
-        start = end
+    return "\r\n".join(["WARC/1.1", *lines]).encode() + BLANK_LINE + block + BLANK_LINE
 
 
 def _parse(member: bytes | None) -> Iterator[tuple]:
@@ -208,15 +210,15 @@ def _parse(member: bytes | None) -> Iterator[tuple]:
 
 def _split_record(data: bytes, start: int) -> tuple[dict[str, str], bytes, int]:
     """The headers and the block of the record at `start`, and where the next one begins."""
-    middle = data.index(_END_OF_HEADERS, start)
+    middle = data.index(BLANK_LINE, start)
     version, *lines = data[start:middle].decode(errors="replace").split("\r\n")
     fields = (line.partition(":") for line in lines)
     headers = {name.lower(): value.strip(" \t") for name, _, value in fields}
-    first = middle + len(_END_OF_HEADERS)
+    first = middle + len(BLANK_LINE)
     end = first + int(headers["content-length"])
-    if not version.startswith("WARC/") or end < first or not data.startswith(_END_OF_HEADERS, end):
+    if not version.startswith("WARC/") or end < first or not data.startswith(BLANK_LINE, end):
         raise ValueError("not a WARC record")
-    return headers, data[first:end], end + len(_END_OF_HEADERS)
+    return headers, data[first:end], end + len(BLANK_LINE)
 
 
 def _fields(headers: dict[str, str], block: bytes) -> tuple:
@@ -229,5 +231,5 @@ def _fields(headers: dict[str, str], block: bytes) -> tuple:
         digest = declared and base64.b32decode(declared[1]).hex()
         return *described, headers.get("warc-refers-to"), digest, None, None
     is_http = headers.get("content-type", "").startswith("application/http")
-    payload = block.partition(_END_OF_HEADERS)[2] if is_http else block
+    payload = block.partition(BLANK_LINE)[2] if is_http else block
     return *described, None, hashlib.sha1(payload).hexdigest(), len(payload), payload

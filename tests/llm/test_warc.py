@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import random
+import tracemalloc
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stagetrail import plain_sql
-from stagetrail.llm import queries, warc
+from stagetrail.llm import archive_files, queries, warc
 from stagetrail.llm.capture_index import SORT_KEY, capture_history, index_captures, loser_tree_merge
 from stagetrail.llm.tables import PAGES
 from stagetrail.session import materialize
@@ -24,6 +26,13 @@ LARGE = "é" * 500
 MIMIC = "x\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n\0"
 
 
+def resource(block: bytes, declared: int | None = None) -> bytes:
+    """A record as another crawler might write it."""
+    headers = "WARC-Type: resource\r\nWARC-Record-ID: <urn:x>\r\nWARC-Date: 2025-01-01T00:00:00Z"
+    head = f"WARC/1.0\r\n{headers}\r\ncontent-length: {declared or len(block)}\r\n\r\n"
+    return head.encode() + block + b"\r\n\r\n"
+
+
 def test_responses_and_revisits_agree_with_sql(spark, tmp_path):
     htmls = [LARGE, LARGE, LARGE[1:] + "a", LARGE[1:] + "a", None, "", MIMIC, LARGE, LARGE + "!"]
     rows = pages(spark, [(id, f"http://a.example/{id}", html) for id, html in enumerate(htmls)])
@@ -62,7 +71,8 @@ def test_odd_rows_survive_the_round_trip_and_any_gzip_reader_can_seek(as_if_larg
         assert record.payload == (None if record.refers_to else payload)
 
 
-def test_damage_costs_only_the_records_that_it_hits(spark, tmp_path):
+@pytest.mark.parametrize("options", [{}, {"stream_from_mib": 0}])
+def test_damage_costs_only_the_records_that_it_hits(spark, tmp_path, options):
     rows = pages(spark, [(id, "u", f"page {id}") for id in range(4)]).coalesce(1)
     warc.write_archives(rows, str(tmp_path / "whole"))
     content = bytearray(next((tmp_path / "whole").glob("part-*")).read_bytes())
@@ -70,12 +80,52 @@ def test_damage_costs_only_the_records_that_it_hits(spark, tmp_path):
     content[40] ^= 0xFF
     (tmp_path / "hurt").mkdir()
     (tmp_path / "hurt" / "a.warc.gz").write_bytes(content[:-50])
-    records = warc.read_records(spark, str(tmp_path / "hurt")).select("record_type", "page_id")
-    assert records.collect() == [
+    records = warc.read_records(spark, str(tmp_path / "hurt"), **options)
+    assert records.select("record_type", "page_id").collect() == [
         ("damaged", None), ("response", 1), ("response", 2), ("damaged", None)
     ]
 
 
+@pytest.mark.parametrize("options", [{}, {"stream_from_mib": 0}])
+def test_a_plain_archive_is_cut_by_the_declared_lengths(spark, tmp_path, options):
+    # Corrupted on purpose: one length is too small, and one lies far beyond the file's end.
+    parts = [resource(MIMIC.encode()), resource(b"abc", 1), resource(b"", 10**15), resource(b"")]
+    (tmp_path / "a b%20é.warc").write_bytes(b"".join(parts))
+    records = warc.read_records(spark, str(tmp_path), **options).collect()
+    assert [row.length for row in records] == [len(part) for part in parts]
+    assert [(row.record_type, row.payload) for row in records] == [
+        ("resource", MIMIC.encode()), ("damaged", None), ("damaged", None), ("resource", b"")
+    ]
+
+
+def test_a_large_archive_is_never_loaded_whole(spark, tmp_path):
+    member = gzip.compress(resource(random.Random(3).randbytes(2**16)))
+    (tmp_path / "small.warc.gz").write_bytes(member)
+    (large := tmp_path / "large.warc.gz").write_bytes(member * 500)
+    session = spark.newSession()
+    session.conf.set("spark.sql.sources.binaryFile.maxLength", 2**20)
+    records = warc.read_records(session, str(tmp_path), with_payloads=False, stream_from_mib=1)
+    assert_same_rows(
+        records.select("offset", "payload_bytes").collect(),
+        [(n * len(member), 2**16) for n in (0, *range(500))],
+    )
+
+    tracemalloc.start()
+    with archive_files.open_stream(f"file:{large}") as archive:
+        count = sum(1 for _ in archive_files.members(archive, large.stat().st_size))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 500 and peak < large.stat().st_size / 5
+
+
+def test_a_member_is_found_after_junk_of_any_length():
+    member = gzip.compress(b"content")
+    for length in (1, *range(8185, 8200), 20_000):
+        data = b"?" * length + member
+        found = list(archive_files.members(io.BytesIO(data), len(data)))
+        assert found == [(0, length, None), (length, len(member), b"content")]
+
+
 def test_the_index_is_in_one_order_and_spreads_a_hot_url(spark, tmp_path):
     dice = random.Random(2)
     hot = ("http://WWW.hot.example:80?b=2&a=1#top", "https://hot.example/?a=1&b=2")
