@@ -80,8 +80,7 @@ def incremental_lookback_override(
         .when(F.col("changed_columns") != "", "UPDATED")
         .otherwise("UNCHANGED")
     )
-    redone = Active(merged.mark, merged.rows)
-    return compare_versions(redone.scope.keep(before), merged.rows, KEY).select(
+    return compare_versions(merged.scope.keep(before), merged.rows, KEY).select(
         *KEY,
         action.alias("merge_action"),
         passed_over.alias("needs_wider_lookback"),

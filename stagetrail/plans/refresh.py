@@ -15,7 +15,7 @@ never added. A full refresh repairs these; `stagetrail.plans.arrivals` avoids th
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from functools import cached_property, partial
 
@@ -62,17 +62,28 @@ class Update:
     replaces: bool
     sync_columns: bool
 
+    @cached_property
+    def scope(self) -> Scope:
+        """The keys of a published update. Without a mark, all applications are in scope."""
+        return AllKeys() if self.mark is None else KeySet.measured(self.rows.select(*KEY))
+
     def publish(self) -> Update:
-        """Commit the rows and the new mark, whose row is always among them."""
+        """Commit the rows and the new mark, whose row is always among them.
+
+        The result reads its rows from the files just written, so that none is computed twice.
+        """
+        published = self
 
         def notes(written: DataFrame) -> dict[str, object]:
+            nonlocal published
+            published = replace(self, rows=written)
             return {"mark": high_water_mark(written) or self.mark}
 
         if self.replaces:
             self.table.replace(self.rows, notes)
         else:
             self.table.merge(self.rows, KEY, notes=notes, sync_columns=self.sync_columns)
-        return self
+        return published
 
 
 @dataclass(frozen=True)
@@ -128,8 +139,9 @@ class Refresh:
         def rows_for(active: Active) -> DataFrame:
             # Only after a run that stopped halfway does the fact need other than the newest rows.
             in_step = active.mark == funnel.mark
-            stages = active.states if in_step else funnel.table.read_keys(active.scope.keep)
-            return models.fact_of(active.scope.keep(models.stg_applications), stages)
+            scope = funnel.scope if in_step else active.scope
+            stages = funnel.rows if in_step else funnel.table.read_keys(scope.keep)
+            return models.fact_of(scope.keep(models.stg_applications), stages)
 
         return self.update(self._model("fct_applications"), states, rows_for, sync_columns=True)
 

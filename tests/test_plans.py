@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from stagetrail.catalog import QUERIES
 from stagetrail.operators.funnel import funnel_stages
 from stagetrail.operators.joins import KeySet
+from stagetrail.plans.models import Models
 from stagetrail.plans.queries import progress, stage_status_events
 from stagetrail.plans.refresh import Refresh
 from stagetrail.session import overridden
 from stagetrail.settings import PERIOD_CLOSE, RunSettings
 from stagetrail.sources.feeds import Feed
-from stagetrail.sources.raw import STATUS_EVENTS
+from stagetrail.sources.raw import STATUS_EVENTS, RawTables
 from stagetrail.sources.warehouse import Warehouse
 from tests.recording import recorded
 from tests.samples import at, deliver, event
@@ -108,6 +109,16 @@ def test_a_refresh_reads_what_has_arrived_and_little_of_what_is_stored(
     assert sum(work.scans("int_funnel_stages")) == merged.rows.count() == 1 + 500 + 100
 
 
+def test_the_fact_merge_takes_the_rows_that_the_funnel_merge_wrote(spark, data_dir, warehouse):
+    raw, refresh = RawTables.read(spark, data_dir), Refresh(warehouse, RunSettings(PERIOD_CLOSE))
+    refresh.funnel_and_fact(raw.as_loaded_by(at("06-01")))
+    states = refresh.states(raw.event_feed)
+    funnel = refresh.funnel_update(states).publish()
+    with recorded(spark) as work:
+        refresh.fact_update(Models(raw, refresh.settings), states, funnel).publish()
+    assert work.scans("int_funnel_stages") and not work.scans("funnel_state")
+
+
 def test_ordered_histories_cost_one_shuffle(spark, data_dir, plan_of):
     plan = plan_of(QUERIES["illegal_transitions"](spark, data_dir))
     assert operators(plan).count("Exchange") == 1
