@@ -13,11 +13,14 @@ from __future__ import annotations
 import base64
 import os
 import struct
+import sys
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,7 +55,7 @@ class Tokenizer:
             raise ValueError(f"{path} lacks a token for a single byte")
         tokens = sorted(ranks, key=ranks.get)
         halves = [_halves(token, ranks) for token in tokens]
-        self._vocabulary = spark.sparkContext.broadcast((tokens, halves))
+        self._vocabulary = spark.sparkContext.broadcast((tokens, halves, _piece_pattern()))
 
     def encode(self, documents: DataFrame, *, with_decoded: bool = False) -> DataFrame:
         """`doc_id`, `n_tokens` and `ids` of every row's `text`; none for a null or empty one.
@@ -163,11 +166,13 @@ class PrefixTable:
 class Codec:
     """One task's encoder and decoder, with a bounded memory of the pieces that it has met."""
 
-    def __init__(self, tokens: list[bytes], halves: list[tuple[int, int] | None]) -> None:
+    def __init__(
+        self, tokens: list[bytes], halves: list[tuple[int, int] | None], pattern: str
+    ) -> None:
         self._table = PrefixTable(tokens, halves)
         self._tokens = pa.array(tokens, pa.large_binary())
         self._lengths = np.array([len(token) for token in tokens])
-        self._split = regex.compile(PIECE).findall
+        self._split = regex.compile(pattern).findall
         self._pieces: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str]) -> list[bytes]:
@@ -200,6 +205,23 @@ class Codec:
         return ids[:head] + middle + ids[tail:]
 
 
+@cache
+def _piece_pattern() -> str:
+    """`PIECE`, less the letters and numbers that only the very latest Unicode tables have.
+
+    `regex` is ahead of tiktoken, to which those are symbols. Arrow's tables tell which they are.
+    """
+    pattern, characters = PIECE, "".join(map(chr, range(sys.maxunicode + 1)))
+    for name, is_known in ((r"\p{L}", pc.utf8_is_alpha), (r"\p{N}", pc.utf8_is_numeric)):
+        members = pa.array(regex.findall(name, characters))
+        if newest := list(map(ord, members.filter(pc.invert(is_known(members))).to_pylist())):
+            runs = np.split(newest, np.flatnonzero(np.diff(newest) > 1) + 1)
+            ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+            # One range around them all spares most characters the test against each.
+            pattern = pattern.replace(name, f"[{name}--[[{ranges[0]}-{ranges[-1]}]&&[{ranges}]]]")
+    return f"(?V1){pattern}"
+
+
 def _halves(token: bytes, ranks: dict[bytes, int]) -> tuple[int, int] | None:
     """The two tokens whose merge makes `token`, found by applying the earlier merges to it."""
     if len(token) < 2:

@@ -9,6 +9,7 @@ from functools import cache
 from pathlib import Path
 
 import pytest
+import regex
 import tiktoken
 
 from stagetrail.llm import queries
@@ -66,6 +67,15 @@ def test_ids_are_those_of_merging_and_decode_to_the_text(spark, name):
     assert_same_rows(decoded, [(id, (text or "").encode()) for id, text in rows])
 
 
+def test_every_letter_and_number_is_split_off_as_the_library_does(spark, tokenizer):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    # The apostrophe joins a symbol before it, but after a letter or number it joins the s.
+    texts = ["'s\n".join(characters[at : at + 1000]) for at in range(0, len(characters), 999)]
+    found = tokenizer.encode(documents(spark, enumerate(texts)).repartition(4)).collect()
+    assert len(found) == len(texts)
+    assert [id for id, _, ids in found if ids != expected_ids(texts[id])] == []
+
+
 def test_an_edit_gives_the_ids_of_the_edited_text(spark, tokenizer):
     dice, edits, expected = random.Random(2), [(-1, None, 5, 2, None)], [(-1, b"")]
     for id in range(4000):
