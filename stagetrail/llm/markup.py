@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from html import unescape
 from typing import NamedTuple
 
@@ -71,20 +71,20 @@ class Text(NamedTuple):
 def tokens(html: str) -> Iterator[Open | Text | None]:
     """Every `Open` is followed, in proper nesting, by a None that closes it."""
     blocks: list[str] = []
-    open_tags: Counter[str] = Counter()
+    depths: dict[str, list[int]] = defaultdict(list)
     for item in _blocks_and_texts(_OVERLONG_NUMBER.sub(r"&#\1", html)):
         if isinstance(item, Text):
             yield item
             continue
         tag, attributes = item
-        for _ in range(_closed_by(tag, attributes is None, blocks, open_tags)):
-            open_tags[blocks.pop()] -= 1
+        for _ in range(_closed_by(tag, attributes is None, blocks, depths)):
+            depths[blocks.pop()].pop()
             yield None
         if attributes is not None:
-            in_article = open_tags["article"] + open_tags["main"] > 0
+            in_article = bool(depths["article"] or depths["main"])
             names, is_furniture = _describe(tag, attributes, in_article)
             blocks.append(tag)
-            open_tags[tag] += 1
+            depths[tag].append(len(blocks))
             yield Open(tag, ".".join([tag, *names]), is_furniture)
     yield from [None] * len(blocks)
 
@@ -121,16 +121,22 @@ def _blocks_and_texts(html: str) -> Iterator[Text | tuple[str, str | None]]:
         yield Text(text, min(linked, len(text)))
 
 
-def _closed_by(tag: str, is_end: bool, blocks: list[str], open_tags: Counter[str]) -> int:
-    """How many of the open `blocks` a tag closes, be it by implication."""
-    closes, stops = ({tag}, ()) if is_end else _CLOSES.get(tag, ((), ()))
-    if any(open_tags[name] for name in closes):
-        for depth, name in enumerate(reversed(blocks), 1):
-            if name in closes:
-                return depth
-            if name in stops:
-                break
-    return int(not is_end and blocks[-1:] == ["p"])
+def _closed_by(tag: str, is_end: bool, blocks: list[str], depths: dict[str, list[int]]) -> int:
+    """How many of the open `blocks` a tag closes, be it by implication.
+
+    `depths` tells where each name stands among them, from 1, so deep nesting costs no search.
+    """
+    if is_end:
+        return len(blocks) + 1 - depths[tag][-1] if depths[tag] else 0
+    if tag in _CLOSES:
+        closed, stop = (_innermost(names, depths) for names in _CLOSES[tag])
+        if closed > stop:
+            return len(blocks) + 1 - closed
+    return int(blocks[-1:] == ["p"])
+
+
+def _innermost(names: Iterable[str], depths: dict[str, list[int]]) -> int:
+    return max((depths[name][-1] for name in names if depths[name]), default=0)
 
 
 def _opens_inline_furniture(tag: str, attributes: str) -> bool:

@@ -178,12 +178,14 @@ def _group(parts: list[Part]) -> Part:
 
 def _with_groups_of(other: list[Part], parts: list[Part]) -> list[Part]:
     """Bracket the runs of `parts` that occur once here but are a repeated group in `other`."""
-    for label, width in {p.label: len(p.parts) for p in other if p.tag == GROUP}.items():
+    widths = {part.label: len(part.parts) for part in other if part.tag == GROUP}
+    for width in dict.fromkeys(widths.values()):
         grouped, at = [], 0
         while at < len(parts):
             run = _group(parts[at : at + width])
-            grouped.append(run if run.label == label else parts[at])
-            at += width if run.label == label else 1
+            is_group = widths.get(run.label) == width
+            grouped.append(run if is_group else parts[at])
+            at += width if is_group else 1
         parts = grouped
     return parts
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+import time
 from functools import reduce
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -87,6 +89,16 @@ def test_layouts_without_an_article_element(layout):
     assert main_text(page_expression(page)).split("\n\n") == [title, *body]
 
 
+def test_deep_nesting_and_many_different_groups_cost_no_quadratic_time():
+    deep = "<li><ul>" + "<div>" * 50_000 + "<li></li>" * 50_000 + "a"
+    names = map("".join, product("jkqvwxyz", repeat=4))
+    section = "".join(f"<p class={name}>a</p><pre>a</pre>" * 2 for name in names)
+    start = time.process_time()
+    assert main_text(page_expression(deep)) == "a"
+    assert main_text(page_expression(f"<section>{section}</section>" * 2)).split() == ["a"] * 8**5
+    assert time.process_time() - start < 20
+
+
 def test_mismatches_become_slots_optional_parts_and_repeated_groups():
     samples = ("<h1>Shop</h1><dt>a<dd>1", "<h1>Shop</h1><p>Sale</p><dt>b<dd>2<dt>c<dd>3")
     wrapper = reduce(generalise, map(page_expression, samples))
