@@ -25,6 +25,7 @@ ALLOW, BLOCK = "allow", "block"
 # Words that make a host a blocked seed when they stand on their own in its name.
 BLOCKED_WORDS = ("adult", "bets", "casino", "escort", "pills", "poker", "porn", "spam", "xxx")
 
+_DECIMALS = 9
 _NOT_RENDERED = r"(?is)<!--.*?(?:-->|\z)|<script\b.*?(?:</script|\z)"
 _LINKED_HOST = r"""(?i)<a(?=\s)[^<>]*?\shref\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
 
@@ -43,7 +44,7 @@ class Propagation:
 
     Attributes:
         damping: The share of what a host receives that it passes on. Each seed starts with 1.
-        tolerance: Spreading ends when less than this share of the seeds' standing is still moving.
+        tolerance: The most by which a host's trust or distrust may fall short of its exact value.
         min_distrust: A host is blocked if it has this much distrust, and more distrust than trust.
     """
 
@@ -51,6 +52,9 @@ class Propagation:
     tolerance: float = 0.01
     min_distrust: float = 0.1
 
+    def blocks(self, trust: Column, distrust: Column) -> Column:
+        return (distrust >= self.min_distrust) & (distrust > trust)
+
 
 def judge_urls(
     pages: DataFrame,
@@ -80,7 +84,7 @@ def judge_urls(
     standing = materialize_outcome(partial(host_standing, links, seeds, propagation), "hosts")
 
     trust, distrust = (F.coalesce(name, F.lit(0.0)) for name in ("trust", "distrust"))
-    is_distrusted = (distrust >= propagation.min_distrust) & (distrust > trust)
+    is_distrusted = propagation.blocks(trust, distrust)
     verdict = F.coalesce("ruling.verdict", F.when(is_distrusted, BLOCK).otherwise(ALLOW))
     judged = Lookup.measured(standing, "host").attach(ruled, "page_id")
     return judged.select(
@@ -105,6 +109,9 @@ def host_standing(
 
     PageRank is summed as a series: each pass moves only what arrived in the pass before, for both
     directions at once. A host without onward links passes nothing on.
+
+    Spreading ends when all that is yet to come, even if it met at one host, would be within the
+    tolerance and change no verdict. So seeds that do not reach a host have no say in its verdict.
     """
     if not 0 <= propagation.damping < 1 or propagation.tolerance <= 0:
         raise ValueError("spreading ends only with a damping below 1 and a tolerance above 0")
@@ -116,27 +123,52 @@ def host_standing(
         ends = node(F.lit(verdict), start).alias("node"), node(F.lit(verdict), end).alias("onward")
         return F.struct(*ends)
 
+    def received(verdict: str) -> Column:
+        return F.sum(F.when(F.col("node").startswith(verdict), F.col("mass")).otherwise(0))
+
+    def standing(masses: DataFrame) -> DataFrame:
+        return masses.groupBy(F.split("node", " ", 2)[1].alias("host")).agg(
+            F.round(received(ALLOW), _DECIMALS).alias("trust"),
+            F.round(received(BLOCK), _DECIMALS).alias("distrust"),
+        )
+
     both_ways = F.array(arc(ALLOW, "source", "target"), arc(BLOCK, "target", "source"))
     arcs = links.select(F.inline(both_ways))
     degrees = materialize(arcs.groupBy("node").agg(F.count("*").alias("degree")), "degrees")
     seeds = seeds.dropna().select(node(F.col("verdict"), "host").alias("node")).distinct()
-    waves = [materialize(seeds.withColumn("mass", F.lit(1.0)), "wave")]
-    moving = seeded = waves[0].count()
-    while moving > propagation.tolerance * seeded:
+    wave = materialize(seeds.withColumn("mass", F.lit(1.0)), "wave")
+    waves = [wave]
+    # What a unit of moving mass can add in all later passes together.
+    gain = propagation.damping / (1 - propagation.damping)
+    while True:
+        moving = wave.join(degrees, "node")
+        totals = moving.select(received(ALLOW), received(BLOCK)).first()
+        to_come = [gain * (mass or 0) for mass in totals]
+        if round(max(to_come), _DECIMALS) == 0:
+            break
+        if max(to_come) <= propagation.tolerance:
+            summed = reduce(DataFrame.union, waves).groupBy("node").agg(F.sum("mass").alias("mass"))
+            waves = [materialize(summed, "waves")]
+            if _is_decided(standing(waves[0]), *to_come, propagation):
+                break
         share = (F.col("mass") * propagation.damping / F.col("degree")).alias("mass")
-        shares = Lookup.measured(waves[-1].join(degrees, "node").select("node", share), "node")
+        shares = Lookup.measured(moving.select("node", share), "node")
         moved = shares.attach(arcs, "onward").where("mass is not null")
         moved = moved.groupBy(F.col("onward").alias("node")).agg(F.sum("mass").alias("mass"))
-        waves.append(materialize(moved, "wave"))
-        moving = waves[-1].select(F.sum("mass")).first()[0] or 0
-
-    def received(verdict: str) -> Column:
-        mass = F.when(F.col("node").startswith(verdict), F.col("mass")).otherwise(0)
-        return F.round(F.sum(mass), 9)
-
-    host = F.split("node", " ", 2)[1].alias("host")
-    masses = reduce(DataFrame.union, waves).groupBy(host)
-    return masses.agg(received(ALLOW).alias("trust"), received(BLOCK).alias("distrust"))
+        waves.append(wave := materialize(moved, "wave"))
+    return standing(reduce(DataFrame.union, waves))
+
+
+def _is_decided(
+    standing: DataFrame, more_trust: float, more_distrust: float, propagation: Propagation
+) -> bool:
+    """Whether so much more standing would change the verdict on no host, reached so far or not."""
+    if more_distrust and more_distrust >= propagation.min_distrust:
+        return False
+    trust, distrust = F.col("trust"), F.col("distrust")
+    at_best = propagation.blocks(trust + more_trust, distrust)
+    at_worst = propagation.blocks(trust, distrust + more_distrust)
+    return standing.where(at_best != at_worst).isEmpty()
 
 
 def _ruling(rules: Sequence[Rule]) -> Column:

@@ -55,6 +55,37 @@ def test_distrust_runs_against_links_and_trust_along_them(spark):
     assert blocked == {"farm.test", "feeder.test", "casino.test", "listed.test"}
 
 
+def judged_hosts(spark, links: dict[str, list[str]], **options) -> dict:
+    rows = [
+        (1, f"http://{host}/", "".join(f"<a href=//{target}>" for target in targets))
+        for host, targets in links.items()
+    ]
+    rules = [Rule(BLOCK, "bad.test"), Rule(ALLOW, "org")]
+    return rows_by(judge_urls(pages(spark, rows), rules, **options), "host")
+
+
+def test_unrelated_seeds_change_no_verdict(spark):
+    links = {"farm.test": ["bad.test"], "feeder.test": ["farm.test"], "paper.test": ["farm.test"]}
+    unrelated = {f"seed{n}.org": [] for n in range(200)}
+    alone, among_many = judged_hosts(spark, links), judged_hosts(spark, links | unrelated)
+    assert among_many["feeder.test"].distrust == pytest.approx(0.85**2 / 2)
+    assert all(alone[host] == among_many[host] and alone[host].verdict == BLOCK for host in links)
+
+
+def test_thinly_spread_distrust_that_meets_again_is_not_lost(spark):
+    farms = {f"farm{n}.test": ["bad.test"] for n in range(2000)}
+    unrelated = {f"seed{n}.org": [] for n in range(200)}
+    hub = judged_hosts(spark, farms | unrelated | {"hub.test": list(farms)})["hub.test"]
+    assert (hub.verdict, hub.distrust) == (BLOCK, pytest.approx(0.85**2))
+
+
+def test_spreading_goes_on_while_a_verdict_is_open(spark):
+    # The exact distrust is 0.2 / (1 - 0.2**2) = 0.20833, and after three passes it is 0.208.
+    links = {"twin.test": ["bad.test"], "bad.test": ["twin.test"]}
+    judged = judged_hosts(spark, links, propagation=Propagation(0.2, min_distrust=0.2083))
+    assert judged["twin.test"].verdict == BLOCK
+
+
 def test_standing_solves_the_pagerank_equations(as_if_large):
     dice, size, damping = random.Random(1), 30, 0.2
     links = {tuple(dice.sample(range(size), 2)) for _ in range(60)} | {
