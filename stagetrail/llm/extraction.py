@@ -6,26 +6,29 @@ links, and where the text that changes from page to page is concentrated.
 Inference is an aggregation in three steps, so a host of any size is spread over the cluster: pages
 of one shape are merged where they are read, shapes are aligned within salted groups, and the
 groups' wrappers are aligned per host. Fixed orders make the outcome independent of the
-partitioning.
+partitioning. Parts are counted over the whole host before shapes are aligned, so that no group
+forgets a part that is rare in that group alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
+import json
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial, reduce
 from itertools import groupby
 from operator import attrgetter, itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_hexdigest
+from xxhash import xxh3_64_hexdigest, xxh3_64_intdigest
 
 from stagetrail.llm.batches import PORTION_BYTES, map_rows, portions, row_bytes
 from stagetrail.llm.expressions import or_empty, url_host
 from stagetrail.llm.markup import HEADINGS
 from stagetrail.llm.wrappers import GROUP, SLOT, WITNESSES, Part, align, generalise, page_expression
 from stagetrail.operators.joins import Lookup
-from stagetrail.session import materialize
+from stagetrail.session import materialize, materialize_outcome
 
 SALTS = 256
 WRAPPER_PARTS = 500
@@ -41,8 +44,9 @@ _RECORD_DISCOUNT = 10
 def infer_wrappers(pages: DataFrame, *, wrapper_parts: int = WRAPPER_PARTS) -> DataFrame:
     """One `wrapper` per `host` of `pages` (`url`, `html`), as JSON for `Part.from_json`.
 
-    Pages without a host have no template in common, and get none. A wrapper that outgrows
-    `wrapper_parts` forgets its rarest parts; where a page has those, it is judged by itself.
+    Pages without a host have no template in common, and get none. A wrapper keeps every part that
+    is seen often enough to be template, however many those are. Rarer parts stay while it has no
+    more than `wrapper_parts`; where a page has a forgotten one, it goes by its own measures.
     """
 
     def merge_shapes(rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -52,27 +56,34 @@ def infer_wrappers(pages: DataFrame, *, wrapper_parts: int = WRAPPER_PARTS) -> D
                 page = page_expression(html)
                 key = host, _shape(page)
                 shapes[key] = generalise(shapes[key], page) if key in shapes else page
-            yield from ((*key, page.to_json()) for key, page in shapes.items())
-
-    def absorb(wrapper: Part, sample: Part) -> Part:
-        return _trim(generalise(wrapper, sample), wrapper_parts)
-
-    def fold(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for (host, group), members in groupby(rows, itemgetter(0, 1)):
+            for key, page in shapes.items():
+                pieces = Counter()
+                for part, path in _paths(page):
+                    pieces[path] += part.seen
+                yield *key, page.to_json(), page.seen, list(pieces.items())
+
+    def fold(rows: Iterator[tuple], is_whole_host: bool) -> Iterator[tuple]:
+        for (host, group, common), members in groupby(rows, itemgetter(0, 1, 4)):
             alike = (same for _, same in groupby(members, itemgetter(2)))
             samples = (
                 reduce(generalise, (Part.from_json(row[3]) for row in same)) for same in alike
             )
-            yield host, str(group), _trim(reduce(absorb, samples), wrapper_parts).to_json()
+            wrapper = _merge(samples, set(json.loads(common or "[]")), wrapper_parts, is_whole_host)
+            yield host, str(group), wrapper.to_json(), common
 
     def fold_within(samples: DataFrame, groups: int) -> DataFrame:
         group = F.pmod(F.hash("shape"), F.lit(groups)).alias("group")
-        dealt = samples.select("host", group, "shape", "wrapper").repartition("host", "group")
-        return map_rows(dealt.sortWithinPartitions("host", "group", "shape"), fold, schema)
+        dealt = samples.select("host", group, "shape", "wrapper", "common")
+        dealt = dealt.repartition("host", "group").sortWithinPartitions("host", "group", "shape")
+        return map_rows(dealt, partial(fold, is_whole_host=groups == 1), f"{schema}, common string")
 
     schema = "host string, shape string, wrapper string"
+    counts = "pages long, paths array<struct<path: long, pieces: long>>"
     hosted = pages.select(url_host("url").alias("host"), "html").where("host != '' and html != ''")
-    return fold_within(fold_within(map_rows(hosted, merge_shapes, schema), SALTS), 1).drop("shape")
+    samples = materialize(map_rows(hosted, merge_shapes, f"{schema}, {counts}"), "shapes")
+    common = Lookup.measured(materialize(_common_paths(samples), "paths"), "host")
+    wrappers = fold_within(fold_within(common.attach(samples, "shape"), SALTS), 1)
+    return wrappers.select("host", "wrapper")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -95,7 +106,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
             yield page_id, url, main_text(page)
 
     if wrappers is None:
-        wrappers = materialize(infer_wrappers(pages), "wrappers")
+        wrappers = materialize_outcome(partial(infer_wrappers, pages), "wrappers")
     hosted = pages.select("page_id", "url", "html", url_host("url").alias("host"))
     wrapped = Lookup.measured(wrappers, "host").attach(hosted, "page_id")
     rows = wrapped.select("page_id", "url", or_empty("html"), "wrapper")
@@ -128,10 +139,58 @@ def _shape(page: Part) -> str:
     return xxh3_64_hexdigest(" ".join(f"{p.label}/{len(p.parts)}" for p in page.walk()).encode())
 
 
-def _trim(wrapper: Part, most: int) -> Part:
-    """Keep the `most` parts that were seen most often, less those inside a part that goes."""
-    if len(parts := list(wrapper.walk())) > most:
-        kept = set(map(id, sorted(parts, key=lambda part: -part.seen)[:most]))
+def _paths(page: Part) -> Iterator[tuple[Part, int]]:
+    """Each part in page order, with a hash of the labels down to it. Groups add no label."""
+    waiting = [(page, 0)]
+    while waiting:
+        part, path = waiting.pop()
+        if part.tag != GROUP:
+            path = xxh3_64_intdigest(part.label.encode(), path) >> 1
+            yield part, path
+        waiting += [(inner, path) for inner in reversed(part.parts)]
+
+
+def _common_paths(samples: DataFrame) -> DataFrame:
+    """Per `host`, the paths with enough pieces to be template, as JSON in `common`.
+
+    Only pieces of one path are ever aligned, so no part is seen more often than its path.
+    """
+    pages = samples.groupBy("host").agg(F.sum("pages").alias("pages"))
+    paths = samples.select("host", F.inline("paths")).groupBy("host", "path")
+    paths = paths.agg(F.sum("pieces").alias("pieces"))
+    common = Lookup.measured(pages, "host").attach(paths, "path").where("2 * pieces >= pages")
+    return common.groupBy("host").agg(F.to_json(F.collect_list("path")).alias("common"))
+
+
+def _merge(samples: Iterator[Part], common: set[int], room: int, is_whole_host: bool) -> Part:
+    """Align samples into one wrapper. Only that of a whole host knows how often a part is seen."""
+
+    def may_be_common(part: Part, path: int) -> bool:
+        return path in common
+
+    def is_common(part: Part, path: int) -> bool:
+        return 2 * part.seen >= wrapper.seen
+
+    wrapper, until_trim = next(samples), room
+    for sample in samples:
+        until_trim -= len(list(sample.walk()))
+        generalise(wrapper, sample)
+        if until_trim < 0:
+            # Trimming reads the whole wrapper, so it waits until as many parts have come in again.
+            until_trim = max(room, len(list(_trim(wrapper, room, may_be_common).walk())))
+    return _trim(wrapper, room, is_common if is_whole_host else may_be_common)
+
+
+def _trim(wrapper: Part, room: int, is_common: Callable[[Part, int], bool]) -> Part:
+    """Keep all common parts and what is around them, and the most seen others that fit `room`."""
+    if len(parts := list(wrapper.walk())) > room:
+        kept = {id(wrapper), *(id(part) for part, path in _paths(wrapper) if is_common(part, path))}
+        for part in reversed(parts[1:]):
+            if not kept.isdisjoint(map(id, part.parts)):
+                # A group is recognised in a page by all of its members.
+                kept.update(map(id, [part, *part.parts] if part.tag == GROUP else [part]))
+        rare = sorted((part for part in parts if id(part) not in kept), key=lambda part: -part.seen)
+        kept.update(map(id, rare[: max(0, room - len(kept))]))
         for part in wrapper.walk():
             part.parts = [inner for inner in part.parts if id(inner) in kept]
     return wrapper

@@ -13,7 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from stagetrail.llm import queries
-from stagetrail.llm.extraction import extract_main_text, infer_wrappers, main_text
+from stagetrail.llm.extraction import WRAPPER_PARTS, extract_main_text, infer_wrappers, main_text
 from stagetrail.llm.tables import PAGES
 from stagetrail.llm.wrappers import Part, generalise, page_expression
 from tests.compare import assert_same_rows, rows_by
@@ -151,5 +151,28 @@ def test_wrappers_are_bounded_and_do_not_depend_on_the_partitioning(spark):
     assert one == other and len(list(Part.from_json(one).walk())) <= 40
 
 
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_a_template_of_many_parts_is_removed_to_its_end(request, session):
+    names = map("".join, product("jkqvwxy", repeat=3))
+    boxes = "".join(f"<div class={name}>Box {name}</div>" for name in names)
+
+    def page(n: int) -> str:
+        on_half = "<div class=f>Save for later</div>" * (n % 2)
+        own_box = f"<div class={'z' * (n + 2)}>box</div>"
+        return own_box + boxes + unmarked_page(n).replace("</h1>", f"</h1>{on_half}")
+
+    assert len(list(page_expression(boxes).walk())) > WRAPPER_PARTS
+    rows = [(n, f"http://boxes.test/{n}", page(n)) for n in range(12)]
+    found = extract_main_text(pages(request.getfixturevalue(session), rows))
+    expected = [(n, "\n\n".join(article(n))) for n in range(12)]
+    assert_same_rows(found.select("page_id", "text").collect(), expected)
+
+
+def test_hosts_whose_pages_have_no_part_in_common(spark):
+    rows = [(n, "http://a.test/", f"<div class={'q' * n}>text</div>") for n in range(1, 4)]
+    found = extract_main_text(pages(spark, [*rows, (4, "http://b.test/", "<br>")]))
+    assert sorted(row.text for row in found.collect()) == ["", *["text"] * 3]
+
+
 def test_no_pages(spark):
     assert extract_main_text(pages(spark, [])).collect() == []
