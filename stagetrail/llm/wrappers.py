@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import json
 import zlib
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,7 +22,6 @@ SLOT, GROUP = "#text", "#group"
 WITNESSES = 3
 
 _LONGEST_GROUP = 4
-_LOOKAHEAD = 24
 _MAX_DEPTH = 80
 
 
@@ -128,20 +129,16 @@ def generalise(wrapper: Part, sample: Part) -> Part:
 
 
 def align(left: list[Part], right: list[Part]) -> list[tuple[Part | None, Part | None]]:
-    """Pair two sequences in order. At a mismatch, the side that is back in step sooner skips."""
+    """Pair two sequences in order, however far apart their matching parts stand."""
     if len(left) == len(right) == 1 and left[0].label == right[0].label:
         return [(left[0], right[0])]
     left, right = _with_groups_of(right, left), _with_groups_of(left, right)
     pairs, i, j = [], 0, 0
-    while i < len(left) and j < len(right):
-        skips = _back_in_step(left[i : i + _LOOKAHEAD], right[j : j + _LOOKAHEAD])
-        left_skip, right_skip = skips or (1, 1)
-        pairs += [(part, None) for part in left[i : i + left_skip]]
-        pairs += [(None, part) for part in right[j : j + right_skip]]
-        i, j = i + left_skip, j + right_skip
-        if skips:
-            pairs.append((left[i], right[j]))
-            i, j = i + 1, j + 1
+    for ours, theirs in _matches(left, right):
+        pairs += [(part, None) for part in left[i:ours]]
+        pairs += [(None, part) for part in right[j:theirs]]
+        pairs.append((left[ours], right[theirs]))
+        i, j = ours + 1, theirs + 1
     return pairs + [(part, None) for part in left[i:]] + [(None, part) for part in right[j:]]
 
 
@@ -157,18 +154,78 @@ def _article_checksum(page: Part) -> int:
     return zlib.crc32("".join(text for region in regions for text in texts(region)).encode())
 
 
-def _back_in_step(left: list[Part], right: list[Part]) -> tuple[int, int] | None:
-    """Search each side for the other's first part: by its whole opening, or else by label."""
-    for describe in (Part.opening, lambda part: part.label):
-        ours, theirs = describe(left[0]), describe(right[0])
-        if ours == theirs:
-            return 0, 0
-        for skip in range(1, max(len(left), len(right))):
-            if skip < len(left) and describe(left[skip]) == theirs:
-                return skip, 0
-            if skip < len(right) and describe(right[skip]) == ours:
-                return 0, skip
-    return None
+class _Siblings:
+    """A sequence of parts, with a map from each opening and each label to where it stands."""
+
+    def __init__(self, openings: list[tuple[str, ...]]) -> None:
+        self.positions: dict[tuple[str, ...] | str, list[int]] = defaultdict(list)
+        for at, opening in enumerate(openings):
+            self.positions[opening].append(at)
+            self.positions[opening[0]].append(at)
+
+    def find(self, key: tuple[str, ...] | str, start: int, end: int) -> int | None:
+        positions = self.positions[key]
+        first = bisect_left(positions, start)
+        return positions[first] if first < len(positions) and positions[first] < end else None
+
+
+def _matches(left: list[Part], right: list[Part]) -> list[tuple[int, int]]:
+    """The positions of the parts that align, ascending on both sides.
+
+    Openings that both sides have equally often, as a template's boxes do, are paired first, so
+    that no search for a paragraph skips over them. Between those, each side is searched for the
+    other's next part: by its whole opening, or else by label. The side with parts to spare skips,
+    so that a wrapper takes in further articles without growing by each.
+    """
+    openings = [part.opening() for part in left], [part.opening() for part in right]
+    if openings[0] == openings[1]:
+        return [(at, at) for at in range(len(left))]
+    ours, theirs = map(_Siblings, openings)
+
+    def between(i: int, j: int, left_end: int, right_end: int) -> Iterator[tuple[int, int]]:
+        def found(our_key, their_key) -> list[tuple[int, int]]:
+            ways = (ours.find(their_key, i, left_end), j), (i, theirs.find(our_key, j, right_end))
+            return [way for way in ways if None not in way]
+
+        def promise(way: tuple[int, int]) -> tuple[int, int]:
+            return min(left_end - way[0], right_end - way[1]), -sum(way)
+
+        while i < left_end and j < right_end:
+            if openings[0][i] != openings[1][j]:
+                if theirs.find(left[i].label, j, right_end) is None:
+                    i += 1
+                    continue
+                if ours.find(right[j].label, i, left_end) is None:
+                    j += 1
+                    continue
+                ways = found(openings[0][i], openings[1][j]) or found(left[i].label, right[j].label)
+                i, j = max(ways, key=promise)
+            yield i, j
+            i, j = i + 1, j + 1
+
+    # Varied prose folds into many kinds of groups, some of which both sides have by chance.
+    keys = {key for key, part in zip(openings[1], right, strict=True) if part.tag != GROUP}
+    places = ((ours.positions[key], theirs.positions[key]) for key in keys)
+    landmarks = [pair for a, b in places if len(a) == len(b) for pair in zip(a, b, strict=True)]
+    matches, start = [], (0, 0)
+    for i, j in _longest_ascent(sorted(landmarks)):
+        matches += [*between(*start, i, j), (i, j)]
+        start = i + 1, j + 1
+    return [*matches, *between(*start, len(left), len(right))]
+
+
+def _longest_ascent(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """As many of the sorted `pairs` as can be kept with their second members ascending too."""
+    ends, chains = [], [None]
+    for pair in pairs:
+        length = bisect_left(ends, pair[1])
+        ends[length : length + 1] = [pair[1]]
+        chains[length + 1 : length + 2] = [(pair, chains[length])]
+    kept, chain = [], chains[-1]
+    while chain:
+        pair, chain = chain
+        kept.append(pair)
+    return kept[::-1]
 
 
 def _group(parts: list[Part]) -> Part:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import html
+import random
 import re
 import time
 from functools import reduce
@@ -15,7 +16,7 @@ from hypothesis import strategies as st
 from stagetrail.llm import queries
 from stagetrail.llm.extraction import WRAPPER_PARTS, extract_main_text, infer_wrappers, main_text
 from stagetrail.llm.tables import PAGES
-from stagetrail.llm.wrappers import Part, generalise, page_expression
+from stagetrail.llm.wrappers import Part, align, generalise, page_expression
 from tests.compare import assert_same_rows, rows_by
 from tests.llm.samples import pages, prose
 
@@ -40,6 +41,16 @@ def unmarked_page(seed: int) -> str:
         <div class="z">Served in {seed} ms</div>"""
 
 
+def varied_page(seed: int, length: int) -> tuple[str, str]:
+    """A page with `length` blocks of mixed kinds between its lead and a notice, and its text."""
+    dice = random.Random(seed)
+    kinds = "<p>{}</p> <h2>{}</h2> <ul><li>{}</ul> <figure>{}</figure> <pre>{}</pre>".split()
+    title, lead, *rest = blocks = [prose(f"{seed} {n}", 12) for n in range(length + 2)]
+    body = "".join(dice.choice(kinds).format(text) for text in rest)
+    page = f"<h1>{title}</h1><p>{lead}</p>{body}<div class=e>Print this page</div>"
+    return page, "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize(
     ("page", "blocks"),
     [
@@ -168,6 +179,30 @@ def test_a_template_of_many_parts_is_removed_to_its_end(request, session):
     assert_same_rows(found.select("page_id", "text").collect(), expected)
 
 
+@pytest.mark.parametrize("ending", ["", "<p>All rights reserved</p>"])
+def test_a_box_after_short_and_long_articles_is_one_template_part(spark, ending):
+    made = [varied_page(n, length) for n, length in enumerate([0] * 7 + [2, 60, 90, 150, 400])]
+    rows = [(n, f"http://mixed.test/{n}", page + ending) for n, (page, _) in enumerate(made)]
+    found = extract_main_text(pages(spark, rows)).select("page_id", "text").collect()
+    assert_same_rows(found, [(n, text) for n, (_, text) in enumerate(made)])
+
+
+def test_a_wrapper_takes_in_varied_articles_without_growing_by_each():
+    samples = [page_expression(varied_page(n, 60)[0]) for n in range(1000)]
+    parts = sum(len(list(sample.walk())) for sample in samples)
+    assert len(list(reduce(generalise, samples).walk())) < parts / 20
+
+
+def test_alignment_finds_a_far_match_without_quadratic_time():
+    left, right = (
+        [*(Part("div", f"{name}{n}") for n in range(length)), Part("div", "end")]
+        for name, length in (("a", 30_000), ("b", 60_000))
+    )
+    start = time.process_time()
+    assert [pair for pair in align(left, right) if all(pair)] == [(left[-1], right[-1])]
+    assert time.process_time() - start < 10
+
+
 def test_hosts_whose_pages_have_no_part_in_common(spark):
     rows = [(n, "http://a.test/", f"<div class={'q' * n}>text</div>") for n in range(1, 4)]
     found = extract_main_text(pages(spark, [*rows, (4, "http://b.test/", "<br>")]))
