@@ -3,8 +3,9 @@
 Masking an address is of little use if a name or an account number beside it identifies the same
 person. Over all `N` documents, an identifier `c` carries `IC(c) = log(N / n(c))` of information,
 and a term `t` reveals `PMI(c, t) = log(N n(c, t) / (n(c) n(t)))` of that, where `n(c, t)` counts
-the documents that have the term near the identifier. The ratio of the two is the term's
-disclosure: 0 if it tells nothing, and near 1 if it occurs nowhere else.
+the documents that have both. The ratio of the two is the term's disclosure: 0 if it tells nothing,
+and near 1 if it occurs nowhere else. A term that shares only one text with an identifier must stand
+near it; one that shares two or more different texts may stand anywhere in them.
 
 `n(t)` is counted as if one more text had the term without the identifier. A word that is seen only
 once thus discloses little in a small corpus, where that is common, and much in a large one.
@@ -42,6 +43,7 @@ TERM = r"[\p{L}\p{M}\p{N}]++"
 
 IDENTIFIER_KINDS = ("email", "ip", "card", "phone")
 REMOVED = "[REMOVED]"
+NEAR = 100
 
 
 @dataclass(frozen=True)
@@ -51,12 +53,13 @@ class Policy:
     Attributes:
         generalise_at: From this disclosure on, a term becomes [NAME], [NUMBER] or [WORD].
         remove_at: From this disclosure on, not even that is told.
-        reach: How near the term must be, in code points, with no other identifier in between.
+        reach: If given, only terms this near count, in code points and with no other identifier
+            in between. By default those within `NEAR` count, and recurring ones at any distance.
     """
 
     generalise_at: float = 0.9
     remove_at: float = 0.95
-    reach: int = 100
+    reach: int | None = None
 
 
 def identifiers(text: Column | str) -> Column:
@@ -99,14 +102,15 @@ class Findings:
 def find_personal_data(documents: DataFrame, policy: Policy = Policy()) -> Findings:
     """Find the identifiers in `documents` (`doc_id`, `text`), and the terms that reveal them.
 
-    A revealing term is marked throughout every text that has it near the identifier, so a text
+    A revealing term is marked throughout every text that has it with the identifier, so a text
     without identifiers, a null or empty one included, has no findings. Repeated rows and copies
     count in the frequencies, but are no further evidence. A disclosure that equals a threshold
     reaches it. An identifier that is in every document carries no information to reveal.
     """
     bearers = materialize(_bearers(documents), "bearers")
-    neighbours = materialize(_neighbours(bearers, policy.reach), "neighbours")
-    revealing = materialize(_revealing_terms(documents, neighbours, policy), "revealing")
+    reach = NEAR if policy.reach is None else policy.reach
+    neighbours = materialize(_neighbours(bearers, reach), "neighbours")
+    revealing = materialize(_revealing_terms(documents, bearers, neighbours, policy), "revealing")
     marks = Lookup.measured(materialize(_term_spans(bearers, revealing, policy), "terms"), "digest")
     rows = documents.select(F.struct("*").alias("row"), digest("text").alias("digest"))
     return Findings(
@@ -188,12 +192,41 @@ def _neighbours(bearers: DataFrame, reach: int) -> DataFrame:
     )
 
 
-def _revealing_terms(documents: DataFrame, neighbours: DataFrame, policy: Policy) -> DataFrame:
+def _companions(bearers: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Every `term` of each distinct text, for each `entity` in it that another text has too.
+
+    Entities that are in the very same texts are revealed alike, so one stands for them all. Two
+    versions of an address list thus cost their words, and not their words times their addresses.
+    """
+    same_texts = (F.bit_xor(F.xxhash64(F.lit(half), "digest")) for half in range(2))
+    recurring = neighbours.groupBy("entity")
+    recurring = recurring.agg(F.count("*").alias("texts"), F.array(*same_texts).alias("which"))
+    recurring = recurring.where("texts > 1").groupBy("which").agg(F.min("entity").alias("entity"))
+    mentions = neighbours.join(materialize(recurring, "recurring"), "entity", "left_semi")
+    mentions = materialize(mentions.select("digest", "entity", "copies"), "mentions")
+    if fits_broadcast(mentions):
+        mentions = F.broadcast(mentions)
+        bearers = bearers.join(mentions, "digest", "left_semi")
+    texts = bearers.groupBy("digest").agg(F.first("text").alias("text"))
+    words = texts.select("digest", F.explode(_terms(F.col("text"))).alias("term"))
+    return words.join(mentions, "digest")
+
+
+def _revealing_terms(
+    documents: DataFrame, bearers: DataFrame, neighbours: DataFrame, policy: Policy
+) -> DataFrame:
     """Per distinct text, the terms that disclose too much of one of its entities."""
-    near = neighbours.select("digest", "entity", "copies", F.explode("terms").alias("term"))
-    pairs = near.groupBy("entity", "term")
-    pairs = pairs.agg(F.sum("copies").alias("together"), F.avg("copies").alias("one_text"))
-    pairs = materialize(pairs, "pairs")
+    met = neighbours.select("digest", "entity", "copies", F.explode("terms").alias("term"))
+    met = met.withColumn("is_near", F.lit(True))
+    if policy.reach is None:
+        met = met.unionByName(_companions(bearers, neighbours).withColumn("is_near", F.lit(False)))
+    pair = ["entity", "term", "is_near"]
+    pairs = met.groupBy(pair).agg(
+        F.sum("copies").alias("together"),
+        F.avg("copies").alias("one_text"),
+        F.count("*").alias("texts"),
+    )
+    pairs = materialize(pairs.where("is_near or texts > 1"), "pairs")
     entities = neighbours.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
 
     occurrences = documents.select(F.explode(_terms(F.col("text"))).alias("term"))
@@ -207,11 +240,11 @@ def _revealing_terms(documents: DataFrame, neighbours: DataFrame, policy: Policy
     telling = (
         pairs.join(materialize(entities, "entities"), "entity")
         .join(materialize(terms, "frequencies"), "term")
-        .select("entity", "term", disclosure.alias("disclosure"))
+        .select(*pair, disclosure.alias("disclosure"))
         .where(F.col("disclosure") >= policy.generalise_at)
     )
     worst = F.max("disclosure").alias("disclosure")
-    return near.join(telling, ["entity", "term"]).groupBy("digest", "term").agg(worst)
+    return met.join(telling, pair).groupBy("digest", "term").agg(worst)
 
 
 def _term_spans(bearers: DataFrame, revealing: DataFrame, policy: Policy) -> DataFrame:

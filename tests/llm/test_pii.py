@@ -92,6 +92,19 @@ def test_only_whole_terms_within_reach_are_near(spark):
     assert rows_by(found, "doc_id")[0].text == "0 Farword [REMOVED] [EMAIL] [REMOVED] Distant"
 
 
+@pytest.mark.parametrize("session", ["spark", "as_if_large"])
+def test_a_term_that_recurs_with_an_identifier_is_masked_at_any_distance(request, session):
+    body = "the " * 60
+    texts = [f"q@z.example r@z.example {body}once{n} Quillon" for n in range(6)]
+    texts += [f"x@y.example {body}single{n} Xanthe" for n in range(5)] + ["x@y.example Xanthe"]
+    texts += [f"c@d.example {body}Copied"] * 6 + [f"the {prose(n, 12)}" for n in range(200)]
+    found = find_personal_data(documents(request.getfixturevalue(session), enumerate(texts)))
+    wanted = [f"[EMAIL] [EMAIL] {body}once{n} [REMOVED]" for n in range(6)]
+    wanted += [f"[EMAIL] {body}single{n} [REMOVED]" for n in range(5)] + ["[EMAIL] [REMOVED]"]
+    wanted += [f"[EMAIL] {body}Copied"] * 6 + texts[18:]
+    assert [row.text for row in found.sanitised().orderBy("doc_id").collect()] == wanted
+
+
 def test_very_long_texts(spark):
     crowded = " é ".join(f"user{n}@mail.example" for n in range(20_000))
     texts = [crowded, "1 " * 300_000, "7" * 500_000 + "@", "a@" + "b." * 200_000 + "c"]
