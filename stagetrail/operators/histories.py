@@ -3,7 +3,7 @@
 A window sends all rows of a key to one task. That suits the usual history of a handful of events,
 but not an application stuck in a resend loop. So the rows are parted in two:
 
-* Short histories take an ordinary window.
+* Short histories take an ordinary window, in as many tasks as the number of rows calls for.
 * Long histories are cut into slices of consecutive rows, each with its own window. What a slice
   needs to know about the others, such as how many rows precede it, comes from a table with one
   row per slice.
@@ -19,8 +19,9 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -31,7 +32,7 @@ from stagetrail.session import shuffle_tasks
 TASK_ROWS_SETTING = "spark.stagetrail.taskRows"
 TASK_ROWS = 250_000
 
-# Slices grow with the table rather than multiply, which bounds all that is fetched or broadcast.
+# Beyond so many, slices grow rather than multiply, which bounds all that is fetched or broadcast.
 MAX_SLICES = 32_768
 _SLICES_PER_TASK = 16
 _SAMPLES_PER_SLICE = 16
@@ -39,6 +40,21 @@ _SAMPLES_PER_SLICE = 16
 _EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share so many rows, to keep each task small and the cores busy.
+
+    Spark sizes tasks by compressed bytes, but events take some twenty times as much in a sort or
+    a hash table. Only the session's own setting raises the number beyond `MAX_SLICES`.
+    """
+    usual = shuffle_tasks(spark)
+    needed = min(ceil(rows / _task_rows(spark)), max(MAX_SLICES, usual))
+    return max(needed, min(spark.sparkContext.defaultParallelism, usual))
+
+
+def _task_rows(spark: SparkSession) -> int:
+    return max(int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS))), 1)
+
+
 @dataclass(frozen=True)
 class Measure:
     """A window function, stated so that it can be computed slice by slice.
@@ -116,26 +132,26 @@ class _Cuts:
         levels: A binary search tree of the cuts, as one array of key and order per level.
         slice_rows: About how many rows a slice has.
         has_floods: Whether some row has more copies than that. No cut can part those.
+        tasks: How many tasks share the slices.
     """
 
     is_long: Column
     levels: list[Column]
     slice_rows: int
     has_floods: bool
+    tasks: int
 
     @classmethod
-    def draw(cls, rows: DataFrame, key: str, order: Sequence[str]) -> _Cuts | None:
+    def draw(cls, rows: DataFrame, key: str, order: Sequence[str], total: int) -> _Cuts | None:
         """Cut at every so-manyth sampled row of each key; None if no key has that many.
 
         The cuts are fetched and sent out again as constants. Were they left as a plan, a task that
         reruns could draw another sample and put a row in another slice than its summary did.
         """
-        total = rows.count()
-        task_rows = int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
-        if total <= task_rows:
-            return None
-        slices = min(_SLICES_PER_TASK * shuffle_tasks(rows.sparkSession), MAX_SLICES)
-        slice_rows = max(total // slices, task_rows // _SLICES_PER_TASK, 1)
+        spark = rows.sparkSession
+        usual = shuffle_tasks(spark)
+        slices = min(max(_SLICES_PER_TASK * usual, tasks_for(spark, total)), MAX_SLICES)
+        slice_rows = max(total // slices, _task_rows(spark) // _SLICES_PER_TASK, 1)
         stride = min(_SAMPLES_PER_SLICE, slice_rows)
         places = rows.select(key, *order)
         cuts_json = (
@@ -156,6 +172,7 @@ class _Cuts:
             levels=[F.from_json(level, ArrayType(places.schema), _EXACT_JSON) for level in levels],
             slice_rows=slice_rows,
             has_floods=any(cut == successor for cut, successor in pairwise(cuts)),
+            tasks=max(usual, tasks_for(spark, (len(cuts) + len(keys)) * slice_rows)),
         )
 
     def with_slice(self, rows: DataFrame, place: Column) -> DataFrame:
@@ -167,6 +184,10 @@ class _Cuts:
             rows = rows.withColumn("_slice", 2 * node + is_beyond.cast("int"))
         return rows.drop("_place")
 
+    def spread(self, rows: DataFrame, number: str = "_slice") -> DataFrame:
+        """Deal rows to all tasks in turn. They compress so well that Spark would use only a few."""
+        return rows.repartitionById(self.tasks, F.expr(number))
+
 
 @dataclass(frozen=True)
 class Histories:
@@ -184,19 +205,29 @@ class Histories:
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Histories:
         """Find the long histories among `rows`. This reads their key and order columns."""
-        cuts = _Cuts.draw(rows, key, order)
+        total = rows.count()
+        if total <= _task_rows(rows.sparkSession):
+            return cls(key, tuple(order), rows.repartition(key))
+        tasks = tasks_for(rows.sparkSession, total)
+        cuts = _Cuts.draw(rows, key, order, total)
         if cuts is None:
-            return cls(key, tuple(order), rows)
+            return cls(key, tuple(order), rows.repartition(tasks, key))
         long = cuts.with_slice(rows.where(cuts.is_long), F.struct(key, *order))
         if not cuts.has_floods:
-            long = _spread(long)
-        return cls(key, tuple(order), rows.where(~cuts.is_long), long, cuts)
+            long = cuts.spread(long)
+        return cls(key, tuple(order), rows.where(~cuts.is_long).repartition(tasks, key), long, cuts)
 
     def rows(self) -> DataFrame:
         if self.long is None:
             return self.short
         return self.short.unionByName(self.long.drop("_slice"))
 
+    def summarize(self, per_key: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Aggregate with `per_key`, which groups by the key. Short histories need no shuffle."""
+        if self.long is None:
+            return per_key(self.short)
+        return per_key(self.short).unionByName(per_key(self.long.drop("_slice")))
+
     def where(self, condition: str) -> Histories:
         return self._apply(self.short.where(condition), lambda long: long.where(condition))
 
@@ -205,10 +236,10 @@ class Histories:
 
         def distinct_long(long: DataFrame) -> DataFrame:
             if self.cuts.has_floods:
-                return _spread(long.distinct())
+                return self.cuts.spread(long.distinct())
             return long.distinct()
 
-        return self._apply(self.short.repartition(self.key).distinct(), distinct_long)
+        return self._apply(self.short.distinct(), distinct_long)
 
     def with_measures(self, **measures: Measure) -> Histories:
         """Add a column per measure. Copies share a slice, so drop them first with `distinct`."""
@@ -254,13 +285,13 @@ class Histories:
 
     def _number_floods(self, long: DataFrame, name: str) -> DataFrame:
         """Number the distinct rows by their copies, then deal the copies out again in blocks."""
-        block = self.cuts.slice_rows
+        block, spread = self.cuts.slice_rows, self.cuts.spread
         counted = long.groupBy(*long.columns).agg(F.count("*").alias("_copies"))
-        totals = self._measure_slices(_spread(counted), {"_last": running_total("_copies")})
+        totals = self._measure_slices(spread(counted), {"_last": running_total("_copies")})
         starts = F.expr(f"explode(sequence(_last - _copies + 1, _last, {block}))")
         numbers = F.expr(f"explode(sequence(_first, least(_first + {block - 1}, _last)))")
         return (
-            _spread(totals.withColumn("_first", starts), f"int(_first div {block})")
+            spread(totals.withColumn("_first", starts), f"int(_first div {block})")
             .withColumn(name, numbers)
             .drop("_copies", "_first", "_last")
         )
@@ -272,8 +303,3 @@ def event_histories(events: DataFrame, *columns: str) -> Histories:
     order = ("status_at", "event_id")
     narrow = timed.select("application_id", *order, *columns)
     return Histories.of(narrow, "application_id", order).distinct()
-
-
-def _spread(rows: DataFrame, number: str = "_slice") -> DataFrame:
-    """Deal rows to all tasks in turn. They compress so well that Spark would use only a few."""
-    return rows.repartitionById(shuffle_tasks(rows.sparkSession), F.expr(number))

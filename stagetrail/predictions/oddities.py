@@ -9,11 +9,11 @@ from stagetrail.analyses.journeys import STATE
 from stagetrail.functions.text import one_of
 from stagetrail.functions.times import minutes_between, seconds_between
 from stagetrail.lifecycle import CHANNELS, START
-from stagetrail.operators.histories import event_histories, previous
+from stagetrail.operators.histories import event_histories, previous, tasks_for
 from stagetrail.quality.checks import RowCheck
 from stagetrail.quality.findings import OUTCOME_CONFLICTS, illegal_transitions
 from stagetrail.quality.suite import declared_checks
-from stagetrail.session import materialize
+from stagetrail.session import in_tasks, materialize
 from stagetrail.settings import GAP_TOLERANCE_MINUTES
 
 # The classes of waits between two events, by the seconds that they stay under.
@@ -43,7 +43,16 @@ def journey_scores(fact: DataFrame, events: DataFrame) -> DataFrame:
     group = f"if({one_of('channel', CHANNELS)}, channel, 'other') as channel_group"
     records = _with_fails_a_check(fact, events)
     records = records.selectExpr("application_id", "channel", group, "fails_a_check")
-    steps = materialize(_steps(events).join(records, "application_id"), "steps")
+    steps = _steps(events).join(records, "application_id")
+    spark = events.sparkSession
+    with in_tasks(spark, tasks_for(spark, events.count())):
+        scores = materialize(_scores(materialize(steps, "steps")), "scores")
+    rank = ("fails_a_check", F.desc("score"), "application_id")
+    return scores.repartitionByRange(tasks_for(spark, scores.count()), *rank).orderBy(*rank)
+
+
+def _scores(steps: DataFrame) -> DataFrame:
+    """Learn how rare each kind of step is, and add up each application's."""
     context = Window.partitionBy(*_CONTEXT)
     # Channels, states and waits all come from fixed lists, so this has a few thousand rows at most.
     rarities = (
@@ -63,7 +72,6 @@ def journey_scores(fact: DataFrame, events: DataFrame) -> DataFrame:
             F.expr("double(sum(bits)) as score"),
             F.expr("max(struct(bits, step)).step as oddest_step"),
         )
-        .orderBy("fails_a_check", F.desc("score"), "application_id")
     )
 
 
@@ -94,16 +102,21 @@ def _steps(events: DataFrame) -> DataFrame:
     """How many `times` each application took each kind of step."""
     classes = " ".join(f"when seconds < {limit} then '{name}'" for name, limit in WAITS.items())
     waited = seconds_between("coalesce(before.status_at, status_at)", "status_at")
+
+    def count_steps(moves: DataFrame) -> DataFrame:
+        return (
+            moves.withColumn("seconds", waited)
+            .groupBy(
+                "application_id",
+                F.coalesce("before.state", F.lit(START)).alias("origin"),
+                "state",
+                F.expr(f"case {classes} else 'much later' end as wait"),
+            )
+            .agg(F.count("*").alias("times"))
+        )
+
     return (
         event_histories(events.withColumn("state", F.expr(f"coalesce({STATE}, 'OTHER')")), "state")
         .with_measures(before=previous("struct(state, status_at)"))
-        .rows()
-        .withColumn("seconds", waited)
-        .groupBy(
-            "application_id",
-            F.coalesce("before.state", F.lit(START)).alias("origin"),
-            "state",
-            F.expr(f"case {classes} else 'much later' end as wait"),
-        )
-        .agg(F.count("*").alias("times"))
+        .summarize(count_steps)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
@@ -75,6 +75,21 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get(TASKS_SETTING))
 
 
+def in_tasks(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """Part the scans and shuffles of the actions inside a block into so many tasks.
+
+    This also reaches plans that were built elsewhere. A Parquet row group is never split.
+    """
+    return overridden(
+        spark,
+        {
+            TASKS_SETTING: str(tasks),
+            "spark.sql.files.minPartitionNum": str(tasks),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        },
+    )
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder inside the shared folder that the session has in `spark.checkpoint.dir`.
 

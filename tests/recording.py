@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -45,5 +46,22 @@ def recorded(spark: SparkSession) -> Iterator[Work]:
                     work.rows_read.append((node.desc(), int(rows.replace(",", ""))))
 
 
+@contextmanager
+def task_loads(spark: SparkSession) -> Iterator[list[int]]:
+    """How many shuffled rows each task of a block has read. The list fills when the block ends."""
+    context, group, loads = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield loads
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        for task in _listed(store.taskList(stage, 0, 2**31 - 1)):
+            loads.append(task.taskMetrics().get().shuffleReadMetrics().recordsRead())
+
+
 def _listed(sequence) -> list:
     return [sequence.apply(index) for index in range(sequence.size())]
