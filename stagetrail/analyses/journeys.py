@@ -45,16 +45,23 @@ def status_intervals(events: DataFrame) -> DataFrame:
 def transition_counts(events: DataFrame) -> DataFrame:
     """How often each status is followed by each other, or by itself, and how long that takes."""
     seconds = seconds_between("before.status_at", "status_at")
+    ends = F.col("before.status").alias("from_status"), F.col("status").alias("to_status")
+
+    def per_application(moves: DataFrame) -> DataFrame:
+        return moves.groupBy("application_id", *ends).agg(
+            F.count("*").alias("moves"), F.sum(seconds).alias("seconds")
+        )
+
     return (
         event_histories(events.where("status is not null"), "status")
         .with_measures(before=previous("struct(status, status_at)"))
-        .rows()
         .where("before is not null")
-        .groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))
+        .summarize(per_application)
+        .groupBy("from_status", "to_status")
         .agg(
-            F.count("*").alias("moves"),
-            F.count_distinct("application_id").alias("applications"),
-            F.sum(seconds).alias("seconds"),
+            F.sum("moves").alias("moves"),
+            F.count("*").alias("applications"),
+            F.sum("seconds").alias("seconds"),
         )
         .withColumn("departures", F.sum("moves").over(Window.partitionBy("from_status")))
         .withColumn("share_of_from", share("moves", "departures"))

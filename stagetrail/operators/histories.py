@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise
+from itertools import groupby
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -132,6 +132,7 @@ class _Cuts:
         levels: A binary search tree of the cuts, as one array of key and order per level.
         slice_rows: About how many rows a slice has.
         has_floods: Whether some row has more copies than that. No cut can part those.
+        is_flood: Whether a row is one of those copies.
         tasks: How many tasks share the slices.
     """
 
@@ -139,6 +140,7 @@ class _Cuts:
     levels: list[Column]
     slice_rows: int
     has_floods: bool
+    is_flood: Column
     tasks: int
 
     @classmethod
@@ -166,12 +168,17 @@ class _Cuts:
         keys = dict.fromkeys(cut.get(key) for cut in cuts)
         named = F.col(key).isin([value for value in keys if value is not None])
         steps = (2**height for height in reversed(range(len(cuts).bit_length())))
-        levels = (F.lit(json.dumps(cuts[step - 1 :: 2 * step])) for step in steps)
+        floods = [cut for cut, repeats in groupby(cuts) if len(list(repeats)) > 1]
+
+        def constant(some: list[dict]) -> Column:
+            return F.from_json(F.lit(json.dumps(some)), ArrayType(places.schema), _EXACT_JSON)
+
         return cls(
             is_long=F.isnull(key) | named if None in keys else F.isnotnull(key) & named,
-            levels=[F.from_json(level, ArrayType(places.schema), _EXACT_JSON) for level in levels],
+            levels=[constant(cuts[step - 1 :: 2 * step]) for step in steps],
             slice_rows=slice_rows,
-            has_floods=any(cut == successor for cut, successor in pairwise(cuts)),
+            has_floods=bool(floods),
+            is_flood=F.array_contains(constant(floods), F.struct(key, *order)),
             tasks=max(usual, tasks_for(spark, (len(cuts) + len(keys)) * slice_rows)),
         )
 
@@ -233,13 +240,7 @@ class Histories:
 
     def distinct(self) -> Histories:
         """Drop copies, in the shuffle that the windows need anyway unless that would be flooded."""
-
-        def distinct_long(long: DataFrame) -> DataFrame:
-            if self.cuts.has_floods:
-                return self.cuts.spread(long.distinct())
-            return long.distinct()
-
-        return self._apply(self.short.distinct(), distinct_long)
+        return self._merge_copies(lambda rows: rows.distinct())
 
     def with_measures(self, **measures: Measure) -> Histories:
         """Add a column per measure. Copies share a slice, so drop them first with `distinct`."""
@@ -265,6 +266,17 @@ class Histories:
     def _apply(self, short: DataFrame, to_long: Callable[[DataFrame], DataFrame]) -> Histories:
         return replace(self, short=short, long=None if self.long is None else to_long(self.long))
 
+    def _merge_copies(self, merge: Callable[[DataFrame], DataFrame]) -> Histories:
+        """Floods alone are merged before the shuffle too, so `merge` must accept its own result."""
+
+        def merge_long(long: DataFrame) -> DataFrame:
+            if self.cuts.has_floods:
+                floods = merge(long.where(self.cuts.is_flood))
+                long = self.cuts.spread(long.where(~self.cuts.is_flood).unionByName(floods))
+            return merge(long)
+
+        return self._apply(merge(self.short), merge_long)
+
     def _measure_slices(self, long: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         slice_key = [self.key, "_slice"]
         rows = Window.partitionBy(*slice_key).orderBy(*self.order)

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from stagetrail import plain_sql
 from stagetrail.catalog import QUERIES
 from stagetrail.operators.histories import TASK_ROWS_SETTING, Histories, position
 from stagetrail.sources.raw import APPLICATIONS, STATUS_EVENTS
+from tests.compare import assert_matches_sql
 from tests.recording import task_loads
 from tests.samples import application, event, write_tables
 
@@ -60,3 +62,12 @@ def test_journeys_are_scored_and_ranked_in_small_tasks(spark, small_tasks, long_
     assert ranking == QUERIES["unusual_journey_scores"](spark, long_log).collect()
     ranks = [(row.fails_a_check, -row.score, row.application_id) for row in ranking]
     assert len(ranks) == 4000 and ranks == sorted(ranks)
+
+
+@pytest.mark.parametrize("name", ["status_transition_counts"])
+def test_the_log_is_summed_up_in_small_tasks_and_one_large_shuffle(small_tasks, long_log, name):
+    with task_loads(small_tasks) as loads:
+        result = QUERIES[name](small_tasks, long_log)
+        assert_matches_sql(result, plain_sql.statement(name), long_log)
+    assert max(loads) < MOST_ROWS
+    assert sum(loads) < 1.5 * STATUS_EVENTS.read(small_tasks, long_log).distinct().count()
