@@ -242,6 +242,17 @@ class Histories:
         """Drop copies, in the shuffle that the windows need anyway unless that would be flooded."""
         return self._merge_copies(lambda rows: rows.distinct())
 
+    def counted(self, name: str) -> Histories:
+        """`distinct`, with a column that says how many copies of each row there were."""
+
+        def add_up(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(*rows.drop(name).columns).agg(F.sum(name).alias(name))
+
+        def once(rows: DataFrame) -> DataFrame:
+            return rows.withColumn(name, F.expr("1L"))
+
+        return self._apply(once(self.short), once)._merge_copies(add_up)
+
     def with_measures(self, **measures: Measure) -> Histories:
         """Add a column per measure. Copies share a slice, so drop them first with `distinct`."""
         whole = Window.partitionBy(self.key).orderBy(*self.order)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stagetrail.functions.times import calendar, days, micros_between
+from stagetrail.operators.histories import Histories
 from stagetrail.operators.joins import join_null_safe
 from stagetrail.operators.percentiles import zoomed_percentiles
 from stagetrail.session import materialize
@@ -50,20 +51,25 @@ def retry_noise(events: DataFrame) -> DataFrame:
     is reduced to one row per source before sources are compared, so a resend loop is one row.
     """
     series = ("application_id", "status")
-    per_source = (
-        events.where("application_id is not null")
-        .groupBy(*series, "event_source", "status_at", "event_id")
-        .agg(F.count("*").alias("copies"))
-        .groupBy(*series, "event_source")
-        .agg(
-            F.expr("sum(copies) as log_rows"),
-            F.expr("count(*) as events"),
-            F.expr("min(struct(status_at is null, status_at, event_id)) as earliest"),
-        )
-    )
     came_first = F.row_number().over(Window.partitionBy(*series).orderBy("earliest")) == 1
+
+    def per_source(distinct_events: DataFrame) -> DataFrame:
+        return (
+            distinct_events.groupBy(*series, "event_source")
+            .agg(
+                F.expr("sum(copies) as log_rows"),
+                F.expr("count(*) as events"),
+                F.expr("min(struct(status_at is null, status_at, event_id)) as earliest"),
+            )
+            .withColumn("firsts", came_first.cast("bigint"))
+        )
+
+    identified = events.where("application_id is not null")
+    narrow = identified.select(*series, "event_source", "status_at", "event_id")
     return (
-        per_source.withColumn("firsts", came_first.cast("bigint"))
+        Histories.of(narrow, "application_id", ["event_id"])
+        .counted("copies")
+        .summarize(per_source)
         .groupBy("event_source", "status")
         .agg(
             F.expr("sum(log_rows) as log_rows"),

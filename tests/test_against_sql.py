@@ -27,6 +27,7 @@ SIZE_AWARE = [
     "amount_limit_check",
     "illegal_transitions",
     "arrival_lag_by_source",
+    "retry_noise_by_source",
     "application_timeline_lookup",
     "status_intervals",
     "status_transition_counts",

@@ -64,7 +64,7 @@ def test_journeys_are_scored_and_ranked_in_small_tasks(spark, small_tasks, long_
     assert len(ranks) == 4000 and ranks == sorted(ranks)
 
 
-@pytest.mark.parametrize("name", ["status_transition_counts"])
+@pytest.mark.parametrize("name", ["status_transition_counts", "retry_noise_by_source"])
 def test_the_log_is_summed_up_in_small_tasks_and_one_large_shuffle(small_tasks, long_log, name):
     with task_loads(small_tasks) as loads:
         result = QUERIES[name](small_tasks, long_log)
